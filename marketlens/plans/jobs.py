@@ -371,3 +371,49 @@ def quality_violations(L: Layers) -> tuple[dict[str, DataFrame], dict[str, DataF
 def quality_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
     violations, scopes = quality_violations(Layers(spark, data_dir))
     return quality.quality_check_report(violations, scopes)
+
+
+# stateful jobs
+def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marketlens.plans.refresh import DailyRun
+
+    return DailyRun(spark, data_dir).run()
+
+
+def incremental_stage_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the stored staged-event table of these inputs and return it."""
+    from marketlens.plans.incremental import refresh_staged_events
+    from marketlens.sources.sinks import dataset_slug, shared_dir
+
+    L = Layers(spark, data_dir)
+    target = f"{shared_dir(spark)}/staged_events_incremental/{dataset_slug(data_dir)}"
+    return refresh_staged_events(spark, L.web_events, L.tenants, target, L.cfg)
+
+
+# streaming jobs
+def _stream(spark: SparkSession, data_dir: str):
+    from marketlens.sources import table_path
+    from marketlens.sources.sinks import dataset_slug, shared_dir
+    from marketlens.streaming.staging import run_stream
+
+    L = Layers(spark, data_dir)
+    root = f"{shared_dir(spark)}/stream/{dataset_slug(data_dir)}"
+    return run_stream(spark, table_path(data_dir, "web_events"), L.tenants, root)
+
+
+def stream_stage_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marketlens.streaming import staging as streaming_staging
+
+    return streaming_staging.stream_stage_events(_stream(spark, data_dir))
+
+
+def stream_session_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marketlens.streaming import staging as streaming_staging
+
+    return streaming_staging.stream_session_counts(_stream(spark, data_dir))
+
+
+def stream_tenant_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marketlens.streaming import staging as streaming_staging
+
+    return streaming_staging.stream_tenant_revenue(_stream(spark, data_dir))
