@@ -445,4 +445,316 @@ def layer_ctes() -> str:
 
 def query_sql(name: str) -> str:
     """Complete DuckDB statement for query ``name``."""
-    return f"WITH {layer_ctes()}\n{QUERIES[name]}"
+    return f"WITH {layer_ctes()}\nSELECT * FROM (\n{QUERIES[name]}\n)"
+
+
+def _bt_rows(bt: str) -> str:
+    return f"(SELECT * FROM unified WHERE business_type = '{bt}' AND date >= {_d(90)})"
+
+
+QUERIES.update({
+    "business_type_summary": f"""
+SELECT *,
+  {_safe('revenue_30d - revenue_prev_30d', 'revenue_prev_30d')} AS revenue_change,
+  {_safe('transactions_30d - transactions_prev_30d', 'transactions_prev_30d')} AS transactions_change,
+  conversion_rate_30d - conversion_rate_prev_30d AS conversion_rate_change,
+  roas_30d - roas_prev_30d AS roas_change
+FROM (
+  SELECT client_name, business_type,
+    sum(revenue) FILTER (WHERE {CUR30}) AS revenue_30d, sum(revenue) FILTER (WHERE {PREV30}) AS revenue_prev_30d,
+    sum(cost) FILTER (WHERE {CUR30}) AS cost_30d, sum(cost) FILTER (WHERE {PREV30}) AS cost_prev_30d,
+    sum(transactions) FILTER (WHERE {CUR30}) AS transactions_30d,
+    sum(transactions) FILTER (WHERE {PREV30}) AS transactions_prev_30d,
+    avg(conversion_rate) FILTER (WHERE {CUR30}) AS conversion_rate_30d,
+    avg(conversion_rate) FILTER (WHERE {PREV30}) AS conversion_rate_prev_30d,
+    {_safe(f'sum(revenue) FILTER (WHERE {CUR30})', f'sum(cost) FILTER (WHERE {CUR30})')} AS roas_30d,
+    {_safe(f'sum(revenue) FILTER (WHERE {PREV30})', f'sum(cost) FILTER (WHERE {PREV30})')} AS roas_prev_30d
+  FROM (SELECT client_name, business_type, date, sum(revenue) AS revenue, sum(cost) AS cost,
+          sum(transactions) AS transactions, {_safe('sum(transactions)', 'sum(sessions)')} AS conversion_rate
+        FROM unified GROUP BY ALL)
+  GROUP BY client_name, business_type
+  HAVING count(*) FILTER (WHERE {CUR30}) > 0
+)""",
+    "portfolio_dashboard": f"""
+WITH btd AS (
+  SELECT business_type, date, sum(revenue) AS revenue, sum(cost) AS cost, sum(transactions) AS transactions,
+    {_safe('sum(revenue)', 'sum(cost)')} AS roas, {_safe('sum(transactions)', 'sum(sessions)')} AS conversion_rate,
+    count(DISTINCT client_name) AS active_clients
+  FROM unified WHERE date >= {_d(90)} GROUP BY ALL),
+top AS (
+  SELECT business_type, list(struct_pack(channel_grouping := channel_grouping, channel_revenue := channel_revenue,
+                                          channel_roas := channel_roas) ORDER BY rank) AS top_channels
+  FROM (SELECT *, row_number() OVER (PARTITION BY business_type ORDER BY channel_revenue DESC NULLS LAST,
+                                     channel_grouping ASC NULLS LAST) AS rank
+        FROM (SELECT business_type, channel_grouping, sum(revenue) AS channel_revenue,
+                {_safe('sum(revenue)', 'sum(cost)')} AS channel_roas
+              FROM unified WHERE {CUR30} GROUP BY ALL))
+  WHERE rank <= 5 GROUP BY business_type)
+SELECT b.business_type, sum(revenue) AS revenue_30d, sum(cost) AS cost_30d, sum(transactions) AS transactions_30d,
+  avg(conversion_rate) AS avg_conversion_rate_30d, avg(roas) AS avg_roas_30d, avg(active_clients) AS avg_active_clients,
+  any_value(t.top_channels) AS top_channels
+FROM btd b LEFT JOIN top t USING (business_type)
+WHERE {CUR30} GROUP BY b.business_type""",
+    "hotel_channel_effectiveness": f"""
+SELECT client_name, channel_grouping, sum(transactions) AS total_bookings, sum(revenue) AS total_revenue,
+  avg({_safe('transactions', 'sessions')}) AS avg_booking_rate, avg({_safe('revenue', 'transactions')}) AS avg_booking_value,
+  {_safe('sum(revenue)', 'sum(cost)')} AS channel_roas
+FROM {_bt_rows('hotel')} WHERE cost > 0 GROUP BY ALL""",
+    "hotel_metrics": f"""
+WITH r AS {_bt_rows('hotel')},
+ch AS (SELECT client_name, channel_grouping, {_safe('sum(revenue)', 'sum(cost)')} AS channel_specific_roas
+       FROM r WHERE cost > 0 GROUP BY ALL),
+wd AS (SELECT client_name, dayofweek(date) + 1 AS wd, avg(transactions) AS typical_bookings_for_day FROM r GROUP BY ALL)
+SELECT r.client_name, r.date, r.channel_grouping, r.revenue, r.transactions AS bookings, r.sessions,
+  r.users AS unique_visitors, r.new_customer_revenue, r.cost,
+  {_safe('r.revenue', 'r.transactions')} AS avg_booking_value, {_safe('r.transactions', 'r.sessions')} AS booking_rate,
+  {_safe('r.new_customer_revenue', 'r.revenue')} AS new_guest_revenue_ratio, {_safe('r.revenue', 'r.cost')} AS roas,
+  r.avg_minutes_to_conversion / 60.0 AS avg_hours_to_booking,
+  wd.typical_bookings_for_day, ch.channel_specific_roas
+FROM r LEFT JOIN wd ON r.client_name = wd.client_name AND dayofweek(r.date) + 1 = wd.wd
+LEFT JOIN ch ON r.client_name = ch.client_name AND r.channel_grouping = ch.channel_grouping""",
+    "beach_club_metrics": f"""
+WITH r AS (SELECT *, {_safe('revenue', 'transactions')} AS avg_spend_per_visit, {_safe('leads', 'transactions')} AS upgrade_rate,
+             CAST(month(date) AS INTEGER) AS month, CAST(dayofweek(date) + 1 AS INTEGER) AS day_of_week,
+             CASE WHEN dayofweek(date) + 1 IN (1, 7) THEN 'Weekend' ELSE 'Weekday' END AS day_type
+           FROM {_bt_rows('beach_club')}),
+m AS (SELECT client_name, month, avg(transactions) AS typical_monthly_reservations,
+        avg(upgrade_rate) AS typical_monthly_upgrade_rate FROM r GROUP BY ALL),
+dt AS (SELECT client_name, day_type, avg(avg_spend_per_visit) AS typical_spend_for_day_type FROM r GROUP BY ALL)
+SELECT r.client_name, r.date, r.channel_grouping, r.revenue, r.transactions AS reservations, r.sessions, r.users,
+  r.leads AS upgrade_purchases, r.cost, r.avg_spend_per_visit, {_safe('r.transactions', 'r.sessions')} AS reservation_rate,
+  r.upgrade_rate, {_safe('r.revenue', 'r.cost')} AS roas, r.month, r.day_of_week, r.day_type,
+  m.typical_monthly_reservations, m.typical_monthly_upgrade_rate, dt.typical_spend_for_day_type
+FROM r LEFT JOIN m ON r.client_name = m.client_name AND r.month = m.month
+LEFT JOIN dt ON r.client_name = dt.client_name AND r.day_type = dt.day_type""",
+    "campaign_effectiveness": f"""
+SELECT * FROM (
+  SELECT client_name, campaign, CAST(sum(clicks) AS BIGINT) AS total_clicks,
+    CAST(sum(impressions) AS BIGINT) AS total_impressions, sum(cost) AS total_cost,
+    avg({_safe('clicks', 'impressions')}) AS avg_ctr, avg({_safe('cost', 'clicks')}) AS avg_cpc,
+    {_safe('sum(transactions)', 'sum(clicks)')} AS conversion_rate
+  FROM {_bt_rows('restaurant')} GROUP BY ALL
+) WHERE total_cost > 100""",
+    "restaurant_metrics": f"""
+WITH r AS (SELECT *, CAST(dayofweek(date) + 1 AS INTEGER) AS day_of_week FROM {_bt_rows('restaurant')}),
+ce AS (SELECT client_name, campaign, avg({_safe('clicks', 'impressions')}) AS campaign_avg_ctr,
+         {_safe('sum(transactions)', 'sum(clicks)')} AS campaign_conversion_rate
+       FROM r GROUP BY ALL HAVING sum(cost) > 100),
+wd AS (SELECT client_name, day_of_week, avg(clicks) AS typical_clicks_for_day FROM r GROUP BY ALL)
+SELECT r.client_name, r.date, r.campaign, r.cost, r.clicks, r.impressions, r.transactions AS conversions,
+  r.revenue AS conversion_value, {_safe('r.clicks', 'r.impressions')} AS ctr, {_safe('r.cost', 'r.clicks')} AS cpc,
+  {_safe('r.cost', 'r.transactions')} AS cost_per_conversion, {_safe('r.revenue', 'r.cost')} AS roas,
+  r.day_of_week, 6 AS hour_of_day, ce.campaign_avg_ctr, ce.campaign_conversion_rate, wd.typical_clicks_for_day
+FROM r LEFT JOIN ce ON r.client_name = ce.client_name AND r.campaign = ce.campaign
+LEFT JOIN wd ON r.client_name = wd.client_name AND r.day_of_week = wd.day_of_week""",
+    "growth_rate": f"""
+WITH p AS (
+  SELECT t.client_name,
+    sum(revenue) FILTER (WHERE {CUR30}) AS revenue_c, sum(revenue) FILTER (WHERE {PREV30}) AS revenue_p,
+    sum(cost) FILTER (WHERE {CUR30}) AS cost_c, sum(cost) FILTER (WHERE {PREV30}) AS cost_p,
+    sum(transactions) FILTER (WHERE {CUR30}) AS transactions_c, sum(transactions) FILTER (WHERE {PREV30}) AS transactions_p,
+    CAST(sum(sessions) FILTER (WHERE {CUR30}) AS DOUBLE) AS sessions_c, CAST(sum(sessions) FILTER (WHERE {PREV30}) AS DOUBLE) AS sessions_p
+  FROM vt t LEFT JOIN unified u ON u.client_name = t.client_name WHERE t.source_mode <> 'none' GROUP BY t.client_name),
+s AS (
+  SELECT client_name, 'revenue' AS measure, revenue_c AS current_value, revenue_p AS previous_value FROM p
+  UNION ALL SELECT client_name, 'cost', cost_c, cost_p FROM p
+  UNION ALL SELECT client_name, 'transactions', transactions_c, transactions_p FROM p
+  UNION ALL SELECT client_name, 'sessions', sessions_c, sessions_p FROM p)
+SELECT *, {_safe('current_value - previous_value', 'previous_value')} AS growth_rate FROM s""",
+    "device_country_performance": f"""
+WITH s AS (SELECT client_name, device_category, country, count(*) AS sessions, sum(is_bounce) AS bounces FROM sessions GROUP BY ALL),
+c AS (SELECT client_name, device_category, country, count(*) AS conversions, sum(revenue) AS revenue FROM conversions GROUP BY ALL)
+SELECT COALESCE(s.client_name, c.client_name) AS client_name, COALESCE(s.device_category, c.device_category) AS device_category,
+  COALESCE(s.country, c.country) AS country, COALESCE(s.sessions, 0) AS sessions, CAST(COALESCE(s.bounces, 0) AS BIGINT) AS bounces,
+  COALESCE(c.conversions, 0) AS conversions, c.revenue,
+  {_safe('COALESCE(c.conversions, 0)', 'COALESCE(s.sessions, 0)')} AS conversion_rate
+FROM s FULL OUTER JOIN c ON s.client_name = c.client_name AND s.device_category IS NOT DISTINCT FROM c.device_category
+  AND s.country IS NOT DISTINCT FROM c.country""",
+    "new_customer_acquisition_cost": f"""
+WITH c AS (SELECT client_name, date_trunc('month', conversion_date)::DATE AS month,
+             count(DISTINCT user_pseudo_id) FILTER (WHERE customer_type = 'New Customer') AS new_customers
+           FROM conversions WHERE conversion_date IS NOT NULL GROUP BY ALL),
+k AS (SELECT client_name, date_trunc('month', date)::DATE AS month, sum(cost) AS cost FROM staged_cost
+      WHERE date IS NOT NULL GROUP BY ALL)
+SELECT COALESCE(c.client_name, k.client_name) AS client_name, COALESCE(c.month, k.month) AS month,
+  COALESCE(c.new_customers, 0) AS new_customers, COALESCE(k.cost, 0.0) AS cost,
+  {_safe('COALESCE(k.cost, 0.0)', 'COALESCE(c.new_customers, 0)')} AS cac
+FROM c FULL OUTER JOIN k ON c.client_name = k.client_name AND c.month = k.month""",
+    "hourly_traffic_profile": """
+SELECT s.client_name,
+  CAST(hour(timezone(t.reporting_time_zone, make_timestamptz(s.session_start_timestamp))) AS INTEGER) AS hour_of_day,
+  count(*) AS sessions, count(*) FILTER (WHERE has_conversion = 1) AS goal_sessions, CAST(sum(is_bounce) AS BIGINT) AS bounces
+FROM sessions s JOIN vt t USING (client_name)
+WHERE s.session_start_timestamp IS NOT NULL GROUP BY ALL""",
+    "unmatched_cost_campaigns": f"""
+WITH k AS (SELECT client_name, campaign, sum(cost) AS cost FROM day_costs
+           WHERE {CUR30} AND client_name IN (SELECT client_name FROM vt WHERE source_mode = 'full') GROUP BY ALL),
+s AS (SELECT client_name, campaign, CAST(sum(sessions) AS BIGINT) AS sessions FROM day_sessions
+      WHERE {CUR30} AND source = 'google' AND medium = 'cpc'
+        AND client_name IN (SELECT client_name FROM vt WHERE source_mode = 'full') GROUP BY ALL)
+SELECT client_name, campaign, 'cost_without_traffic' AS side, cost, 0 AS sessions FROM k
+WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.client_name = k.client_name AND s.campaign = k.campaign)
+UNION ALL
+SELECT client_name, campaign, 'traffic_without_cost', 0.0, sessions FROM s
+WHERE NOT EXISTS (SELECT 1 FROM k WHERE s.client_name = k.client_name AND s.campaign = k.campaign)""",
+    "late_event_report": """
+WITH z AS (SELECT property_id, min(reporting_time_zone) AS tz FROM vt WHERE has_web GROUP BY property_id)
+SELECT e.property_id, e.event_date, count(*) AS row_count,
+  count(*) FILTER (WHERE e.event_timestamp IS NOT NULL
+    AND CAST(timezone(z.tz, make_timestamptz(e.event_timestamp)) AS DATE) < try_strptime(e.event_date, '%Y%m%d')::DATE) AS late_rows,
+  count(*) FILTER (WHERE e.event_timestamp IS NOT NULL
+    AND strftime(CAST(make_timestamp(e.event_timestamp) AS DATE), '%Y%m%d') <> e.event_date) AS utc_mismatch_rows,
+  count(*) FILTER (WHERE e.event_timestamp IS NULL) AS null_timestamp_rows
+FROM web_events e JOIN z USING (property_id)
+WHERE regexp_full_match(e.shard, '[0-9]{8}') GROUP BY e.property_id, e.event_date""",
+    "load_freshness": f"""
+WITH w AS (SELECT property_id,
+             max(try_strptime(shard, '%Y%m%d')::DATE) FILTER (WHERE regexp_full_match(shard, '[0-9]{{8}}')) AS web_daily,
+             max(try_strptime(substr(shard, 10), '%Y%m%d')::DATE) FILTER (WHERE regexp_full_match(shard, 'intraday_[0-9]{{8}}')) AS web_intraday
+           FROM web_events GROUP BY property_id),
+a AS (SELECT customer_id, max(segments_date) AS d, max(_loaded_at) AS l FROM ad_stats GROUP BY customer_id),
+rows AS (
+  SELECT t.client_name, 'web_daily' AS source, w.web_daily AS latest_date, CAST(NULL AS TIMESTAMP) AS latest_load
+  FROM vt t LEFT JOIN w USING (property_id) WHERE t.has_web
+  UNION ALL SELECT t.client_name, 'web_intraday', w.web_intraday, NULL FROM vt t LEFT JOIN w USING (property_id) WHERE t.has_web
+  UNION ALL SELECT t.client_name, 'ads', a.d, CAST(a.l AS TIMESTAMP) FROM vt t LEFT JOIN a ON a.customer_id = t.ads_customer_id WHERE t.has_ads)
+SELECT client_name, source, latest_date, CAST(date_diff('day', latest_date, {RUN_DATE}) AS INTEGER) AS days_behind, latest_load FROM rows""",
+    "stream_stage_events": """
+WITH r AS (SELECT e.*, max(CASE WHEN regexp_full_match(shard, '[0-9]{8}') THEN 1 ELSE 0 END)
+             OVER (PARTITION BY property_id, event_date) AS has_daily FROM web_events e)
+SELECT t.client_name, e.event_timestamp, e.event_date, try_strptime(e.event_date, '%Y%m%d')::DATE AS event_date_parsed,
+  e.event_name, e.user_pseudo_id,
+  list_filter(e.event_params, lambda x: x.key = 'ga_session_id')[1].value.int_value AS session_id,
+  e.traffic_source.source AS source, e.traffic_source.medium AS medium, e.traffic_source.name AS campaign,
+  list_filter(e.event_params, lambda x: x.key = 'value')[1].value.double_value AS revenue,
+  list_filter(e.event_params, lambda x: x.key = 'currency')[1].value.string_value AS currency,
+  list_filter(e.event_params, lambda x: x.key = 'transaction_id')[1].value.string_value AS transaction_id,
+  list_filter(e.event_params, lambda x: x.key = 'gclid')[1].value.string_value AS gclid,
+  e.geo.country AS country, e.device.category AS device_category, e.shard
+FROM r e JOIN vt t ON e.property_id = t.property_id
+WHERE t.has_web AND (regexp_full_match(e.shard, '[0-9]{8}') = (e.has_daily = 1))""",
+})
+
+QUERIES["stream_session_counts"] = f"""
+WITH st AS ({QUERIES['stream_stage_events']}),
+s AS (SELECT client_name, user_pseudo_id, session_id, min(event_timestamp) AS st FROM st
+      WHERE session_id IS NOT NULL GROUP BY ALL)
+SELECT client_name, CAST(make_timestamp(st) AS DATE) AS session_date, count(*) AS sessions,
+  count(DISTINCT user_pseudo_id) AS users
+FROM s GROUP BY ALL"""
+
+QUERIES["stream_tenant_revenue"] = f"""
+WITH st AS ({QUERIES['stream_stage_events']})
+SELECT client_name, CAST(make_timestamp(event_timestamp) AS DATE) AS conversion_date, count(*) AS conversions,
+  count(DISTINCT transaction_id) AS transactions, sum(revenue) AS revenue
+FROM st WHERE event_name IN ('purchase', 'generate_lead', 'sign_up', 'submit_form', 'complete_booking', 'add_payment_info')
+GROUP BY ALL"""
+
+QUERIES["incremental_stage_refresh"] = QUERIES["stage_web_events"]
+
+QUERIES["daily_refresh"] = """
+WITH c AS (
+  SELECT 'staged_events' AS dataset, client_name, count(*) AS n FROM staged_events GROUP BY ALL
+  UNION ALL SELECT 'staged_cost', client_name, count(*) FROM staged_cost GROUP BY ALL
+  UNION ALL SELECT 'sessions', client_name, count(*) FROM sessions GROUP BY ALL
+  UNION ALL SELECT 'conversions', client_name, count(*) FROM conversions GROUP BY ALL
+  UNION ALL SELECT 'campaign_mart', client_name, count(*) FROM mart GROUP BY ALL
+  UNION ALL SELECT 'unified_mart', client_name, count(*) FROM unified GROUP BY ALL),
+s AS (
+  SELECT 'staged_events' AS dataset, client_name FROM vt WHERE has_web
+  UNION ALL SELECT 'staged_cost', client_name FROM vt WHERE has_ads
+  UNION ALL SELECT 'sessions', client_name FROM vt WHERE has_web
+  UNION ALL SELECT 'conversions', client_name FROM vt WHERE has_web
+  UNION ALL SELECT 'campaign_mart', client_name FROM vt WHERE source_mode <> 'none'
+  UNION ALL SELECT 'unified_mart', client_name FROM vt WHERE source_mode <> 'none')
+SELECT s.dataset, s.client_name, COALESCE(c.n, 0) AS row_count FROM s LEFT JOIN c USING (dataset, client_name)"""
+
+WOW = QUERIES["week_over_week"]
+
+QUERIES["performance_alerts"] = f"""
+WITH w AS ({WOW}),
+x AS (
+  SELECT w.*, CASE w.business_type WHEN 'hotel' THEN 4.0 WHEN 'beach_club' THEN 5.0 END AS roas_target,
+    CASE w.business_type WHEN 'hotel' THEN 2.0 WHEN 'beach_club' THEN 2.5 END AS warn,
+    {_safe('revenue_7d - revenue_prev_7d', 'revenue_prev_7d')} AS revenue_change,
+    {_safe('transactions_7d - transactions_prev_7d', 'transactions_prev_7d')} AS transaction_change,
+    {_safe('cost_7d', 'revenue_7d')} AS current_cost_ratio
+  FROM w)
+SELECT client_name, business_type,
+  CASE WHEN revenue_change < -0.2 THEN 'Revenue down >20%'
+       WHEN transaction_change < -0.2 THEN 'Transactions down >20%'
+       WHEN avg_roas_30d < warn THEN 'ROAS below threshold'
+       WHEN cost_7d > 0.5 * revenue_7d THEN 'Cost ratio too high' END AS alert_status,
+  revenue_7d, revenue_change, transaction_change, avg_roas_30d, roas_target, current_cost_ratio
+FROM x
+WHERE revenue_change < -0.2 OR transaction_change < -0.2 OR avg_roas_30d < warn OR cost_7d > 0.5 * revenue_7d"""
+
+QUERIES["grade_kpis"] = f"""
+WITH s AS (
+  SELECT client_name, business_type, sum(transactions) AS tr, sum(sessions) AS se, sum(revenue) AS re,
+    sum(cost) AS co, sum(clicks) AS cl, sum(impressions) AS im
+  FROM unified WHERE {CUR30} GROUP BY ALL),
+v AS (
+  SELECT client_name, business_type, 'conversion_rate' AS metric_name, {_safe('tr', 'se')} AS value FROM s
+  UNION ALL SELECT client_name, business_type, 'avg_order_value', {_safe('re', 'tr')} FROM s
+  UNION ALL SELECT client_name, business_type, 'roas', {_safe('re', 'co')} FROM s
+  UNION ALL SELECT client_name, business_type, 'cost_per_acquisition', {_safe('co', 'tr')} FROM s
+  UNION ALL SELECT client_name, business_type, 'ctr', {_safe('cl', 'im')} FROM s
+  UNION ALL SELECT client_name, business_type, 'avg_cpc', {_safe('co', 'cl')} FROM s),
+th(business_type, metric_name, good_threshold, warning_threshold) AS (VALUES
+  ('hotel', 'conversion_rate', 0.02, 0.01), ('hotel', 'avg_order_value', 5000.0, 3000.0),
+  ('hotel', 'roas', 4.0, 2.0), ('hotel', 'cost_per_acquisition', 1500.0, 2500.0),
+  ('beach_club', 'conversion_rate', 0.03, 0.015), ('beach_club', 'avg_order_value', 3000.0, 1500.0),
+  ('beach_club', 'roas', 5.0, 2.5), ('beach_club', 'cost_per_acquisition', 1000.0, 1800.0),
+  ('restaurant', 'ctr', 0.03, 0.015), ('restaurant', 'avg_cpc', 30.0, 50.0))
+SELECT v.client_name, v.business_type, v.metric_name, v.value,
+  CAST(th.good_threshold AS DOUBLE) AS good_threshold, CAST(th.warning_threshold AS DOUBLE) AS warning_threshold,
+  CASE WHEN v.value IS NULL THEN NULL
+       WHEN th.good_threshold >= th.warning_threshold THEN
+         CASE WHEN v.value >= th.good_threshold THEN 'Good' WHEN v.value >= th.warning_threshold THEN 'Warning' ELSE 'Alert' END
+       ELSE CASE WHEN v.value <= th.good_threshold THEN 'Good' WHEN v.value <= th.warning_threshold THEN 'Warning' ELSE 'Alert' END
+  END AS grade
+FROM v JOIN th ON v.business_type = th.business_type AND v.metric_name = th.metric_name"""
+
+QUERIES["trend_alerts"] = f"""
+WITH t AS (
+  SELECT client_name,
+    CAST(sum(CASE WHEN {CUR7} THEN cost ELSE 0 END) AS DOUBLE) AS c1,
+    CAST(sum(CASE WHEN {PREV7} THEN cost ELSE 0 END) AS DOUBLE) AS c0,
+    {_safe(f'sum(CASE WHEN {CUR7} THEN transactions ELSE 0 END)', f'sum(CASE WHEN {CUR7} THEN sessions ELSE 0 END)')} AS r1,
+    {_safe(f'sum(CASE WHEN {PREV7} THEN transactions ELSE 0 END)', f'sum(CASE WHEN {PREV7} THEN sessions ELSE 0 END)')} AS r0
+  FROM unified GROUP BY client_name)
+SELECT client_name, 'Cost spike' AS alert_type, c1 AS current_value, c0 AS previous_value, c1 / c0 - 1 AS relative_change
+FROM t WHERE c0 > 0 AND c1 / c0 > 1.5
+UNION ALL
+SELECT client_name, 'Conversion rate drop', r1, r0, r1 / r0 - 1 FROM t
+WHERE r1 IS NOT NULL AND r0 IS NOT NULL AND r0 > 0 AND r1 / r0 < 0.8"""
+
+QUERIES["dashboard_with_alerts"] = f"""
+WITH p AS ({QUERIES['portfolio_dashboard']}), a AS ({QUERIES['performance_alerts']})
+SELECT p.business_type, p.revenue_30d, p.cost_30d, p.avg_roas_30d, a.client_name, a.alert_status, a.revenue_7d
+FROM p LEFT JOIN a ON p.business_type = a.business_type"""
+
+_CHECKS = {
+    "check_user_id": ("SELECT t.client_name FROM web_users u JOIN vt t ON u.property_id = t.property_id "
+                      "WHERE t.has_web AND u.user_pseudo_id IS NULL"),
+    "check_first_visit": ("SELECT t.client_name FROM web_users u JOIN vt t ON u.property_id = t.property_id "
+                          "WHERE t.has_web AND u.first_visit IS NULL"),
+    "check_device_country": ("SELECT t.client_name FROM web_users u JOIN vt t ON u.property_id = t.property_id "
+                             "WHERE t.has_web AND (u.device IS NULL OR u.country IS NULL)"),
+}
+for _name in ("check_event_timestamp", "check_source_medium", "check_session_timestamp",
+              "check_conversion_value", "check_conversion_name", "check_mart_not_null", "check_mart_unique"):
+    _CHECKS[_name] = f"SELECT client_name FROM ({QUERIES[_name]})"
+
+QUERIES["quality_check_report"] = "WITH " + ",\n".join(
+    f"v_{n} AS ({sql})" for n, sql in _CHECKS.items()
+) + ",\ncounted AS (" + "\nUNION ALL ".join(
+    f"SELECT '{n}' AS check_name, client_name, count(*) AS violations FROM v_{n} GROUP BY client_name" for n in _CHECKS
+) + "),\nscope AS (" + "\nUNION ALL ".join(
+    f"SELECT '{n}' AS check_name, client_name FROM vt WHERE "
+    + ("source_mode <> 'none'" if n.startswith("check_mart") else "has_web")
+    for n in _CHECKS
+) + """)
+SELECT s.check_name, s.client_name, COALESCE(c.violations, 0) AS violations, COALESCE(c.violations, 0) = 0 AS passed
+FROM scope s LEFT JOIN counted c USING (check_name, client_name)"""
