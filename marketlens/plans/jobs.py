@@ -417,3 +417,25 @@ def stream_tenant_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     from marketlens.streaming import staging as streaming_staging
 
     return streaming_staging.stream_tenant_revenue(_stream(spark, data_dir))
+
+
+# forecasting and attribution
+def forecast_campaign_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marketlens.operators import forecast
+
+    L = Layers(spark, data_dir)
+    return forecast.forecast_campaign_revenue(L.unified, L.cfg)
+
+
+def click_id_cost_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marketlens.operators import attribution
+
+    L = Layers(spark, data_dir)
+    return attribution.click_id_cost_attribution(L.sessions, L.conversions, L.day_costs)
+
+
+def multi_touch_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marketlens.operators import attribution
+
+    L = Layers(spark, data_dir)
+    return attribution.multi_touch_paths(L.sessions, L.conversions)
