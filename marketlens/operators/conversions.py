@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.config import CONVERSION_EVENT_NAMES, RunConfig
 from marketlens.functions import to_utc_date
+from marketlens.functions.sequence import sequence_within_groups
 from marketlens.operators.sessions import SESSION_KEY
 
 CONVERSION_COLUMNS = [
@@ -75,6 +76,10 @@ def sequence_conversions(attributed: DataFrame, cfg: RunConfig) -> DataFrame:
     transaction id, session id, revenue, then the remaining columns so equal
     keys still order deterministically. ``Reactivated`` means more than
     ``reactivation_gap_days`` UTC days since the previous conversion.
+
+    Numbering uses range-partitioned blocks rather than one window per
+    user, so a user holding a large share of all conversions (a bot, or the
+    shared NULL id of consent-mode traffic) is spread over many tasks.
     """
     order = [
         F.col(c).asc_nulls_first()
@@ -83,10 +88,9 @@ def sequence_conversions(attributed: DataFrame, cfg: RunConfig) -> DataFrame:
             "currency", "gclid", "source", "medium", "campaign", "device_category", "country",
         )
     ]
-    w = Window.partitionBy("client_name", "user_pseudo_id").orderBy(*order)
-    prev = F.lag("event_timestamp").over(w)
-    numbered = attributed.withColumn("user_conversion_number", F.row_number().over(w).cast("long")).withColumn(
-        "previous_conversion_timestamp", prev
+    numbered = sequence_within_groups(
+        attributed, ["client_name", "user_pseudo_id"], order, "event_timestamp",
+        number_col="user_conversion_number", previous_col="previous_conversion_timestamp",
     )
     gap = F.datediff(F.col("conversion_date"), to_utc_date("previous_conversion_timestamp"))
     return numbered.withColumn(
