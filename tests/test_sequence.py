@@ -7,6 +7,15 @@ from marketlens.functions.sequence import sequence_within_groups
 
 
 def test_sequence_matches_window(spark):
+    # keep the small test data in many range partitions so the block logic is exercised
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        _check(spark)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def _check(spark):
     # made-up rows: one hot group ("hot"), a NULL group, many small groups, NULL order values
     rows = [("hot", i % 997, i) for i in range(4000)]
     rows += [(None, i % 13, 10_000 + i) for i in range(600)]
