@@ -38,7 +38,13 @@ def stage_web_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_ad_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Layers(spark, data_dir).current_ads
+    """Upsert every delivery of ``ad_stats`` into the stored current table and return it."""
+    from marketlens.plans.deliveries import upsert_ad_deliveries
+    from marketlens.sources.sinks import dataset_slug, shared_dir
+
+    L = Layers(spark, data_dir)
+    target = f"{shared_dir(spark)}/ad_deliveries_current/{dataset_slug(data_dir)}"
+    return upsert_ad_deliveries(spark, L.ad_stats, target)
 
 
 def stage_ad_cost(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.config import RunConfig
+from marketlens.functions.joins import BROADCAST_MAX_ROWS
 from marketlens.operators import conversions, marts, registry, sessions, staging
 from marketlens.sources import read_ad_stats, read_tenants, read_web_events, read_web_users
 
@@ -52,8 +53,19 @@ class Layers:
 
     @cached_property
     def tenants(self) -> DataFrame:
-        """Valid tenants with settings, flags and source mode."""
-        return registry.active_tenants(self.raw_tenants)
+        """Valid tenants with settings, flags and source mode.
+
+        The registry is validated once per run. When it is within the
+        broadcast bound it is kept as a small in-memory table, so every
+        join against it is a broadcast and no branch rescans the file.
+        """
+        active = registry.active_tenants(self.raw_tenants)
+        rows = active.limit(BROADCAST_MAX_ROWS + 1).collect()
+        if len(rows) > BROADCAST_MAX_ROWS:
+            return active
+        # The LIMIT keeps every row (it equals the count just taken) and lets
+        # the optimizer prove the bound, so later size checks run no job.
+        return self.spark.createDataFrame(rows, active.schema).limit(len(rows))
 
     @cached_property
     def thresholds(self) -> DataFrame:

@@ -42,7 +42,10 @@ class DailyRun:
         path = f"{self.root}/{name}"
         partition_by, cluster_by = LAYOUT.get(name, (["client_name"], []))
         if self.rebuild or not path_exists(self.spark, f"{path}/_SUCCESS"):
-            write_partitioned(df, path, partition_by, cluster_by)
+            stamped = df if "_loaded_at" in df.columns else df.withColumn(
+                "_loaded_at", F.lit(self.L.cfg.load_time).cast("timestamp")
+            )
+            write_partitioned(stamped, path, partition_by, cluster_by)
         return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
     def run(self) -> DataFrame:
