@@ -17,10 +17,27 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_daily_users(sessions: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct users per tenant, session date and channel."""
+# Independent sketches per group, each hashing the id with its own salt.
+SKETCHES = 3
+
+
+def approx_daily_users(sessions: DataFrame, rsd: float = DISTINCT_RSD, sketches: int = SKETCHES) -> DataFrame:
+    """Estimated distinct users per tenant, session date and channel.
+
+    A single sketch is exact for small groups unless two users land in the
+    same register, which for a group of a dozen users is already a large
+    relative error. Several sketches over differently salted ids fail
+    independently and a sketch never overcounts a small group, so the
+    largest estimate is exact unless every sketch collides; for large
+    groups taking the largest adds well under one standard error.
+    """
+    user = F.col("user_pseudo_id")
+    estimates = [
+        F.approx_count_distinct(F.concat(F.lit(f"{i}:"), user), rsd) for i in range(sketches)
+    ]
     return sessions.groupBy("client_name", "session_date", "channel_grouping").agg(
-        F.approx_count_distinct("user_pseudo_id", rsd).cast("double").alias("users_approx")
+        F.greatest(*estimates).cast("double").alias("users_approx")
+        if sketches > 1 else estimates[0].cast("double").alias("users_approx")
     )
 
 
