@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.config import RunConfig
@@ -96,20 +96,19 @@ def merge_ad_deliveries(current: DataFrame | None, incoming: DataFrame) -> DataF
     replaces the stored one, so merging a batch twice changes nothing and
     batches merge in any order to the same table.
 
-    One window per account-day: its size is bounded by the campaigns and
-    segments of one account on one day, never by the data size.
+    The winner of every account-day is a grouped maximum (combined
+    map-side), and rows are kept by a semi join on it, so even one very
+    large account-day never has to fit in a single window partition.
     """
     tagged = incoming.withColumn("_incoming", F.lit(1))
     if current is not None:
         tagged = current.withColumn("_incoming", F.lit(0)).unionByName(tagged)
-    w = Window.partitionBy(*ACCOUNT_DAY)
-    latest = tagged.withColumn("_latest", F.max("_loaded_at").over(w)).where(
-        F.col("_loaded_at") == F.col("_latest")
-    )
-    winner = latest.withColumn("_winner", F.max("_incoming").over(w)).where(
-        F.col("_incoming") == F.col("_winner")
-    )
-    return winner.drop("_incoming", "_latest", "_winner")
+    winners = tagged.groupBy(*ACCOUNT_DAY).agg(
+        F.max(F.struct("_loaded_at", "_incoming")).alias("_w")
+    ).select(*ACCOUNT_DAY, F.col("_w._loaded_at").alias("_loaded_at"), F.col("_w._incoming").alias("_incoming"))
+    keys = [*ACCOUNT_DAY, "_loaded_at", "_incoming"]
+    kept = tagged.join(winners, keys, "left_semi")
+    return kept.select(*[c for c in tagged.columns if c != "_incoming"])
 
 
 def current_ad_deliveries(ad_stats: DataFrame) -> DataFrame:
