@@ -68,3 +68,51 @@ def sequence_within_groups(
         (F.col("_offset") + F.col("_local")).cast("long").alias(number_col),
         F.when(F.col("_local") == 1, F.col("_before")).otherwise(F.col("_local_prev")).alias(previous_col),
     )
+
+
+def assign_blocks(df: DataFrame, group_cols: list[str], order: list[Column]) -> DataFrame:
+    """Range partition on (group, order) and record each row's block.
+
+    The result is checkpointed to the shared folder, so every later read
+    sees the same blocks.
+    """
+    ranged = df.repartitionByRange(*[F.col(c).asc_nulls_first() for c in group_cols], *order)
+    shared_dir(df.sparkSession)
+    return ranged.withColumn("_block", F.spark_partition_id()).checkpoint(eager=True)
+
+
+def running_sums(blocked: DataFrame, group_cols: list[str], order: list[Column], sums: dict) -> DataFrame:
+    """Inclusive running sums within groups, and group totals, over blocked rows.
+
+    ``sums`` maps an output name to a numeric column; NULLs add nothing. For
+    each name the result has ``name`` (sum over the group's rows up to and
+    including this one, in ``order``) and ``name_total``. Each window holds
+    one block of one group, or one summary row per block of one group.
+    """
+    local = Window.partitionBy("_block", *group_cols).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    values = {n: F.coalesce(c, F.lit(0)) for n, c in sums.items()}
+    x = blocked.select("*", *[F.sum(v).over(local).alias(f"_loc_{n}") for n, v in values.items()])
+    summary = blocked.groupBy("_block", *group_cols).agg(*[F.sum(v).alias(f"_blk_{n}") for n, v in values.items()])
+    across = Window.partitionBy(*group_cols).orderBy("_block")
+    whole = Window.partitionBy(*group_cols)
+    offsets = summary.select(
+        "_block",
+        *group_cols,
+        *[
+            F.coalesce(F.sum(f"_blk_{n}").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(
+                f"_off_{n}"
+            )
+            for n in sums
+        ],
+        *[F.sum(f"_blk_{n}").over(whole).alias(f"{n}_total") for n in sums],
+    )
+    cond = [x["_block"] == offsets["_block"]] + [x[c].eqNullSafe(offsets[c]) for c in group_cols]
+    joined = x.join(offsets, cond, "inner").select(
+        x["*"], *[offsets[f"_off_{n}"] for n in sums], *[offsets[f"{n}_total"] for n in sums]
+    )
+    out = joined.select(
+        "*", *[(F.col(f"_off_{n}") + F.col(f"_loc_{n}")).alias(n) for n in sums]
+    )
+    return out.drop(*[f"_off_{n}" for n in sums], *[f"_loc_{n}" for n in sums])

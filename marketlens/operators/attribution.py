@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions import safe_div
+from marketlens.functions.sequence import assign_blocks, running_sums
 from marketlens.operators.sessions import SESSION_KEY
 
 
@@ -54,12 +55,17 @@ def multi_touch_paths(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
     Touches are the user's sessions by start time; a conversion's path is
     the touches that started at or before it. Three models: ``first_touch``
     and ``last_touch`` give the whole conversion to the first or latest
-    touch, ``linear`` gives each of the n touches 1/n. Linear credit of a
-    touch is the sum of 1/n over the conversions after it, a running sum
-    from the end of the user's timeline, so no touch-conversion pairs are
-    built. Users with a NULL id cannot be linked across sessions and are
-    left out; conversions without an earlier touch are credited to a NULL
-    channel.
+    touch, ``linear`` gives each of the n touches 1/n. Users with a NULL id
+    cannot be linked across sessions and are left out; conversions without
+    an earlier touch are credited to a NULL channel.
+
+    Everything is a running sum over the user's timeline, computed in
+    range-partitioned blocks (``running_sums``) so one very active user is
+    spread over many tasks: n is the running count of touches; a touch's
+    linear credit is the sum of 1/n over the conversions after it (the
+    group total minus the running sum). First and last touches are found by
+    joining a conversion to the touch numbered 1 and n. No touch-conversion
+    pairs are built.
     """
     user = ["client_name", "user_pseudo_id"]
     touches = sessions.where(
@@ -70,37 +76,41 @@ def multi_touch_paths(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
         *user, F.col("event_timestamp").alias("ts"), F.lit(1).alias("kind"),
         F.lit(None).cast("string").alias("channel_grouping"), "revenue",
     )
-    timeline = touches.unionByName(convs)
-    order = Window.partitionBy(*user).orderBy("ts", "kind", "channel_grouping")
-    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    after = order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    everything = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    order = [F.col("ts").asc(), F.col("kind").asc(), F.col("channel_grouping").asc_nulls_first(),
+             F.col("revenue").asc_nulls_first()]
     is_touch, is_conv = F.col("kind") == 0, F.col("kind") == 1
-    t = timeline.select(
-        "*",
-        F.sum(is_touch.cast("int")).over(upto).alias("n"),
-        F.first(F.when(is_touch, F.col("channel_grouping")), ignorenulls=True).over(everything).alias("_first"),
-        F.last(F.when(is_touch, F.col("channel_grouping")), ignorenulls=True).over(upto).alias("_last"),
-    )
+    blocked = assign_blocks(touches.unionByName(convs), user, order)
+    counted = running_sums(blocked, user, order, {"n": is_touch.cast("long")})
     share = F.when(is_conv & (F.col("n") > 0), F.lit(1.0) / F.col("n"))
-    t = t.select(
-        "*",
-        F.sum(share).over(after).alias("_lin_conv"),
-        F.sum(share * F.col("revenue")).over(after).alias("_lin_rev"),
+    credited = running_sums(
+        counted, user, order,
+        {
+            "s": share,
+            "sc": share.isNotNull().cast("long"),
+            "r": share * F.col("revenue"),
+            "rc": (share * F.col("revenue")).isNotNull().cast("long"),
+        },
     )
+    t = credited.drop("_block")
+    numbered_touches = t.where(is_touch).select(*user, "n", F.col("channel_grouping").alias("_channel"))
     conv_rows = t.where(is_conv)
+    with_last = conv_rows.join(numbered_touches, [*user, "n"], "left").withColumnRenamed("_channel", "_last")
+    firsts = numbered_touches.where(F.col("n") == 1).select(*user, F.col("_channel").alias("_first"))
+    with_both = with_last.join(firsts, user, "left")
     no_touch = F.col("n") == 0
-    first = conv_rows.select(
+    first = with_both.select(
         "client_name", F.when(~no_touch, F.col("_first")).alias("channel_grouping"),
         F.lit("first_touch").alias("model"), F.lit(1.0).alias("credit"), F.col("revenue").alias("credited_revenue"),
     )
-    last = conv_rows.select(
+    last = with_both.select(
         "client_name", F.when(~no_touch, F.col("_last")).alias("channel_grouping"),
         F.lit("last_touch").alias("model"), F.lit(1.0).alias("credit"), F.col("revenue").alias("credited_revenue"),
     )
-    linear_touch = t.where(is_touch & F.col("_lin_conv").isNotNull()).select(
+    remaining = F.col("s_total") - F.col("s")
+    linear_touch = t.where(is_touch & (F.col("sc_total") - F.col("sc") > 0)).select(
         "client_name", "channel_grouping", F.lit("linear").alias("model"),
-        F.col("_lin_conv").alias("credit"), F.col("_lin_rev").alias("credited_revenue"),
+        remaining.alias("credit"),
+        F.when(F.col("rc_total") - F.col("rc") > 0, F.col("r_total") - F.col("r")).alias("credited_revenue"),
     )
     linear_none = conv_rows.where(no_touch).select(
         "client_name", F.lit(None).cast("string").alias("channel_grouping"), F.lit("linear").alias("model"),

@@ -48,6 +48,23 @@ def test_multi_touch_credit_matches_brute_force(spark):
                _touch(None, 1, "Z")]
     convs = [("t", "u", 30, 100.0), ("t", "u", 50, 10.0), ("t", "v", 1, 7.0), ("t", "v", 6, None),
              ("t", None, 2, 3.0)]
+    _check_multi_touch(spark, touches, convs)
+
+
+def test_multi_touch_hot_user_split_over_blocks(spark):
+    # made-up timeline: one very active user plus a few quiet ones
+    touches = [_touch("hot", 7 * i, "ABCD"[i % 4]) for i in range(1500)]
+    touches += [_touch(f"q{i}", 3 * i, "E") for i in range(40)]
+    convs = [("t", "hot", 7 * i + 3, float(i % 5) if i % 9 else None) for i in range(0, 1500, 11)]
+    convs += [("t", f"q{i}", 3 * i + (1 if i % 2 else -1), 2.0) for i in range(40)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        _check_multi_touch(spark, touches, convs)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def _check_multi_touch(spark, touches, convs):
     s = spark.createDataFrame(touches, "client_name string, user_pseudo_id string, session_start_timestamp long, channel_grouping string")
     c = spark.createDataFrame(convs, "client_name string, user_pseudo_id string, event_timestamp long, revenue double")
     got = {(r.model, r.channel_grouping): (r.credited_conversions, r.credited_revenue)
