@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.config import CONVERSION_EVENT_NAMES, RunConfig
-from marketlens.functions import to_utc_date
+from marketlens.functions import broadcast_if_small, to_utc_date
 from marketlens.functions.sequence import sequence_within_groups
 from marketlens.operators.sessions import SESSION_KEY
 
@@ -38,8 +38,9 @@ def conversion_category(name) -> F.Column:
 
 
 def select_conversions(staged: DataFrame, cfg: RunConfig, names=CONVERSION_EVENT_NAMES) -> DataFrame:
-    """Staged rows whose event name is one of the conversion names, duplicates kept."""
-    return staged.where(F.col("event_name").isin(*names)).select(
+    """Staged rows whose event name is one of ``names`` (all rows when None), duplicates kept."""
+    rows = staged if names is None else staged.where(F.col("event_name").isin(*names))
+    return rows.select(
         "client_name",
         "user_pseudo_id",
         "event_timestamp",
@@ -101,9 +102,32 @@ def sequence_conversions(attributed: DataFrame, cfg: RunConfig) -> DataFrame:
     )
 
 
-def build_conversions(staged: DataFrame, sessions: DataFrame, cfg: RunConfig) -> DataFrame:
-    """The conversions table: attributed, numbered and classed conversion rows."""
-    attributed = attribute_to_sessions(select_conversions(staged, cfg), sessions)
+def tenant_goal_events(staged: DataFrame, tenants: DataFrame) -> DataFrame:
+    """Staged rows whose event name is in the tenant's own conversion list."""
+    lists = broadcast_if_small(tenants.select("client_name", "conversion_events"))
+    goal = F.coalesce(F.array_contains(F.col("conversion_events"), F.col("event_name")), F.lit(False))
+    return staged.join(lists, "client_name").where(goal).drop("conversion_events")
+
+
+def build_conversions(
+    staged: DataFrame,
+    sessions: DataFrame,
+    cfg: RunConfig,
+    tenants: DataFrame | None = None,
+    use_tenant_events: bool = False,
+) -> DataFrame:
+    """The conversions table: attributed, numbered and classed conversion rows.
+
+    By default a conversion is one of the fixed conversion names, the same
+    for every tenant. With ``use_tenant_events=True`` (and ``tenants``) it is
+    an event in the tenant's own goal list instead, matching the sessions'
+    goal flags.
+    """
+    if use_tenant_events:
+        chosen = select_conversions(tenant_goal_events(staged, tenants), cfg, names=None)
+    else:
+        chosen = select_conversions(staged, cfg)
+    attributed = attribute_to_sessions(chosen, sessions)
     with_lag = attributed.withColumn(
         "minutes_to_conversion",
         F.expr("(event_timestamp - session_start_timestamp) div 60000000"),

@@ -101,6 +101,7 @@ def build_campaign_mart(
     day_costs: DataFrame,
     tenants: DataFrame,
     cfg: RunConfig,
+    null_safe_keys: bool = False,
 ) -> DataFrame:
     """Every tenant's daily campaign mart in one plan, by its source mode.
 
@@ -116,6 +117,10 @@ def build_campaign_mart(
       ratios read the unfilled measures; cost ratios are NULL.
     * ads: cost only; ad conversions and their value stand in for
       transactions and revenue; conversion rate divides by clicks.
+
+    ``null_safe_keys=True`` treats NULL key parts as equal when matching
+    the rollups, so a KEY with a NULL part keeps its measures (full mode)
+    and stays one row (web mode) instead of the plain-equality behaviour.
     """
     modes = broadcast_if_small(
         tenants.where(F.col("source_mode") != "none").select("client_name", "source_mode")
@@ -132,25 +137,24 @@ def build_campaign_mart(
         | ((mode == "ads") & (src == "k"))
     )
     null_part = reduce(lambda a, b: a | b, [F.col(x).isNull() for x in MART_KEY])
-    rows = stacked.join(modes, "client_name").where(wanted).withColumn(
-        "_side", F.when((mode == "web") & null_part, src)
-    )
+    split = F.lit(None).cast("string") if null_safe_keys else F.when((mode == "web") & null_part, src)
+    rows = stacked.join(modes, "client_name").where(wanted).withColumn("_side", split)
     inputs = [*SESSION_MEASURES, *CONVERSION_MEASURES, *COST_MEASURES, "conversions", "conversions_value"]
     grouped = rows.groupBy("client_name", "source_mode", *MART_KEY, "_side").agg(
         *[F.max(m).alias(m) for m in inputs]
     )
-    return _finish_mart(grouped, cfg)
+    return _finish_mart(grouped, cfg, null_safe_keys)
 
 
 # Measures whose unfilled values the web-only ratios read.
 UNFILLED = ("bounces", "sessions", "transactions", "revenue", "new_customer_revenue")
 
 
-def _finish_mart(g: DataFrame, cfg: RunConfig) -> DataFrame:
+def _finish_mart(g: DataFrame, cfg: RunConfig, null_safe_keys: bool = False) -> DataFrame:
     """Zero-fill measures and derive the eight ratios by source mode."""
     mode = F.col("source_mode")
     null_part = reduce(lambda a, b: a | b, [F.col(x).isNull() for x in MART_KEY])
-    zero_all = (mode == "full") & null_part
+    zero_all = F.lit(False) if null_safe_keys else (mode == "full") & null_part
     ads = mode == "ads"
 
     def filled(m: str, dtype: str):

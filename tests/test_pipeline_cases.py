@@ -168,3 +168,44 @@ def test_ad_delivery_merge_laws(spark):
     assert again.count() == 2  # re-merging the same delivery adds nothing
     reverse = staging.merge_ad_deliveries(b, a)
     assert sorted(map(tuple, reverse.collect())) == sorted(map(tuple, merged.collect()))
+
+
+def test_null_safe_keys_keep_measures(spark):
+    events = [
+        event("2026-12-20T10:00:00", "session_start", "u", 5, campaign=None),
+        event("2026-12-20T10:01:00", "purchase", "u", 5, campaign=None,
+              params=[param("value", d=10.0), param("transaction_id", s="t1")]),
+    ]
+    web = tenant("w", ads_dataset=None, ads_customer_id=None)
+    full = tenant("f", property_id=1)
+    t_raw, ev, ad = frames(spark, [web, full], events, [])
+    t = registry.active_tenants(t_raw)
+    staged = staging.stage_web_events(ev, t, CFG)
+    ses = sessions.build_sessions(staged, t, CFG)
+    conv = conversions.build_conversions(staged, ses, CFG)
+    cost = staging.stage_ad_cost(staging.current_ad_deliveries(ad), t, CFG)
+    mart = marts.build_campaign_mart(
+        marts.daily_sessions(ses), marts.daily_conversions(conv), marts.daily_costs(cost), t, CFG,
+        null_safe_keys=True,
+    )
+    rows = {r.client_name: r for r in mart.collect()}
+    assert mart.count() == 2  # one row per tenant
+    assert rows["f"].revenue == 10.0 and rows["f"].sessions == 1
+    assert rows["w"].revenue == 10.0 and rows["w"].conversion_rate == 1.0
+
+
+def test_conversions_from_the_tenants_own_goal_events(spark):
+    events = [
+        event("2026-12-20T10:00:00", "session_start", "u", 5),
+        event("2026-12-20T10:01:00", "booking_complete", "u", 5, params=[param("value", d=30.0)]),
+        event("2026-12-20T10:02:00", "purchase", "u", 5, params=[param("value", d=5.0)]),
+    ]
+    t_raw, ev, _ = frames(spark, [tenant("h", conversion_events=("booking_complete",))], events, [])
+    t = registry.active_tenants(t_raw)
+    staged = staging.stage_web_events(ev, t, CFG)
+    ses = sessions.build_sessions(staged, t, CFG)
+    fixed = conversions.build_conversions(staged, ses, CFG)
+    own = conversions.build_conversions(staged, ses, CFG, tenants=t, use_tenant_events=True)
+    assert [r.conversion_type for r in fixed.collect()] == ["purchase"]
+    (r,) = own.collect()
+    assert (r.conversion_type, r.conversion_category, r.revenue) == ("booking_complete", "Booking", 30.0)
