@@ -35,7 +35,7 @@ def upsert_ad_deliveries(spark: SparkSession, incoming: DataFrame, target: str)
         current = current.join(days, "segments_date", "left_semi")
     merged = merge_ad_deliveries(current, incoming).checkpoint(eager=True)
     (
-        merged.repartition("segments_date")
+        merged.repartitionByRange("segments_date", "customer_id", "campaign_id")
         .sortWithinPartitions("segments_date", "customer_id", "campaign_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

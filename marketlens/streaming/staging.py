@@ -19,11 +19,11 @@ double rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.config import CONVERSION_EVENT_NAMES
-from marketlens.functions import shard_is_daily, to_utc_date
+from marketlens.functions import broadcast_if_small, shard_is_daily, to_utc_date
 from marketlens.operators import staging
 from marketlens.sources import WEB_EVENTS_SCHEMA
 from marketlens.sources.storage import is_file, path_exists
@@ -33,10 +33,16 @@ STREAM_STAGED_COLUMNS = [*staging.STAGED_EVENT_COLUMNS, "shard"]
 
 
 def resolve_shards(rows: DataFrame) -> DataFrame:
-    """Keep a (tenant, day)'s daily-shard rows if it has any, else its intraday rows."""
+    """Keep a (tenant, day)'s daily-shard rows if it has any, else its intraday rows.
+
+    The days that have a daily shard are a small distinct set (tenants x
+    days); rows are kept by semi and anti joins against it, so one very
+    large tenant-day never has to sit in a single window partition.
+    """
     daily = shard_is_daily("shard")
-    has_daily = F.max(daily.cast("int")).over(Window.partitionBy("client_name", "event_date"))
-    return rows.withColumn("_has_daily", has_daily).where(daily == (F.col("_has_daily") == 1)).drop("_has_daily")
+    day = ["client_name", "event_date"]
+    with_daily = broadcast_if_small(rows.where(daily).select(*day).distinct())
+    return rows.where(daily).unionByName(rows.where(~daily).join(with_daily, day, "left_anti"))
 
 
 def session_counts(staged: DataFrame) -> DataFrame:
@@ -94,7 +100,7 @@ class StreamStager:
             rows = keep.unionByName(rows)
         merged = resolve_shards(rows).checkpoint(eager=True)
         (
-            merged.repartition(*PARTITION)
+            merged.repartitionByRange(*PARTITION, "event_timestamp")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*PARTITION)
