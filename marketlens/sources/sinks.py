@@ -36,9 +36,15 @@ def shared_dir(spark: SparkSession) -> str:
     return chosen
 
 
+# Version of the layout of stored state (tables, commit logs, stream
+# checkpoints). Changing a layout changes it, so state written under an
+# older layout is never read by newer code.
+STATE_LAYOUT_VERSION = "3"
+
+
 def dataset_slug(*parts: str) -> str:
-    """Short stable name for a set of inputs, used to key stored state."""
-    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:12]
+    """Short stable name for a set of inputs and the state layout, used to key stored state."""
+    return hashlib.sha1("|".join((STATE_LAYOUT_VERSION, *parts)).encode()).hexdigest()[:12]
 
 
 def write_partitioned(

@@ -9,7 +9,11 @@ micro-batch (``foreachBatch``):
    partitions (minus any earlier attempt of this same batch) plus the
    batch's rows, resolved so a day with any daily-shard row keeps only its
    daily rows, else its intraday rows;
-3. recomputes the session and revenue tallies of the tenants it touched.
+3. rewrites, for the same partitions only, small fragments the live
+   tallies are read from: each session's earliest event per partition, and
+   conversion counts and revenue per conversion date and transaction id.
+   The tallies aggregate the fragments, so each batch costs work in
+   proportion to the partitions it touched, not to the history.
 
 Step 2 depends only on the set of rows seen, so the result is independent
 of arrival order and batch sizes; replaying a batch after a restart
@@ -45,31 +49,81 @@ def resolve_shards(rows: DataFrame) -> DataFrame:
     return rows.where(daily).unionByName(rows.where(~daily).join(with_daily, day, "left_anti"))
 
 
-def session_counts(staged: DataFrame) -> DataFrame:
+def session_fragments(rows: DataFrame) -> DataFrame:
+    """Earliest event of every session within each staged partition.
+
+    One marker row (NULL session) per partition makes a rewrite of the
+    partition replace its old fragments even when no session remains.
+    """
+    sessions = (
+        rows.where(F.col("session_id").isNotNull())
+        .groupBy(*PARTITION, "user_pseudo_id", "session_id")
+        .agg(F.min("event_timestamp").alias("start"))
+    )
+    markers = rows.select(*PARTITION).distinct().select(
+        *PARTITION,
+        F.lit(None).cast("string").alias("user_pseudo_id"),
+        F.lit(None).cast("long").alias("session_id"),
+        F.lit(None).cast("long").alias("start"),
+    )
+    return sessions.unionByName(markers)
+
+
+def revenue_fragments(rows: DataFrame) -> DataFrame:
+    """Conversion counts and revenue per partition, conversion date and transaction id."""
+    conv = (
+        rows.where(F.col("event_name").isin(*CONVERSION_EVENT_NAMES))
+        .groupBy(*PARTITION, to_utc_date("event_timestamp").alias("conversion_date"), "transaction_id")
+        .agg(F.count(F.lit(1)).alias("conversions"), F.sum("revenue").alias("revenue"))
+        .withColumn("_marker", F.lit(False))
+    )
+    markers = rows.select(*PARTITION).distinct().select(
+        *PARTITION,
+        F.lit(None).cast("date").alias("conversion_date"),
+        F.lit(None).cast("string").alias("transaction_id"),
+        F.lit(0).cast("long").alias("conversions"),
+        F.lit(None).cast("double").alias("revenue"),
+        F.lit(True).alias("_marker"),
+    )
+    return conv.unionByName(markers)
+
+
+def session_counts(fragments: DataFrame) -> DataFrame:
     """Sessions and distinct users per tenant and session start date."""
     sessions = (
-        staged.where(F.col("session_id").isNotNull())
+        fragments.where(F.col("session_id").isNotNull())
         .groupBy("client_name", "user_pseudo_id", "session_id")
-        .agg(F.min("event_timestamp").alias("_start"))
+        .agg(F.min("start").alias("_start"))
     )
     return sessions.groupBy("client_name", to_utc_date("_start").alias("session_date")).agg(
         F.count(F.lit(1)).alias("sessions"), F.countDistinct("user_pseudo_id").alias("users")
     )
 
 
-def revenue_tally(staged: DataFrame) -> DataFrame:
+def revenue_tally(fragments: DataFrame) -> DataFrame:
     """Conversions, transactions and revenue per tenant and conversion date."""
     return (
-        staged.where(F.col("event_name").isin(*CONVERSION_EVENT_NAMES))
-        .groupBy("client_name", to_utc_date("event_timestamp").alias("conversion_date"))
+        fragments.where(~F.col("_marker"))
+        .groupBy("client_name", "conversion_date")
         .agg(
-            F.count(F.lit(1)).alias("conversions"),
+            F.sum("conversions").alias("conversions"),
             F.countDistinct("transaction_id").alias("transactions"),
             F.sum("revenue").alias("revenue"),
         )
     )
 
 
+def _rewrite(df: DataFrame, path: str) -> None:
+    """Replace exactly the partitions present in ``df``."""
+    (
+        df.repartitionByRange(*PARTITION)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*PARTITION)
+        .parquet(path)
+    )
+
+
 class StreamStager:
     """Owns the stream's checkpoint, staged table and tally tables under ``root``."""
 
@@ -78,8 +132,8 @@ class StreamStager:
         self.tenants = tenants
         self.root = root
         self.staged_path = f"{root}/staged"
-        self.sessions_path = f"{root}/session_counts"
-        self.revenue_path = f"{root}/tenant_revenue"
+        self.sessions_path = f"{root}/session_fragments"
+        self.revenue_path = f"{root}/revenue_fragments"
         self.checkpoint = f"{root}/checkpoint"
 
     def _stored(self, schema) -> DataFrame | None:
@@ -106,18 +160,8 @@ class StreamStager:
             .partitionBy(*PARTITION)
             .parquet(self.staged_path)
         )
-        tenants_touched = touched.select("client_name").distinct()
-        current = self.spark.read.schema(merged.schema).parquet(self.staged_path).join(
-            tenants_touched, "client_name", "left_semi"
-        )
-        for df, path in ((session_counts(current), self.sessions_path), (revenue_tally(current), self.revenue_path)):
-            (
-                df.repartition("client_name")
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("client_name")
-                .parquet(path)
-            )
+        _rewrite(session_fragments(merged), self.sessions_path)
+        _rewrite(revenue_fragments(merged), self.revenue_path)
 
     def run(self, events_path: str, files_per_trigger: int | None = None) -> None:
         """Process everything available now, then stop (resumable from the checkpoint)."""
@@ -154,8 +198,13 @@ STAGED_DDL = (
     "campaign string, revenue double, currency string, transaction_id string, gclid string, "
     "country string, device_category string, shard string, _batch bigint"
 )
-SESSION_COUNTS_DDL = "session_date date, sessions bigint, users bigint, client_name string"
-REVENUE_DDL = "conversion_date date, conversions bigint, transactions bigint, revenue double, client_name string"
+SESSION_FRAGMENTS_DDL = (
+    "user_pseudo_id string, session_id bigint, start bigint, client_name string, event_date_parsed date"
+)
+REVENUE_FRAGMENTS_DDL = (
+    "conversion_date date, transaction_id string, conversions bigint, revenue double, _marker boolean, "
+    "client_name string, event_date_parsed date"
+)
 
 
 def run_stream(spark: SparkSession, events_path: str, tenants: DataFrame, root: str) -> StreamStager:
@@ -171,15 +220,11 @@ def stream_stage_events(stager: StreamStager) -> DataFrame:
 
 def stream_session_counts(stager: StreamStager) -> DataFrame:
     """Live sessions and users per tenant and session date."""
-    return stager._read(
-        stager.sessions_path, ["client_name", "session_date", "sessions", "users"],
-        _empty(stager.spark, SESSION_COUNTS_DDL),
-    )
+    empty = _empty(stager.spark, SESSION_FRAGMENTS_DDL)
+    return session_counts(stager._read(stager.sessions_path, empty.columns, empty))
 
 
 def stream_tenant_revenue(stager: StreamStager) -> DataFrame:
     """Live conversions, transactions and revenue per tenant and conversion date."""
-    return stager._read(
-        stager.revenue_path, ["client_name", "conversion_date", "conversions", "transactions", "revenue"],
-        _empty(stager.spark, REVENUE_DDL),
-    )
+    empty = _empty(stager.spark, REVENUE_FRAGMENTS_DDL)
+    return revenue_tally(stager._read(stager.revenue_path, empty.columns, empty))

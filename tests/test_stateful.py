@@ -15,7 +15,12 @@ from marketlens.plans.deliveries import upsert_ad_deliveries
 from marketlens.plans.incremental import refresh_staged_events
 from marketlens.plans.layers import Layers
 from marketlens.plans.refresh import DailyRun
-from marketlens.streaming.staging import StreamStager, stream_stage_events
+from marketlens.streaming.staging import (
+    StreamStager,
+    stream_session_counts,
+    stream_tenant_revenue,
+    stream_stage_events,
+)
 
 
 @pytest.fixture(scope="module")
@@ -95,6 +100,9 @@ def test_stream_staging_independent_of_arrival_order(spark, small, tmp_path, int
     con = duckdb_connection(small)
     _, missing, extra = diff(got, con, duckdb_sql.query_sql("stream_stage_events"))
     assert not missing and not extra
+    for name, tally in (("stream_session_counts", stream_session_counts), ("stream_tenant_revenue", stream_tenant_revenue)):
+        _, missing, extra = diff(tally(stager), con, duckdb_sql.query_sql(name))
+        assert not missing and not extra, name
     # a restart from the checkpoint with nothing new changes nothing
     stager.run(str(inbox), files_per_trigger=1)
     assert same(stream_stage_events(stager), got)
