@@ -3,13 +3,20 @@
 Each layer is written as partitioned Parquet under
 ``<shared>/daily/<inputs>/<run date>/<dataset>`` and read back to feed the
 next layer, which cuts lineage so a lost executor only recomputes within
-the current layer. A layer whose write completed (Spark's ``_SUCCESS``
-marker) is reused, so a stopped run resumes from the first unfinished
-layer; ``rebuild=True`` replaces every layer (overwrite, never append).
+the current layer.
+
+A small state table records the run id and whether the run finished, and
+every layer records the run id that last completed it. A run that was
+stopped resumes with its run id and skips the layers that id completed;
+a run started after a finished one gets a new id and rewrites every layer
+(overwrite, never append). ``rebuild=True`` forces a new run.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,19 +40,37 @@ class DailyRun:
     def __init__(self, spark: SparkSession, data_dir: str, root: str | None = None, rebuild: bool = False):
         self.L = Layers(spark, data_dir)
         self.spark = spark
-        self.rebuild = rebuild
         base = root or f"{shared_dir(spark)}/daily/{dataset_slug(data_dir)}"
         self.root = f"{base}/{self.L.cfg.as_of.isoformat()}"
+        previous = self._read_state("run")
+        if rebuild or previous is None or previous["status"] == "complete":
+            stamp = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}"
+            self.run_id = f"{stamp}-{uuid.uuid4().hex[:8]}"
+            self._write_state("run", self.run_id, "running")
+        else:
+            self.run_id = previous["run_id"]
+
+    def _read_state(self, name: str):
+        path = f"{self.root}/_state/{name}"
+        if not path_exists(self.spark, f"{path}/_SUCCESS"):
+            return None
+        return self.spark.read.parquet(path).first()
+
+    def _write_state(self, name: str, run_id: str, status: str) -> None:
+        row = self.spark.createDataFrame([(run_id, status)], "run_id string, status string")
+        row.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/_state/{name}")
 
     def materialize(self, name: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` as layer ``name`` unless already complete; return the stored table."""
+        """Write ``df`` as layer ``name`` unless this run completed it; return the stored table."""
         path = f"{self.root}/{name}"
         partition_by, cluster_by = LAYOUT.get(name, (["client_name"], []))
-        if self.rebuild or not path_exists(self.spark, f"{path}/_SUCCESS"):
+        done = self._read_state(f"layer_{name}")
+        if done is None or done["run_id"] != self.run_id:
             stamped = df if "_loaded_at" in df.columns else df.withColumn(
                 "_loaded_at", F.lit(self.L.cfg.load_time).cast("timestamp")
             )
             write_partitioned(stamped, path, partition_by, cluster_by)
+            self._write_state(f"layer_{name}", self.run_id, "complete")
         return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
     def run(self) -> DataFrame:
@@ -58,7 +83,9 @@ class DailyRun:
         L.__dict__["mart"] = self.materialize("campaign_mart", L.mart)
         L.__dict__["unified"] = self.materialize("unified_mart", L.unified)
         self.run_checks()
-        return self.row_counts()
+        counts = self.row_counts()
+        self._write_state("run", self.run_id, "complete")
+        return counts
 
     def run_checks(self) -> DataFrame:
         from marketlens.operators import quality

@@ -74,8 +74,15 @@ def test_daily_run_resumes_with_identical_counts(spark, small, tmp_path):
     _, missing, extra = diff(first, con, duckdb_sql.query_sql("daily_refresh"))
     assert not missing and not extra
     rows = sorted(first.collect())
-    assert sorted(DailyRun(spark, small, root=root).run().collect()) == rows
-    assert sorted(DailyRun(spark, small, root=root, rebuild=True).run().collect()) == rows
+    # a finished run is followed by a full rewrite with a new run id
+    rerun = DailyRun(spark, small, root=root)
+    assert sorted(rerun.run().collect()) == rows
+    # a stopped run resumes with its run id and keeps the layers it finished
+    stopped = DailyRun(spark, small, root=root)
+    stopped.materialize("staged_events", stopped.L.staged_events)
+    resumed = DailyRun(spark, small, root=root)
+    assert resumed.run_id == stopped.run_id != rerun.run_id
+    assert sorted(resumed.run().collect()) == rows
 
 
 @pytest.mark.parametrize("intraday_first", [True, False])
