@@ -70,15 +70,26 @@ def sequence_within_groups(
     )
 
 
-def assign_blocks(df: DataFrame, group_cols: list[str], order: list[Column]) -> DataFrame:
-    """Range partition on (group, order) and record each row's block.
+def assign_blocks(df: DataFrame, group_cols: list[str], order: list[Column], hot: DataFrame | None = None) -> DataFrame:
+    """Record each row's block: 0 for ordinary groups, range blocks for hot ones.
 
-    The result is checkpointed to the shared folder, so every later read
-    sees the same blocks.
+    Rows of groups listed in ``hot`` are range partitioned on (group,
+    order) and take their partition as block; that part is checkpointed to
+    the shared folder, so every later read sees the same blocks. Other
+    groups stay whole (block 0): a group's whole timeline is then one
+    window partition, which is fine below the hot-group size.
     """
-    ranged = df.repartitionByRange(*[F.col(c).asc_nulls_first() for c in group_cols], *order)
+    if hot is None:
+        return df.withColumn("_block", F.lit(0))
+    marked = F.broadcast(hot.withColumn("_hot", F.lit(True)))
+    cond = [df[c].eqNullSafe(marked[c]) for c in group_cols]
+    tagged = df.join(marked, cond, "left").select(df["*"], F.coalesce(marked["_hot"], F.lit(False)).alias("_hot"))
+    cold = tagged.where(~F.col("_hot")).drop("_hot").withColumn("_block", F.lit(0))
+    warm = tagged.where(F.col("_hot")).drop("_hot")
+    ranged = warm.repartitionByRange(*[F.col(c).asc_nulls_first() for c in group_cols], *order)
     shared_dir(df.sparkSession)
-    return ranged.withColumn("_block", F.spark_partition_id()).checkpoint(eager=True)
+    warm = ranged.withColumn("_block", F.spark_partition_id()).checkpoint(eager=True)
+    return cold.unionByName(warm)
 
 
 def running_sums(blocked: DataFrame, group_cols: list[str], order: list[Column], sums: dict) -> DataFrame:
@@ -116,3 +127,56 @@ def running_sums(blocked: DataFrame, group_cols: list[str], order: list[Column],
         "*", *[(F.col(f"_off_{n}") + F.col(f"_loc_{n}")).alias(n) for n in sums]
     )
     return out.drop(*[f"_off_{n}" for n in sums], *[f"_loc_{n}" for n in sums])
+
+
+# Rows one group may have and still be numbered by a single window task.
+HOT_GROUP_ROWS = 2_000_000
+
+
+def hot_groups(keys: DataFrame, group_cols: list[str], threshold: int = HOT_GROUP_ROWS, max_groups: int = 100_000):
+    """Groups of ``keys`` with more than ``threshold`` rows, as a small DataFrame, or None.
+
+    Counting is a partial aggregation. There are at most rows/threshold hot
+    groups, so the list is small; it is size-checked before it is used.
+    """
+    counted = keys.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > threshold)
+    found = counted.select(*group_cols).limit(max_groups + 1).collect()
+    if not found:
+        return None
+    if len(found) > max_groups:
+        raise ValueError(f"more than {max_groups} groups exceed {threshold} rows; raise the threshold")
+    return keys.sparkSession.createDataFrame(found, counted.select(*group_cols).schema).limit(len(found))
+
+
+def sequence_with_hot_groups(
+    df: DataFrame,
+    group_cols: list[str],
+    order: list[Column],
+    value_col: str,
+    hot: DataFrame | None,
+    number_col: str = "_seq",
+    previous_col: str = "_prev",
+) -> DataFrame:
+    """Row numbers and previous values per group, routing only hot groups through blocks.
+
+    Rows of groups listed in ``hot`` are numbered with
+    ``sequence_within_groups``; all other rows with one plain window, whose
+    partitions then hold groups of bounded size. Both paths are exact.
+    """
+    w = Window.partitionBy(*group_cols).orderBy(*order)
+
+    def plain(rows: DataFrame) -> DataFrame:
+        return rows.withColumn(number_col, F.row_number().over(w).cast("long")).withColumn(
+            previous_col, F.lag(value_col).over(w)
+        )
+
+    if hot is None:
+        return plain(df)
+    marked = F.broadcast(hot.withColumn("_hot", F.lit(True)))
+    cond = [df[c].eqNullSafe(marked[c]) for c in group_cols]
+    tagged = df.join(marked, cond, "left").select(df["*"], F.coalesce(marked["_hot"], F.lit(False)).alias("_hot"))
+    cold = plain(tagged.where(~F.col("_hot")).drop("_hot"))
+    warm = sequence_within_groups(
+        tagged.where(F.col("_hot")).drop("_hot"), group_cols, order, value_col, number_col, previous_col
+    )
+    return cold.unionByName(warm)

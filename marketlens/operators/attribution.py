@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions import safe_div
-from marketlens.functions.sequence import assign_blocks, running_sums
+from marketlens.functions.sequence import HOT_GROUP_ROWS, assign_blocks, hot_groups, running_sums
 from marketlens.operators.sessions import SESSION_KEY
 
 
@@ -49,7 +49,7 @@ def click_id_cost_attribution(sessions: DataFrame, conversions: DataFrame, day_c
     )
 
 
-def multi_touch_paths(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
+def multi_touch_paths(sessions: DataFrame, conversions: DataFrame, hot_user_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """Credit conversions across each user's earlier sessions, per channel.
 
     Touches are the user's sessions by start time; a conversion's path is
@@ -59,9 +59,10 @@ def multi_touch_paths(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
     cannot be linked across sessions and are left out; conversions without
     an earlier touch are credited to a NULL channel.
 
-    Everything is a running sum over the user's timeline, computed in
-    range-partitioned blocks (``running_sums``) so one very active user is
-    spread over many tasks: n is the running count of touches; a touch's
+    Everything is a running sum over the user's timeline (``running_sums``);
+    users with more than ``hot_user_rows`` timeline rows are cut into
+    range-partitioned blocks so one very active user is spread over many
+    tasks: n is the running count of touches; a touch's
     linear credit is the sum of 1/n over the conversions after it (the
     group total minus the running sum). First and last touches are found by
     joining a conversion to the touch numbered 1 and n. No touch-conversion
@@ -79,7 +80,9 @@ def multi_touch_paths(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
     order = [F.col("ts").asc(), F.col("kind").asc(), F.col("channel_grouping").asc_nulls_first(),
              F.col("revenue").asc_nulls_first()]
     is_touch, is_conv = F.col("kind") == 0, F.col("kind") == 1
-    blocked = assign_blocks(touches.unionByName(convs), user, order)
+    timeline = touches.unionByName(convs)
+    hot = hot_groups(timeline.select(*user), user, hot_user_rows)
+    blocked = assign_blocks(timeline, user, order, hot)
     counted = running_sums(blocked, user, order, {"n": is_touch.cast("long")})
     share = F.when(is_conv & (F.col("n") > 0), F.lit(1.0) / F.col("n"))
     credited = running_sums(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.config import CONVERSION_EVENT_NAMES, RunConfig
 from marketlens.functions import broadcast_if_small, to_utc_date
-from marketlens.functions.sequence import sequence_within_groups
+from marketlens.functions.sequence import HOT_GROUP_ROWS, hot_groups, sequence_with_hot_groups
 from marketlens.operators.sessions import SESSION_KEY
 
 CONVERSION_COLUMNS = [
@@ -70,7 +70,7 @@ def attribute_to_sessions(conversions: DataFrame, sessions: DataFrame) -> DataFr
     return matched.unionByName(unmatched)
 
 
-def sequence_conversions(attributed: DataFrame, cfg: RunConfig) -> DataFrame:
+def sequence_conversions(attributed: DataFrame, cfg: RunConfig, hot: DataFrame | None = None) -> DataFrame:
     """Number each user's conversions and class the customer.
 
     Order per (tenant, user): timestamp (NULL first), conversion type,
@@ -78,9 +78,9 @@ def sequence_conversions(attributed: DataFrame, cfg: RunConfig) -> DataFrame:
     keys still order deterministically. ``Reactivated`` means more than
     ``reactivation_gap_days`` UTC days since the previous conversion.
 
-    Numbering uses range-partitioned blocks rather than one window per
-    user, so a user holding a large share of all conversions (a bot, or the
-    shared NULL id of consent-mode traffic) is spread over many tasks.
+    Users listed in ``hot`` (a bot, or the shared NULL id of consent-mode
+    traffic) are numbered in range-partitioned blocks spread over many
+    tasks; all others with one window per user.
     """
     order = [
         F.col(c).asc_nulls_first()
@@ -89,8 +89,8 @@ def sequence_conversions(attributed: DataFrame, cfg: RunConfig) -> DataFrame:
             "currency", "gclid", "source", "medium", "campaign", "device_category", "country",
         )
     ]
-    numbered = sequence_within_groups(
-        attributed, ["client_name", "user_pseudo_id"], order, "event_timestamp",
+    numbered = sequence_with_hot_groups(
+        attributed, ["client_name", "user_pseudo_id"], order, "event_timestamp", hot,
         number_col="user_conversion_number", previous_col="previous_conversion_timestamp",
     )
     gap = F.datediff(F.col("conversion_date"), to_utc_date("previous_conversion_timestamp"))
@@ -115,21 +115,25 @@ def build_conversions(
     cfg: RunConfig,
     tenants: DataFrame | None = None,
     use_tenant_events: bool = False,
+    hot_user_rows: int = HOT_GROUP_ROWS,
 ) -> DataFrame:
     """The conversions table: attributed, numbered and classed conversion rows.
 
     By default a conversion is one of the fixed conversion names, the same
     for every tenant. With ``use_tenant_events=True`` (and ``tenants``) it is
     an event in the tenant's own goal list instead, matching the sessions'
-    goal flags.
+    goal flags. Users with more than ``hot_user_rows`` conversions are
+    found first (a partial count over the conversion rows, before the
+    session join) and numbered in blocks.
     """
     if use_tenant_events:
         chosen = select_conversions(tenant_goal_events(staged, tenants), cfg, names=None)
     else:
         chosen = select_conversions(staged, cfg)
+    hot = hot_groups(chosen.select("client_name", "user_pseudo_id"), ["client_name", "user_pseudo_id"], hot_user_rows)
     attributed = attribute_to_sessions(chosen, sessions)
     with_lag = attributed.withColumn(
         "minutes_to_conversion",
         F.expr("(event_timestamp - session_start_timestamp) div 60000000"),
     )
-    return sequence_conversions(with_lag, cfg).select(*CONVERSION_COLUMNS)
+    return sequence_conversions(with_lag, cfg, hot).select(*CONVERSION_COLUMNS)

@@ -59,16 +59,17 @@ def test_multi_touch_hot_user_split_over_blocks(spark):
     convs += [("t", f"q{i}", 3 * i + (1 if i % 2 else -1), 2.0) for i in range(40)]
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        _check_multi_touch(spark, touches, convs)
+        _check_multi_touch(spark, touches, convs, hot_user_rows=100)
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
-def _check_multi_touch(spark, touches, convs):
+def _check_multi_touch(spark, touches, convs, hot_user_rows=None):
     s = spark.createDataFrame(touches, "client_name string, user_pseudo_id string, session_start_timestamp long, channel_grouping string")
     c = spark.createDataFrame(convs, "client_name string, user_pseudo_id string, event_timestamp long, revenue double")
     got = {(r.model, r.channel_grouping): (r.credited_conversions, r.credited_revenue)
-           for r in attribution.multi_touch_paths(s, c).collect()}
+           for r in (attribution.multi_touch_paths(s, c, hot_user_rows) if hot_user_rows
+                     else attribution.multi_touch_paths(s, c)).collect()}
 
     expect = {}
 

@@ -32,3 +32,20 @@ def _check(spark):
         F.spark_partition_id().alias("p")
     ).distinct().count()
     assert blocks > 1  # the hot group really was split
+
+
+def test_hot_user_routing_gives_the_same_conversions(spark, data_root):
+    import os
+
+    from marketlens.operators import conversions
+    from marketlens.plans.layers import Layers
+
+    L = Layers(spark, os.path.join(data_root, "sf0.01"))
+    plain = conversions.build_conversions(L.staged_events, L.sessions, L.cfg).drop("_loaded_at")
+    routed = conversions.build_conversions(L.staged_events, L.sessions, L.cfg, hot_user_rows=3).drop("_loaded_at")
+    assert plain.exceptAll(routed).count() == 0 and routed.exceptAll(plain).count() == 0
+    hot = conversions.hot_groups(
+        conversions.select_conversions(L.staged_events, L.cfg).select("client_name", "user_pseudo_id"),
+        ["client_name", "user_pseudo_id"], 3,
+    )
+    assert hot is not None and hot.count() > 0  # the block path really ran
