@@ -49,26 +49,14 @@ def click_id_cost_attribution(sessions: DataFrame, conversions: DataFrame, day_c
     )
 
 
-def multi_touch_paths(sessions: DataFrame, conversions: DataFrame, hot_user_rows: int = HOT_GROUP_ROWS) -> DataFrame:
-    """Credit conversions across each user's earlier sessions, per channel.
+USER = ["client_name", "user_pseudo_id"]
 
-    Touches are the user's sessions by start time; a conversion's path is
-    the touches that started at or before it. Three models: ``first_touch``
-    and ``last_touch`` give the whole conversion to the first or latest
-    touch, ``linear`` gives each of the n touches 1/n. Users with a NULL id
-    cannot be linked across sessions and are left out; conversions without
-    an earlier touch are credited to a NULL channel.
 
-    Everything is a running sum over the user's timeline (``running_sums``);
-    users with more than ``hot_user_rows`` timeline rows are cut into
-    range-partitioned blocks so one very active user is spread over many
-    tasks: n is the running count of touches; a touch's
-    linear credit is the sum of 1/n over the conversions after it (the
-    group total minus the running sum). First and last touches are found by
-    joining a conversion to the touch numbered 1 and n. No touch-conversion
-    pairs are built.
-    """
-    user = ["client_name", "user_pseudo_id"]
+def _credited_timeline(sessions: DataFrame, conversions: DataFrame, hot_user_rows: int) -> DataFrame:
+    """Each linkable user's touches (kind 0) and conversions (kind 1) in time
+    order, with the running touch count ``n`` and running / total sums of
+    conversion shares (``s``, ``sc``, ``r``, ``rc``)."""
+    user = USER
     touches = sessions.where(
         F.col("user_pseudo_id").isNotNull() & F.col("session_start_timestamp").isNotNull()
     ).select(*user, F.col("session_start_timestamp").alias("ts"), F.lit(0).alias("kind"), "channel_grouping",
@@ -94,7 +82,31 @@ def multi_touch_paths(sessions: DataFrame, conversions: DataFrame, hot_user_rows
             "rc": (share * F.col("revenue")).isNotNull().cast("long"),
         },
     )
-    t = credited.drop("_block")
+    return credited.drop("_block")
+
+
+def multi_touch_paths(sessions: DataFrame, conversions: DataFrame, hot_user_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+    """Credit conversions across each user's earlier sessions, per channel.
+
+    Touches are the user's sessions by start time; a conversion's path is
+    the touches that started at or before it. Three models: ``first_touch``
+    and ``last_touch`` give the whole conversion to the first or latest
+    touch, ``linear`` gives each of the n touches 1/n. Users with a NULL id
+    cannot be linked across sessions and are left out; conversions without
+    an earlier touch are credited to a NULL channel.
+
+    Everything is a running sum over the user's timeline (``running_sums``);
+    users with more than ``hot_user_rows`` timeline rows are cut into
+    range-partitioned blocks so one very active user is spread over many
+    tasks: n is the running count of touches; a touch's
+    linear credit is the sum of 1/n over the conversions after it (the
+    group total minus the running sum). First and last touches are found by
+    joining a conversion to the touch numbered 1 and n. No touch-conversion
+    pairs are built.
+    """
+    user = USER
+    is_touch, is_conv = F.col("kind") == 0, F.col("kind") == 1
+    t = _credited_timeline(sessions, conversions, hot_user_rows)
     numbered_touches = t.where(is_touch).select(*user, "n", F.col("channel_grouping").alias("_channel"))
     conv_rows = t.where(is_conv)
     with_last = conv_rows.join(numbered_touches, [*user, "n"], "left").withColumnRenamed("_channel", "_last")
@@ -124,3 +136,24 @@ def multi_touch_paths(sessions: DataFrame, conversions: DataFrame, hot_user_rows
         F.sum("credit").alias("credited_conversions"),
         F.sum("credited_revenue").alias("credited_revenue"),
     )
+
+
+def conversion_paths(sessions: DataFrame, conversions: DataFrame, hot_user_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+    """Each converting user's ordered channel path, one row per touch.
+
+    A converting user has at least one conversion with an earlier touch.
+    Rows carry the touch number, its start and channel, how many of the
+    user's conversions come after it and its linear credit (the sum of 1/n
+    over those conversions). The path stays as rows, so a user with a very
+    long history is never collected into one value.
+    """
+    t = _credited_timeline(sessions, conversions, hot_user_rows)
+    touch = (F.col("kind") == 0) & (F.col("sc_total") > 0)
+    return t.where(touch).select(
+        *USER,
+        F.col("n").alias("touch_number"),
+        F.col("ts").alias("touch_timestamp"),
+        "channel_grouping",
+        (F.col("sc_total") - F.col("sc")).alias("conversions_after"),
+        (F.col("s_total") - F.col("s")).alias("linear_credit"),
+    )

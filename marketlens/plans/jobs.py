@@ -445,3 +445,10 @@ def multi_touch_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
     L = Layers(spark, data_dir)
     return attribution.multi_touch_paths(L.sessions, L.conversions)
+
+
+def conversion_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marketlens.operators import attribution
+
+    L = Layers(spark, data_dir)
+    return attribution.conversion_paths(L.sessions, L.conversions)

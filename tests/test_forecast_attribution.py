@@ -121,3 +121,25 @@ def test_click_id_cost_attribution(spark):
     assert (b.cost_per_click_id, b.click_match_rate) == (15.0, 0.4)
     assert out["nobody"].click_ids == 0 and out["nobody"].cost_per_click_id is None
     assert out["other"].cost == 0.0 and out["other"].click_roas is None
+
+
+def test_conversion_paths_match_brute_force(spark):
+    touches = [_touch("u", 10, "A"), _touch("u", 20, "B"), _touch("u", 40, "A"), _touch("v", 5, "C"),
+               _touch("w", 9, "D")]
+    convs = [("t", "u", 30, 100.0), ("t", "u", 50, 10.0), ("t", "v", 1, 7.0), ("t", "w", 3, None)]
+    s = spark.createDataFrame(touches, "client_name string, user_pseudo_id string, session_start_timestamp long, channel_grouping string")
+    c = spark.createDataFrame(convs, "client_name string, user_pseudo_id string, event_timestamp long, revenue double")
+    got = {(r.user_pseudo_id, r.touch_number): (r.channel_grouping, r.conversions_after, r.linear_credit)
+           for r in attribution.conversion_paths(s, c).collect()}
+    want = {}
+    for user in {t[1] for t in touches}:
+        path = sorted((t[2], t[3]) for t in touches if t[1] == user)
+        n_of = {cv[2]: sum(1 for ts, _ in path if ts <= cv[2]) for cv in convs if cv[1] == user}
+        if not any(n > 0 for n in n_of.values()):
+            continue  # v and w only converted before their first touch
+        for i, (ts, ch) in enumerate(path, start=1):
+            after = [n for cts, n in n_of.items() if cts >= ts and n > 0]
+            want[(user, i)] = (ch, len(after), sum(1.0 / n for n in after))
+    assert set(got) == set(want)
+    for k, (ch, cnt, credit) in want.items():
+        assert got[k][0] == ch and got[k][1] == cnt and math.isclose(got[k][2], credit, abs_tol=1e-12)
