@@ -758,3 +758,96 @@ QUERIES["quality_check_report"] = "WITH " + ",\n".join(
 ) + """)
 SELECT s.check_name, s.client_name, COALESCE(c.violations, 0) AS violations, COALESCE(c.violations, 0) = 0 AS passed
 FROM scope s LEFT JOIN counted c USING (check_name, client_name)"""
+
+QUERIES["click_id_cost_attribution"] = f"""
+WITH clicked AS (SELECT * FROM sessions WHERE gclids IS NOT NULL),
+pc AS (SELECT client_name, user_pseudo_id, session_id, count(*) AS c, sum(revenue) AS r
+       FROM conversions WHERE session_start_time IS NOT NULL GROUP BY ALL),
+sess AS (SELECT s.client_name, s.session_date AS date, s.campaign, count(*) AS n, sum(pc.c) AS c, sum(pc.r) AS r
+         FROM clicked s LEFT JOIN pc ON s.client_name = pc.client_name AND s.user_pseudo_id = pc.user_pseudo_id
+           AND s.session_id = pc.session_id
+         GROUP BY ALL),
+ids AS (SELECT client_name, date, campaign, count(DISTINCT g) AS click_ids
+        FROM (SELECT client_name, session_date AS date, campaign, unnest(string_split(gclids, ',')) AS g FROM clicked)
+        GROUP BY ALL),
+k AS (SELECT client_name, date, campaign, cost, clicks FROM day_costs),
+keys AS (SELECT client_name, date, campaign FROM sess UNION SELECT client_name, date, campaign FROM k),
+j AS (
+  SELECT keys.client_name, keys.date, keys.campaign, COALESCE(k.cost, 0.0) AS cost,
+    CAST(COALESCE(k.clicks, 0) AS BIGINT) AS platform_clicks, COALESCE(ids.click_ids, 0) AS click_ids,
+    COALESCE(sess.n, 0) AS click_sessions, CAST(COALESCE(sess.c, 0) AS BIGINT) AS click_conversions,
+    sess.r AS click_revenue
+  FROM keys
+  LEFT JOIN k ON keys.client_name = k.client_name AND keys.date IS NOT DISTINCT FROM k.date
+    AND keys.campaign IS NOT DISTINCT FROM k.campaign
+  LEFT JOIN sess ON keys.client_name = sess.client_name AND keys.date IS NOT DISTINCT FROM sess.date
+    AND keys.campaign IS NOT DISTINCT FROM sess.campaign
+  LEFT JOIN ids ON keys.client_name = ids.client_name AND keys.date IS NOT DISTINCT FROM ids.date
+    AND keys.campaign IS NOT DISTINCT FROM ids.campaign)
+SELECT *, {_safe('cost', 'click_ids')} AS cost_per_click_id, {_safe('click_ids', 'platform_clicks')} AS click_match_rate,
+  {_safe('click_revenue', 'cost')} AS click_roas
+FROM j"""
+
+QUERIES["forecast_campaign_revenue"] = f"""
+WITH d AS (SELECT client_name, campaign, date, sum(revenue) AS r, sum(cost) AS c FROM unified
+           WHERE campaign IS NOT NULL AND date >= {_d(90)} AND date <= {RUN_DATE} GROUP BY ALL),
+a AS (SELECT client_name, campaign, min(date) AS first_date, sum(r) AS sy_r,
+        sum(CAST(date_diff('day', {RUN_DATE}, date) AS DOUBLE) * r) AS sxy_r, sum(c) AS sy_c,
+        sum(CAST(date_diff('day', {RUN_DATE}, date) AS DOUBLE) * c) AS sxy_c, count(*) AS active_days
+      FROM d GROUP BY ALL),
+g AS (SELECT *, CAST(date_diff('day', first_date, {RUN_DATE}) + 1 AS DOUBLE) AS n FROM a),
+h AS (SELECT *, -n * (n - 1) / 2 AS sx, (n - 1) * n * (2 * n - 1) / 6 AS sxx FROM g),
+l AS (SELECT *,
+        CASE WHEN n * sxx - sx * sx <> 0 THEN (n * sxy_r - sx * sy_r) / (n * sxx - sx * sx) ELSE 0.0 END AS revenue_trend,
+        CASE WHEN n * sxx - sx * sx <> 0 THEN (n * sxy_c - sx * sy_c) / (n * sxx - sx * sx) ELSE 0.0 END AS cost_trend
+      FROM h),
+f AS (SELECT l.*, t.k, (sy_r - revenue_trend * sx) / n AS a_r, (sy_c - cost_trend * sx) / n AS a_c
+      FROM l CROSS JOIN range(1, 8) t(k))
+SELECT client_name, campaign, CAST({RUN_DATE} + CAST(k AS INTEGER) AS DATE) AS forecast_date, CAST(k AS INTEGER) AS days_ahead,
+  greatest(a_r + revenue_trend * k, 0.0) AS revenue_forecast, greatest(a_c + cost_trend * k, 0.0) AS cost_forecast,
+  revenue_trend, cost_trend, CAST(n AS BIGINT) AS history_days, active_days,
+  {_safe('greatest(a_r + revenue_trend * k, 0.0)', 'greatest(a_c + cost_trend * k, 0.0)')} AS roas_forecast
+FROM f"""
+
+_TIMELINE = """
+WITH tl AS (
+  SELECT client_name, user_pseudo_id, session_start_timestamp AS ts, 0 AS kind, channel_grouping, CAST(NULL AS DOUBLE) AS revenue
+  FROM sessions WHERE user_pseudo_id IS NOT NULL AND session_start_timestamp IS NOT NULL
+  UNION ALL
+  SELECT client_name, user_pseudo_id, event_timestamp, 1, CAST(NULL AS VARCHAR), revenue
+  FROM conversions WHERE user_pseudo_id IS NOT NULL AND event_timestamp IS NOT NULL),
+nn AS (SELECT *, sum(CASE WHEN kind = 0 THEN 1 ELSE 0 END) OVER (PARTITION BY client_name, user_pseudo_id
+         ORDER BY ts, kind, channel_grouping NULLS FIRST, revenue NULLS FIRST
+         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS n FROM tl),
+sh AS (SELECT *, CASE WHEN kind = 1 AND n > 0 THEN 1.0 / n END AS share FROM nn),
+c AS (SELECT *,
+        sum(COALESCE(share, 0)) OVER wf AS s_after, count(share) OVER wf AS sc_after,
+        sum(COALESCE(share * revenue, 0)) OVER wf AS r_after, count(share * revenue) OVER wf AS rc_after,
+        count(share) OVER (PARTITION BY client_name, user_pseudo_id) AS sc_total
+      FROM sh
+      WINDOW wf AS (PARTITION BY client_name, user_pseudo_id
+        ORDER BY ts, kind, channel_grouping NULLS FIRST, revenue NULLS FIRST
+        ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING))"""
+
+QUERIES["multi_touch_paths"] = _TIMELINE + """,
+touches AS (SELECT client_name, user_pseudo_id, n, channel_grouping FROM c WHERE kind = 0),
+conv AS (SELECT * FROM c WHERE kind = 1),
+credits AS (
+  SELECT v.client_name, CASE WHEN v.n > 0 THEN f.channel_grouping END AS channel_grouping, 'first_touch' AS model,
+    1.0 AS credit, v.revenue AS cr
+  FROM conv v LEFT JOIN touches f ON f.client_name = v.client_name AND f.user_pseudo_id = v.user_pseudo_id AND f.n = 1
+  UNION ALL
+  SELECT v.client_name, CASE WHEN v.n > 0 THEN l.channel_grouping END, 'last_touch', 1.0, v.revenue
+  FROM conv v LEFT JOIN touches l ON l.client_name = v.client_name AND l.user_pseudo_id = v.user_pseudo_id AND l.n = v.n
+  UNION ALL
+  SELECT client_name, channel_grouping, 'linear', s_after, CASE WHEN rc_after > 0 THEN r_after END
+  FROM c WHERE kind = 0 AND sc_after > 0
+  UNION ALL
+  SELECT client_name, NULL, 'linear', 1.0, revenue FROM conv WHERE n = 0)
+SELECT client_name, model, channel_grouping, sum(credit) AS credited_conversions, sum(cr) AS credited_revenue
+FROM credits GROUP BY ALL"""
+
+QUERIES["conversion_paths"] = _TIMELINE + """
+SELECT client_name, user_pseudo_id, CAST(n AS BIGINT) AS touch_number, ts AS touch_timestamp, channel_grouping,
+  sc_after AS conversions_after, s_after AS linear_credit
+FROM c WHERE kind = 0 AND sc_total > 0"""
