@@ -35,9 +35,9 @@ def approx_daily_users(sessions: DataFrame, rsd: float = DISTINCT_RSD, sketches:
     estimates = [
         F.approx_count_distinct(F.concat(F.lit(f"{i}:"), user), rsd) for i in range(sketches)
     ]
+    users = estimates[0] if sketches == 1 else F.greatest(*estimates)
     return sessions.groupBy("client_name", "session_date", "channel_grouping").agg(
-        F.greatest(*estimates).cast("double").alias("users_approx")
-        if sketches > 1 else estimates[0].cast("double").alias("users_approx")
+        users.cast("double").alias("users_approx")
     )
 
 
