@@ -209,3 +209,31 @@ def test_conversions_from_the_tenants_own_goal_events(spark):
     assert [r.conversion_type for r in fixed.collect()] == ["purchase"]
     (r,) = own.collect()
     assert (r.conversion_type, r.conversion_category, r.revenue) == ("booking_complete", "Booking", 30.0)
+
+
+def test_user_profiles_ties_and_missing_times(spark):
+    from marketlens.sources import WEB_EVENTS_SCHEMA
+
+    def ev(user, ts, name, device, country):
+        return (1, "20261220", "20261220", ts, name, [], user, ("c", "m", "s"), (country, None), (device, None), "WEB")
+
+    rows = [
+        ev("u", 5_000_000, "first_visit", "b", None),
+        ev("u", 5_000_000, "page_view", "a", "X"),
+        ev("u", None, "first_visit", "0", "0"),  # no time: never the earliest
+        ev("u", 9_000_000, "page_view", None, "Y"),
+        ev("only_null_time", None, "first_visit", "d", "Z"),
+        ev(None, 7_000_000, "page_view", "n", "N"),
+        ev(None, 3_000_000, "first_visit", None, "M"),
+    ]
+    df = spark.createDataFrame(rows, WEB_EVENTS_SCHEMA)
+    out = {r.user_pseudo_id: r for r in sessions.user_profiles(df).collect()}
+    assert len(out) == 3
+    u = out["u"]
+    assert (u.device, u.country) == ("a", "X")
+    assert u.first_visit == dt.datetime(1970, 1, 1, 0, 0, 5)
+    n = out["only_null_time"]
+    assert (n.first_visit, n.device, n.country) == (None, None, None)
+    anon = out[None]
+    assert (anon.device, anon.country) == ("n", "M")
+    assert anon.first_visit == dt.datetime(1970, 1, 1, 0, 0, 3)
