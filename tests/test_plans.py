@@ -13,7 +13,8 @@ LAZY = [
     "tenant_dashboard", "portfolio_dashboard", "hotel_metrics", "restaurant_metrics", "performance_alerts",
     "grade_kpis", "device_country_performance", "unmatched_cost_campaigns", "user_profiles",
     "raw_duplicate_events", "late_event_report", "load_freshness", "forecast_campaign_revenue",
-    "click_id_cost_attribution", "quality_check_report",
+    "click_id_cost_attribution", "quality_check_report", "multi_touch_paths", "conversion_paths",
+    "build_conversions", "engagement_funnel", "approx_daily_users",
 ]
 
 
