@@ -27,7 +27,3 @@ def word_count(text: Column) -> Column:
     """Number of words; 0 for NULL."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
-
-def let(value: Column, use) -> Column:
-    """``use(value)`` with ``value`` computed once per row, however often ``use`` mentions it."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
