@@ -10,25 +10,28 @@ text are then combined through its SHA-256.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.text import SPACE, read_table, stored
+from marketlens.llm.text import SPACE, read_table, written
 
 SALTS = 64
 SPLITTER_CHARS = 32
 
 
-def find_exact_copies(documents: DataFrame) -> DataFrame:
+def find_exact_copies(documents: DataFrame, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
     """For every row of ``documents`` (``doc_id``, ``text``), the row that stays in its place.
 
     Texts are equal when identical after each run of ASCII white space becomes one space; NULL counts
-    as empty. Returns ``doc_id``, ``text_sha256`` (of the normalised text), ``keep_id`` (smallest id
+    as empty. Returns the columns to ``carry`` in the struct ``document``, ``text_sha256`` (of the normalised text), ``keep_id`` (smallest id
     among the equal texts; NULL only if none has an id), ``group_size`` and ``kept``. Of repeated rows
-    with the smallest id exactly one is kept. Other columns are ignored.
+    with the smallest id exactly one is kept.
     """
     normal = F.regexp_replace(F.coalesce("text", F.lit("")), SPACE + "+", " ")
-    keyed = documents.select("doc_id", normal.alias("normal")).select(
+    keyed = documents.select(F.struct(*carry).alias("document"), "doc_id", normal.alias("normal")).select(
+        "document",
         "doc_id",
         "normal",
         F.substring("normal", 1, SPLITTER_CHARS).alias("start"),
@@ -40,14 +43,14 @@ def find_exact_copies(documents: DataFrame) -> DataFrame:
     compared = (
         keyed.repartitionByRange(*splitters)
         .withColumn("place", F.row_number().over(run))
-        .select("doc_id", "salt", (F.col("place") == 1).alias("first"), F.sha2("normal", 256).alias("text_sha256"))
+        .select("document", "doc_id", "salt", (F.col("place") == 1).alias("first"), F.sha2("normal", 256).alias("text_sha256"))
     )
-    compared = stored(compared)
+    compared = written(compared)
     # NULL ids come last, and equal ids share a salt, so the winner is one row.
     rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "salt")
     groups = compared.groupBy(F.col("text_sha256").alias("sha")).agg(F.min(rank).alias("winner"), F.count("*").alias("group_size"))
     return compared.join(groups, F.col("text_sha256") == F.col("sha")).select(
-        "doc_id",
+        "document",
         F.col("winner.doc_id").alias("keep_id"),
         "group_size",
         (F.col("first") & (F.col("salt") == F.col("winner.salt")) & F.col("doc_id").eqNullSafe(F.col("winner.doc_id"))).alias("kept"),
@@ -55,6 +58,11 @@ def find_exact_copies(documents: DataFrame) -> DataFrame:
     )
 
 
+def keep_first_copies(documents: DataFrame) -> DataFrame:
+    """The rows of ``documents`` that stay: one for each distinct text."""
+    return find_exact_copies(documents, carry=["*"]).where("kept").select("document.*")
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the equal document that stays, if it is not itself the one."""
-    return find_exact_copies(read_table(spark, data_dir, "documents"))
+    return find_exact_copies(read_table(spark, data_dir, "documents")).select("document.*", "keep_id", "group_size", "kept", "text_sha256")

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.components import connected_components
 from marketlens.llm.packing import slices
-from marketlens.llm.text import read_table, stored
+from marketlens.llm.text import read_table, stored, without
 
 WORDS = 5
 PERCENT = 80
@@ -100,15 +100,19 @@ def deal_columns(documents: DataFrame, buckets: int) -> DataFrame:
                     "part": pa.array([part] * (buckets + 1), pa.int64()),
                     "entries": pa.array([entries[shared].tobytes(), *parts], pa.binary()),
                     "doc_ids": pa.array([rows["doc_id"].to_pylist()] + [None] * buckets, pa.list_(pa.int64())),
+                    "text_hashes": pa.array([rows["text_hash"].to_pylist()] + [None] * buckets, pa.list_(pa.int64())),
                     "sizes": pa.array([sizes.tolist()] + [None] * buckets, pa.list_(pa.int64())),
                     "identities": pa.array([identity.tobytes()] + [None] * buckets, pa.binary()),
                 }
             )
 
     rows = documents.select(
-        F.monotonically_increasing_id().alias("part"), F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")
+        F.monotonically_increasing_id().alias("part"),
+        F.col("doc_id").cast("long"),
+        F.xxhash64("text").alias("text_hash"),
+        F.coalesce("text", F.lit("")).alias("text"),
     )
-    schema = "bucket int, part long, entries binary, doc_ids array<long>, sizes array<long>, identities binary"
+    schema = "bucket int, part long, entries binary, doc_ids array<long>, text_hashes array<long>, sizes array<long>, identities binary"
     return rows.mapInArrow(deal, schema)
 
 
@@ -147,6 +151,7 @@ def bounded_rows(percent: int):
         return pa.table(
             {
                 "doc_id": pa.array(own["doc_ids"][0].as_py(), pa.int64()),
+                "text_hash": pa.array(own["text_hashes"][0].as_py(), pa.int64()),
                 "n_shingles": pa.array(sizes),
                 "identity": [identities[16 * i : 16 * i + 16].hex() for i in range(len(sizes))],
                 "grams": pa.array([grams[a:b].tobytes() if ok else None for a, b, ok in zip(cuts, cuts[1:], enough)], pa.binary()),
@@ -214,8 +219,8 @@ def join_similar(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Components of the documents whose 5-word shingle sets have a Jaccard similarity of ``percent`` or more.
 
     Reads ``doc_id`` and ``text``; A-Z is lower-cased and words are parted by ASCII white space. Returns a
-    row per row: ``doc_id``, ``n_shingles``, ``identity`` (equal for equal sets) and ``component_id``, the
-    smallest id that links reach. NULL, empty and blank texts have no shingles and are linked with
+    row per row: ``doc_id``, ``text_hash``, ``n_shingles``, ``group`` (equal within a component, NULL without
+    shingles) and ``component_id``, the smallest id that links reach. NULL, empty and blank texts have no shingles and are linked with
     nothing. Repeated rows share a component. A document without an id can link others; alone, its
     component is NULL. Other columns are ignored.
     """
@@ -225,7 +230,7 @@ def join_similar(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     own = dealt.where("bucket < 0").drop("bucket")
     answers = dealt.where("bucket >= 0").select("bucket", "part", "entries").groupBy("bucket").applyInArrow(shared_columns, "part long, entries binary")
     parts = own.unionByName(answers, allowMissingColumns=True)
-    rows = stored(parts.groupBy("part").applyInArrow(bounded_rows(percent), "doc_id long, n_shingles long, identity string, grams binary"))
+    rows = stored(parts.groupBy("part").applyInArrow(bounded_rows(percent), "doc_id long, text_hash long, n_shingles long, identity string, grams binary"))
 
     sets = stored(rows.where("grams IS NOT NULL").groupBy("identity").agg(F.first("n_shingles").alias("n_shingles"), F.first("grams").alias("grams")))
     found = sets.mapInArrow(prefixes(percent), "gram long, identity string")
@@ -248,10 +253,22 @@ def join_similar(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     labelled = rows.drop("grams").join(components, F.col("identity") == F.col("node"), "left").withColumn("group", group)
     smallest = labelled.where("group IS NOT NULL").groupBy(F.col("group").alias("key")).agg(F.min("doc_id").alias("smallest"), F.count("*").alias("n")).where("n > 1")
     return labelled.join(smallest, F.col("group") == F.col("key"), "left").select(
-        "doc_id", "n_shingles", "identity", F.coalesce("smallest", "doc_id").alias("component_id")
+        "doc_id", "text_hash", "n_shingles", "group", F.coalesce("smallest", "doc_id").alias("component_id")
     )
 
 
+def keep_one_per_component(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """``documents`` with one text of each component: that of the smallest id, then of the smallest hash.
+
+    Rows without shingles all stay, as do repeats of a row that stays.
+    """
+    rows = stored(join_similar(documents, percent).where("n_shingles > 0"))
+    rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    first = rows.groupBy(F.col("group").alias("key")).agg(F.min(rank).alias("first"), F.count("*").alias("n")).where("n > 1")
+    later = rows.join(first, F.col("group") == F.col("key")).where(rank != F.col("first"))
+    return without(documents, later)
+
+
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate component of every document."""
-    return join_similar(read_table(spark, data_dir, "documents")).drop("identity")
+    return join_similar(read_table(spark, data_dir, "documents")).drop("text_hash", "group")

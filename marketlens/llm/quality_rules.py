@@ -82,7 +82,7 @@ def judge_documents(
 ) -> DataFrame:
     """Statistics and verdict for every row of ``documents`` (``doc_id``, ``source``, ``text``).
 
-    Returns ``doc_id``, the counts of :func:`text_statistics`, ``n_template_words`` (words in lines
+    Returns ``doc_id``, ``text_hash``, the counts of :func:`text_statistics`, ``n_template_words`` (words in lines
     above the limit), ``base_failed`` (fewer than 50 words, or over half of them in repeated windows)
     and ``kept``: false if ``base_failed``, or if fewer than ``min_content_share`` of the words are
     outside template lines. Lines are compared in lower case, without surrounding white space and with
@@ -95,7 +95,7 @@ def judge_documents(
         F.monotonically_increasing_id().alias("row"),
         "doc_id",
         "source",
-        F.xxhash64("text").alias("content"),
+        F.xxhash64("text").alias("text_hash"),
         *STATISTICS,
         F.filter(
             F.transform("lines", lambda line: F.struct(digest(line).alias("line"), F.regexp_count(line, F.lit(WORD)).alias("words"))),
@@ -103,10 +103,10 @@ def judge_documents(
         ).alias("lines"),
     )
     described = stored(described)
-    lines = described.select("row", "source", "content", F.inline("lines"))
+    lines = described.select("row", "source", "text_hash", F.inline("lines"))
     limit = F.col("documents") > max_documents_per_line
     templates = (
-        lines.select("source", "line", "content").distinct()
+        lines.select("source", "line", "text_hash").distinct()
         .groupBy(F.col("source").alias("host"), F.col("line").alias("template")).agg(F.count("*").alias("documents")).where(limit)
     )
     removed = (
@@ -118,10 +118,10 @@ def judge_documents(
     template_words = F.coalesce("template_words", F.lit(0))
     depleted = F.col("n_words") - template_words < min_content_share * F.col("n_words")
     return described.join(removed, F.col("row") == F.col("judged"), "left").select(
-        "doc_id", *STATISTICS, template_words.alias("n_template_words"), base_failed.alias("base_failed"), (~base_failed & ~depleted).alias("kept")
+        "doc_id", "text_hash", *STATISTICS, template_words.alias("n_template_words"), base_failed.alias("base_failed"), (~base_failed & ~depleted).alias("kept")
     )
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality statistics and verdict of every document."""
-    return judge_documents(read_table(spark, data_dir, "documents"))
+    return judge_documents(read_table(spark, data_dir, "documents")).drop("text_hash")

@@ -38,3 +38,10 @@ def written(df: DataFrame) -> DataFrame:
     path = f"{shared_dir(df.sparkSession)}/table-{uuid.uuid4()}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``documents`` without the rows listed in ``dropped`` by ``doc_id`` and ``text_hash`` (xxhash64 of the text)."""
+    listed = dropped.select(F.col("doc_id").alias("dropped_id"), F.col("text_hash").alias("dropped_hash")).distinct().alias("dropped")
+    same = F.col("docs.doc_id").eqNullSafe(F.col("dropped.dropped_id")) & (F.xxhash64("docs.text") == F.col("dropped.dropped_hash"))
+    return documents.alias("docs").join(listed, same, "left_anti")
