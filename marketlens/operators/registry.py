@@ -52,26 +52,26 @@ def active_tenants(tenants: DataFrame) -> DataFrame:
 
 
 # Good and warning thresholds per business type: business_type, metric_name,
-# metric_description, good_threshold, warning_threshold, metric_format.
+# good_threshold, warning_threshold.
 # Where good < warning, lower values are better.
 METRIC_THRESHOLDS = [
-    ("hotel", "conversion_rate", "Booking conversion rate", 0.02, 0.01, "percent"),
-    ("hotel", "avg_order_value", "Average booking value", 5000.0, 3000.0, "currency"),
-    ("hotel", "roas", "Return on ad spend", 4.0, 2.0, "ratio"),
-    ("hotel", "cost_per_acquisition", "Cost per booking", 1500.0, 2500.0, "currency"),
-    ("beach_club", "conversion_rate", "Reservation conversion rate", 0.03, 0.015, "percent"),
-    ("beach_club", "avg_order_value", "Average reservation value", 3000.0, 1500.0, "currency"),
-    ("beach_club", "roas", "Return on ad spend", 5.0, 2.5, "ratio"),
-    ("beach_club", "cost_per_acquisition", "Cost per reservation", 1000.0, 1800.0, "currency"),
-    ("restaurant", "clicks", "Ad clicks (no website tracking)", None, None, "number"),
-    ("restaurant", "impressions", "Ad impressions", None, None, "number"),
-    ("restaurant", "ctr", "Click-through rate", 0.03, 0.015, "percent"),
-    ("restaurant", "avg_cpc", "Average cost per click", 30.0, 50.0, "currency"),
+    ("hotel", "conversion_rate", 0.02, 0.01),
+    ("hotel", "avg_order_value", 5000.0, 3000.0),
+    ("hotel", "roas", 4.0, 2.0),
+    ("hotel", "cost_per_acquisition", 1500.0, 2500.0),
+    ("beach_club", "conversion_rate", 0.03, 0.015),
+    ("beach_club", "avg_order_value", 3000.0, 1500.0),
+    ("beach_club", "roas", 5.0, 2.5),
+    ("beach_club", "cost_per_acquisition", 1000.0, 1800.0),
+    ("restaurant", "clicks", None, None),
+    ("restaurant", "impressions", None, None),
+    ("restaurant", "ctr", 0.03, 0.015),
+    ("restaurant", "avg_cpc", 30.0, 50.0),
 ]
 
 METRIC_THRESHOLDS_DDL = (
-    "business_type string, metric_name string, metric_description string, "
-    "good_threshold double, warning_threshold double, metric_format string"
+    "business_type string, metric_name string, "
+    "good_threshold double, warning_threshold double"
 )
 
 

@@ -1,9 +1,8 @@
 """The published queries restated as DuckDB SQL over the raw tables.
 
 An independent formulation used by the test suite to check the Spark jobs:
-the mart is written as a key spine with left joins (the Spark job stacks and
-groups instead), sessions with ``list_filter`` lookups, and so on. Tables
-are expected as views named ``tenants``, ``web_events``, ``web_users`` and
+sessions use ``list_filter`` lookups, and so on. The marts and the reports on
+them have hand-computed tests instead. Tables are expected as views named ``tenants``, ``web_events``, ``web_users`` and
 ``ad_stats``; the run date is 2026-12-31 and the run time 06:00 UTC, the
 defaults of ``RunConfig``.
 """
@@ -168,95 +167,10 @@ SELECT client_name, date, 'Google Ads' AS channel_grouping, 'google' AS source,
   CAST(sum(impressions) AS BIGINT) AS impressions, sum(conversions) AS conversions,
   sum(conversions_value) AS conversions_value
 FROM staged_cost GROUP BY client_name, date, campaign_name""",
-    "spine": """
-SELECT client_name, date, channel_grouping, source, medium, campaign FROM day_sessions
-UNION SELECT client_name, date, channel_grouping, source, medium, campaign FROM day_conversions
-UNION SELECT client_name, date, channel_grouping, source, medium, campaign FROM day_costs""",
-    "mart_full_measures": """
-SELECT k.client_name, k.date, k.channel_grouping, k.source, k.medium, k.campaign,
-  COALESCE(s.users, 0) AS users, COALESCE(s.sessions, 0) AS sessions, COALESCE(s.bounces, 0) AS bounces,
-  COALESCE(s.avg_session_duration, 0) AS avg_session_duration,
-  COALESCE(c.transactions, 0) AS transactions, COALESCE(c.converting_users, 0) AS converting_users,
-  COALESCE(c.revenue, 0) AS revenue, COALESCE(c.total_conversions, 0) AS total_conversions,
-  COALESCE(c.purchases, 0) AS purchases, COALESCE(c.leads, 0) AS leads,
-  COALESCE(c.new_customer_revenue, 0) AS new_customer_revenue,
-  COALESCE(c.avg_minutes_to_conversion, 0) AS avg_minutes_to_conversion,
-  COALESCE(co.cost, 0) AS cost, COALESCE(co.clicks, 0) AS clicks, COALESCE(co.impressions, 0) AS impressions
-FROM spine k
-JOIN vt t ON k.client_name = t.client_name AND t.source_mode = 'full'
-LEFT JOIN day_sessions s ON k.client_name = s.client_name AND k.date = s.date
-  AND k.channel_grouping = s.channel_grouping AND k.source = s.source AND k.medium = s.medium AND k.campaign = s.campaign
-LEFT JOIN day_conversions c ON k.client_name = c.client_name AND k.date = c.date
-  AND k.channel_grouping = c.channel_grouping AND k.source = c.source AND k.medium = c.medium AND k.campaign = c.campaign
-LEFT JOIN day_costs co ON k.client_name = co.client_name AND k.date = co.date
-  AND k.channel_grouping = co.channel_grouping AND k.source = co.source AND k.medium = co.medium AND k.campaign = co.campaign""",
-    "mart_full": f"""
-SELECT *,
-  {_safe('bounces', 'sessions')} AS bounce_rate,
-  {_safe('transactions', 'sessions')} AS conversion_rate,
-  {_safe('revenue', 'transactions')} AS avg_order_value,
-  {_safe('revenue', 'cost')} AS roas,
-  {_safe('cost', 'clicks')} AS avg_cpc,
-  {_safe('clicks', 'impressions')} AS ctr,
-  {_safe('cost', 'transactions')} AS cost_per_acquisition,
-  {_safe('new_customer_revenue', 'revenue')} AS new_customer_revenue_ratio
-FROM mart_full_measures""",
-    "mart_web": f"""
-SELECT COALESCE(s.client_name, c.client_name) AS client_name,
-  COALESCE(s.date, c.date) AS date, COALESCE(s.channel_grouping, c.channel_grouping) AS channel_grouping,
-  COALESCE(s.source, c.source) AS source, COALESCE(s.medium, c.medium) AS medium,
-  COALESCE(s.campaign, c.campaign) AS campaign,
-  COALESCE(s.users, 0) AS users, COALESCE(s.sessions, 0) AS sessions, COALESCE(s.bounces, 0) AS bounces,
-  COALESCE(s.avg_session_duration, 0) AS avg_session_duration,
-  COALESCE(c.transactions, 0) AS transactions, COALESCE(c.converting_users, 0) AS converting_users,
-  COALESCE(c.revenue, 0) AS revenue, COALESCE(c.total_conversions, 0) AS total_conversions,
-  COALESCE(c.purchases, 0) AS purchases, COALESCE(c.leads, 0) AS leads,
-  COALESCE(c.new_customer_revenue, 0) AS new_customer_revenue,
-  COALESCE(c.avg_minutes_to_conversion, 0) AS avg_minutes_to_conversion,
-  0.0 AS cost, 0 AS clicks, 0 AS impressions,
-  {_safe('s.bounces', 's.sessions')} AS bounce_rate,
-  {_safe('c.transactions', 's.sessions')} AS conversion_rate,
-  {_safe('c.revenue', 'c.transactions')} AS avg_order_value,
-  CAST(NULL AS DOUBLE) AS roas, CAST(NULL AS DOUBLE) AS avg_cpc, CAST(NULL AS DOUBLE) AS ctr,
-  CAST(NULL AS DOUBLE) AS cost_per_acquisition,
-  {_safe('c.new_customer_revenue', 'c.revenue')} AS new_customer_revenue_ratio
-FROM (SELECT * FROM day_sessions WHERE client_name IN (SELECT client_name FROM vt WHERE source_mode = 'web')) s
-FULL OUTER JOIN (SELECT * FROM day_conversions WHERE client_name IN (SELECT client_name FROM vt WHERE source_mode = 'web')) c
-  ON s.client_name = c.client_name AND s.date = c.date AND s.channel_grouping = c.channel_grouping
-  AND s.source = c.source AND s.medium = c.medium AND s.campaign = c.campaign""",
-    "mart_ads": f"""
-SELECT client_name, date, channel_grouping, source, medium, campaign,
-  0 AS users, 0 AS sessions, 0 AS bounces, 0.0 AS avg_session_duration,
-  conversions AS transactions, 0 AS converting_users, conversions_value AS revenue,
-  conversions AS total_conversions, 0 AS purchases, 0 AS leads, 0.0 AS new_customer_revenue,
-  0.0 AS avg_minutes_to_conversion, cost, clicks, impressions,
-  0.0 AS bounce_rate,
-  {_safe('conversions', 'clicks')} AS conversion_rate,
-  {_safe('conversions_value', 'conversions')} AS avg_order_value,
-  {_safe('conversions_value', 'cost')} AS roas,
-  {_safe('cost', 'clicks')} AS avg_cpc,
-  {_safe('clicks', 'impressions')} AS ctr,
-  {_safe('cost', 'conversions')} AS cost_per_acquisition,
-  0.0 AS new_customer_revenue_ratio
-FROM day_costs
-WHERE client_name IN (SELECT client_name FROM vt WHERE source_mode = 'ads')""",
-    "mart": f"""
-SELECT * FROM (
-  SELECT * FROM mart_full UNION ALL BY NAME SELECT * FROM mart_web UNION ALL BY NAME SELECT * FROM mart_ads
-) WHERE date >= {_d(90)}""",
-    "unified": """
-SELECT m.*, t.business_type FROM mart m JOIN vt t USING (client_name)""",
 }
 
-MART_OUTPUT = """client_name, date, channel_grouping, source, medium, campaign, users, sessions, bounces,
-  avg_session_duration, transactions, converting_users, revenue, total_conversions, purchases, leads,
-  new_customer_revenue, avg_minutes_to_conversion, cost, clicks, impressions, bounce_rate,
-  conversion_rate, avg_order_value, roas, avg_cpc, ctr, cost_per_acquisition, new_customer_revenue_ratio"""
 
 CUR30 = f"date >= {_d(30)}"
-PREV30 = f"date >= {_d(60)} AND date < {_d(30)}"
-CUR7 = f"date >= {_d(7)}"
-PREV7 = f"date >= {_d(14)} AND date < {_d(7)}"
 
 QUERIES = {
     "validate_tenant_registry": "SELECT client_name, business_type, has_web, has_ads, source_mode, problem IS NULL AS valid, problem FROM registry",
@@ -271,99 +185,6 @@ FROM (SELECT DISTINCT traffic_source.source AS source, traffic_source.medium AS
     "daily_session_rollup": "SELECT * FROM day_sessions",
     "daily_conversion_rollup": "SELECT * FROM day_conversions",
     "daily_cost_rollup": "SELECT client_name, date, channel_grouping, source, medium, campaign, cost, clicks, impressions, conversions, conversions_value FROM day_costs",
-    "build_campaign_mart": f"SELECT {MART_OUTPUT} FROM mart",
-    "build_unified_mart": f"SELECT {MART_OUTPUT}, business_type FROM unified",
-    "campaign_daily_roas": f"""
-SELECT client_name, date, campaign, sum(revenue) AS revenue, sum(cost) AS cost,
-  sum(transactions) AS transactions, {_safe('sum(revenue)', 'sum(cost)')} AS roas
-FROM unified WHERE campaign IS NOT NULL GROUP BY client_name, date, campaign""",
-    "tenant_period_totals": f"""
-SELECT t.client_name,
-  sum(revenue) FILTER (WHERE {CUR30}) AS revenue_30d, sum(revenue) FILTER (WHERE {PREV30}) AS revenue_prev_30d,
-  sum(cost) FILTER (WHERE {CUR30}) AS cost_30d, sum(cost) FILTER (WHERE {PREV30}) AS cost_prev_30d,
-  sum(transactions) FILTER (WHERE {CUR30}) AS transactions_30d, sum(transactions) FILTER (WHERE {PREV30}) AS transactions_prev_30d,
-  CAST(sum(sessions) FILTER (WHERE {CUR30}) AS BIGINT) AS sessions_30d, CAST(sum(sessions) FILTER (WHERE {PREV30}) AS BIGINT) AS sessions_prev_30d,
-  CAST(sum(users) FILTER (WHERE {CUR30}) AS BIGINT) AS users_30d, CAST(sum(users) FILTER (WHERE {PREV30}) AS BIGINT) AS users_prev_30d,
-  {_safe(f'sum(revenue) FILTER (WHERE {CUR30})', f'sum(cost) FILTER (WHERE {CUR30})')} AS roas_30d,
-  {_safe(f'sum(revenue) FILTER (WHERE {PREV30})', f'sum(cost) FILTER (WHERE {PREV30})')} AS roas_prev_30d,
-  {_safe(f'sum(transactions) FILTER (WHERE {CUR30})', f'sum(sessions) FILTER (WHERE {CUR30})')} AS conversion_rate_30d,
-  {_safe(f'sum(transactions) FILTER (WHERE {PREV30})', f'sum(sessions) FILTER (WHERE {PREV30})')} AS conversion_rate_prev_30d,
-  {_safe(f'sum(revenue) FILTER (WHERE {CUR30})', f'sum(transactions) FILTER (WHERE {CUR30})')} AS aov_30d,
-  {_safe(f'sum(revenue) FILTER (WHERE {PREV30})', f'sum(transactions) FILTER (WHERE {PREV30})')} AS aov_prev_30d
-FROM vt t LEFT JOIN unified u ON u.client_name = t.client_name
-WHERE t.source_mode <> 'none'
-GROUP BY t.client_name""",
-    "tenant_channel_performance": f"""
-SELECT client_name, channel_grouping, sum(revenue) AS revenue, sum(cost) AS cost,
-  sum(transactions) AS transactions, CAST(sum(sessions) AS BIGINT) AS sessions,
-  {_safe('sum(revenue)', 'sum(cost)')} AS roas, {_safe('sum(transactions)', 'sum(sessions)')} AS conversion_rate
-FROM unified WHERE {CUR30} GROUP BY client_name, channel_grouping""",
-    "tenant_daily_trend": f"""
-SELECT client_name, date, sum(revenue) AS daily_revenue, sum(cost) AS daily_cost,
-  sum(transactions) AS daily_transactions, {_safe('sum(revenue)', 'sum(cost)')} AS daily_roas
-FROM unified WHERE {CUR30} GROUP BY client_name, date""",
-    "tenant_top_campaigns": f"""
-SELECT client_name, CAST(rank AS INTEGER) AS rank, campaign, channel_grouping, revenue, cost, transactions, roas FROM (
-  SELECT *, row_number() OVER (PARTITION BY client_name ORDER BY revenue DESC NULLS LAST, campaign ASC,
-                               channel_grouping ASC NULLS LAST) AS rank
-  FROM (SELECT client_name, campaign, channel_grouping, sum(revenue) AS revenue, sum(cost) AS cost,
-          sum(transactions) AS transactions, {_safe('sum(revenue)', 'sum(cost)')} AS roas
-        FROM unified WHERE {CUR30} AND campaign IS NOT NULL GROUP BY ALL)
-) WHERE rank <= 10""",
-    "tenant_daily_metrics": f"""
-SELECT client_name, business_type, date,
-  CAST(sum(users) AS BIGINT) AS users, CAST(sum(sessions) AS BIGINT) AS sessions, CAST(sum(bounces) AS BIGINT) AS bounces,
-  sum(revenue) AS revenue, sum(transactions) AS transactions, sum(cost) AS cost,
-  CAST(sum(clicks) AS BIGINT) AS clicks, CAST(sum(impressions) AS BIGINT) AS impressions,
-  {_safe('sum(bounces)', 'sum(sessions)')} AS bounce_rate, {_safe('sum(transactions)', 'sum(sessions)')} AS conversion_rate,
-  {_safe('sum(revenue)', 'sum(transactions)')} AS avg_order_value, {_safe('sum(revenue)', 'sum(cost)')} AS roas,
-  {_safe('sum(cost)', 'sum(clicks)')} AS avg_cpc, {_safe('sum(clicks)', 'sum(impressions)')} AS ctr
-FROM unified GROUP BY client_name, business_type, date""",
-    "business_type_daily": f"""
-SELECT business_type, date, CAST(sum(users) AS BIGINT) AS users, CAST(sum(sessions) AS BIGINT) AS sessions,
-  sum(revenue) AS revenue, sum(transactions) AS transactions, sum(cost) AS cost,
-  {_safe('sum(revenue)', 'sum(cost)')} AS roas, {_safe('sum(transactions)', 'sum(sessions)')} AS conversion_rate,
-  {_safe('sum(revenue)', 'sum(transactions)')} AS avg_order_value, count(DISTINCT client_name) AS active_clients
-FROM unified WHERE date >= {_d(90)} GROUP BY business_type, date""",
-    "business_type_top_channels": f"""
-SELECT business_type, CAST(rank AS INTEGER) AS rank, channel_grouping, channel_revenue, channel_roas FROM (
-  SELECT *, row_number() OVER (PARTITION BY business_type ORDER BY channel_revenue DESC NULLS LAST,
-                               channel_grouping ASC NULLS LAST) AS rank
-  FROM (SELECT business_type, channel_grouping, sum(revenue) AS channel_revenue,
-          {_safe('sum(revenue)', 'sum(cost)')} AS channel_roas
-        FROM unified WHERE {CUR30} GROUP BY ALL)
-) WHERE rank <= 5""",
-    "week_over_week": f"""
-SELECT client_name, business_type,
-  sum(CASE WHEN {CUR7} THEN revenue ELSE 0 END) AS revenue_7d,
-  sum(CASE WHEN {CUR7} THEN cost ELSE 0 END) AS cost_7d,
-  sum(CASE WHEN {CUR7} THEN transactions ELSE 0 END) AS transactions_7d,
-  sum(CASE WHEN {PREV7} THEN revenue ELSE 0 END) AS revenue_prev_7d,
-  sum(CASE WHEN {PREV7} THEN cost ELSE 0 END) AS cost_prev_7d,
-  sum(CASE WHEN {PREV7} THEN transactions ELSE 0 END) AS transactions_prev_7d,
-  avg(CASE WHEN {CUR30} THEN {_safe('revenue', 'cost')} END) AS avg_roas_30d,
-  avg(CASE WHEN {CUR30} THEN conversion_rate END) AS avg_conversion_rate_30d
-FROM unified GROUP BY client_name, business_type""",
-    "month_roas_by_channel": f"""
-SELECT client_name, channel_grouping, sum(revenue) AS total_revenue, sum(cost) AS total_cost,
-  {_safe('sum(revenue)', 'sum(cost)')} AS roas
-FROM unified WHERE date >= DATE '2026-12-01' AND date <= DATE '2026-12-31'
-GROUP BY client_name, channel_grouping""",
-    "underperforming_campaigns": f"""
-SELECT * FROM (
-  SELECT client_name, campaign, channel_grouping, sum(cost) AS total_cost, sum(revenue) AS total_revenue,
-    {_safe('sum(revenue)', 'sum(cost)')} AS roas
-  FROM unified WHERE {CUR30} AND cost > 100 GROUP BY ALL
-) WHERE roas < 2""",
-    "efficiency_score": f"""
-SELECT client_name, channel_grouping, {_safe('sum(revenue)', 'sum(cost)')} AS roas,
-  {_safe('sum(transactions)', 'sum(sessions)')} AS conversion_rate,
-  {_safe('sum(revenue)', 'sum(cost)')} * {_safe('sum(transactions)', 'sum(sessions)')} AS efficiency_score
-FROM unified WHERE {CUR30} GROUP BY client_name, channel_grouping""",
-    "market_share": f"""
-SELECT business_type, client_name, client_revenue, sum(client_revenue) OVER (PARTITION BY business_type) AS business_type_revenue,
-  {_safe('client_revenue', 'sum(client_revenue) OVER (PARTITION BY business_type)')} AS market_share
-FROM (SELECT business_type, client_name, sum(revenue) AS client_revenue FROM unified WHERE {CUR30} GROUP BY ALL)""",
     "customer_type_revenue": """
 SELECT client_name, date_trunc('month', conversion_date)::DATE AS month, customer_type,
   count(*) AS conversions, count(DISTINCT user_pseudo_id) AS customers, sum(revenue) AS revenue
@@ -426,10 +247,6 @@ FROM conversions WHERE currency IS NULL OR revenue IS NULL""",
     "check_conversion_name": """
 SELECT client_name, user_pseudo_id, event_timestamp, conversion_type FROM conversions
 WHERE conversion_type NOT IN ('purchase', 'generate_lead')""",
-    "check_mart_not_null": f"SELECT {MART_OUTPUT} FROM mart WHERE date IS NULL OR channel_grouping IS NULL",
-    "check_mart_unique": """
-SELECT client_name, date, channel_grouping, source, medium, campaign, count(*) AS occurrences
-FROM mart GROUP BY ALL HAVING count(*) > 1""",
     "user_profiles": """
 SELECT property_id, user_pseudo_id,
   make_timestamp(min(event_timestamp) FILTER (WHERE event_name = 'first_visit')) AS first_visit,
@@ -448,119 +265,7 @@ def query_sql(name: str) -> str:
     return f"WITH {layer_ctes()}\nSELECT * FROM (\n{QUERIES[name]}\n)"
 
 
-def _bt_rows(bt: str) -> str:
-    return f"(SELECT * FROM unified WHERE business_type = '{bt}' AND date >= {_d(90)})"
-
-
 QUERIES.update({
-    "business_type_summary": f"""
-SELECT *,
-  {_safe('revenue_30d - revenue_prev_30d', 'revenue_prev_30d')} AS revenue_change,
-  {_safe('transactions_30d - transactions_prev_30d', 'transactions_prev_30d')} AS transactions_change,
-  conversion_rate_30d - conversion_rate_prev_30d AS conversion_rate_change,
-  roas_30d - roas_prev_30d AS roas_change
-FROM (
-  SELECT client_name, business_type,
-    sum(revenue) FILTER (WHERE {CUR30}) AS revenue_30d, sum(revenue) FILTER (WHERE {PREV30}) AS revenue_prev_30d,
-    sum(cost) FILTER (WHERE {CUR30}) AS cost_30d, sum(cost) FILTER (WHERE {PREV30}) AS cost_prev_30d,
-    sum(transactions) FILTER (WHERE {CUR30}) AS transactions_30d,
-    sum(transactions) FILTER (WHERE {PREV30}) AS transactions_prev_30d,
-    avg(conversion_rate) FILTER (WHERE {CUR30}) AS conversion_rate_30d,
-    avg(conversion_rate) FILTER (WHERE {PREV30}) AS conversion_rate_prev_30d,
-    {_safe(f'sum(revenue) FILTER (WHERE {CUR30})', f'sum(cost) FILTER (WHERE {CUR30})')} AS roas_30d,
-    {_safe(f'sum(revenue) FILTER (WHERE {PREV30})', f'sum(cost) FILTER (WHERE {PREV30})')} AS roas_prev_30d
-  FROM (SELECT client_name, business_type, date, sum(revenue) AS revenue, sum(cost) AS cost,
-          sum(transactions) AS transactions, {_safe('sum(transactions)', 'sum(sessions)')} AS conversion_rate
-        FROM unified GROUP BY ALL)
-  GROUP BY client_name, business_type
-  HAVING count(*) FILTER (WHERE {CUR30}) > 0
-)""",
-    "portfolio_dashboard": f"""
-WITH btd AS (
-  SELECT business_type, date, sum(revenue) AS revenue, sum(cost) AS cost, sum(transactions) AS transactions,
-    {_safe('sum(revenue)', 'sum(cost)')} AS roas, {_safe('sum(transactions)', 'sum(sessions)')} AS conversion_rate,
-    count(DISTINCT client_name) AS active_clients
-  FROM unified WHERE date >= {_d(90)} GROUP BY ALL),
-top AS (
-  SELECT business_type, list(struct_pack(channel_grouping := channel_grouping, channel_revenue := channel_revenue,
-                                          channel_roas := channel_roas) ORDER BY rank) AS top_channels
-  FROM (SELECT *, row_number() OVER (PARTITION BY business_type ORDER BY channel_revenue DESC NULLS LAST,
-                                     channel_grouping ASC NULLS LAST) AS rank
-        FROM (SELECT business_type, channel_grouping, sum(revenue) AS channel_revenue,
-                {_safe('sum(revenue)', 'sum(cost)')} AS channel_roas
-              FROM unified WHERE {CUR30} GROUP BY ALL))
-  WHERE rank <= 5 GROUP BY business_type)
-SELECT b.business_type, sum(revenue) AS revenue_30d, sum(cost) AS cost_30d, sum(transactions) AS transactions_30d,
-  avg(conversion_rate) AS avg_conversion_rate_30d, avg(roas) AS avg_roas_30d, avg(active_clients) AS avg_active_clients,
-  any_value(t.top_channels) AS top_channels
-FROM btd b LEFT JOIN top t USING (business_type)
-WHERE {CUR30} GROUP BY b.business_type""",
-    "hotel_channel_effectiveness": f"""
-SELECT client_name, channel_grouping, sum(transactions) AS total_bookings, sum(revenue) AS total_revenue,
-  avg({_safe('transactions', 'sessions')}) AS avg_booking_rate, avg({_safe('revenue', 'transactions')}) AS avg_booking_value,
-  {_safe('sum(revenue)', 'sum(cost)')} AS channel_roas
-FROM {_bt_rows('hotel')} WHERE cost > 0 GROUP BY ALL""",
-    "hotel_metrics": f"""
-WITH r AS {_bt_rows('hotel')},
-ch AS (SELECT client_name, channel_grouping, {_safe('sum(revenue)', 'sum(cost)')} AS channel_specific_roas
-       FROM r WHERE cost > 0 GROUP BY ALL),
-wd AS (SELECT client_name, dayofweek(date) + 1 AS wd, avg(transactions) AS typical_bookings_for_day FROM r GROUP BY ALL)
-SELECT r.client_name, r.date, r.channel_grouping, r.revenue, r.transactions AS bookings, r.sessions,
-  r.users AS unique_visitors, r.new_customer_revenue, r.cost,
-  {_safe('r.revenue', 'r.transactions')} AS avg_booking_value, {_safe('r.transactions', 'r.sessions')} AS booking_rate,
-  {_safe('r.new_customer_revenue', 'r.revenue')} AS new_guest_revenue_ratio, {_safe('r.revenue', 'r.cost')} AS roas,
-  r.avg_minutes_to_conversion / 60.0 AS avg_hours_to_booking,
-  wd.typical_bookings_for_day, ch.channel_specific_roas
-FROM r LEFT JOIN wd ON r.client_name = wd.client_name AND dayofweek(r.date) + 1 = wd.wd
-LEFT JOIN ch ON r.client_name = ch.client_name AND r.channel_grouping = ch.channel_grouping""",
-    "beach_club_metrics": f"""
-WITH r AS (SELECT *, {_safe('revenue', 'transactions')} AS avg_spend_per_visit, {_safe('leads', 'transactions')} AS upgrade_rate,
-             CAST(month(date) AS INTEGER) AS month, CAST(dayofweek(date) + 1 AS INTEGER) AS day_of_week,
-             CASE WHEN dayofweek(date) + 1 IN (1, 7) THEN 'Weekend' ELSE 'Weekday' END AS day_type
-           FROM {_bt_rows('beach_club')}),
-m AS (SELECT client_name, month, avg(transactions) AS typical_monthly_reservations,
-        avg(upgrade_rate) AS typical_monthly_upgrade_rate FROM r GROUP BY ALL),
-dt AS (SELECT client_name, day_type, avg(avg_spend_per_visit) AS typical_spend_for_day_type FROM r GROUP BY ALL)
-SELECT r.client_name, r.date, r.channel_grouping, r.revenue, r.transactions AS reservations, r.sessions, r.users,
-  r.leads AS upgrade_purchases, r.cost, r.avg_spend_per_visit, {_safe('r.transactions', 'r.sessions')} AS reservation_rate,
-  r.upgrade_rate, {_safe('r.revenue', 'r.cost')} AS roas, r.month, r.day_of_week, r.day_type,
-  m.typical_monthly_reservations, m.typical_monthly_upgrade_rate, dt.typical_spend_for_day_type
-FROM r LEFT JOIN m ON r.client_name = m.client_name AND r.month = m.month
-LEFT JOIN dt ON r.client_name = dt.client_name AND r.day_type = dt.day_type""",
-    "campaign_effectiveness": f"""
-SELECT * FROM (
-  SELECT client_name, campaign, CAST(sum(clicks) AS BIGINT) AS total_clicks,
-    CAST(sum(impressions) AS BIGINT) AS total_impressions, sum(cost) AS total_cost,
-    avg({_safe('clicks', 'impressions')}) AS avg_ctr, avg({_safe('cost', 'clicks')}) AS avg_cpc,
-    {_safe('sum(transactions)', 'sum(clicks)')} AS conversion_rate
-  FROM {_bt_rows('restaurant')} GROUP BY ALL
-) WHERE total_cost > 100""",
-    "restaurant_metrics": f"""
-WITH r AS (SELECT *, CAST(dayofweek(date) + 1 AS INTEGER) AS day_of_week FROM {_bt_rows('restaurant')}),
-ce AS (SELECT client_name, campaign, avg({_safe('clicks', 'impressions')}) AS campaign_avg_ctr,
-         {_safe('sum(transactions)', 'sum(clicks)')} AS campaign_conversion_rate
-       FROM r GROUP BY ALL HAVING sum(cost) > 100),
-wd AS (SELECT client_name, day_of_week, avg(clicks) AS typical_clicks_for_day FROM r GROUP BY ALL)
-SELECT r.client_name, r.date, r.campaign, r.cost, r.clicks, r.impressions, r.transactions AS conversions,
-  r.revenue AS conversion_value, {_safe('r.clicks', 'r.impressions')} AS ctr, {_safe('r.cost', 'r.clicks')} AS cpc,
-  {_safe('r.cost', 'r.transactions')} AS cost_per_conversion, {_safe('r.revenue', 'r.cost')} AS roas,
-  r.day_of_week, 6 AS hour_of_day, ce.campaign_avg_ctr, ce.campaign_conversion_rate, wd.typical_clicks_for_day
-FROM r LEFT JOIN ce ON r.client_name = ce.client_name AND r.campaign = ce.campaign
-LEFT JOIN wd ON r.client_name = wd.client_name AND r.day_of_week = wd.day_of_week""",
-    "growth_rate": f"""
-WITH p AS (
-  SELECT t.client_name,
-    sum(revenue) FILTER (WHERE {CUR30}) AS revenue_c, sum(revenue) FILTER (WHERE {PREV30}) AS revenue_p,
-    sum(cost) FILTER (WHERE {CUR30}) AS cost_c, sum(cost) FILTER (WHERE {PREV30}) AS cost_p,
-    sum(transactions) FILTER (WHERE {CUR30}) AS transactions_c, sum(transactions) FILTER (WHERE {PREV30}) AS transactions_p,
-    CAST(sum(sessions) FILTER (WHERE {CUR30}) AS DOUBLE) AS sessions_c, CAST(sum(sessions) FILTER (WHERE {PREV30}) AS DOUBLE) AS sessions_p
-  FROM vt t LEFT JOIN unified u ON u.client_name = t.client_name WHERE t.source_mode <> 'none' GROUP BY t.client_name),
-s AS (
-  SELECT client_name, 'revenue' AS measure, revenue_c AS current_value, revenue_p AS previous_value FROM p
-  UNION ALL SELECT client_name, 'cost', cost_c, cost_p FROM p
-  UNION ALL SELECT client_name, 'transactions', transactions_c, transactions_p FROM p
-  UNION ALL SELECT client_name, 'sessions', sessions_c, sessions_p FROM p)
-SELECT *, {_safe('current_value - previous_value', 'previous_value')} AS growth_rate FROM s""",
     "device_country_performance": f"""
 WITH s AS (SELECT client_name, device_category, country, count(*) AS sessions, sum(is_bounce) AS bounces FROM sessions GROUP BY ALL),
 c AS (SELECT client_name, device_category, country, count(*) AS conversions, sum(revenue) AS revenue FROM conversions GROUP BY ALL)
@@ -652,162 +357,7 @@ GROUP BY ALL"""
 
 QUERIES["incremental_stage_refresh"] = QUERIES["stage_web_events"]
 
-QUERIES["daily_refresh"] = """
-WITH c AS (
-  SELECT 'staged_events' AS dataset, client_name, count(*) AS n FROM staged_events GROUP BY ALL
-  UNION ALL SELECT 'staged_cost', client_name, count(*) FROM staged_cost GROUP BY ALL
-  UNION ALL SELECT 'sessions', client_name, count(*) FROM sessions GROUP BY ALL
-  UNION ALL SELECT 'conversions', client_name, count(*) FROM conversions GROUP BY ALL
-  UNION ALL SELECT 'campaign_mart', client_name, count(*) FROM mart GROUP BY ALL
-  UNION ALL SELECT 'unified_mart', client_name, count(*) FROM unified GROUP BY ALL),
-s AS (
-  SELECT 'staged_events' AS dataset, client_name FROM vt WHERE has_web
-  UNION ALL SELECT 'staged_cost', client_name FROM vt WHERE has_ads
-  UNION ALL SELECT 'sessions', client_name FROM vt WHERE has_web
-  UNION ALL SELECT 'conversions', client_name FROM vt WHERE has_web
-  UNION ALL SELECT 'campaign_mart', client_name FROM vt WHERE source_mode <> 'none'
-  UNION ALL SELECT 'unified_mart', client_name FROM vt WHERE source_mode <> 'none')
-SELECT s.dataset, s.client_name, COALESCE(c.n, 0) AS row_count FROM s LEFT JOIN c USING (dataset, client_name)"""
-
-WOW = QUERIES["week_over_week"]
-
-QUERIES["performance_alerts"] = f"""
-WITH w AS ({WOW}),
-x AS (
-  SELECT w.*, CASE w.business_type WHEN 'hotel' THEN 4.0 WHEN 'beach_club' THEN 5.0 END AS roas_target,
-    CASE w.business_type WHEN 'hotel' THEN 2.0 WHEN 'beach_club' THEN 2.5 END AS warn,
-    {_safe('revenue_7d - revenue_prev_7d', 'revenue_prev_7d')} AS revenue_change,
-    {_safe('transactions_7d - transactions_prev_7d', 'transactions_prev_7d')} AS transaction_change,
-    {_safe('cost_7d', 'revenue_7d')} AS current_cost_ratio
-  FROM w)
-SELECT client_name, business_type,
-  CASE WHEN revenue_change < -0.2 THEN 'Revenue down >20%'
-       WHEN transaction_change < -0.2 THEN 'Transactions down >20%'
-       WHEN avg_roas_30d < warn THEN 'ROAS below threshold'
-       WHEN cost_7d > 0.5 * revenue_7d THEN 'Cost ratio too high' END AS alert_status,
-  revenue_7d, revenue_change, transaction_change, avg_roas_30d, roas_target, current_cost_ratio
-FROM x
-WHERE revenue_change < -0.2 OR transaction_change < -0.2 OR avg_roas_30d < warn OR cost_7d > 0.5 * revenue_7d"""
-
-QUERIES["grade_kpis"] = f"""
-WITH s AS (
-  SELECT client_name, business_type, sum(transactions) AS tr, sum(sessions) AS se, sum(revenue) AS re,
-    sum(cost) AS co, sum(clicks) AS cl, sum(impressions) AS im
-  FROM unified WHERE {CUR30} GROUP BY ALL),
-v AS (
-  SELECT client_name, business_type, 'conversion_rate' AS metric_name, {_safe('tr', 'se')} AS value FROM s
-  UNION ALL SELECT client_name, business_type, 'avg_order_value', {_safe('re', 'tr')} FROM s
-  UNION ALL SELECT client_name, business_type, 'roas', {_safe('re', 'co')} FROM s
-  UNION ALL SELECT client_name, business_type, 'cost_per_acquisition', {_safe('co', 'tr')} FROM s
-  UNION ALL SELECT client_name, business_type, 'ctr', {_safe('cl', 'im')} FROM s
-  UNION ALL SELECT client_name, business_type, 'avg_cpc', {_safe('co', 'cl')} FROM s),
-th(business_type, metric_name, good_threshold, warning_threshold) AS (VALUES
-  ('hotel', 'conversion_rate', 0.02, 0.01), ('hotel', 'avg_order_value', 5000.0, 3000.0),
-  ('hotel', 'roas', 4.0, 2.0), ('hotel', 'cost_per_acquisition', 1500.0, 2500.0),
-  ('beach_club', 'conversion_rate', 0.03, 0.015), ('beach_club', 'avg_order_value', 3000.0, 1500.0),
-  ('beach_club', 'roas', 5.0, 2.5), ('beach_club', 'cost_per_acquisition', 1000.0, 1800.0),
-  ('restaurant', 'ctr', 0.03, 0.015), ('restaurant', 'avg_cpc', 30.0, 50.0))
-SELECT v.client_name, v.business_type, v.metric_name, v.value,
-  CAST(th.good_threshold AS DOUBLE) AS good_threshold, CAST(th.warning_threshold AS DOUBLE) AS warning_threshold,
-  CASE WHEN v.value IS NULL THEN NULL
-       WHEN th.good_threshold >= th.warning_threshold THEN
-         CASE WHEN v.value >= th.good_threshold THEN 'Good' WHEN v.value >= th.warning_threshold THEN 'Warning' ELSE 'Alert' END
-       ELSE CASE WHEN v.value <= th.good_threshold THEN 'Good' WHEN v.value <= th.warning_threshold THEN 'Warning' ELSE 'Alert' END
-  END AS grade
-FROM v JOIN th ON v.business_type = th.business_type AND v.metric_name = th.metric_name"""
-
-QUERIES["trend_alerts"] = f"""
-WITH t AS (
-  SELECT client_name,
-    CAST(sum(CASE WHEN {CUR7} THEN cost ELSE 0 END) AS DOUBLE) AS c1,
-    CAST(sum(CASE WHEN {PREV7} THEN cost ELSE 0 END) AS DOUBLE) AS c0,
-    {_safe(f'sum(CASE WHEN {CUR7} THEN transactions ELSE 0 END)', f'sum(CASE WHEN {CUR7} THEN sessions ELSE 0 END)')} AS r1,
-    {_safe(f'sum(CASE WHEN {PREV7} THEN transactions ELSE 0 END)', f'sum(CASE WHEN {PREV7} THEN sessions ELSE 0 END)')} AS r0
-  FROM unified GROUP BY client_name)
-SELECT client_name, 'Cost spike' AS alert_type, c1 AS current_value, c0 AS previous_value, c1 / c0 - 1 AS relative_change
-FROM t WHERE c0 > 0 AND c1 / c0 > 1.5
-UNION ALL
-SELECT client_name, 'Conversion rate drop', r1, r0, r1 / r0 - 1 FROM t
-WHERE r1 IS NOT NULL AND r0 IS NOT NULL AND r0 > 0 AND r1 / r0 < 0.8"""
-
-QUERIES["dashboard_with_alerts"] = f"""
-WITH p AS ({QUERIES['portfolio_dashboard']}), a AS ({QUERIES['performance_alerts']})
-SELECT p.business_type, p.revenue_30d, p.cost_30d, p.avg_roas_30d, a.client_name, a.alert_status, a.revenue_7d
-FROM p LEFT JOIN a ON p.business_type = a.business_type"""
-
-_CHECKS = {
-    "check_user_id": ("SELECT t.client_name FROM web_users u JOIN vt t ON u.property_id = t.property_id "
-                      "WHERE t.has_web AND u.user_pseudo_id IS NULL"),
-    "check_first_visit": ("SELECT t.client_name FROM web_users u JOIN vt t ON u.property_id = t.property_id "
-                          "WHERE t.has_web AND u.first_visit IS NULL"),
-    "check_device_country": ("SELECT t.client_name FROM web_users u JOIN vt t ON u.property_id = t.property_id "
-                             "WHERE t.has_web AND (u.device IS NULL OR u.country IS NULL)"),
-}
-for _name in ("check_event_timestamp", "check_source_medium", "check_session_timestamp",
-              "check_conversion_value", "check_conversion_name", "check_mart_not_null", "check_mart_unique"):
-    _CHECKS[_name] = f"SELECT client_name FROM ({QUERIES[_name]})"
-
-QUERIES["quality_check_report"] = "WITH " + ",\n".join(
-    f"v_{n} AS ({sql})" for n, sql in _CHECKS.items()
-) + ",\ncounted AS (" + "\nUNION ALL ".join(
-    f"SELECT '{n}' AS check_name, client_name, count(*) AS violations FROM v_{n} GROUP BY client_name" for n in _CHECKS
-) + "),\nscope AS (" + "\nUNION ALL ".join(
-    f"SELECT '{n}' AS check_name, client_name FROM vt WHERE "
-    + ("source_mode <> 'none'" if n.startswith("check_mart") else "has_web")
-    for n in _CHECKS
-) + """)
-SELECT s.check_name, s.client_name, COALESCE(c.violations, 0) AS violations, COALESCE(c.violations, 0) = 0 AS passed
-FROM scope s LEFT JOIN counted c USING (check_name, client_name)"""
-
-QUERIES["click_id_cost_attribution"] = f"""
-WITH clicked AS (SELECT * FROM sessions WHERE gclids IS NOT NULL),
-pc AS (SELECT client_name, user_pseudo_id, session_id, count(*) AS c, sum(revenue) AS r
-       FROM conversions WHERE session_start_time IS NOT NULL GROUP BY ALL),
-sess AS (SELECT s.client_name, s.session_date AS date, s.campaign, count(*) AS n, sum(pc.c) AS c, sum(pc.r) AS r
-         FROM clicked s LEFT JOIN pc ON s.client_name = pc.client_name AND s.user_pseudo_id = pc.user_pseudo_id
-           AND s.session_id = pc.session_id
-         GROUP BY ALL),
-ids AS (SELECT client_name, date, campaign, count(DISTINCT g) AS click_ids
-        FROM (SELECT client_name, session_date AS date, campaign, unnest(string_split(gclids, ',')) AS g FROM clicked)
-        GROUP BY ALL),
-k AS (SELECT client_name, date, campaign, cost, clicks FROM day_costs),
-keys AS (SELECT client_name, date, campaign FROM sess UNION SELECT client_name, date, campaign FROM k),
-j AS (
-  SELECT keys.client_name, keys.date, keys.campaign, COALESCE(k.cost, 0.0) AS cost,
-    CAST(COALESCE(k.clicks, 0) AS BIGINT) AS platform_clicks, COALESCE(ids.click_ids, 0) AS click_ids,
-    COALESCE(sess.n, 0) AS click_sessions, CAST(COALESCE(sess.c, 0) AS BIGINT) AS click_conversions,
-    sess.r AS click_revenue
-  FROM keys
-  LEFT JOIN k ON keys.client_name = k.client_name AND keys.date IS NOT DISTINCT FROM k.date
-    AND keys.campaign IS NOT DISTINCT FROM k.campaign
-  LEFT JOIN sess ON keys.client_name = sess.client_name AND keys.date IS NOT DISTINCT FROM sess.date
-    AND keys.campaign IS NOT DISTINCT FROM sess.campaign
-  LEFT JOIN ids ON keys.client_name = ids.client_name AND keys.date IS NOT DISTINCT FROM ids.date
-    AND keys.campaign IS NOT DISTINCT FROM ids.campaign)
-SELECT *, {_safe('cost', 'click_ids')} AS cost_per_click_id, {_safe('click_ids', 'platform_clicks')} AS click_match_rate,
-  {_safe('click_revenue', 'cost')} AS click_roas
-FROM j"""
 
-QUERIES["forecast_campaign_revenue"] = f"""
-WITH d AS (SELECT client_name, campaign, date, sum(revenue) AS r, sum(cost) AS c FROM unified
-           WHERE campaign IS NOT NULL AND date >= {_d(90)} AND date <= {RUN_DATE} GROUP BY ALL),
-a AS (SELECT client_name, campaign, min(date) AS first_date, sum(r) AS sy_r,
-        sum(CAST(date_diff('day', {RUN_DATE}, date) AS DOUBLE) * r) AS sxy_r, sum(c) AS sy_c,
-        sum(CAST(date_diff('day', {RUN_DATE}, date) AS DOUBLE) * c) AS sxy_c, count(*) AS active_days
-      FROM d GROUP BY ALL),
-g AS (SELECT *, CAST(date_diff('day', first_date, {RUN_DATE}) + 1 AS DOUBLE) AS n FROM a),
-h AS (SELECT *, -n * (n - 1) / 2 AS sx, (n - 1) * n * (2 * n - 1) / 6 AS sxx FROM g),
-l AS (SELECT *,
-        CASE WHEN n * sxx - sx * sx <> 0 THEN (n * sxy_r - sx * sy_r) / (n * sxx - sx * sx) ELSE 0.0 END AS revenue_trend,
-        CASE WHEN n * sxx - sx * sx <> 0 THEN (n * sxy_c - sx * sy_c) / (n * sxx - sx * sx) ELSE 0.0 END AS cost_trend
-      FROM h),
-f AS (SELECT l.*, t.k, (sy_r - revenue_trend * sx) / n AS a_r, (sy_c - cost_trend * sx) / n AS a_c
-      FROM l CROSS JOIN range(1, 8) t(k))
-SELECT client_name, campaign, CAST({RUN_DATE} + CAST(k AS INTEGER) AS DATE) AS forecast_date, CAST(k AS INTEGER) AS days_ahead,
-  greatest(a_r + revenue_trend * k, 0.0) AS revenue_forecast, greatest(a_c + cost_trend * k, 0.0) AS cost_forecast,
-  revenue_trend, cost_trend, CAST(n AS BIGINT) AS history_days, active_days,
-  {_safe('greatest(a_r + revenue_trend * k, 0.0)', 'greatest(a_c + cost_trend * k, 0.0)')} AS roas_forecast
-FROM f"""
 
 _TIMELINE = """
 WITH tl AS (

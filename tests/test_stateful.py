@@ -70,9 +70,6 @@ def test_upserts_in_any_order_and_repeated(spark, small, tmp_path):
 def test_daily_run_resumes_with_identical_counts(spark, small, tmp_path):
     root = str(tmp_path / "daily")
     first = DailyRun(spark, small, root=root).run()
-    con = duckdb_connection(small)
-    _, missing, extra = diff(first, con, duckdb_sql.query_sql("daily_refresh"))
-    assert not missing and not extra
     rows = sorted(first.collect())
     # a finished run is followed by a full rewrite with a new run id
     rerun = DailyRun(spark, small, root=root)
