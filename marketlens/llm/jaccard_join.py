@@ -69,12 +69,26 @@ def shingles(texts: pa.Array, width: int = WORDS) -> np.ndarray:
     return np.unique(grams >> np.uint64(OWNER_BITS) << np.uint64(OWNER_BITS) | owner.astype(np.uint64))
 
 
+def deal_entries(entries: np.ndarray, buckets: int) -> tuple[bytes, list[bytes]]:
+    """Sorted (hash, owner) entries of one part: those known to be shared within it, and what each bucket gets.
+
+    A hash that several owners of a part hold is sent on once, with a mark instead of its owner, so a
+    common passage costs each bucket one entry per part.
+    """
+    grams = entries >> np.uint64(OWNER_BITS)
+    again = np.append(grams[1:] == grams[:-1], False)[: len(grams)]
+    later = np.append(False, again[:-1])[: len(grams)]
+    marked = entries[again & ~later] | np.uint64(SHARED_MARK)
+    sent = np.sort(np.concatenate([entries[~(again | later)], marked]))
+    bucket = (sent >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+    cuts = np.searchsorted(bucket, np.arange(buckets + 1))
+    return entries[again | later].tobytes(), [sent[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
+
+
 def deal_columns(documents: DataFrame, buckets: int) -> DataFrame:
     """Cut the matrix into parts by rows (a part of a task's input) and columns (``bucket``).
 
-    An n-gram that several documents of a part hold is sent on once, with a mark instead of its
-    owner, so a common passage costs each column task one entry per part. Bucket -1 has the rest of the
-    part: its documents and the n-grams already known to be shared.
+    Bucket -1 has what stays with the part: its documents and the n-grams already known to be shared.
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,19 +100,13 @@ def deal_columns(documents: DataFrame, buckets: int) -> DataFrame:
             identity = np.zeros((rows.num_rows, 2), np.uint64)
             np.add.at(identity[:, 0], owner, mixed(grams))
             np.add.at(identity[:, 1], owner, mixed(grams ^ np.uint64(0x9E3779B97F4A7C15)))
-            again = np.append(grams[1:] == grams[:-1], False)
-            shared = again | np.append(False, again[:-1])
-            marked = entries[again & ~np.append(False, again[:-1])] | np.uint64(SHARED_MARK)
-            sent = np.sort(np.concatenate([entries[~shared], marked]))
-            bucket = (sent >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
-            cuts = np.searchsorted(bucket, np.arange(buckets + 1))
+            known, parts = deal_entries(entries, buckets)
             part = rows["part"][0].as_py()
-            parts = [sent[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
             yield pa.RecordBatch.from_pydict(
                 {
                     "bucket": pa.array([-1, *range(buckets)], pa.int32()),
                     "part": pa.array([part] * (buckets + 1), pa.int64()),
-                    "entries": pa.array([entries[shared].tobytes(), *parts], pa.binary()),
+                    "entries": pa.array([known, *parts], pa.binary()),
                     "doc_ids": pa.array([rows["doc_id"].to_pylist()] + [None] * buckets, pa.list_(pa.int64())),
                     "text_hashes": pa.array([rows["text_hash"].to_pylist()] + [None] * buckets, pa.list_(pa.int64())),
                     "sizes": pa.array([sizes.tolist()] + [None] * buckets, pa.list_(pa.int64())),
