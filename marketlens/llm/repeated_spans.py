@@ -32,7 +32,7 @@ MATCH = 50
 ANCHOR = 16
 STARTS = MATCH - ANCHOR + 1
 LONGEST = MATCH + STARTS - 1
-PART_BYTES = 4_000_000
+PART_BYTES = 2_000_000
 PLACE_BITS = 28
 NO_ID = np.iinfo(np.int64).max
 
