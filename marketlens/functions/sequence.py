@@ -81,7 +81,7 @@ def assign_blocks(df: DataFrame, group_cols: list[str], order: list[Column], hot
     """
     if hot is None:
         return df.withColumn("_block", F.lit(0))
-    marked = F.broadcast(hot.withColumn("_hot", F.lit(True)))
+    marked = hot.withColumn("_hot", F.lit(True))
     cond = [df[c].eqNullSafe(marked[c]) for c in group_cols]
     tagged = df.join(marked, cond, "left").select(df["*"], F.coalesce(marked["_hot"], F.lit(False)).alias("_hot"))
     cold = tagged.where(~F.col("_hot")).drop("_hot").withColumn("_block", F.lit(0))
@@ -133,19 +133,15 @@ def running_sums(blocked: DataFrame, group_cols: list[str], order: list[Column],
 HOT_GROUP_ROWS = 2_000_000
 
 
-def hot_groups(keys: DataFrame, group_cols: list[str], threshold: int = HOT_GROUP_ROWS, max_groups: int = 100_000):
-    """Groups of ``keys`` with more than ``threshold`` rows, as a small DataFrame, or None.
+def hot_groups(keys: DataFrame, group_cols: list[str], threshold: int = HOT_GROUP_ROWS) -> DataFrame | None:
+    """Groups of ``keys`` with more than ``threshold`` rows, or None if there are none.
 
-    Counting is a partial aggregation. There are at most rows/threshold hot
-    groups, so the list is small; it is size-checked before it is used.
+    Counting is a partial aggregation; the list is stored once in the shared checkpoint folder.
     """
-    counted = keys.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > threshold)
-    found = counted.select(*group_cols).limit(max_groups + 1).collect()
-    if not found:
-        return None
-    if len(found) > max_groups:
-        raise ValueError(f"more than {max_groups} groups exceed {threshold} rows; raise the threshold")
-    return keys.sparkSession.createDataFrame(found, counted.select(*group_cols).schema).limit(len(found))
+    shared_dir(keys.sparkSession)
+    found = keys.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > threshold)
+    found = found.select(*group_cols).checkpoint()
+    return None if found.isEmpty() else found
 
 
 def sequence_with_hot_groups(
@@ -172,7 +168,7 @@ def sequence_with_hot_groups(
 
     if hot is None:
         return plain(df)
-    marked = F.broadcast(hot.withColumn("_hot", F.lit(True)))
+    marked = hot.withColumn("_hot", F.lit(True))
     cond = [df[c].eqNullSafe(marked[c]) for c in group_cols]
     tagged = df.join(marked, cond, "left").select(df["*"], F.coalesce(marked["_hot"], F.lit(False)).alias("_hot"))
     cold = plain(tagged.where(~F.col("_hot")).drop("_hot"))

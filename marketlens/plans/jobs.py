@@ -8,6 +8,8 @@ from the session (see ``RunConfig.from_session``).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,12 +22,14 @@ from marketlens.operators import (
     estimates,
     industries,
     marts,
+    pacing,
     portfolio,
     quality,
     sessions as session_ops,
     staging,
 )
 from marketlens.plans.layers import Layers
+from marketlens.sources.tables import table_path
 
 
 # registry and staging
@@ -452,3 +456,15 @@ def conversion_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
     L = Layers(spark, data_dir)
     return attribution.conversion_paths(L.sessions, L.conversions)
+
+
+# budgets
+PACING_UNTIL = "2026-12-18"
+
+
+def campaign_pacing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend of the month so far against an even pace; ``marketlens.pacingUntil`` names the last day."""
+    until = dt.date.fromisoformat(spark.conf.get("marketlens.pacingUntil", PACING_UNTIL))
+    layers = Layers(spark, data_dir)
+    budgets = spark.read.parquet(table_path(data_dir, "campaign_budgets"))
+    return pacing.campaign_pacing(staging.current_ad_deliveries(layers.ad_stats), budgets, layers.tenants, until)
