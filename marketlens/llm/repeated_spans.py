@@ -34,6 +34,7 @@ STARTS = MATCH - ANCHOR + 1
 LONGEST = MATCH + STARTS - 1
 PART_BYTES = 2_000_000
 PLACE_BITS = 28
+SEGMENTS = ["segments", "lengths", "ids", "runs", "anchors"]
 NO_ID = np.iinfo(np.int64).max
 
 
@@ -117,8 +118,8 @@ def first_holders(segments: np.ndarray, lengths: np.ndarray, ids: np.ndarray) ->
 
 def covered_starts(table: pa.Table) -> pa.Table:
     """For one bucket's segments, which of their strings a smaller id holds: a bit for each start, by part."""
-    rows, lengths, ids, runs, blocks = np.arange(table.num_rows), [], [], [], []
-    for text, size, doc_ids, run in zip(*(table[c].to_pylist() for c in ("segments", "lengths", "ids", "runs")), strict=True):
+    rows, lengths, ids, runs, anchors, blocks = np.arange(table.num_rows), [], [], [], [], []
+    for text, size, doc_ids, run, anchor in zip(*(table[c].to_pylist() for c in SEGMENTS), strict=True):
         size = np.frombuffer(size, np.uint8)
         block = np.zeros((len(size), LONGEST), np.uint8)
         block[np.arange(LONGEST) < size[:, None]] = np.frombuffer(zstandard.decompress(text), np.uint8)
@@ -126,14 +127,21 @@ def covered_starts(table: pa.Table) -> pa.Table:
         lengths.append(size)
         ids.append(np.frombuffer(doc_ids, np.int64))
         runs.append(np.frombuffer(run, np.int32))
+        anchors.append(np.frombuffer(anchor, np.uint32))
     part = np.repeat(rows, [len(x) for x in lengths])
-    block, length, doc_id, run = (np.concatenate(x) for x in (blocks, lengths, ids, runs))
+    block, length, doc_id, run, anchor = (np.concatenate(x) for x in (blocks, lengths, ids, runs, anchors))
     # Equal segments are one member of the collection, under their smallest id.
     keyed = np.ascontiguousarray(np.column_stack([block, length])).view(f"V{LONGEST + 1}").ravel()
     _, sample, member = np.unique(keyed, return_index=True, return_inverse=True)
     least = np.full(len(sample), NO_ID)
     np.minimum.at(least, member, doc_id)
-    holders = first_holders(block[sample], length[sample].astype(np.int64), least)
+    holders = np.repeat(least[:, None], STARTS, axis=1)
+    # Only segments that differ but share an anchor can have strings in common.
+    _, kind, count = np.unique(anchor[sample], return_inverse=True, return_counts=True)
+    mixed_anchor = np.flatnonzero(count[kind] > 1)
+    compared = sample[mixed_anchor]
+    holders[mixed_anchor] = first_holders(block[compared], length[compared].astype(np.int64), least[mixed_anchor])
+    holders[np.arange(STARTS) + MATCH > length[sample, None].astype(np.int64)] = NO_ID
     bits = ((holders[member] < doc_id[:, None]).astype(np.uint64) << np.arange(STARTS, dtype=np.uint64)).sum(axis=1, dtype=np.uint64)
     answers = [(run[own].tobytes(), bits[own].tobytes()) for own in ((part == row) & (bits > 0) for row in rows)]
     return pa.table({"part": table["part"], "runs": pa.array([a for a, _ in answers], pa.binary()), "bits": pa.array([b for _, b in answers], pa.binary())})
@@ -190,11 +198,10 @@ def deal_segments(buckets: int):
         for own in np.split(run, np.flatnonzero(np.diff(bucket.astype(np.int64))) + 1) if len(run) else []:
             size = last[own] - first[own] + MATCH
             at = np.arange(size.sum()) + np.repeat(first[own] - np.cumsum(size) + size, size)
-            rows.append((zstandard.compress(data[at].tobytes(), 1), size.astype(np.uint8).tobytes(), ids[owner[own]].tobytes(), own.astype(np.int32).tobytes()))
-        columns = list(zip(*rows)) or [()] * 4
-        names = ["segments", "lengths", "ids", "runs"]
+            rows.append((zstandard.compress(data[at].tobytes(), 1), size.astype(np.uint8).tobytes(), ids[owner[own]].tobytes(), own.astype(np.int32).tobytes(), hashes[own].astype(np.uint32).tobytes()))
+        columns = list(zip(*rows)) or [()] * len(SEGMENTS)
         dealt = {"bucket": pa.array(np.unique(bucket).astype(np.int32)), "part": pa.array([row["part"]] * len(rows), pa.int64())}
-        return pa.table(dealt | {name: pa.array(column, pa.binary()) for name, column in zip(names, columns)})
+        return pa.table(dealt | {name: pa.array(column, pa.binary()) for name, column in zip(SEGMENTS, columns)})
 
     return deal
 
@@ -240,7 +247,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     own_part = F.when(F.col("bucket") < 0, F.col("part"))
     shared = dealt.groupBy("bucket", own_part.alias("own")).applyInArrow(shared_anchors, "part long, entries binary")
     segments = parts.groupBy("part").cogroup(shared.groupBy("part")).applyInArrow(
-        deal_segments(buckets), "bucket int, part long, segments binary, lengths binary, ids binary, runs binary"
+        deal_segments(buckets), "bucket int, part long, " + ", ".join(f"{name} binary" for name in SEGMENTS)
     )
     covered = segments.groupBy("bucket").applyInArrow(covered_starts, "part long, runs binary, bits binary")
     return parts.groupBy("part").cogroup(covered.groupBy("part")).applyInArrow(
