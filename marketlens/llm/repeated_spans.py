@@ -138,11 +138,13 @@ def covered_starts(table: pa.Table) -> pa.Table:
     holders = np.repeat(least[:, None], STARTS, axis=1)
     # Only segments that differ but share an anchor can have strings in common.
     _, kind, count = np.unique(anchor[sample], return_inverse=True, return_counts=True)
-    mixed_anchor = np.flatnonzero(count[kind] > 1)
-    compared = sample[mixed_anchor]
-    holders[mixed_anchor] = first_holders(block[compared], length[compared].astype(np.int64), least[mixed_anchor])
+    differing = np.flatnonzero(count[kind] > 1)
+    compared = sample[differing]
+    holders[differing] = first_holders(block[compared], length[compared].astype(np.int64), least[differing])
     holders[np.arange(STARTS) + MATCH > length[sample, None].astype(np.int64)] = NO_ID
-    bits = ((holders[member] < doc_id[:, None]).astype(np.uint64) << np.arange(STARTS, dtype=np.uint64)).sum(axis=1, dtype=np.uint64)
+    bits = np.zeros(len(doc_id), np.uint64)
+    for k in range(STARTS):
+        bits |= (holders[member, k] < doc_id).astype(np.uint64) << np.uint64(k)
     answers = [(run[own].tobytes(), bits[own].tobytes()) for own in ((part == row) & (bits > 0) for row in rows)]
     return pa.table({"part": table["part"], "runs": pa.array([a for a, _ in answers], pa.binary()), "bits": pa.array([b for _, b in answers], pa.binary())})
 
