@@ -33,6 +33,7 @@ ANCHOR = 16
 STARTS = MATCH - ANCHOR + 1
 LONGEST = MATCH + STARTS - 1
 PART_BYTES = 2_000_000
+COMPARED_SEGMENTS = 10_000
 PLACE_BITS = 28
 SEGMENTS = ["segments", "lengths", "ids", "runs", "anchors"]
 NO_ID = np.iinfo(np.int64).max
@@ -116,6 +117,13 @@ def first_holders(segments: np.ndarray, lengths: np.ndarray, ids: np.ndarray) ->
     return holders
 
 
+def anchor_batches(anchor: np.ndarray, members: np.ndarray) -> list[np.ndarray]:
+    """``members`` in batches of about ``COMPARED_SEGMENTS`` that keep each anchor whole, so a transform stays small."""
+    members = members[np.argsort(anchor[members], kind="stable")]
+    starts = np.flatnonzero(np.diff(anchor[members], prepend=-1))
+    return np.split(members, starts[1:][np.diff(starts // COMPARED_SEGMENTS) > 0])
+
+
 def covered_starts(table: pa.Table) -> pa.Table:
     """For one bucket's segments, which of their strings a smaller id holds: a bit for each start, by part."""
     rows, lengths, ids, runs, anchors, blocks = np.arange(table.num_rows), [], [], [], [], []
@@ -138,9 +146,9 @@ def covered_starts(table: pa.Table) -> pa.Table:
     holders = np.repeat(least[:, None], STARTS, axis=1)
     # Only segments that differ but share an anchor can have strings in common.
     _, kind, count = np.unique(anchor[sample], return_inverse=True, return_counts=True)
-    differing = np.flatnonzero(count[kind] > 1)
-    compared = sample[differing]
-    holders[differing] = first_holders(block[compared], length[compared].astype(np.int64), least[differing])
+    for differing in anchor_batches(kind, np.flatnonzero(count[kind] > 1)):
+        compared = sample[differing]
+        holders[differing] = first_holders(block[compared], length[compared].astype(np.int64), least[differing])
     holders[np.arange(STARTS) + MATCH > length[sample, None].astype(np.int64)] = NO_ID
     bits = np.zeros(len(doc_id), np.uint64)
     for k in range(STARTS):

@@ -117,6 +117,15 @@ def test_repeated_spans(make, rows):
     assert Counter(tuple(r)[:4] + (bytes(r.kept),) for r in repeated_spans.remove_repeats(make(rows)).collect()) == want
 
 
+def test_anchor_batches_keep_anchors_whole(monkeypatch):
+    monkeypatch.setattr(repeated_spans, "COMPARED_SEGMENTS", 5)
+    anchor = np.array([3, 0, 1, 0, 3, 2, 0, 1, 2, 2, 3, 4, 0, 0, 0])
+    batches = repeated_spans.anchor_batches(anchor, np.arange(15))
+    assert sorted(np.concatenate(batches)) == list(range(15)) and len(batches) > 2
+    assert sum(len(set(anchor[batch])) for batch in batches) == 5
+    assert [len(batch) for batch in repeated_spans.anchor_batches(anchor, np.arange(0))] == [0]
+
+
 def test_suffix_order_is_sorted():
     texts = [b"banana", b"", b"anab", b"banana"]
     block = np.zeros((4, 6), np.uint8)
