@@ -44,7 +44,8 @@ class RunConfig:
     ``as_of`` is the run date D and ``now`` the run time (naive, UTC). Window
     lengths follow the daily pipeline: staging holds ``lookback_days``, the
     mart keeps ``mart_days``, reports compare ``period_days`` against the
-    period before, and alerts compare ``week_days``.
+    period before, and alerts compare ``week_days``. Staging reads no day after
+    ``until``, so an earlier date can be run again without later data.
     """
 
     as_of: dt.date = DEFAULT_AS_OF
@@ -55,6 +56,7 @@ class RunConfig:
     week_days: int = 7
     reactivation_gap_days: int = 90
     overlap_days: int = 3
+    until: dt.date | None = None
     load_time: dt.datetime = field(
         default_factory=lambda: dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     )
@@ -71,7 +73,7 @@ class RunConfig:
 
     @classmethod
     def from_session(cls, spark) -> "RunConfig":
-        """Read the run date and time from the session, else the defaults."""
+        """Read the settings ``marketlens.asOf``, ``now``, ``lookbackDays`` and ``until``, else the defaults."""
         as_of = spark.conf.get("marketlens.asOf", None)
         now = spark.conf.get("marketlens.now", None)
         kwargs = {}
@@ -79,4 +81,10 @@ class RunConfig:
             kwargs["as_of"] = dt.date.fromisoformat(as_of)
         if now:
             kwargs["now"] = dt.datetime.fromisoformat(now).replace(tzinfo=None)
+        lookback = spark.conf.get("marketlens.lookbackDays", None)
+        until = spark.conf.get("marketlens.until", None)
+        if lookback:
+            kwargs["lookback_days"] = int(lookback)
+        if until:
+            kwargs["until"] = dt.date.fromisoformat(until)
         return cls(**kwargs)

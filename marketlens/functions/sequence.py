@@ -1,25 +1,10 @@
-"""Row numbers and previous values within groups whose size is unbounded.
+"""Row numbers, previous values and running sums within groups of any size.
 
-``Window.partitionBy(group).orderBy(...)`` sends a whole group to one task,
-so one hot group (a bot, or every consent-mode user sharing a NULL id) can
-hold a large share of all rows in one task. Here rows are instead range
-partitioned on (group, order): a hot group is cut into several
-consecutive blocks, each bounded by the partition size.
-
-1. Range partition on (group, order) and record each row's block (the
-   partition id after the range exchange, which follows the range order).
-2. Number rows and take the previous value within (block, group); each
-   such window holds at most one block.
-3. Summarise every (block, group): row count and last value. A group has
-   at most one summary per block, so a window over the summaries is small
-   even for the hottest group: it gives each block's offset and the last
-   value of the block before.
-4. Join the summaries back on (block, group) and add offsets.
-
-Block ids come from one range exchange and are read twice (steps 3 and
-4), so the numbered blocks are checkpointed to the session's shared
-checkpoint folder first: both reads see the same blocks even if an
-executor is lost and work is recomputed.
+A window over a whole group puts it into one task, which a bot or the shared
+NULL id of consent-mode traffic can overload. Time cuts every group into blocks
+of one hour instead. Each block is numbered or summed by itself, and a summary
+with one row per block supplies what the earlier blocks add. Rows without a time
+form the first block.
 """
 
 from __future__ import annotations
@@ -27,152 +12,77 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.sources.sinks import shared_dir
+from marketlens.sources.sinks import stored
 
+HOUR_MICROS = 3_600_000_000
+BEFORE_ALL = -(2**63)
 
-def sequence_within_groups(
-    df: DataFrame,
-    group_cols: list[str],
-    order: list[Column],
-    value_col: str,
-    number_col: str = "_seq",
-    previous_col: str = "_prev",
-) -> DataFrame:
-    """Add ``number_col`` (1, 2, ... per group in ``order``) and ``previous_col``
-    (``value_col`` of the row before in the group, NULL for the first row).
-    """
-    ranged = df.repartitionByRange(*[F.col(c).asc_nulls_first() for c in group_cols], *order)
-    blocked = ranged.withColumn("_block", F.spark_partition_id())
-    local = Window.partitionBy("_block", *group_cols).orderBy(*order)
-    numbered = blocked.withColumn("_local", F.row_number().over(local)).withColumn(
-        "_local_prev", F.lag(value_col).over(local)
-    )
-    shared_dir(df.sparkSession)
-    numbered = numbered.checkpoint(eager=True)
-    summary = numbered.groupBy("_block", *group_cols).agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.max_by(F.col(value_col), F.col("_local")).alias("_last"),
-    )
-    across = Window.partitionBy(*group_cols).orderBy("_block")
-    offsets = summary.select(
-        "_block",
-        *group_cols,
-        F.coalesce(F.sum("_rows").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
-        F.lag("_last").over(across).alias("_before"),
-    )
-    # NULL group keys must still meet their own summary: join on null-safe equality.
-    cond = [numbered["_block"] == offsets["_block"]] + [numbered[c].eqNullSafe(offsets[c]) for c in group_cols]
-    joined = numbered.join(offsets, cond, "inner").select(numbered["*"], offsets["_offset"], offsets["_before"])
-    return joined.select(
-        *[c for c in joined.columns if c not in ("_block", "_local", "_local_prev", "_offset", "_before")],
-        (F.col("_offset") + F.col("_local")).cast("long").alias(number_col),
-        F.when(F.col("_local") == 1, F.col("_before")).otherwise(F.col("_local_prev")).alias(previous_col),
-    )
 
+def in_hours(df: DataFrame, time_col: str) -> DataFrame:
+    """``df`` with ``_block``, the hour of ``time_col`` (microseconds)."""
+    hour = F.floor(F.col(time_col) / F.lit(HOUR_MICROS)).cast("long")
+    return df.withColumn("_block", F.coalesce(hour, F.lit(BEFORE_ALL)))
 
-def assign_blocks(df: DataFrame, group_cols: list[str], order: list[Column], hot: DataFrame | None = None) -> DataFrame:
-    """Record each row's block: 0 for ordinary groups, range blocks for hot ones.
 
-    Rows of groups listed in ``hot`` are range partitioned on (group,
-    order) and take their partition as block; that part is checkpointed to
-    the shared folder, so every later read sees the same blocks. Other
-    groups stay whole (block 0): a group's whole timeline is then one
-    window partition, which is fine below the hot-group size.
-    """
-    if hot is None:
-        return df.withColumn("_block", F.lit(0))
-    marked = hot.withColumn("_hot", F.lit(True))
-    cond = [df[c].eqNullSafe(marked[c]) for c in group_cols]
-    tagged = df.join(marked, cond, "left").select(df["*"], F.coalesce(marked["_hot"], F.lit(False)).alias("_hot"))
-    cold = tagged.where(~F.col("_hot")).drop("_hot").withColumn("_block", F.lit(0))
-    warm = tagged.where(F.col("_hot")).drop("_hot")
-    ranged = warm.repartitionByRange(*[F.col(c).asc_nulls_first() for c in group_cols], *order)
-    shared_dir(df.sparkSession)
-    warm = ranged.withColumn("_block", F.spark_partition_id()).checkpoint(eager=True)
-    return cold.unionByName(warm)
+def _with_summary(rows: DataFrame, summary: DataFrame, group_cols: list[str]) -> DataFrame:
+    """Each row beside its block's summary; NULL group keys meet their own."""
+    same = [rows["_block"] == summary["_block"]] + [rows[c].eqNullSafe(summary[c]) for c in group_cols]
+    added = [summary[c] for c in summary.columns if c not in ("_block", *group_cols)]
+    return rows.join(summary, same).select(rows["*"], *added)
 
 
-def running_sums(blocked: DataFrame, group_cols: list[str], order: list[Column], sums: dict) -> DataFrame:
-    """Inclusive running sums within groups, and group totals, over blocked rows.
+def sequence_within_groups(
+    df: DataFrame, group_cols: list[str], time_col: str, ties: list[Column], number_col: str, previous_col: str
+) -> DataFrame:
+    """Number each group's rows from 1 by ``time_col`` (NULL first), then ``ties``.
 
-    ``sums`` maps an output name to a numeric column; NULLs add nothing. For
-    each name the result has ``name`` (sum over the group's rows up to and
-    including this one, in ``order``) and ``name_total``. Each window holds
-    one block of one group, or one summary row per block of one group.
+    ``previous_col`` is the time of the row before, NULL for the first row.
     """
-    local = Window.partitionBy("_block", *group_cols).orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    local = Window.partitionBy(*group_cols, "_block").orderBy(F.col(time_col).asc_nulls_first(), *ties)
+    numbered = stored(
+        in_hours(df, time_col).withColumns({"_local": F.row_number().over(local), "_before": F.lag(time_col).over(local)})
     )
-    values = {n: F.coalesce(c, F.lit(0)) for n, c in sums.items()}
-    x = blocked.select("*", *[F.sum(v).over(local).alias(f"_loc_{n}") for n, v in values.items()])
-    summary = blocked.groupBy("_block", *group_cols).agg(*[F.sum(v).alias(f"_blk_{n}") for n, v in values.items()])
+    blocks = numbered.groupBy(*group_cols, "_block").agg(F.count(F.lit(1)).alias("_rows"), F.max(time_col).alias("_last"))
     across = Window.partitionBy(*group_cols).orderBy("_block")
-    whole = Window.partitionBy(*group_cols)
-    offsets = summary.select(
-        "_block",
+    offsets = blocks.select(
         *group_cols,
-        *[
-            F.coalesce(F.sum(f"_blk_{n}").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(
-                f"_off_{n}"
-            )
-            for n in sums
-        ],
-        *[F.sum(f"_blk_{n}").over(whole).alias(f"{n}_total") for n in sums],
-    )
-    cond = [x["_block"] == offsets["_block"]] + [x[c].eqNullSafe(offsets[c]) for c in group_cols]
-    joined = x.join(offsets, cond, "inner").select(
-        x["*"], *[offsets[f"_off_{n}"] for n in sums], *[offsets[f"{n}_total"] for n in sums]
+        "_block",
+        (F.sum("_rows").over(across) - F.col("_rows")).alias("_offset"),
+        F.lag("_last").over(across).alias("_last_before"),
     )
-    out = joined.select(
-        "*", *[(F.col(f"_off_{n}") + F.col(f"_loc_{n}")).alias(n) for n in sums]
+    return _with_summary(numbered, offsets, group_cols).select(
+        *df.columns,
+        (F.col("_offset") + F.col("_local")).alias(number_col),
+        F.when(F.col("_local") == 1, F.col("_last_before")).otherwise(F.col("_before")).alias(previous_col),
     )
-    return out.drop(*[f"_off_{n}" for n in sums], *[f"_loc_{n}" for n in sums])
-
-
-# Rows one group may have and still be numbered by a single window task.
-HOT_GROUP_ROWS = 2_000_000
-
-
-def hot_groups(keys: DataFrame, group_cols: list[str], threshold: int = HOT_GROUP_ROWS) -> DataFrame | None:
-    """Groups of ``keys`` with more than ``threshold`` rows, or None if there are none.
-
-    Counting is a partial aggregation; the list is stored once in the shared checkpoint folder.
-    """
-    shared_dir(keys.sparkSession)
-    found = keys.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > threshold)
-    found = found.select(*group_cols).checkpoint()
-    return None if found.isEmpty() else found
 
 
-def sequence_with_hot_groups(
-    df: DataFrame,
-    group_cols: list[str],
-    order: list[Column],
-    value_col: str,
-    hot: DataFrame | None,
-    number_col: str = "_seq",
-    previous_col: str = "_prev",
-) -> DataFrame:
-    """Row numbers and previous values per group, routing only hot groups through blocks.
+def running_sums(df: DataFrame, group_cols: list[str], time_col: str, ties: list[Column], sums: dict[str, Column]) -> DataFrame:
+    """Add each of ``sums`` up to and including the row, and its group total as ``<name>_total``.
 
-    Rows of groups listed in ``hot`` are numbered with
-    ``sequence_within_groups``; all other rows with one plain window, whose
-    partitions then hold groups of bounded size. Both paths are exact.
+    NULLs add nothing. Rows are in the order of ``time_col`` (NULL first), then ``ties``.
     """
-    w = Window.partitionBy(*group_cols).orderBy(*order)
-
-    def plain(rows: DataFrame) -> DataFrame:
-        return rows.withColumn(number_col, F.row_number().over(w).cast("long")).withColumn(
-            previous_col, F.lag(value_col).over(w)
-        )
-
-    if hot is None:
-        return plain(df)
-    marked = hot.withColumn("_hot", F.lit(True))
-    cond = [df[c].eqNullSafe(marked[c]) for c in group_cols]
-    tagged = df.join(marked, cond, "left").select(df["*"], F.coalesce(marked["_hot"], F.lit(False)).alias("_hot"))
-    cold = plain(tagged.where(~F.col("_hot")).drop("_hot"))
-    warm = sequence_within_groups(
-        tagged.where(F.col("_hot")).drop("_hot"), group_cols, order, value_col, number_col, previous_col
+    local = (
+        Window.partitionBy(*group_cols, "_block")
+        .orderBy(F.col(time_col).asc_nulls_first(), *ties)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    values = {name: F.coalesce(value, F.lit(0)) for name, value in sums.items()}
+    summed = stored(
+        in_hours(df, time_col)
+        .withColumns({f"_own_{name}": value for name, value in values.items()})
+        .withColumns({f"_local_{name}": F.sum(f"_own_{name}").over(local) for name in sums})
+    )
+    blocks = summed.groupBy(*group_cols, "_block").agg(*[F.sum(f"_own_{name}").alias(f"_sum_{name}") for name in sums])
+    across = Window.partitionBy(*group_cols).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select(
+        *group_cols,
+        "_block",
+        *[F.coalesce(F.sum(f"_sum_{name}").over(across), F.lit(0)).alias(f"_offset_{name}") for name in sums],
+        *[F.sum(f"_sum_{name}").over(Window.partitionBy(*group_cols)).alias(f"{name}_total") for name in sums],
+    )
+    return _with_summary(summed, offsets, group_cols).select(
+        *df.columns,
+        *[(F.col(f"_offset_{name}") + F.col(f"_local_{name}")).alias(name) for name in sums],
+        *[f"{name}_total" for name in sums],
     )
-    return cold.unionByName(warm)

@@ -5,140 +5,113 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions import safe_div
-from marketlens.functions.sequence import HOT_GROUP_ROWS, assign_blocks, hot_groups, running_sums
+from marketlens.functions.sequence import running_sums
 from marketlens.operators.sessions import SESSION_KEY
+from marketlens.sources.sinks import stored
+
+USER = ["client_name", "user_pseudo_id"]
+DAY = ["client_name", "date"]
 
 
 def click_id_cost_attribution(sessions: DataFrame, conversions: DataFrame, day_costs: DataFrame) -> DataFrame:
-    """Spread each campaign-day's ad cost over the click ids its sessions carried.
-
-    A click id (``gclid``) marks one paid click. Per (tenant, date,
-    campaign), the ad platform's cost and clicks meet the distinct click ids
-    seen in sessions of that campaign and day, whatever the traffic tagging
-    says; conversions count when their session carried a click id. Cost per
-    click id and the click-based ROAS follow. Rows exist for every
-    campaign-day with cost or with click ids.
+    """Spread each tenant-day's ad cost over the click ids of that day's sessions.
+
+    A click id (``gclid``) marks one paid click, so campaign names play no part.
+    One row per click id and session: every click id of a day costs the same, one
+    seen in several sessions splits its cost among them, and a session with several
+    splits its conversions and revenue. A day with cost but no click id keeps its
+    cost in a row without one, so the costs add up to what the platform charged.
     """
-    clicked = sessions.where(F.col("gclids").isNotNull())
-    per_session_conv = conversions.where(F.col("session_start_time").isNotNull()).groupBy(*SESSION_KEY).agg(
+    converted = conversions.where(F.col("session_start_time").isNotNull()).groupBy(*SESSION_KEY).agg(
         F.count(F.lit(1)).alias("_conversions"), F.sum("revenue").alias("_revenue")
     )
-    keys = ["client_name", F.col("session_date").alias("date"), "campaign"]
-    # One row per clicked session (with its conversions) and one per click id;
-    # both are stacked with the cost rows and grouped once.
-    sess = clicked.join(per_session_conv, SESSION_KEY, "left").select(
-        *keys, F.lit(1).alias("_session"), "_conversions", "_revenue"
+    ids = F.array_distinct(F.split("gclids", ","))
+    clicked = stored(
+        sessions.where(F.col("gclids").isNotNull())
+        .join(converted, SESSION_KEY, "left")
+        .select(
+            *SESSION_KEY,
+            F.col("session_date").alias("date"),
+            (F.coalesce("_conversions", F.lit(0)) / F.size(ids)).alias("conversions"),
+            (F.coalesce("_revenue", F.lit(0.0)) / F.size(ids)).alias("revenue"),
+            F.explode(ids).alias("gclid"),
+        )
     )
-    ids = clicked.select(*keys, F.explode(F.split("gclids", ",")).alias("_gclid"))
-    cost = day_costs.select("client_name", "date", "campaign", F.col("cost").alias("_cost"), F.col("clicks").alias("_clicks"))
-    stacked = sess.unionByName(ids, allowMissingColumns=True).unionByName(cost, allowMissingColumns=True)
-    out = stacked.groupBy("client_name", "date", "campaign").agg(
-        F.coalesce(F.sum("_cost"), F.lit(0.0)).alias("cost"),
-        F.coalesce(F.sum("_clicks"), F.lit(0)).cast("long").alias("platform_clicks"),
-        F.countDistinct("_gclid").alias("click_ids"),
-        F.coalesce(F.sum("_session"), F.lit(0)).cast("long").alias("click_sessions"),
-        F.coalesce(F.sum("_conversions"), F.lit(0)).cast("long").alias("click_conversions"),
-        F.sum("_revenue").alias("click_revenue"),
+    seen = clicked.groupBy(*DAY, "gclid").agg(F.count(F.lit(1)).alias("_sessions"))
+    days = day_costs.groupBy(*DAY).agg(F.sum("cost").alias("_cost")).join(
+        seen.groupBy(*DAY).agg(F.count(F.lit(1)).alias("_ids")), DAY, "left"
     )
-    return out.select(
-        "*",
-        safe_div("cost", "click_ids").alias("cost_per_click_id"),
-        safe_div("click_ids", "platform_clicks").alias("click_match_rate"),
-        safe_div("click_revenue", "cost").alias("click_roas"),
+    columns = [*SESSION_KEY, "date", "gclid", "conversions", "revenue"]
+    share = F.coalesce(F.col("_cost") / F.col("_ids") / F.col("_sessions"), F.lit(0.0)).alias("cost")
+    attributed = clicked.join(seen, [*DAY, "gclid"]).join(days, DAY, "left").select(*columns, share)
+    unattributed = days.where("_ids IS NULL").select(
+        *DAY, F.lit(0.0).alias("conversions"), F.lit(0.0).alias("revenue"), F.col("_cost").alias("cost")
     )
+    return attributed.unionByName(unattributed, allowMissingColumns=True)
 
 
-USER = ["client_name", "user_pseudo_id"]
+def _credited_timeline(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
+    """Each linkable user's touches (kind 0) and conversions (kind 1) in time order.
 
-
-def _credited_timeline(sessions: DataFrame, conversions: DataFrame, hot_user_rows: int) -> DataFrame:
-    """Each linkable user's touches (kind 0) and conversions (kind 1) in time
-    order, with the running touch count ``n`` and running / total sums of
-    conversion shares (``s``, ``sc``, ``r``, ``rc``)."""
-    user = USER
-    touches = sessions.where(
-        F.col("user_pseudo_id").isNotNull() & F.col("session_start_timestamp").isNotNull()
-    ).select(*user, F.col("session_start_timestamp").alias("ts"), F.lit(0).alias("kind"), "channel_grouping",
-             F.lit(None).cast("double").alias("revenue"))
-    convs = conversions.where(F.col("user_pseudo_id").isNotNull() & F.col("event_timestamp").isNotNull()).select(
-        *user, F.col("event_timestamp").alias("ts"), F.lit(1).alias("kind"),
-        F.lit(None).cast("string").alias("channel_grouping"), "revenue",
-    )
-    order = [F.col("ts").asc(), F.col("kind").asc(), F.col("channel_grouping").asc_nulls_first(),
-             F.col("revenue").asc_nulls_first()]
-    is_touch, is_conv = F.col("kind") == 0, F.col("kind") == 1
-    timeline = touches.unionByName(convs)
-    hot = hot_groups(timeline.select(*user), user, hot_user_rows)
-    blocked = assign_blocks(timeline, user, order, hot)
-    counted = running_sums(blocked, user, order, {"n": is_touch.cast("long")})
-    share = F.when(is_conv & (F.col("n") > 0), F.lit(1.0) / F.col("n"))
-    credited = running_sums(
-        counted, user, order,
-        {
-            "s": share,
-            "sc": share.isNotNull().cast("long"),
-            "r": share * F.col("revenue"),
-            "rc": (share * F.col("revenue")).isNotNull().cast("long"),
-        },
-    )
-    return credited.drop("_block")
-
-
-def multi_touch_paths(sessions: DataFrame, conversions: DataFrame, hot_user_rows: int = HOT_GROUP_ROWS) -> DataFrame:
-    """Credit conversions across each user's earlier sessions, per channel.
-
-    Touches are the user's sessions by start time; a conversion's path is
-    the touches that started at or before it. Three models: ``first_touch``
-    and ``last_touch`` give the whole conversion to the first or latest
-    touch, ``linear`` gives each of the n touches 1/n. Users with a NULL id
-    cannot be linked across sessions and are left out; conversions without
-    an earlier touch are credited to a NULL channel.
-
-    Everything is a running sum over the user's timeline (``running_sums``);
-    users with more than ``hot_user_rows`` timeline rows are cut into
-    range-partitioned blocks so one very active user is spread over many
-    tasks: n is the running count of touches; a touch's
-    linear credit is the sum of 1/n over the conversions after it (the
-    group total minus the running sum). First and last touches are found by
-    joining a conversion to the touch numbered 1 and n. No touch-conversion
-    pairs are built.
+    ``n`` counts the touches so far. Of the conversions with an earlier touch, ``c`` and ``r`` sum number
+    and revenue, ``s`` and ``sr`` the share of one touch in them; ``<name>_total`` is the user's total.
     """
-    user = USER
-    is_touch, is_conv = F.col("kind") == 0, F.col("kind") == 1
-    t = _credited_timeline(sessions, conversions, hot_user_rows)
-    numbered_touches = t.where(is_touch).select(*user, "n", F.col("channel_grouping").alias("_channel"))
-    conv_rows = t.where(is_conv)
-    with_last = conv_rows.join(numbered_touches, [*user, "n"], "left").withColumnRenamed("_channel", "_last")
-    firsts = numbered_touches.where(F.col("n") == 1).select(*user, F.col("_channel").alias("_first"))
-    with_both = with_last.join(firsts, user, "left")
-    no_touch = F.col("n") == 0
-    first = with_both.select(
-        "client_name", F.when(~no_touch, F.col("_first")).alias("channel_grouping"),
-        F.lit("first_touch").alias("model"), F.lit(1.0).alias("credit"), F.col("revenue").alias("credited_revenue"),
+    touches = sessions.where("user_pseudo_id IS NOT NULL AND session_start_timestamp IS NOT NULL").select(
+        *USER, F.col("session_start_timestamp").alias("ts"), F.lit(0).alias("kind"), "channel_grouping"
     )
-    last = with_both.select(
-        "client_name", F.when(~no_touch, F.col("_last")).alias("channel_grouping"),
-        F.lit("last_touch").alias("model"), F.lit(1.0).alias("credit"), F.col("revenue").alias("credited_revenue"),
+    converted = conversions.where("user_pseudo_id IS NOT NULL").select(
+        *USER, F.col("event_timestamp").alias("ts"), F.lit(1).alias("kind"), "revenue"
     )
-    remaining = F.col("s_total") - F.col("s")
-    linear_touch = t.where(is_touch & (F.col("sc_total") - F.col("sc") > 0)).select(
-        "client_name", "channel_grouping", F.lit("linear").alias("model"),
-        remaining.alias("credit"),
-        F.when(F.col("rc_total") - F.col("rc") > 0, F.col("r_total") - F.col("r")).alias("credited_revenue"),
+    ties = [F.col(c).asc_nulls_first() for c in ("kind", "channel_grouping", "revenue")]
+    timeline = touches.unionByName(converted, allowMissingColumns=True)
+    counted = running_sums(timeline, USER, "ts", ties, {"n": (F.col("kind") == 0).cast("long")})
+    credited = (F.col("kind") == 1) & (F.col("n") > 0)
+    sums = {
+        "c": F.when(credited, F.lit(1)),
+        "r": F.when(credited, F.col("revenue")),
+        "s": F.when(credited, F.lit(1.0) / F.col("n")),
+        "sr": F.when(credited, F.col("revenue") / F.col("n")),
+    }
+    return running_sums(counted, USER, "ts", ties, sums)
+
+
+def multi_touch_paths(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
+    """Each converting user's channel path, one row per touch with its credit under three models.
+
+    Touches are the user's sessions by start time; a conversion's path is the
+    touches that started at or before it. ``first_touch`` and ``last_touch`` credit
+    the whole conversion to one end of the path, ``linear`` credits each of its n
+    touches with 1/n; ``<model>_revenue`` shares out the revenue alike. Conversions
+    without an earlier touch are credited to one row per user without a touch. Users
+    with a NULL id cannot be linked across sessions and are left out.
+    """
+    timeline = stored(_credited_timeline(sessions, conversions))
+    latest = timeline.where("kind = 1").groupBy(*USER, "n").agg(
+        F.count(F.lit(1)).alias("_latest"), F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("_latest_revenue")
     )
-    linear_none = conv_rows.where(no_touch).select(
-        "client_name", F.lit(None).cast("string").alias("channel_grouping"), F.lit("linear").alias("model"),
-        F.lit(1.0).alias("credit"), F.col("revenue").alias("credited_revenue"),
+    is_first = F.col("n") == 1
+    touches = timeline.where("kind = 0 AND c_total > 0").join(latest, [*USER, "n"], "left").select(
+        *USER,
+        F.col("n").alias("touch_number"),
+        F.col("ts").alias("touch_timestamp"),
+        "channel_grouping",
+        F.when(is_first, F.col("c_total")).otherwise(0).cast("double").alias("first_touch"),
+        F.coalesce("_latest", F.lit(0)).cast("double").alias("last_touch"),
+        (F.col("s_total") - F.col("s")).alias("linear"),
+        F.when(is_first, F.col("r_total")).otherwise(0.0).alias("first_touch_revenue"),
+        F.coalesce("_latest_revenue", F.lit(0.0)).alias("last_touch_revenue"),
+        (F.col("sr_total") - F.col("sr")).alias("linear_revenue"),
     )
-    credits = first.unionByName(last).unionByName(linear_touch).unionByName(linear_none)
-    return credits.groupBy("client_name", "model", "channel_grouping").agg(
-        F.sum("credit").alias("credited_conversions"),
-        F.sum("credited_revenue").alias("credited_revenue"),
+    models = ("first_touch", "last_touch", "linear")
+    untouched = latest.where("n = 0").select(
+        *USER,
+        *[F.col("_latest").cast("double").alias(model) for model in models],
+        *[F.col("_latest_revenue").alias(f"{model}_revenue") for model in models],
     )
+    return touches.unionByName(untouched, allowMissingColumns=True)
 
 
-def conversion_paths(sessions: DataFrame, conversions: DataFrame, hot_user_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+def conversion_paths(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
     """Each converting user's ordered channel path, one row per touch.
 
     A converting user has at least one conversion with an earlier touch.
@@ -147,13 +120,11 @@ def conversion_paths(sessions: DataFrame, conversions: DataFrame, hot_user_rows:
     over those conversions). The path stays as rows, so a user with a very
     long history is never collected into one value.
     """
-    t = _credited_timeline(sessions, conversions, hot_user_rows)
-    touch = (F.col("kind") == 0) & (F.col("sc_total") > 0)
-    return t.where(touch).select(
+    return _credited_timeline(sessions, conversions).where("kind = 0 AND c_total > 0").select(
         *USER,
         F.col("n").alias("touch_number"),
         F.col("ts").alias("touch_timestamp"),
         "channel_grouping",
-        (F.col("sc_total") - F.col("sc")).alias("conversions_after"),
+        (F.col("c_total") - F.col("c")).cast("long").alias("conversions_after"),
         (F.col("s_total") - F.col("s")).alias("linear_credit"),
     )

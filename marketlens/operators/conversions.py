@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.config import CONVERSION_EVENT_NAMES, RunConfig
 from marketlens.functions import broadcast_if_small, to_utc_date
-from marketlens.functions.sequence import HOT_GROUP_ROWS, hot_groups, sequence_with_hot_groups
+from marketlens.functions.sequence import sequence_within_groups
 from marketlens.operators.sessions import SESSION_KEY
 
 CONVERSION_COLUMNS = [
@@ -56,41 +56,32 @@ def select_conversions(staged: DataFrame, cfg: RunConfig, names=CONVERSION_EVENT
 def attribute_to_sessions(conversions: DataFrame, sessions: DataFrame) -> DataFrame:
     """Left join conversions to their session on (tenant, user, session id).
 
-    A NULL key part never matches, so those rows skip the join entirely and
-    keep NULL session fields: NULL keys (consent-mode users, missing session
-    ids) would otherwise all hash into one shuffle partition.
+    A NULL key part never matches. Such rows (consent-mode users, missing session
+    ids) carry a hash that no session has, so they do not all land in one task.
     """
     keyed = F.col("user_pseudo_id").isNotNull() & F.col("session_id").isNotNull()
-    side = sessions.select(*SESSION_KEY, *SESSION_FIELDS)
-    matched = conversions.where(keyed).join(side, SESSION_KEY, "left")
-    unmatched = conversions.where(~keyed)
-    for name, dtype in side.dtypes:
-        if name not in SESSION_KEY:
-            unmatched = unmatched.withColumn(name, F.lit(None).cast(dtype))
-    return matched.unionByName(unmatched)
+    spread = F.when(keyed, F.lit(0)).otherwise(F.xxhash64(*conversions.columns).bitwiseOR(F.lit(1)))
+    side = sessions.select(*SESSION_KEY, *SESSION_FIELDS, F.lit(0).cast("long").alias("_spread"))
+    return conversions.withColumn("_spread", spread).join(side, [*SESSION_KEY, "_spread"], "left").drop("_spread")
 
 
-def sequence_conversions(attributed: DataFrame, cfg: RunConfig, hot: DataFrame | None = None) -> DataFrame:
+def sequence_conversions(attributed: DataFrame, cfg: RunConfig) -> DataFrame:
     """Number each user's conversions and class the customer.
 
     Order per (tenant, user): timestamp (NULL first), conversion type,
     transaction id, session id, revenue, then the remaining columns so equal
     keys still order deterministically. ``Reactivated`` means more than
     ``reactivation_gap_days`` UTC days since the previous conversion.
-
-    Users listed in ``hot`` (a bot, or the shared NULL id of consent-mode
-    traffic) are numbered in range-partitioned blocks spread over many
-    tasks; all others with one window per user.
     """
-    order = [
+    ties = [
         F.col(c).asc_nulls_first()
         for c in (
-            "event_timestamp", "conversion_type", "transaction_id", "session_id", "revenue",
+            "conversion_type", "transaction_id", "session_id", "revenue",
             "currency", "gclid", "source", "medium", "campaign", "device_category", "country",
         )
     ]
-    numbered = sequence_with_hot_groups(
-        attributed, ["client_name", "user_pseudo_id"], order, "event_timestamp", hot,
+    numbered = sequence_within_groups(
+        attributed, ["client_name", "user_pseudo_id"], "event_timestamp", ties,
         number_col="user_conversion_number", previous_col="previous_conversion_timestamp",
     )
     gap = F.datediff(F.col("conversion_date"), to_utc_date("previous_conversion_timestamp"))
@@ -115,25 +106,21 @@ def build_conversions(
     cfg: RunConfig,
     tenants: DataFrame | None = None,
     use_tenant_events: bool = False,
-    hot_user_rows: int = HOT_GROUP_ROWS,
 ) -> DataFrame:
     """The conversions table: attributed, numbered and classed conversion rows.
 
     By default a conversion is one of the fixed conversion names, the same
     for every tenant. With ``use_tenant_events=True`` (and ``tenants``) it is
     an event in the tenant's own goal list instead, matching the sessions'
-    goal flags. Users with more than ``hot_user_rows`` conversions are
-    found first (a partial count over the conversion rows, before the
-    session join) and numbered in blocks.
+    goal flags.
     """
     if use_tenant_events:
         chosen = select_conversions(tenant_goal_events(staged, tenants), cfg, names=None)
     else:
         chosen = select_conversions(staged, cfg)
-    hot = hot_groups(chosen.select("client_name", "user_pseudo_id"), ["client_name", "user_pseudo_id"], hot_user_rows)
     attributed = attribute_to_sessions(chosen, sessions)
     with_lag = attributed.withColumn(
         "minutes_to_conversion",
         F.expr("(event_timestamp - session_start_timestamp) div 60000000"),
     )
-    return sequence_conversions(with_lag, cfg, hot).select(*CONVERSION_COLUMNS)
+    return sequence_conversions(with_lag, cfg).select(*CONVERSION_COLUMNS)

@@ -72,6 +72,8 @@ def stage_web_events(events: DataFrame, tenants: DataFrame, cfg: RunConfig) -> D
     """
     since = yyyymmdd(cfg.stage_from)
     dated = events.where(shard_is_daily("shard") & (F.col("shard") >= F.lit(since)))
+    if cfg.until:
+        dated = dated.where(F.col("shard") <= F.lit(yyyymmdd(cfg.until)))
     return attach_tenants(flatten_events(dated), tenants).select(*STAGED_EVENT_COLUMNS)
 
 
@@ -122,6 +124,8 @@ def stage_ad_cost(current: DataFrame, tenants: DataFrame, cfg: RunConfig) -> Dat
         F.col("ads_customer_id").alias("customer_id"), "client_name"
     )
     rows = current.where(F.col("segments_date") >= F.lit(cfg.stage_from))
+    if cfg.until:
+        rows = rows.where(F.col("segments_date") <= F.lit(cfg.until))
     return rows.join(broadcast_if_small(accounts), "customer_id").select(
         "client_name",
         F.col("segments_date").alias("date"),

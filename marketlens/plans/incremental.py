@@ -106,7 +106,7 @@ def refresh_staged_events(
     )
     # Commit: every refreshed (tenant, date) -- restaged dates plus previously
     # stored dates in the refreshed range that are now empty.
-    written = spark.read.parquet(f"{target}/data").where(F.col("_run") == run_id).select(
+    written = spark.read.schema(LOG_SCHEMA).parquet(f"{target}/data").where(F.col("_run") == run_id).select(
         "client_name", "event_date_parsed"
     ).distinct()
     replaced = latest.join(starts, "client_name").where(F.col("event_date_parsed") >= F.col("_from")).select(

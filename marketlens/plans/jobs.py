@@ -2,17 +2,20 @@
 
 Each job takes a session and the folder holding the raw tables
 (``tenants``, ``web_events``, ``web_users``, ``ad_stats``), builds only the
-layers it needs, and returns a lazy DataFrame. The run date and time come
+layers it needs, and returns a DataFrame. Jobs named ``stage_`` or ``build_`` return the
+table that they wrote. The run date and time come
 from the session (see ``RunConfig.from_session``).
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.config import RunConfig
 from marketlens.operators import (
     alerts,
     analysis,
@@ -29,6 +32,7 @@ from marketlens.operators import (
     staging,
 )
 from marketlens.plans.layers import Layers
+from marketlens.sources.sinks import write_partitioned
 from marketlens.sources.tables import table_path
 
 
@@ -38,7 +42,7 @@ def validate_tenant_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_web_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Layers(spark, data_dir).staged_events
+    return Layers(spark, data_dir, keep=["staged_events"]).staged_events
 
 
 def current_ad_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +56,7 @@ def current_ad_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_ad_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Layers(spark, data_dir).staged_cost
+    return Layers(spark, data_dir, keep=["staged_cost"]).staged_cost
 
 
 def channel_classification(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,11 +73,11 @@ def build_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Layers(spark, data_dir).conversions
+    return Layers(spark, data_dir, keep=["sessions", "conversions"]).conversions
 
 
 def daily_session_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Layers(spark, data_dir).day_sessions
+    return Layers(spark, data_dir, keep=[]).day_sessions
 
 
 def daily_conversion_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +89,7 @@ def daily_cost_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_campaign_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Layers(spark, data_dir).mart
+    return Layers(spark, data_dir, keep=["sessions", "campaign_mart"]).mart
 
 
 def build_unified_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,6 +106,13 @@ def tenant_period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboards.tenant_period_totals(L.unified, L.tenants, L.cfg)
 
 
+def tenant_period_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last 30 days of every tenant beside the 30 days before, staged far enough back to hold both."""
+    cfg = RunConfig.from_session(spark)
+    L = Layers(spark, data_dir, replace(cfg, lookback_days=2 * cfg.period_days), keep=["sessions"])
+    return dashboards.tenant_period_totals(L.unified, L.tenants, L.cfg)
+
+
 def tenant_channel_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     L = Layers(spark, data_dir)
     return dashboards.tenant_channel_performance(L.unified, L.cfg)
@@ -252,7 +263,7 @@ def conversion_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def engagement_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return behaviour.engagement_funnel(Layers(spark, data_dir).sessions)
+    return behaviour.engagement_funnel(Layers(spark, data_dir, keep=[]).sessions)
 
 
 def device_country_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,7 +277,7 @@ def new_customer_acquisition_cost(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def hourly_traffic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    L = Layers(spark, data_dir)
+    L = Layers(spark, data_dir, keep=[])
     return behaviour.hourly_traffic_profile(L.sessions, L.tenants)
 
 
@@ -293,7 +304,7 @@ def repeated_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shared_session_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    return diagnostics.shared_session_ids(Layers(spark, data_dir).sessions)
+    return diagnostics.shared_session_ids(Layers(spark, data_dir, keep=[]).sessions)
 
 
 def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -308,11 +319,11 @@ def load_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # estimates
 def approx_daily_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return estimates.approx_daily_users(Layers(spark, data_dir).sessions)
+    return estimates.approx_daily_users(Layers(spark, data_dir, keep=[]).sessions)
 
 
 def approx_session_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return estimates.approx_session_duration_quantiles(Layers(spark, data_dir).sessions)
+    return estimates.approx_session_duration_quantiles(Layers(spark, data_dir, keep=[]).sessions)
 
 
 # quality checks
@@ -338,7 +349,7 @@ def check_source_medium(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_session_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.check_session_timestamp(Layers(spark, data_dir).sessions)
+    return quality.check_session_timestamp(Layers(spark, data_dir, keep=[]).sessions)
 
 
 def check_conversion_value(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -378,9 +389,20 @@ def quality_violations(L: Layers) -> tuple[dict[str, DataFrame], dict[str, DataF
     return violations, scopes
 
 
+def store_quality_checks(L: Layers, folder: str) -> DataFrame:
+    """Write the violation rows of every check below ``folder`` and return their counts per tenant."""
+    violations, scopes = quality_violations(L)
+    kept = {}
+    for name, rows in violations.items():
+        write_partitioned(rows, f"{folder}/{name}", ["client_name"])
+        kept[name] = L.spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+    return quality.quality_check_report(kept, scopes)
+
+
 def quality_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    violations, scopes = quality_violations(Layers(spark, data_dir))
-    return quality.quality_check_report(violations, scopes)
+    """Violations of every check per tenant, counted on the written layers."""
+    L = Layers(spark, data_dir, keep=["staged_events", "sessions", "conversions", "campaign_mart"])
+    return store_quality_checks(L, f"{L.folder}/quality")
 
 
 # stateful jobs

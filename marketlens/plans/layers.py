@@ -1,12 +1,14 @@
-"""Lazily built layers of one run over one set of input tables.
+"""The layers of one run over one set of input tables.
 
-Each property is a DataFrame (nothing is computed until an action), built
-once per ``Layers`` object, so a report that needs the unified mart three
-times plans the same subtree three times and Spark reuses its exchanges.
+Each property is a DataFrame built once per ``Layers`` object. Layers that several
+branches of a query read are written to the shared folder first, so the raw
+events are not read again for each branch; the others stay lazy.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,18 @@ from marketlens.config import RunConfig
 from marketlens.functions.joins import BROADCAST_MAX_ROWS
 from marketlens.operators import conversions, marts, registry, sessions, staging
 from marketlens.sources import read_ad_stats, read_tenants, read_web_events, read_web_users
+from marketlens.sources.sinks import shared_dir, write_partitioned
+
+# dataset -> (partition columns, clustering columns), in dependency order.
+LAYOUT = {
+    "staged_events": (["client_name", "event_date_parsed"], ["event_name", "user_pseudo_id"]),
+    "staged_cost": (["client_name", "date"], ["campaign_name"]),
+    "sessions": (["client_name", "session_date"], ["source", "medium", "campaign"]),
+    "conversions": (["client_name", "conversion_date"], ["conversion_type", "source", "medium"]),
+    "campaign_mart": (["client_name", "date"], ["channel_grouping", "campaign"]),
+    "unified_mart": (["date"], ["business_type", "client_name", "channel_grouping"]),
+}
+SHARED = ("sessions", "unified_mart")
 
 
 def prepare_session(spark: SparkSession) -> None:
@@ -23,11 +37,25 @@ def prepare_session(spark: SparkSession) -> None:
 
 
 class Layers:
-    def __init__(self, spark: SparkSession, data_dir: str, cfg: RunConfig | None = None):
+    """``keep`` names the layers to write as tables (see ``LAYOUT``) and read back."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, cfg: RunConfig | None = None, keep: Iterable[str] = SHARED):
         prepare_session(spark)
         self.spark = spark
         self.data_dir = data_dir
         self.cfg = cfg or RunConfig.from_session(spark)
+        self.keep = set(keep)
+
+    @cached_property
+    def folder(self) -> str:
+        return f"{shared_dir(self.spark)}/layers/{uuid.uuid4()}"
+
+    def store(self, name: str, df: DataFrame) -> DataFrame:
+        """The layer as a written table if it is to be kept, else ``df`` itself."""
+        if name not in self.keep:
+            return df
+        write_partitioned(df, f"{self.folder}/{name}", *LAYOUT[name])
+        return self.spark.read.schema(df.schema).parquet(f"{self.folder}/{name}").select(*df.columns)
 
     # raw inputs
     @cached_property
@@ -74,7 +102,7 @@ class Layers:
     # staging
     @cached_property
     def staged_events(self) -> DataFrame:
-        return staging.stage_web_events(self.web_events, self.tenants, self.cfg)
+        return self.store("staged_events", staging.stage_web_events(self.web_events, self.tenants, self.cfg))
 
     @cached_property
     def current_ads(self) -> DataFrame:
@@ -82,16 +110,16 @@ class Layers:
 
     @cached_property
     def staged_cost(self) -> DataFrame:
-        return staging.stage_ad_cost(self.current_ads, self.tenants, self.cfg)
+        return self.store("staged_cost", staging.stage_ad_cost(self.current_ads, self.tenants, self.cfg))
 
     # intermediate
     @cached_property
     def sessions(self) -> DataFrame:
-        return sessions.build_sessions(self.staged_events, self.tenants, self.cfg)
+        return self.store("sessions", sessions.build_sessions(self.staged_events, self.tenants, self.cfg))
 
     @cached_property
     def conversions(self) -> DataFrame:
-        return conversions.build_conversions(self.staged_events, self.sessions, self.cfg)
+        return self.store("conversions", conversions.build_conversions(self.staged_events, self.sessions, self.cfg))
 
     # marts
     @cached_property
@@ -108,10 +136,11 @@ class Layers:
 
     @cached_property
     def mart(self) -> DataFrame:
-        return marts.build_campaign_mart(
+        mart = marts.build_campaign_mart(
             self.day_sessions, self.day_conversions, self.day_costs, self.tenants, self.cfg
         )
+        return self.store("campaign_mart", mart)
 
     @cached_property
     def unified(self) -> DataFrame:
-        return marts.build_unified_mart(self.mart, self.tenants, self.cfg)
+        return self.store("unified_mart", marts.build_unified_mart(self.mart, self.tenants, self.cfg))

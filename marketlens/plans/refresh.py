@@ -16,29 +16,22 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions import broadcast_if_small
-from marketlens.plans.layers import Layers
+from marketlens.plans.jobs import store_quality_checks
+from marketlens.plans.layers import LAYOUT, Layers
 from marketlens.sources.sinks import dataset_slug, shared_dir, write_partitioned
 from marketlens.sources.storage import path_exists
 
-# dataset -> (partition columns, clustering columns), in dependency order.
-LAYOUT = {
-    "staged_events": (["client_name", "event_date_parsed"], ["event_name", "user_pseudo_id"]),
-    "staged_cost": (["client_name", "date"], ["campaign_name"]),
-    "sessions": (["client_name", "session_date"], ["source", "medium", "campaign"]),
-    "conversions": (["client_name", "conversion_date"], ["conversion_type", "source", "medium"]),
-    "campaign_mart": (["client_name", "date"], ["channel_grouping", "campaign"]),
-    "unified_mart": (["date"], ["business_type", "client_name", "channel_grouping"]),
-}
-
 
 class DailyRun:
     def __init__(self, spark: SparkSession, data_dir: str, root: str | None = None, rebuild: bool = False):
         self.L = Layers(spark, data_dir)
+        self.L.store = self.materialize
         self.spark = spark
         base = root or f"{shared_dir(spark)}/daily/{dataset_slug(data_dir)}"
         self.root = f"{base}/{self.L.cfg.as_of.isoformat()}"
@@ -46,9 +39,11 @@ class DailyRun:
         if rebuild or previous is None or previous["status"] == "complete":
             stamp = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}"
             self.run_id = f"{stamp}-{uuid.uuid4().hex[:8]}"
-            self._write_state("run", self.run_id, "running")
+            self._write_state("run", "running")
         else:
+            # A resumed run stamps its rows with the time at which it first started.
             self.run_id = previous["run_id"]
+            self.L.cfg = replace(self.L.cfg, load_time=dt.datetime.fromisoformat(previous["load_time"]))
 
     def _read_state(self, name: str):
         path = f"{self.root}/_state/{name}"
@@ -56,8 +51,9 @@ class DailyRun:
             return None
         return self.spark.read.parquet(path).first()
 
-    def _write_state(self, name: str, run_id: str, status: str) -> None:
-        row = self.spark.createDataFrame([(run_id, status)], "run_id string, status string")
+    def _write_state(self, name: str, status: str) -> None:
+        values = (self.run_id, status, self.L.cfg.load_time.isoformat())
+        row = self.spark.createDataFrame([values], "run_id string, status string, load_time string")
         row.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/_state/{name}")
 
     def materialize(self, name: str, df: DataFrame) -> DataFrame:
@@ -70,36 +66,22 @@ class DailyRun:
                 "_loaded_at", F.lit(self.L.cfg.load_time).cast("timestamp")
             )
             write_partitioned(stamped, path, partition_by, cluster_by)
-            self._write_state(f"layer_{name}", self.run_id, "complete")
+            self._write_state(f"layer_{name}", "complete")
         return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
     def run(self) -> DataFrame:
-        L = self.L
-        # Replace the lazily built layers by their stored tables, in order.
-        L.__dict__["staged_events"] = self.materialize("staged_events", L.staged_events)
-        L.__dict__["staged_cost"] = self.materialize("staged_cost", L.staged_cost)
-        L.__dict__["sessions"] = self.materialize("sessions", L.sessions)
-        L.__dict__["conversions"] = self.materialize("conversions", L.conversions)
-        L.__dict__["mart"] = self.materialize("campaign_mart", L.mart)
-        L.__dict__["unified"] = self.materialize("unified_mart", L.unified)
-        self.run_checks()
+        self.rejected_tenants().coalesce(1).write.mode("overwrite").parquet(f"{self.root}/rejected_tenants")
+        for layer in ("staged_events", "staged_cost", "sessions", "conversions", "mart", "unified"):
+            getattr(self.L, layer)
+        report = store_quality_checks(self.L, f"{self.root}/quality")
+        report.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/quality/report")
         counts = self.row_counts()
-        self._write_state("run", self.run_id, "complete")
+        self._write_state("run", "complete")
         return counts
 
-    def run_checks(self) -> DataFrame:
-        from marketlens.operators import quality
-        from marketlens.plans.jobs import quality_violations
-
-        violations, scopes = quality_violations(self.L)
-        for name, v in violations.items():
-            write_partitioned(v, f"{self.root}/quality/{name}", ["client_name"])
-        report = quality.quality_check_report(
-            {n: self.spark.read.schema(v.schema).parquet(f"{self.root}/quality/{n}") for n, v in violations.items()},
-            scopes,
-        )
-        report.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/quality/report")
-        return self.spark.read.parquet(f"{self.root}/quality/report")
+    def rejected_tenants(self) -> DataFrame:
+        """Registry rows that fail validation, with the reason; no layer holds their data."""
+        return self.L.registry.where("NOT valid")
 
     def row_counts(self) -> DataFrame:
         """Rows per dataset and tenant, zero for a tenant that has the dataset but no rows."""

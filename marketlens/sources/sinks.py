@@ -8,38 +8,38 @@ prune folders and the Parquet min/max statistics skip row groups.
 from __future__ import annotations
 
 import hashlib
-import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
     """The folder every executor can reach, from ``spark.checkpoint.dir``.
 
-    When the session names none, a local session gets a fresh scratch
-    folder; a cluster session uses a folder under the SQL warehouse (shared
-    storage by deployment). Either way it is also made the checkpoint
-    folder, so ``DataFrame.checkpoint`` cuts lineage into shared storage.
+    A session that names none keeps its tables below its SQL warehouse, in a
+    folder of its own; stateful jobs then start afresh in the next session.
+    Either way it is also the checkpoint folder.
     """
     sc = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if configured:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(configured)
-        return configured.rstrip("/")
-    if sc.master.startswith("local"):
-        chosen = tempfile.mkdtemp(prefix="marketlens-")
-    else:
-        chosen = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_marketlens"
-    sc.setCheckpointDir(chosen)
-    spark.conf.set("spark.checkpoint.dir", chosen)
-    return chosen
+    folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not folder:
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_marketlens/{sc.applicationId}"
+        spark.conf.set("spark.checkpoint.dir", folder)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once into the shared checkpoint folder, so several readers do not repeat it."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
 
 
 # Version of the layout of stored state (tables, commit logs, stream
 # checkpoints). Changing a layout changes it, so state written under an
 # older layout is never read by newer code.
-STATE_LAYOUT_VERSION = "3"
+STATE_LAYOUT_VERSION = "4"
 
 
 def dataset_slug(*parts: str) -> str:
@@ -57,14 +57,12 @@ def write_partitioned(
 ) -> None:
     """Write ``df`` as Parquet partitioned by ``partition_by``.
 
-    Rows are range-partitioned on the partition columns followed by
-    ``sort_by``, so each task writes few files while a hot tenant-date is
-    still split across several tasks, then sorted within files. With
-    ``dynamic`` only the partitions present in ``df`` are replaced.
+    Spark gathers the rows of a partition in few tasks, splits a large one over
+    several and sorts within files. With ``dynamic`` only the partitions present
+    in ``df`` are replaced.
     """
-    keys = [*partition_by, *(sort_by or [])]
-    out = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    writer = out.write.mode(mode).partitionBy(*partition_by)
+    gathered = df.hint("rebalance", *[F.col(c) for c in partition_by])
+    writer = gathered.sortWithinPartitions(*partition_by, *(sort_by or [])).write.mode(mode).partitionBy(*partition_by)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)

@@ -51,25 +51,24 @@ def test_multi_touch_credit_matches_brute_force(spark):
     _check_multi_touch(spark, touches, convs)
 
 
-def test_multi_touch_hot_user_split_over_blocks(spark):
+def test_multi_touch_very_active_user(spark):
     # made-up timeline: one very active user plus a few quiet ones
-    touches = [_touch("hot", 7 * i, "ABCD"[i % 4]) for i in range(1500)]
-    touches += [_touch(f"q{i}", 3 * i, "E") for i in range(40)]
-    convs = [("t", "hot", 7 * i + 3, float(i % 5) if i % 9 else None) for i in range(0, 1500, 11)]
-    convs += [("t", f"q{i}", 3 * i + (1 if i % 2 else -1), 2.0) for i in range(40)]
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        _check_multi_touch(spark, touches, convs, hot_user_rows=100)
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-
-
-def _check_multi_touch(spark, touches, convs, hot_user_rows=None):
+    hour = 3_600_000_000
+    touches = [_touch("hot", 7 * i * hour // 20, "ABCD"[i % 4]) for i in range(1500)]
+    touches += [_touch(f"q{i}", 3 * i * hour, "E") for i in range(40)]
+    convs = [("t", "hot", (7 * i + 3) * hour // 20, float(i % 5) if i % 9 else None) for i in range(0, 1500, 11)]
+    convs += [("t", f"q{i}", 3 * i * hour + (1 if i % 2 else -1), 2.0) for i in range(40)]
+    _check_multi_touch(spark, touches, convs)
+
+
+def _check_multi_touch(spark, touches, convs):
     s = spark.createDataFrame(touches, "client_name string, user_pseudo_id string, session_start_timestamp long, channel_grouping string")
     c = spark.createDataFrame(convs, "client_name string, user_pseudo_id string, event_timestamp long, revenue double")
-    got = {(r.model, r.channel_grouping): (r.credited_conversions, r.credited_revenue)
-           for r in (attribution.multi_touch_paths(s, c, hot_user_rows) if hot_user_rows
-                     else attribution.multi_touch_paths(s, c)).collect()}
+    got = {}
+    for r in attribution.multi_touch_paths(s, c).collect():
+        for model in ("first_touch", "last_touch", "linear"):
+            credit, revenue = got.get((model, r.channel_grouping), (0.0, 0.0))
+            got[model, r.channel_grouping] = credit + r[model], revenue + r[f"{model}_revenue"]
 
     expect = {}
 
@@ -90,10 +89,10 @@ def _check_multi_touch(spark, touches, convs, hot_user_rows=None):
         add("last_touch", path[-1][1], 1.0, rev)
         for _, ch in path:
             add("linear", ch, 1.0 / len(path), rev / len(path) if rev is not None else None)
-    assert set(got) == set(expect)
-    for k, (n, r) in expect.items():
-        assert math.isclose(got[k][0], n, rel_tol=1e-9)
-        assert (got[k][1] is None and r is None) or math.isclose(got[k][1], r, rel_tol=1e-9)
+    assert {key for key, (credit, _) in got.items() if credit > 1e-9} == set(expect)
+    for key, (credit, revenue) in expect.items():
+        assert math.isclose(got[key][0], credit, rel_tol=1e-9)
+        assert math.isclose(got[key][1], revenue or 0.0, rel_tol=1e-9, abs_tol=1e-6)
 
 
 def test_click_id_cost_attribution(spark):
@@ -115,12 +114,14 @@ def test_click_id_cost_attribution(spark):
         [("t", D, "brand", 30.0, 5), ("t", D, "nobody", 8.0, 2)],
         "client_name string, date date, campaign string, cost double, clicks long",
     )
-    out = {r.campaign: r for r in attribution.click_id_cost_attribution(ses, conv, cost).collect()}
-    b = out["brand"]
-    assert (b.click_ids, b.click_sessions, b.click_conversions, b.click_revenue) == (2, 2, 2, 50.0)
-    assert (b.cost_per_click_id, b.click_match_rate) == (15.0, 0.4)
-    assert out["nobody"].click_ids == 0 and out["nobody"].cost_per_click_id is None
-    assert out["other"].cost == 0.0 and out["other"].click_roas is None
+    rows = attribution.click_id_cost_attribution(ses, conv, cost.unionByName(spark.createDataFrame(
+        [("t", D - dt.timedelta(days=1), "brand", 5.0, 1)], cost.schema))).collect()
+    got = {(r.gclid, r.user_pseudo_id): (round(r.cost, 6), r.conversions, r.revenue) for r in rows}
+    # 38 over three click ids; g2 splits its cost over two sessions, u1 its conversions over two click ids
+    assert got == {
+        ("g1", "u1"): (12.666667, 1.0, 25.0), ("g2", "u1"): (6.333333, 1.0, 25.0), ("g2", "u2"): (6.333333, 0.0, 0.0),
+        ("g9", "u4"): (12.666667, 0.0, 0.0), (None, None): (5.0, 0.0, 0.0),
+    }
 
 
 def test_conversion_paths_match_brute_force(spark):

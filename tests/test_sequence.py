@@ -1,51 +1,36 @@
-"""Skew-safe numbering equals a plain window, also when one group spans many blocks."""
+"""Numbering and sums over blocks of time equal a plain window, also for one very active group."""
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.sequence import sequence_within_groups
+from marketlens.functions.sequence import HOUR_MICROS, running_sums, sequence_within_groups
+
+
+def rows(spark):
+    # made-up rows: one hot group over many hours, a NULL group, small groups, missing and negative times
+    made = [("hot", (i % 997 - 50) * HOUR_MICROS // 7, i) for i in range(4000)]
+    made += [(None, i % 13 * HOUR_MICROS, 10_000 + i) for i in range(600)]
+    made += [(f"g{i % 50}", None if i % 7 == 0 else i * HOUR_MICROS // 3, 20_000 + i) for i in range(500)]
+    made += [("hot", None, 30_000 + i) for i in range(20)]
+    return spark.createDataFrame(made, "g string, ts long, id long")
+
+
+def same(a, b):
+    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
 def test_sequence_matches_window(spark):
-    # keep the small test data in many range partitions so the block logic is exercised
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        _check(spark)
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-
-
-def _check(spark):
-    # made-up rows: one hot group ("hot"), a NULL group, many small groups, NULL order values
-    rows = [("hot", i % 997, i) for i in range(4000)]
-    rows += [(None, i % 13, 10_000 + i) for i in range(600)]
-    rows += [(f"g{i % 50}", None if i % 7 == 0 else i, 20_000 + i) for i in range(500)]
-    df = spark.createDataFrame(rows, "g string, ts long, id long")
-    order = [F.col("ts").asc_nulls_first(), F.col("id").asc()]
-    got = sequence_within_groups(df, ["g"], order, "ts")
-    w = Window.partitionBy("g").orderBy(*order)
-    want = df.withColumn("_seq", F.row_number().over(w).cast("long")).withColumn("_prev", F.lag("ts").over(w))
-    cols = ["g", "ts", "id", "_seq", "_prev"]
-    assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
-    assert want.select(*cols).exceptAll(got.select(*cols)).count() == 0
-    blocks = df.repartitionByRange(F.col("g").asc_nulls_first(), *order).where(F.col("g") == "hot").select(
-        F.spark_partition_id().alias("p")
-    ).distinct().count()
-    assert blocks > 1  # the hot group really was split
-
-
-def test_hot_user_routing_gives_the_same_conversions(spark, data_root):
-    import os
-
-    from marketlens.operators import conversions
-    from marketlens.plans.layers import Layers
-
-    L = Layers(spark, os.path.join(data_root, "sf0.01"))
-    plain = conversions.build_conversions(L.staged_events, L.sessions, L.cfg).drop("_loaded_at")
-    routed = conversions.build_conversions(L.staged_events, L.sessions, L.cfg, hot_user_rows=3).drop("_loaded_at")
-    assert plain.exceptAll(routed).count() == 0 and routed.exceptAll(plain).count() == 0
-    hot = conversions.hot_groups(
-        conversions.select_conversions(L.staged_events, L.cfg).select("client_name", "user_pseudo_id"),
-        ["client_name", "user_pseudo_id"], 3,
-    )
-    assert hot is not None and hot.count() > 0  # the block path really ran
+    df = rows(spark)
+    got = sequence_within_groups(df, ["g"], "ts", [F.col("id").asc()], "seq", "before")
+    w = Window.partitionBy("g").orderBy(F.col("ts").asc_nulls_first(), "id")
+    assert same(got, df.withColumn("seq", F.row_number().over(w).cast("long")).withColumn("before", F.lag("ts").over(w)))
+
+
+def test_running_sums_match_window(spark):
+    df = rows(spark)
+    value = F.when(F.col("id") % 3 > 0, F.col("id"))
+    got = running_sums(df, ["g"], "ts", [F.col("id").asc()], {"total": value})
+    w = Window.partitionBy("g").orderBy(F.col("ts").asc_nulls_first(), "id").rowsBetween(Window.unboundedPreceding, 0)
+    known = F.coalesce(value, F.lit(0))
+    want = df.withColumn("total", F.sum(known).over(w)).withColumn("total_total", F.sum(known).over(Window.partitionBy("g")))
+    assert same(got, want)

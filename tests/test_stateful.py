@@ -13,7 +13,7 @@ from marketlens.operators import staging
 from marketlens.plans import duckdb_sql, jobs
 from marketlens.plans.deliveries import upsert_ad_deliveries
 from marketlens.plans.incremental import refresh_staged_events
-from marketlens.plans.layers import Layers
+from marketlens.plans.layers import LAYOUT, Layers
 from marketlens.plans.refresh import DailyRun
 from marketlens.streaming.staging import (
     StreamStager,
@@ -76,10 +76,34 @@ def test_daily_run_resumes_with_identical_counts(spark, small, tmp_path):
     assert sorted(rerun.run().collect()) == rows
     # a stopped run resumes with its run id and keeps the layers it finished
     stopped = DailyRun(spark, small, root=root)
-    stopped.materialize("staged_events", stopped.L.staged_events)
+    assert stopped.L.staged_events.count() > 0
     resumed = DailyRun(spark, small, root=root)
     assert resumed.run_id == stopped.run_id != rerun.run_id
+    assert resumed.L.cfg.load_time == stopped.L.cfg.load_time
     assert sorted(resumed.run().collect()) == rows
+    stamps = [spark.read.parquet(f"{resumed.root}/{name}").select("_loaded_at").distinct() for name in ("staged_events", "sessions")]
+    assert stamps[0].count() == 1 and same(*stamps)
+    rejected = spark.read.parquet(f"{resumed.root}/rejected_tenants")
+    assert same(rejected, resumed.L.registry.where("NOT valid"))
+
+
+def test_incremental_refresh_of_an_empty_window(spark, small, tmp_path):
+    L = Layers(spark, small)
+    later = dataclasses.replace(L.cfg, as_of=dt.date(2030, 1, 31))
+    assert refresh_staged_events(spark, L.web_events, L.tenants, str(tmp_path / "empty"), later).count() == 0
+
+
+def test_written_layers_and_longer_history(spark, small):
+    cfg = Layers(spark, small).cfg
+    lazy, kept = Layers(spark, small, cfg, keep=[]), Layers(spark, small, cfg, keep=LAYOUT)
+    for name in ("staged_events", "staged_cost", "sessions"):
+        assert same(getattr(kept, name), getattr(lazy, name)), name
+    # 60 days of staging give the 30 days before a value, and no day after `until` is read
+    assert jobs.tenant_period_comparison(spark, small).where("sessions_prev_30d > 0 AND revenue_prev_30d > 0").count() > 0
+    until = cfg.as_of - dt.timedelta(days=10)
+    backfill = Layers(spark, small, dataclasses.replace(cfg, until=until), keep=[])
+    assert same(backfill.staged_cost, lazy.staged_cost.where(F.col("date") <= F.lit(until)))
+    assert 0 < backfill.staged_events.count() < lazy.staged_events.count()
 
 
 @pytest.mark.parametrize("intraday_first", [True, False])
