@@ -42,7 +42,7 @@ def validate_tenant_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_web_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Layers(spark, data_dir, keep=["staged_events"]).staged_events
+    return Layers(spark, data_dir, publish=["staged_events"]).staged_events
 
 
 def current_ad_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def current_ad_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_ad_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Layers(spark, data_dir, keep=["staged_cost"]).staged_cost
+    return Layers(spark, data_dir, publish=["staged_cost"]).staged_cost
 
 
 def channel_classification(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,11 +69,11 @@ def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # sessions, conversions and marts
 def build_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Layers(spark, data_dir).sessions
+    return Layers(spark, data_dir, publish=["sessions"]).sessions
 
 
 def build_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Layers(spark, data_dir, keep=["sessions", "conversions"]).conversions
+    return Layers(spark, data_dir, publish=["conversions"]).conversions
 
 
 def daily_session_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,11 +89,11 @@ def daily_cost_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_campaign_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Layers(spark, data_dir, keep=["sessions", "campaign_mart"]).mart
+    return Layers(spark, data_dir, publish=["campaign_mart"]).mart
 
 
 def build_unified_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Layers(spark, data_dir).unified
+    return Layers(spark, data_dir, keep=["sessions"], publish=["unified_mart"]).unified
 
 
 def campaign_daily_roas(spark: SparkSession, data_dir: str) -> DataFrame:

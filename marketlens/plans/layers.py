@@ -37,24 +37,37 @@ def prepare_session(spark: SparkSession) -> None:
 
 
 class Layers:
-    """``keep`` names the layers to write as tables (see ``LAYOUT``) and read back."""
-
-    def __init__(self, spark: SparkSession, data_dir: str, cfg: RunConfig | None = None, keep: Iterable[str] = SHARED):
+    """``keep`` names the layers that the query writes once for its own use.
+
+    Those in ``publish`` are written as tables for others, partitioned as ``LAYOUT`` says.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        cfg: RunConfig | None = None,
+        keep: Iterable[str] = SHARED,
+        publish: Iterable[str] = (),
+    ):
         prepare_session(spark)
         self.spark = spark
         self.data_dir = data_dir
         self.cfg = cfg or RunConfig.from_session(spark)
-        self.keep = set(keep)
+        self.keep, self.publish = set(keep), set(publish)
 
     @cached_property
     def folder(self) -> str:
         return f"{shared_dir(self.spark)}/layers/{uuid.uuid4()}"
 
     def store(self, name: str, df: DataFrame) -> DataFrame:
-        """The layer as a written table if it is to be kept, else ``df`` itself."""
-        if name not in self.keep:
+        """The layer as a written table if it is to be kept or published, else ``df`` itself."""
+        if name in self.publish:
+            write_partitioned(df, f"{self.folder}/{name}", *LAYOUT[name])
+        elif name in self.keep:
+            df.write.parquet(f"{self.folder}/{name}")
+        else:
             return df
-        write_partitioned(df, f"{self.folder}/{name}", *LAYOUT[name])
         return self.spark.read.schema(df.schema).parquet(f"{self.folder}/{name}").select(*df.columns)
 
     # raw inputs

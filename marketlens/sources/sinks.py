@@ -10,7 +10,6 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -57,12 +56,12 @@ def write_partitioned(
 ) -> None:
     """Write ``df`` as Parquet partitioned by ``partition_by``.
 
-    Spark gathers the rows of a partition in few tasks, splits a large one over
-    several and sorts within files. With ``dynamic`` only the partitions present
+    Rows are range-partitioned on the partition columns followed by ``sort_by``, so
+    each task writes few files while a large partition is split over several tasks. With ``dynamic`` only the partitions present
     in ``df`` are replaced.
     """
-    gathered = df.hint("rebalance", *[F.col(c) for c in partition_by])
-    writer = gathered.sortWithinPartitions(*partition_by, *(sort_by or [])).write.mode(mode).partitionBy(*partition_by)
+    keys = [*partition_by, *(sort_by or [])]
+    writer = df.repartitionByRange(*keys).sortWithinPartitions(*keys).write.mode(mode).partitionBy(*partition_by)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)

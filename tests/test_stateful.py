@@ -95,7 +95,7 @@ def test_incremental_refresh_of_an_empty_window(spark, small, tmp_path):
 
 def test_written_layers_and_longer_history(spark, small):
     cfg = Layers(spark, small).cfg
-    lazy, kept = Layers(spark, small, cfg, keep=[]), Layers(spark, small, cfg, keep=LAYOUT)
+    lazy, kept = Layers(spark, small, cfg, keep=[]), Layers(spark, small, cfg, publish=LAYOUT)
     for name in ("staged_events", "staged_cost", "sessions"):
         assert same(getattr(kept, name), getattr(lazy, name)), name
     # 60 days of staging give the 30 days before a value, and no day after `until` is read
