@@ -12,7 +12,9 @@ paragraphs into templates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.text import SPACE, WORD, read_table, stored
@@ -74,6 +76,11 @@ def text_statistics(documents: DataFrame) -> DataFrame:
     )
 
 
+def line_hash(line: Column) -> Column:
+    """Equal for lines that differ only in case, surrounding white space or digits."""
+    return F.xxhash64(F.regexp_replace(F.trim(F.lower(line)), "[0-9]+", "0"))
+
+
 def judge_documents(
     documents: DataFrame,
     max_documents_per_line: int = MAX_DOCUMENTS_PER_LINE,
@@ -82,15 +89,14 @@ def judge_documents(
 ) -> DataFrame:
     """Statistics and verdict for every row of ``documents`` (``doc_id``, ``source``, ``text``).
 
-    Returns ``doc_id``, ``text_hash``, the counts of :func:`text_statistics`, ``n_template_words`` (words in lines
-    above the limit), ``base_failed`` (fewer than 50 words, or over half of them in repeated windows)
-    and ``kept``: false if ``base_failed``, or if fewer than ``min_content_share`` of the words are
+    Returns ``doc_id``, ``source``, ``text_hash``, the counts of :func:`text_statistics`, ``n_template_words`` (words in lines
+    above the limit), ``templates`` (the :func:`line_hash` of each such line; NULL if there is none),
+    ``base_failed`` (fewer than 50 words, or over half of them in repeated windows) and ``kept``: false if ``base_failed``, or if fewer than ``min_content_share`` of the words are
     outside template lines. Lines are compared in lower case, without surrounding white space and with
     digits as one sign; only lines of up to ``max_line_words`` words can be templates. A NULL source is a
     host of its own; equal texts count as one document; repeated rows are judged alike. Other columns
     are ignored.
     """
-    digest = lambda line: F.xxhash64(F.regexp_replace(F.trim(F.lower(line)), "[0-9]+", "0"))
     described = text_statistics(documents.select("doc_id", "source", "text")).select(
         F.monotonically_increasing_id().alias("row"),
         "doc_id",
@@ -98,7 +104,7 @@ def judge_documents(
         F.xxhash64("text").alias("text_hash"),
         *STATISTICS,
         F.filter(
-            F.transform("lines", lambda line: F.struct(digest(line).alias("line"), F.regexp_count(line, F.lit(WORD)).alias("words"))),
+            F.transform("lines", lambda line: F.struct(line_hash(line).alias("line"), F.regexp_count(line, F.lit(WORD)).alias("words"))),
             lambda line: line["words"] <= max_line_words,
         ).alias("lines"),
     )
@@ -112,16 +118,38 @@ def judge_documents(
     removed = (
         lines.join(templates, F.col("source").eqNullSafe(F.col("host")) & (F.col("line") == F.col("template")))
         .groupBy(F.col("row").alias("judged"))
-        .agg(F.sum("words").alias("template_words"))
+        .agg(F.sum("words").alias("template_words"), F.collect_set("line").alias("templates"))
     )
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     template_words = F.coalesce("template_words", F.lit(0))
     depleted = F.col("n_words") - template_words < min_content_share * F.col("n_words")
     return described.join(removed, F.col("row") == F.col("judged"), "left").select(
-        "doc_id", "text_hash", *STATISTICS, template_words.alias("n_template_words"), base_failed.alias("base_failed"), (~base_failed & ~depleted).alias("kept")
+        "doc_id",
+        "source",
+        "text_hash",
+        *STATISTICS,
+        template_words.alias("n_template_words"),
+        "templates",
+        base_failed.alias("base_failed"),
+        (~base_failed & ~depleted).alias("kept"),
     )
 
 
+def clean_documents(documents: DataFrame, carry: Sequence[str] = ("doc_id",), **limits: float) -> DataFrame:
+    """Verdict for every row of ``documents``, and its text without the template lines of its host.
+
+    Returns the columns to ``carry`` in the struct ``document``, the counts and verdict of
+    :func:`judge_documents`, which takes the ``limits``, and ``clean_text``.
+    """
+    keys = ["doc_id", "source", "text_hash"]
+    verdicts = judge_documents(documents, **limits).dropDuplicates(keys).alias("verdict")
+    texts = documents.select(F.struct(*carry).alias("document"), "doc_id", "source", "text", F.xxhash64("text").alias("text_hash")).alias("own")
+    same = [F.col(f"own.{key}").eqNullSafe(F.col(f"verdict.{key}")) for key in keys]
+    content = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("templates", line_hash(line)))
+    clean_text = F.when(F.col("templates").isNull(), F.col("text")).otherwise(F.array_join(content, "\n"))
+    return texts.join(verdicts, same).select("document", *STATISTICS, "n_template_words", "base_failed", "kept", clean_text.alias("clean_text"))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quality statistics and verdict of every document."""
-    return judge_documents(read_table(spark, data_dir, "documents")).drop("text_hash")
+    """Quality statistics and verdict of every document, and its text without template lines."""
+    return clean_documents(read_table(spark, data_dir, "documents")).select("document.doc_id", "*").drop("document")

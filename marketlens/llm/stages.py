@@ -8,14 +8,16 @@ that need more than the documents.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.llm import exact_dedup, jaccard_join, mixing, packing, quality_rules
-from marketlens.llm.text import without
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Without the documents that the quality rules reject."""
-    return without(docs, quality_rules.judge_documents(docs).where("NOT kept"))
+    """The documents that the quality rules keep, without the template lines of their hosts."""
+    changed = {"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("long")}
+    cleaned = quality_rules.clean_documents(docs, carry=[c for c in docs.columns if c not in changed])
+    return cleaned.where("kept").select(*(changed.get(c, F.col("document")[c]).alias(c) for c in docs.columns))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from marketlens.llm import exact_dedup, jaccard_join, mixing, packing, quality_rules, repeated_spans
+from marketlens.llm import exact_dedup, jaccard_join, mixing, packing, quality_rules, repeated_spans, stages
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -75,6 +75,18 @@ def test_template_lines_deplete_documents(make):
     assert all(got[20 + i].kept and got[20 + i].n_template_words == 0 for i in range(3))
 
 
+def own_words(i, n=60):
+    """``n`` words without digits that no other ``i`` has."""
+    return " ".join(str(1000 * i + k).translate(str.maketrans("0123456789", "abcdefghij")) for k in range(1000, 1000 + n))
+
+
+def test_template_lines_leave_the_text(spark, make):
+    rows = [(i, f"Home | Page {i}\n{own_words(i)}\n\n  {own_words(500 + i, 5)}", "a" if i else "b") for i in range(120)]
+    kept = {r.doc_id: r for r in stages.drop_low_quality(spark, make(rows), "").collect()}
+    assert {i: r.text for i, r in kept.items()} == {i: text if source == "b" else text.split("\n", 1)[1] for i, text, source in rows}
+    assert all(r.n_chars == len(r.text) and r.part == "x" for r in kept.values())
+
+
 def brute_components(rows):
     sets = []
     for _, text, _ in rows:
