@@ -3,7 +3,8 @@
 Lines that many documents repeat (menus, notices, licence lines) are
 templates, not content. The rule counts, for each host and normalised line,
 the distinct documents that hold it; lines above the limit are removed, and a
-document that loses nearly everything this way is rejected.
+document that loses nearly everything this way is rejected. The limit is a
+share of the host's documents, so that it means the same on hosts of any size.
 
 Equal texts count as one document, and long lines are never templates: copies
 are the business of deduplication, and a copied article must not turn its own
@@ -22,7 +23,8 @@ from marketlens.llm.text import SPACE, WORD, read_table, stored
 SYMBOLS = r"[#*$%&|<>]"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-MAX_DOCUMENTS_PER_LINE = 100
+MAX_DOCUMENT_SHARE = 0.02
+MAX_DOCUMENTS_PER_LINE = 10
 MAX_LINE_WORDS = 30
 MIN_CONTENT_SHARE = 0.2
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -83,6 +85,7 @@ def line_hash(line: Column) -> Column:
 
 def judge_documents(
     documents: DataFrame,
+    max_document_share: float = MAX_DOCUMENT_SHARE,
     max_documents_per_line: int = MAX_DOCUMENTS_PER_LINE,
     max_line_words: int = MAX_LINE_WORDS,
     min_content_share: float = MIN_CONTENT_SHARE,
@@ -92,7 +95,8 @@ def judge_documents(
     Returns ``doc_id``, ``source``, ``text_hash``, the counts of :func:`text_statistics`, ``n_template_words`` (words in lines
     above the limit), ``templates`` (the :func:`line_hash` of each such line; NULL if there is none),
     ``base_failed`` (fewer than 50 words, or over half of them in repeated windows) and ``kept``: false if ``base_failed``, or if fewer than ``min_content_share`` of the words are
-    outside template lines. Lines are compared in lower case, without surrounding white space and with
+    outside template lines. A line is above the limit if more than ``max_document_share`` of the host's
+    documents hold it, and more than ``max_documents_per_line``. Lines are compared in lower case, without surrounding white space and with
     digits as one sign; only lines of up to ``max_line_words`` words can be templates. A NULL source is a
     host of its own; equal texts count as one document; repeated rows are judged alike. Other columns
     are ignored.
@@ -110,11 +114,14 @@ def judge_documents(
     )
     described = stored(described)
     lines = described.select("row", "source", "text_hash", F.inline("lines"))
-    limit = F.col("documents") > max_documents_per_line
-    templates = (
+    sizes = described.select("source", "text_hash").distinct().groupBy(F.col("source").alias("sized")).agg(F.count("*").alias("host_size"))
+    shared = (
         lines.select("source", "line", "text_hash").distinct()
-        .groupBy(F.col("source").alias("host"), F.col("line").alias("template")).agg(F.count("*").alias("documents")).where(limit)
+        .groupBy(F.col("source").alias("host"), F.col("line").alias("template")).agg(F.count("*").alias("documents"))
+        .where(F.col("documents") > max_documents_per_line)
     )
+    above = F.col("documents") > max_document_share * F.col("host_size")
+    templates = shared.join(sizes, F.col("host").eqNullSafe(F.col("sized")) & above).select("host", "template")
     removed = (
         lines.join(templates, F.col("source").eqNullSafe(F.col("host")) & (F.col("line") == F.col("template")))
         .groupBy(F.col("row").alias("judged"))

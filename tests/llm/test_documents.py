@@ -87,6 +87,17 @@ def test_template_lines_leave_the_text(spark, make):
     assert all(r.n_chars == len(r.text) and r.part == "x" for r in kept.values())
 
 
+def test_template_limit_follows_the_size_of_the_host(make):
+    menu = "\n".join(own_words(900 + i, 10) for i in range(8))
+    small = [(i, f"{menu}\n{own_words(i, 2)}", None) for i in range(30)]
+    got = quality_rules.judge_documents(make(small)).collect()
+    assert len(got) == 30 and all(not r.kept and r.n_template_words == 80 for r in got)
+    large = small + [(i, own_words(i), None) for i in range(100, 200)]
+    for share, words in (0.2, 80), (0.25, 0):
+        got = quality_rules.judge_documents(make(large), max_document_share=share).collect()
+        assert {r.n_template_words for r in got if r.doc_id < 30} == {words}
+
+
 def brute_components(rows):
     sets = []
     for _, text, _ in rows:
