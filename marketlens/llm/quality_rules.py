@@ -6,9 +6,11 @@ the distinct documents that hold it; lines above the limit are removed, and a
 document that loses nearly everything this way is rejected. The limit is a
 share of the host's documents, so that it means the same on hosts of any size.
 
-Equal texts count as one document, and long lines are never templates: copies
-are the business of deduplication, and a copied article must not turn its own
-paragraphs into templates.
+Equal texts count as one document: copies are the business of deduplication,
+and a copied article must not turn its own paragraphs into templates. A long
+line therefore counts by the different lines next to it. A notice stands among
+different texts; the paragraphs of an article, however often it is copied with
+small changes, mostly stand next to each other.
 """
 
 from __future__ import annotations
@@ -83,6 +85,59 @@ def line_hash(line: Column) -> Column:
     return F.xxhash64(F.regexp_replace(F.trim(F.lower(line)), "[0-9]+", "0"))
 
 
+def template_words(described: DataFrame, templates: DataFrame) -> DataFrame:
+    """For each ``row`` with lines among the ``templates`` of its host: these lines, their words and the longest one's."""
+    lines = described.select("row", "source", F.inline("lines"))
+    return (
+        lines.join(templates.select("host", "template"), F.col("source").eqNullSafe(F.col("host")) & (F.col("line") == F.col("template")))
+        .groupBy(F.col("row").alias("judged"))
+        .agg(F.sum("words").alias("template_words"), F.max("words").alias("longest"), F.collect_set("line").alias("templates"))
+    )
+
+
+def different_neighbours(described: DataFrame, shared: DataFrame, max_line_words: int) -> DataFrame:
+    """How many different lines precede or follow each long line in ``shared``, whichever are more.
+
+    Short lines in ``shared`` are passed over: a notice often stands between menus.
+    """
+    found = template_words(described, shared).where(F.col("longest") > max_line_words)
+    is_long = lambda line: line["words"] > max_line_words
+    is_shared = lambda line: F.array_contains("templates", line["line"])
+    placed = F.transform(
+        "seen",
+        lambda line, i: F.struct(
+            line["line"].alias("line"), line["words"].alias("words"), F.array(F.get("seen", i - 1)["line"], F.get("seen", i + 1)["line"]).alias("sides")
+        ),
+    )
+    return (
+        described.select("row", "source", "lines").join(found, F.col("row") == F.col("judged"))
+        .select("source", "templates", F.filter("lines", lambda line: is_long(line) | ~is_shared(line)).alias("seen"))
+        .select("source", F.inline(F.filter(placed, lambda line: is_long(line) & is_shared(line))))
+        .select("source", "line", F.posexplode("sides").alias("side", "neighbour")).distinct()
+        .groupBy("source", "line", "side").agg(F.count("*").alias("neighbours"))
+        .groupBy(F.col("source").alias("near_host"), F.col("line").alias("near_line")).agg(F.max("neighbours").alias("neighbours"))
+    )
+
+
+def find_templates(described: DataFrame, max_document_share: float, max_documents_per_line: int, max_line_words: int) -> DataFrame:
+    """The template lines (``template``) of each ``host``, from rows with ``source``, ``text_hash`` and ``lines``."""
+    sizes = described.select("source", "text_hash").distinct().groupBy(F.col("source").alias("sized")).agg(F.count("*").alias("host_size"))
+    counted = (
+        described.select("source", "text_hash", F.inline("lines")).distinct()
+        .groupBy(F.col("source").alias("host"), F.col("line").alias("template"), "words").agg(F.count("*").alias("documents"))
+        .where(F.col("documents") > max_documents_per_line)
+    )
+    limit = F.greatest(F.lit(max_documents_per_line), max_document_share * F.col("host_size"))
+    shared = stored(counted.join(sizes, F.col("host").eqNullSafe(F.col("sized")) & (F.col("documents") > limit)))
+    near = different_neighbours(described, shared, max_line_words)
+    among_different = (F.col("neighbours") > limit) & (2 * F.col("neighbours") > F.col("documents"))
+    return (
+        shared.join(near, F.col("host").eqNullSafe(F.col("near_host")) & (F.col("template") == F.col("near_line")), "left")
+        .where((F.col("words") <= max_line_words) | among_different)
+        .select("host", "template")
+    )
+
+
 def judge_documents(
     documents: DataFrame,
     max_document_share: float = MAX_DOCUMENT_SHARE,
@@ -96,8 +151,10 @@ def judge_documents(
     above the limit), ``templates`` (the :func:`line_hash` of each such line; NULL if there is none),
     ``base_failed`` (fewer than 50 words, or over half of them in repeated windows) and ``kept``: false if ``base_failed``, or if fewer than ``min_content_share`` of the words are
     outside template lines. A line is above the limit if more than ``max_document_share`` of the host's
-    documents hold it, and more than ``max_documents_per_line``. Lines are compared in lower case, without surrounding white space and with
-    digits as one sign; only lines of up to ``max_line_words`` words can be templates. A NULL source is a
+    documents hold it, and more than ``max_documents_per_line``; with more than ``max_line_words`` words it
+    must also have that many different lines before or after it, in over half of the documents that hold it.
+    Lines are compared in lower case, without surrounding white space and with
+    digits as one sign. A NULL source is a
     host of its own; equal texts count as one document; repeated rows are judged alike. Other columns
     are ignored.
     """
@@ -107,35 +164,19 @@ def judge_documents(
         "source",
         F.xxhash64("text").alias("text_hash"),
         *STATISTICS,
-        F.filter(
-            F.transform("lines", lambda line: F.struct(line_hash(line).alias("line"), F.regexp_count(line, F.lit(WORD)).alias("words"))),
-            lambda line: line["words"] <= max_line_words,
-        ).alias("lines"),
+        F.transform("lines", lambda line: F.struct(line_hash(line).alias("line"), F.regexp_count(line, F.lit(WORD)).alias("words"))).alias("lines"),
     )
     described = stored(described)
-    lines = described.select("row", "source", "text_hash", F.inline("lines"))
-    sizes = described.select("source", "text_hash").distinct().groupBy(F.col("source").alias("sized")).agg(F.count("*").alias("host_size"))
-    shared = (
-        lines.select("source", "line", "text_hash").distinct()
-        .groupBy(F.col("source").alias("host"), F.col("line").alias("template")).agg(F.count("*").alias("documents"))
-        .where(F.col("documents") > max_documents_per_line)
-    )
-    above = F.col("documents") > max_document_share * F.col("host_size")
-    templates = shared.join(sizes, F.col("host").eqNullSafe(F.col("sized")) & above).select("host", "template")
-    removed = (
-        lines.join(templates, F.col("source").eqNullSafe(F.col("host")) & (F.col("line") == F.col("template")))
-        .groupBy(F.col("row").alias("judged"))
-        .agg(F.sum("words").alias("template_words"), F.collect_set("line").alias("templates"))
-    )
+    removed = template_words(described, find_templates(described, max_document_share, max_documents_per_line, max_line_words))
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    template_words = F.coalesce("template_words", F.lit(0))
-    depleted = F.col("n_words") - template_words < min_content_share * F.col("n_words")
+    n_template_words = F.coalesce("template_words", F.lit(0))
+    depleted = F.col("n_words") - n_template_words < min_content_share * F.col("n_words")
     return described.join(removed, F.col("row") == F.col("judged"), "left").select(
         "doc_id",
         "source",
         "text_hash",
         *STATISTICS,
-        template_words.alias("n_template_words"),
+        n_template_words.alias("n_template_words"),
         "templates",
         base_failed.alias("base_failed"),
         (~base_failed & ~depleted).alias("kept"),

@@ -98,6 +98,18 @@ def test_template_limit_follows_the_size_of_the_host(make):
         assert {r.n_template_words for r in got if r.doc_id < 30} == {words}
 
 
+def test_long_notices_are_templates_but_copied_paragraphs_are_not(make):
+    notice = own_words(900, 55)
+    pages = [(i, f"{own_words(i)}\nHome | About\n{notice}", "a") for i in range(40)]
+    bare = [(i, f"{own_words(i, 3)}\nHome | About\n{notice}", "a") for i in range(40, 50)]
+    got = quality_rules.judge_documents(make(pages + bare)).collect()
+    assert all(r.n_template_words == 58 and r.kept == (r.doc_id < 40) for r in got)
+    article = [own_words(800 + i, 40) for i in range(5)]
+    copies = [(i, "\n".join([*article[: i % 5], f"{article[i % 5]} {own_words(i, 1)}", *article[i % 5 + 1 :]]), "a") for i in range(60)]
+    got = quality_rules.judge_documents(make(copies)).collect()
+    assert len(got) == 60 and all(r.kept and r.n_template_words == 0 for r in got)
+
+
 def brute_components(rows):
     sets = []
     for _, text, _ in rows:
