@@ -24,10 +24,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Packed sequences of the whole corpus; each step's result is stored before the next one starts."""
+    """Packed sequences of the whole corpus, as the last step stored them; each step's result is stored before the next one starts."""
     folder = f"{shared_dir(spark)}/corpus-{uuid.uuid4()}"
     docs = read_table(spark, data_dir, "documents")
-    for number, (_, stage) in enumerate(STAGES):
+    *steps, (_, last) = STAGES
+    for number, (_, stage) in enumerate(steps):
         stage(spark, docs, data_dir).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
-    return docs
+    return last(spark, docs, data_dir)

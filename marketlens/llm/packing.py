@@ -9,6 +9,7 @@ padding. Batches are drawn from buckets of equal length.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from marketlens.llm.text import read_table
+from marketlens.sources.sinks import shared_dir
 
 MAX_TOKENS = 2048
 END_OF_DOCUMENT = 1
@@ -140,13 +142,20 @@ def write_buckets(sequences: DataFrame, path: str) -> None:
     sequences.write.partitionBy("length").parquet(path)
 
 
+def in_buckets(sequences: DataFrame) -> DataFrame:
+    """``sequences`` as a table in the shared checkpoint folder that :func:`write_buckets` wrote."""
+    path = f"{shared_dir(sequences.sparkSession)}/sequences-{uuid.uuid4()}"
+    write_buckets(sequences, path)
+    return sequences.sparkSession.read.schema(sequences.schema).parquet(path).select(sequences.columns)
+
+
 def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each part of every document lies in the packed corpus, with a checksum of its tokens."""
-    packed = pack_documents(read_table(spark, data_dir, "documents"), default_vocabulary())
+    packed = in_buckets(pack_documents(read_table(spark, data_dir, "documents"), default_vocabulary()))
     return packed.select(
         "doc_id",
         "start",

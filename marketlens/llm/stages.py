@@ -36,5 +36,5 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The training sequences: token ids with the document and the place they come from."""
-    return packing.pack_documents(docs, packing.default_vocabulary())
+    """The training sequences, stored in buckets of equal length: token ids with the document and the place they come from."""
+    return packing.in_buckets(packing.pack_documents(docs, packing.default_vocabulary()))

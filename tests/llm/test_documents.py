@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from marketlens.llm import exact_dedup, jaccard_join, mixing, packing, quality_rules, repeated_spans, stages
@@ -188,6 +189,17 @@ def test_packing_round_trip(make, rows):
         assert docs[i][0][2] == len(ids)
 
 
+def test_sequences_are_stored_by_length(spark, make, rows):
+    stored = stages.pack_sequences(spark, make(rows), "")
+    packed = packing.pack_documents(make(rows), packing.default_vocabulary())
+    assert stored.dtypes == packed.dtypes
+    content = lambda df: Counter((r.doc_id, r.start, r.length, r.doc_tokens, bytes(r.ids)) for r in df.collect())
+    assert content(stored) == content(packed)
+    folders = {(r.length, r.file.split("/")[-2]) for r in stored.select("length", F.input_file_name().alias("file")).distinct().collect()}
+    assert len(folders) > 5 and all(folder == f"length={length}" for length, folder in folders)
+    assert stages.pack_sequences(spark, make([]), "").count() == 0
+
+
 def test_empty_tables(make):
     empty = make([])
     for result in (
