@@ -38,6 +38,8 @@ GROUP_SUFFIXES = 2_000_000
 # Size of the filters that tell frequent words and pairs: 2 ** 26 bits are 8 MB, whatever the input.
 FILTER_BITS = 26
 BITMAP_BITS = 32_768  # of a row of Spark's bitmap functions
+# A pair's key is only used to leave out rare pairs and to deal the others, so it is shorter than a word's.
+PAIR_BITS = 40
 PIECES = byte_table(spaces=b" \t", breaks=b".,;:!?\n\x0b\x0c\r")
 
 
@@ -51,25 +53,35 @@ class Run(NamedTuple):
     joined: np.ndarray
 
 
+def word_keys(words: pa.Array, langs: pa.Array) -> np.ndarray:
+    """64 bits for each word of a language, never 0, which stands for no word."""
+    if not len(words):
+        return np.zeros(0, np.uint64)
+    word, lang = (pd.util.hash_array(x.to_numpy(zero_copy_only=False), categorize=False) for x in (words, langs))
+    return np.maximum(mixed(word ^ mixed(lang)), np.uint64(1))
+
+
 def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[Run]:
     for rows in (part for batch in batches for part in slices(batch)):
         for lang in pc.unique(rows["lang"]):
             texts = rows["text"].filter(pc.equal(rows["lang"], lang))
             words = split_words(pc.split_pattern(translated(texts, PIECES), "\n").flatten())
-            named = pa.array([lang.as_py()], pa.string()).to_numpy(zero_copy_only=False)
-            spelled = words.distinct.to_numpy(zero_copy_only=False)
-            keys = mixed(pd.util.hash_array(spelled, categorize=False) ^ mixed(pd.util.hash_array(named))) if len(spelled) else np.zeros(0, np.uint64)
-            # 0 stands for no word.
-            yield Run(lang.as_py(), words.distinct, np.maximum(keys, np.uint64(1)), words.index, np.append(words.owner[1:] == words.owner[:-1], False)[: len(words.index)])
+            keys = word_keys(words.distinct, pa.array([lang.as_py()], pa.string()))
+            yield Run(lang.as_py(), words.distinct, keys, words.index, np.append(words.owner[1:] == words.owner[:-1], False)[: len(words.index)])
 
 
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for run in runs(batches):
         counts = np.bincount(run.index, minlength=len(run.keys))
-        rows = pa.RecordBatch.from_pydict({"lang": pa.array([run.lang] * len(counts), pa.string()), "word": run.distinct, "key": run.keys.view(np.int64), "n": counts})
+        rows = pa.RecordBatch.from_pydict({"lang": pa.array([run.lang] * len(counts), pa.string()), "word": run.distinct, "n": counts})
         yield rows.filter(pa.array(counts > 0))
 
 
+def add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in batches:
+        yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(word_keys(rows["word"], rows["lang"]).view(np.int64))], ["lang", "word", "n", "key"])
+
+
 def bit_filter(keys: DataFrame) -> bytes:
     """A bit for each value that the last ``FILTER_BITS`` bits of ``key`` take."""
     place = F.col("key").bitwiseAND(F.lit((1 << FILTER_BITS) - 1)) + 1
@@ -88,7 +100,7 @@ def passes(bits: bytes, keys: np.ndarray) -> np.ndarray:
 
 
 def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return mixed(first + mixed(second))
+    return mixed(first + mixed(second)) >> np.uint64(64 - PAIR_BITS)
 
 
 def frequent_pairs(run: Run, frequent: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -120,12 +132,12 @@ def group_prefixes(prefixes: DataFrame, budget: int) -> Groups:
     total = prefixes.agg(F.sum("n")).first()[0] or 0
     bits = max(1, (8 * total // budget).bit_length())
     wide = prefixes.where(F.col("n") > budget).collect()  # total / budget at most
-    span = F.shiftrightunsigned("key", 64 - bits)
+    span = F.shiftright("key", PAIR_BITS - bits)
     sums = {r.span: r.n for r in prefixes.where(F.col("n") <= budget).groupBy(span.alias("span")).agg(F.sum("n").alias("n")).collect()}
     starts, held = [0], 0
     for k in sorted(sums):
         if held and held + sums[k] > budget:
-            starts.append(k << (64 - bits))
+            starts.append(k << (PAIR_BITS - bits))
             held = 0
         held += sums[k]
     return Groups(np.array(starts, np.uint64), np.sort(np.array([r.key for r in wide], np.int64).view(np.uint64)), 1 + sum(r.n for r in wide) // budget)
@@ -197,7 +209,8 @@ def count_phrases(documents: DataFrame, min_count: int = MIN_COUNT, budget: int
     """Frequent phrases of 1 to 5 words (``lang``, ``phrase``, ``size``, ``n``), and all words of each ``lang`` (``total``)."""
     broadcast = documents.sparkSession.sparkContext.broadcast
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    words = stored(texts.mapInArrow(count_words, "lang string, word string, key long, n long").groupBy("lang", "word", "key").agg(F.sum("n").alias("n")))
+    counts = texts.mapInArrow(count_words, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    words = stored(counts.mapInArrow(add_keys, "lang string, word string, n long, key long"))
     common = words.where(F.col("n") >= min_count)
     frequent = broadcast(bit_filter(common))
 
