@@ -1,10 +1,9 @@
-"""The published queries restated as DuckDB SQL over the raw tables.
+"""Staging, diagnostic and streaming queries stated in DuckDB SQL over the raw tables.
 
-An independent formulation used by the test suite to check the Spark jobs:
-sessions use ``list_filter`` lookups, and so on. The marts and the reports on
-them have hand-computed tests instead. Tables are expected as views named ``tenants``, ``web_events``, ``web_users`` and
-``ad_stats``; the run date is 2026-12-31 and the run time 06:00 UTC, the
-defaults of ``RunConfig``.
+The test suite checks the Spark jobs against them. Sessions, conversions, marts and the
+reports on them have hand-computed tests instead. Tables are expected as views named
+``tenants``, ``web_events``, ``web_users`` and ``ad_stats``; the run date is 2026-12-31 and the
+run time 06:00 UTC, the defaults of ``RunConfig``.
 """
 
 from __future__ import annotations
@@ -66,74 +65,6 @@ SELECT t.client_name, e.event_timestamp, e.event_date,
   e.geo.country AS country, e.device.category AS device_category
 FROM web_events e JOIN vt t ON e.property_id = t.property_id
 WHERE t.has_web AND regexp_full_match(e.shard, '[0-9]{{8}}') AND e.shard >= strftime({_d(30)}, '%Y%m%d')""",
-    "session_agg": """
-SELECT e.client_name, e.user_pseudo_id, e.session_id,
-  min(e.event_timestamp) AS session_start_timestamp,
-  max(e.event_timestamp) AS session_end_timestamp,
-  count(DISTINCT e.event_name) AS unique_events,
-  count(*) AS total_events,
-  max(CASE WHEN e.event_name = 'session_start' THEN e.source END) AS source,
-  max(CASE WHEN e.event_name = 'session_start' THEN e.medium END) AS medium,
-  max(CASE WHEN e.event_name = 'session_start' THEN e.campaign END) AS campaign,
-  max(CASE WHEN e.event_name = 'session_start' THEN e.device_category END) AS device_category,
-  max(CASE WHEN e.event_name = 'session_start' THEN e.country END) AS country,
-  max(CASE WHEN list_contains(t.conversion_events, e.event_name) THEN 1 ELSE 0 END) AS has_conversion,
-  max(CASE WHEN list_contains(t.engagement_events, e.event_name) THEN 1 ELSE 0 END) AS has_engagement,
-  sum(CASE WHEN list_contains(t.conversion_events, e.event_name) THEN e.revenue ELSE 0 END) AS session_revenue,
-  max(CASE WHEN list_contains(t.conversion_events, e.event_name) THEN e.currency END) AS currency,
-  CASE WHEN count(e.gclid) > 0
-       THEN array_to_string(list_sort(list_distinct(list(e.gclid))), ',') END AS gclids
-FROM staged_events e JOIN vt t ON e.client_name = t.client_name
-WHERE e.session_id IS NOT NULL
-GROUP BY e.client_name, e.user_pseudo_id, e.session_id""",
-    "sessions": f"""
-SELECT client_name, user_pseudo_id, session_id, session_start_timestamp, session_end_timestamp,
-  make_timestamp(session_start_timestamp) AS session_start_time,
-  make_timestamp(session_end_timestamp) AS session_end_time,
-  CAST(make_timestamp(session_start_timestamp) AS DATE) AS session_date,
-  unique_events, total_events, source, medium, campaign, device_category, country,
-  has_conversion, has_engagement, session_revenue, currency, gclids,
-  (session_end_timestamp - session_start_timestamp) // 1000000 AS session_duration_seconds,
-  CASE WHEN total_events = 1 THEN 1 ELSE 0 END AS is_bounce,
-  {CHANNEL_CASE.format(s='source', m='medium')} AS channel_grouping,
-  CASE WHEN gclids IS NOT NULL THEN gclids
-       WHEN lower(source) = 'google' AND lower(medium) = 'cpc'
-       THEN 'inferred_' || campaign || '_' || strftime(CAST(make_timestamp(session_start_timestamp) AS DATE), '%Y-%m-%d')
-  END AS attribution_id
-FROM session_agg""",
-    "conv_base": """
-SELECT client_name, user_pseudo_id, event_timestamp,
-  CAST(make_timestamp(event_timestamp) AS DATE) AS conversion_date,
-  event_name AS conversion_type, session_id, source, medium, campaign, device_category, country,
-  transaction_id, revenue, currency, gclid,
-  CASE WHEN event_name = 'purchase' THEN 'Purchase'
-       WHEN event_name = 'generate_lead' THEN 'Lead'
-       WHEN event_name = 'sign_up' THEN 'Signup'
-       WHEN contains(event_name, 'book') THEN 'Booking'
-       ELSE 'Other' END AS conversion_category
-FROM staged_events
-WHERE event_name IN ('purchase', 'generate_lead', 'sign_up', 'submit_form', 'complete_booking', 'add_payment_info')""",
-    "conv_seq": """
-SELECT c.*, s.session_start_time, s.session_duration_seconds, s.channel_grouping, s.attribution_id,
-  CAST(trunc((c.event_timestamp - s.session_start_timestamp) / 60000000.0) AS BIGINT) AS minutes_to_conversion,
-  row_number() OVER w AS user_conversion_number,
-  lag(c.event_timestamp) OVER w AS previous_conversion_timestamp
-FROM conv_base c
-LEFT JOIN sessions s
-  ON c.client_name = s.client_name AND c.user_pseudo_id = s.user_pseudo_id AND c.session_id = s.session_id
-WINDOW w AS (PARTITION BY c.client_name, c.user_pseudo_id
-  ORDER BY c.event_timestamp ASC NULLS FIRST, c.conversion_type ASC NULLS FIRST,
-           c.transaction_id ASC NULLS FIRST, c.session_id ASC NULLS FIRST, c.revenue ASC NULLS FIRST,
-           c.currency ASC NULLS FIRST, c.gclid ASC NULLS FIRST, c.source ASC NULLS FIRST,
-           c.medium ASC NULLS FIRST, c.campaign ASC NULLS FIRST, c.device_category ASC NULLS FIRST,
-           c.country ASC NULLS FIRST)""",
-    "conversions": """
-SELECT *,
-  CASE WHEN user_conversion_number = 1 THEN 'New Customer'
-       WHEN date_diff('day', CAST(make_timestamp(previous_conversion_timestamp) AS DATE), conversion_date) > 90
-       THEN 'Reactivated'
-       ELSE 'Returning Customer' END AS customer_type
-FROM conv_seq""",
     "current_ads": """
 SELECT * FROM ad_stats
 QUALIFY _loaded_at = max(_loaded_at) OVER (PARTITION BY customer_id, segments_date)""",
@@ -144,23 +75,6 @@ SELECT t.client_name, a.segments_date AS date, a.campaign_id, a.campaign_base_ca
   a.metrics_conversions_value AS conversions_value
 FROM current_ads a JOIN vt t ON a.customer_id = t.ads_customer_id
 WHERE t.has_ads AND a.segments_date >= {_d(30)}""",
-    "day_sessions": """
-SELECT client_name, session_date AS date, channel_grouping, source, medium, campaign,
-  count(DISTINCT user_pseudo_id) AS users, count(DISTINCT session_id) AS sessions,
-  CAST(sum(is_bounce) AS BIGINT) AS bounces,
-  CAST(sum(session_duration_seconds) AS DOUBLE) / count(*) AS avg_session_duration
-FROM sessions GROUP BY ALL""",
-    "day_conversions": """
-SELECT client_name, conversion_date AS date, channel_grouping, source, medium, campaign,
-  CAST(count(DISTINCT transaction_id) AS DOUBLE) AS transactions,
-  count(DISTINCT user_pseudo_id) AS converting_users,
-  sum(revenue) AS revenue,
-  CAST(count(*) AS DOUBLE) AS total_conversions,
-  count(*) FILTER (WHERE conversion_category = 'Purchase') AS purchases,
-  count(*) FILTER (WHERE conversion_category = 'Lead') AS leads,
-  sum(CASE WHEN customer_type = 'New Customer' THEN revenue ELSE 0 END) AS new_customer_revenue,
-  avg(minutes_to_conversion) AS avg_minutes_to_conversion
-FROM conversions GROUP BY ALL""",
     "day_costs": """
 SELECT client_name, date, 'Google Ads' AS channel_grouping, 'google' AS source, 'cpc' AS medium,
   campaign_name AS campaign, sum(cost) AS cost, CAST(sum(clicks) AS BIGINT) AS clicks,
@@ -169,9 +83,6 @@ SELECT client_name, date, 'Google Ads' AS channel_grouping, 'google' AS source,
 FROM staged_cost GROUP BY client_name, date, campaign_name""",
 }
 
-
-CUR30 = f"date >= {_d(30)}"
-
 QUERIES = {
     "validate_tenant_registry": "SELECT client_name, business_type, has_web, has_ads, source_mode, problem IS NULL AS valid, problem FROM registry",
     "stage_web_events": "SELECT * FROM staged_events",
@@ -180,50 +91,7 @@ QUERIES = {
     "channel_classification": f"""
 SELECT source, medium, {CHANNEL_CASE.format(s='source', m='medium')} AS channel_grouping
 FROM (SELECT DISTINCT traffic_source.source AS source, traffic_source.medium AS medium FROM web_events)""",
-    "build_sessions": "SELECT * FROM sessions",
-    "build_conversions": "SELECT * FROM conversions",
-    "daily_session_rollup": "SELECT * FROM day_sessions",
-    "daily_conversion_rollup": "SELECT * FROM day_conversions",
     "daily_cost_rollup": "SELECT client_name, date, channel_grouping, source, medium, campaign, cost, clicks, impressions, conversions, conversions_value FROM day_costs",
-    "customer_type_revenue": """
-SELECT client_name, date_trunc('month', conversion_date)::DATE AS month, customer_type,
-  count(*) AS conversions, count(DISTINCT user_pseudo_id) AS customers, sum(revenue) AS revenue
-FROM conversions GROUP BY ALL""",
-    "conversion_lag_profile": """
-SELECT client_name, channel_grouping,
-  CASE WHEN minutes_to_conversion < 0 THEN 'negative' WHEN minutes_to_conversion < 5 THEN '0-4'
-       WHEN minutes_to_conversion < 15 THEN '5-14' WHEN minutes_to_conversion < 60 THEN '15-59'
-       WHEN minutes_to_conversion < 240 THEN '60-239' ELSE '240+' END AS lag_bucket,
-  count(*) AS conversions, sum(revenue) AS revenue
-FROM conversions WHERE minutes_to_conversion IS NOT NULL GROUP BY ALL""",
-    "engagement_funnel": f"""
-SELECT client_name, session_date, channel_grouping, count(*) AS sessions,
-  count(*) FILTER (WHERE has_engagement = 1) AS engaged_sessions,
-  count(*) FILTER (WHERE has_conversion = 1) AS goal_sessions,
-  count(*) FILTER (WHERE has_engagement = 1 AND has_conversion = 1) AS engaged_goal_sessions,
-  sum(session_revenue) AS goal_revenue,
-  {_safe('count(*) FILTER (WHERE has_engagement = 1)', 'count(*)')} AS engagement_rate,
-  {_safe('count(*) FILTER (WHERE has_conversion = 1)', 'count(*)')} AS goal_rate
-FROM sessions GROUP BY client_name, session_date, channel_grouping""",
-    "attribution_coverage": f"""
-SELECT client_name, count(*) AS conversions,
-  count(*) FILTER (WHERE session_start_time IS NOT NULL OR channel_grouping IS NOT NULL) AS with_session,
-  count(*) FILTER (WHERE attribution_id IS NOT NULL AND NOT starts_with(attribution_id, 'inferred_')) AS click_attributed,
-  count(*) FILTER (WHERE starts_with(attribution_id, 'inferred_')) AS inferred,
-  count(*) FILTER (WHERE attribution_id IS NULL) AS unattributed,
-  {_safe('count(*) FILTER (WHERE session_start_time IS NOT NULL OR channel_grouping IS NOT NULL)', 'count(*)')} AS session_share
-FROM conversions GROUP BY client_name""",
-    "currency_mix": """
-SELECT client_name, currency, count(*) AS conversions, count(revenue) AS valued_conversions, sum(revenue) AS revenue
-FROM conversions GROUP BY ALL""",
-    "repeated_transactions": """
-SELECT client_name, transaction_id, count(*) AS occurrences, count(DISTINCT event_timestamp) AS distinct_timestamps,
-  sum(revenue) AS revenue, sum(revenue) - max(revenue) AS excess_revenue
-FROM conversions WHERE transaction_id IS NOT NULL GROUP BY ALL HAVING count(*) > 1""",
-    "shared_session_ids": """
-SELECT client_name, session_id, count(*) AS sessions,
-  count(DISTINCT user_pseudo_id) + max(CASE WHEN user_pseudo_id IS NULL THEN 1 ELSE 0 END) AS users
-FROM sessions GROUP BY ALL HAVING count(*) > 1""",
     "raw_duplicate_events": """
 SELECT property_id, shard, sum(n) AS row_count, count(*) AS distinct_rows, sum(n) - count(*) AS duplicate_rows
 FROM (SELECT property_id, shard, event_date, event_timestamp, event_name, event_params, user_pseudo_id,
@@ -240,13 +108,6 @@ WHERE event_timestamp IS NULL
     "check_source_medium": """
 SELECT client_name, event_date, event_timestamp, event_name, user_pseudo_id, source, medium FROM staged_events
 WHERE source IS NOT NULL AND source <> 'direct' AND (medium IS NULL OR medium = '')""",
-    "check_session_timestamp": "SELECT client_name, user_pseudo_id, session_id, total_events FROM sessions WHERE session_start_timestamp IS NULL",
-    "check_conversion_value": """
-SELECT client_name, user_pseudo_id, event_timestamp, conversion_type, transaction_id, revenue, currency
-FROM conversions WHERE currency IS NULL OR revenue IS NULL""",
-    "check_conversion_name": """
-SELECT client_name, user_pseudo_id, event_timestamp, conversion_type FROM conversions
-WHERE conversion_type NOT IN ('purchase', 'generate_lead')""",
     "user_profiles": """
 SELECT property_id, user_pseudo_id,
   make_timestamp(min(event_timestamp) FILTER (WHERE event_name = 'first_visit')) AS first_visit,
@@ -266,42 +127,6 @@ def query_sql(name: str) -> str:
 
 
 QUERIES.update({
-    "device_country_performance": f"""
-WITH s AS (SELECT client_name, device_category, country, count(*) AS sessions, sum(is_bounce) AS bounces FROM sessions GROUP BY ALL),
-c AS (SELECT client_name, device_category, country, count(*) AS conversions, sum(revenue) AS revenue FROM conversions GROUP BY ALL)
-SELECT COALESCE(s.client_name, c.client_name) AS client_name, COALESCE(s.device_category, c.device_category) AS device_category,
-  COALESCE(s.country, c.country) AS country, COALESCE(s.sessions, 0) AS sessions, CAST(COALESCE(s.bounces, 0) AS BIGINT) AS bounces,
-  COALESCE(c.conversions, 0) AS conversions, c.revenue,
-  {_safe('COALESCE(c.conversions, 0)', 'COALESCE(s.sessions, 0)')} AS conversion_rate
-FROM s FULL OUTER JOIN c ON s.client_name = c.client_name AND s.device_category IS NOT DISTINCT FROM c.device_category
-  AND s.country IS NOT DISTINCT FROM c.country""",
-    "new_customer_acquisition_cost": f"""
-WITH c AS (SELECT client_name, date_trunc('month', conversion_date)::DATE AS month,
-             count(DISTINCT user_pseudo_id) FILTER (WHERE customer_type = 'New Customer') AS new_customers
-           FROM conversions WHERE conversion_date IS NOT NULL GROUP BY ALL),
-k AS (SELECT client_name, date_trunc('month', date)::DATE AS month, sum(cost) AS cost FROM staged_cost
-      WHERE date IS NOT NULL GROUP BY ALL)
-SELECT COALESCE(c.client_name, k.client_name) AS client_name, COALESCE(c.month, k.month) AS month,
-  COALESCE(c.new_customers, 0) AS new_customers, COALESCE(k.cost, 0.0) AS cost,
-  {_safe('COALESCE(k.cost, 0.0)', 'COALESCE(c.new_customers, 0)')} AS cac
-FROM c FULL OUTER JOIN k ON c.client_name = k.client_name AND c.month = k.month""",
-    "hourly_traffic_profile": """
-SELECT s.client_name,
-  CAST(hour(timezone(t.reporting_time_zone, make_timestamptz(s.session_start_timestamp))) AS INTEGER) AS hour_of_day,
-  count(*) AS sessions, count(*) FILTER (WHERE has_conversion = 1) AS goal_sessions, CAST(sum(is_bounce) AS BIGINT) AS bounces
-FROM sessions s JOIN vt t USING (client_name)
-WHERE s.session_start_timestamp IS NOT NULL GROUP BY ALL""",
-    "unmatched_cost_campaigns": f"""
-WITH k AS (SELECT client_name, campaign, sum(cost) AS cost FROM day_costs
-           WHERE {CUR30} AND client_name IN (SELECT client_name FROM vt WHERE source_mode = 'full') GROUP BY ALL),
-s AS (SELECT client_name, campaign, CAST(sum(sessions) AS BIGINT) AS sessions FROM day_sessions
-      WHERE {CUR30} AND source = 'google' AND medium = 'cpc'
-        AND client_name IN (SELECT client_name FROM vt WHERE source_mode = 'full') GROUP BY ALL)
-SELECT client_name, campaign, 'cost_without_traffic' AS side, cost, 0 AS sessions FROM k
-WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.client_name = k.client_name AND s.campaign = k.campaign)
-UNION ALL
-SELECT client_name, campaign, 'traffic_without_cost', 0.0, sessions FROM s
-WHERE NOT EXISTS (SELECT 1 FROM k WHERE s.client_name = k.client_name AND s.campaign = k.campaign)""",
     "late_event_report": """
 WITH z AS (SELECT property_id, min(reporting_time_zone) AS tz FROM vt WHERE has_web GROUP BY property_id)
 SELECT e.property_id, e.event_date, count(*) AS row_count,
@@ -357,47 +182,3 @@ GROUP BY ALL"""
 
 QUERIES["incremental_stage_refresh"] = QUERIES["stage_web_events"]
 
-
-
-_TIMELINE = """
-WITH tl AS (
-  SELECT client_name, user_pseudo_id, session_start_timestamp AS ts, 0 AS kind, channel_grouping, CAST(NULL AS DOUBLE) AS revenue
-  FROM sessions WHERE user_pseudo_id IS NOT NULL AND session_start_timestamp IS NOT NULL
-  UNION ALL
-  SELECT client_name, user_pseudo_id, event_timestamp, 1, CAST(NULL AS VARCHAR), revenue
-  FROM conversions WHERE user_pseudo_id IS NOT NULL AND event_timestamp IS NOT NULL),
-nn AS (SELECT *, sum(CASE WHEN kind = 0 THEN 1 ELSE 0 END) OVER (PARTITION BY client_name, user_pseudo_id
-         ORDER BY ts, kind, channel_grouping NULLS FIRST, revenue NULLS FIRST
-         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS n FROM tl),
-sh AS (SELECT *, CASE WHEN kind = 1 AND n > 0 THEN 1.0 / n END AS share FROM nn),
-c AS (SELECT *,
-        sum(COALESCE(share, 0)) OVER wf AS s_after, count(share) OVER wf AS sc_after,
-        sum(COALESCE(share * revenue, 0)) OVER wf AS r_after, count(share * revenue) OVER wf AS rc_after,
-        count(share) OVER (PARTITION BY client_name, user_pseudo_id) AS sc_total
-      FROM sh
-      WINDOW wf AS (PARTITION BY client_name, user_pseudo_id
-        ORDER BY ts, kind, channel_grouping NULLS FIRST, revenue NULLS FIRST
-        ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING))"""
-
-QUERIES["multi_touch_paths"] = _TIMELINE + """,
-touches AS (SELECT client_name, user_pseudo_id, n, channel_grouping FROM c WHERE kind = 0),
-conv AS (SELECT * FROM c WHERE kind = 1),
-credits AS (
-  SELECT v.client_name, CASE WHEN v.n > 0 THEN f.channel_grouping END AS channel_grouping, 'first_touch' AS model,
-    1.0 AS credit, v.revenue AS cr
-  FROM conv v LEFT JOIN touches f ON f.client_name = v.client_name AND f.user_pseudo_id = v.user_pseudo_id AND f.n = 1
-  UNION ALL
-  SELECT v.client_name, CASE WHEN v.n > 0 THEN l.channel_grouping END, 'last_touch', 1.0, v.revenue
-  FROM conv v LEFT JOIN touches l ON l.client_name = v.client_name AND l.user_pseudo_id = v.user_pseudo_id AND l.n = v.n
-  UNION ALL
-  SELECT client_name, channel_grouping, 'linear', s_after, CASE WHEN rc_after > 0 THEN r_after END
-  FROM c WHERE kind = 0 AND sc_after > 0
-  UNION ALL
-  SELECT client_name, NULL, 'linear', 1.0, revenue FROM conv WHERE n = 0)
-SELECT client_name, model, channel_grouping, sum(credit) AS credited_conversions, sum(cr) AS credited_revenue
-FROM credits GROUP BY ALL"""
-
-QUERIES["conversion_paths"] = _TIMELINE + """
-SELECT client_name, user_pseudo_id, CAST(n AS BIGINT) AS touch_number, ts AS touch_timestamp, channel_grouping,
-  sc_after AS conversions_after, s_after AS linear_credit
-FROM c WHERE kind = 0 AND sc_total > 0"""

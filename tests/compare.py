@@ -1,4 +1,4 @@
-"""Order-insensitive comparison of a Spark result with a DuckDB result."""
+"""Comparison of Spark results with DuckDB results or expected rows, in any order."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import math
 from collections import Counter
 
 import duckdb
+import pytest
 
 TABLES = ("tenants", "web_events", "web_users", "ad_stats")
 STAMPS = {"_loaded_at", "_unified_loaded_at"}
@@ -86,3 +87,16 @@ def diff(spark_df, con, sql, ignore=()):
     if missing and extra and sum(missing.values()) < 5000:
         _pair_off(missing, extra)
     return columns, +missing, +extra
+
+
+def check(df, keys, columns, expected):
+    """``df`` has exactly the rows of ``expected``, keyed by ``keys``; numbers agree to nine digits."""
+    key = lambda r: tuple(r[k].isoformat() if isinstance(r[k], dt.date) else r[k] for k in keys.split())
+    rows = df.collect()
+    got = {key(r): tuple(r[c] for c in columns.split()) for r in rows}
+    assert len(rows) == len(got) and got.keys() == {k if isinstance(k, tuple) else (k,) for k in expected}
+    for k, want in expected.items():
+        have = got[k if isinstance(k, tuple) else (k,)]
+        assert len(have) == len(want)
+        for c, a, b in zip(columns.split(), have, want):
+            assert (a == pytest.approx(b, rel=1e-9)) if isinstance(b, float) else a == b, (k, c, a, b)
