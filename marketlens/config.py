@@ -30,6 +30,9 @@ PAID_SEARCH_CHANNEL = "Google Ads"
 PAID_SEARCH_SOURCE = "google"
 PAID_SEARCH_MEDIUM = "cpc"
 
+# Before any event or ad delivery.
+HISTORY_START = dt.date(2000, 1, 1)
+
 # Default run date and run time of the sample tables; both can be set per run
 # with the session settings ``marketlens.asOf`` (yyyy-MM-dd) and
 # ``marketlens.now`` (ISO timestamp, UTC).
@@ -68,6 +71,10 @@ class RunConfig:
     def stage_from(self) -> dt.date:
         return self.days_before(self.lookback_days)
 
+    def over_history(self, as_of: dt.date) -> "RunConfig":
+        """This run for ``as_of``, with everything before it and nothing after."""
+        return replace(self, as_of=as_of, until=as_of, lookback_days=(as_of - HISTORY_START).days)
+
     def with_as_of(self, as_of: dt.date) -> "RunConfig":
         return replace(self, as_of=as_of)
 

@@ -86,3 +86,18 @@ def running_sums(df: DataFrame, group_cols: list[str], time_col: str, ties: list
         *[(F.col(f"_offset_{name}") + F.col(f"_local_{name}")).alias(name) for name in sums],
         *[f"{name}_total" for name in sums],
     )
+
+
+def latest_within_groups(df: DataFrame, group_cols: list[str], time_col: str, value: str, name: str) -> DataFrame:
+    """Add as ``name`` the group's latest non-NULL ``value`` up to each row's time; of several at one time the greatest.
+
+    Rows without a time get NULL and give nothing.
+    """
+    given = F.when(F.col(value).isNotNull() & F.col(time_col).isNotNull(), F.struct(F.col(time_col), F.col(value)))
+    local = Window.partitionBy(*group_cols, "_block").orderBy(time_col).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    found = stored(in_hours(df, time_col).withColumn("_given", given).withColumn("_latest", F.max("_given").over(local)))
+    blocks = found.groupBy(*group_cols, "_block").agg(F.max("_given").alias("_last"))
+    across = Window.partitionBy(*group_cols).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = blocks.select(*group_cols, "_block", F.max("_last").over(across).alias("_earlier"))
+    latest = F.when(F.col(time_col).isNotNull(), F.coalesce("_latest", "_earlier").getField(value))
+    return _with_summary(found, earlier, group_cols).select(*df.columns, latest.alias(name))

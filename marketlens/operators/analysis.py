@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marketlens.config import RunConfig
 from marketlens.functions import safe_div
 from marketlens.operators.dashboards import tenant_period_totals
-from marketlens.operators.windows import current
+from marketlens.operators.windows import current, previous
 
 
 def month_roas_by_channel(unified: DataFrame, cfg: RunConfig) -> DataFrame:
@@ -87,6 +87,27 @@ def growth_rate(unified: DataFrame, tenants: DataFrame, cfg: RunConfig) -> DataF
     )
 
 
+def revenue_change_drivers(unified: DataFrame, cfg: RunConfig) -> DataFrame:
+    """Split each tenant's revenue change between two periods into traffic, conversion rate and order value.
+
+    One factor changes at a time, in that order, so the three effects add up to the change. They are NULL
+    if the previous period had no sessions or no transactions to compare with.
+    """
+    periods = {"30d": current(cfg, cfg.period_days), "prev_30d": previous(cfg, cfg.period_days)}
+    measures = {"revenue": "double", "sessions": "bigint", "transactions": "double"}
+    sums = unified.where(periods["30d"] | periods["prev_30d"]).groupBy("client_name").agg(
+        *[F.coalesce(F.sum(F.when(rows, F.col(m))), F.lit(0)).cast(t).alias(f"{m}_{p}") for m, t in measures.items() for p, rows in periods.items()]
+    )
+    (r, r0), (s, s0), (t, t0) = ((F.col(f"{m}_30d"), F.col(f"{m}_prev_30d")) for m in measures)
+    comparable = (s0 != 0) & (t0 != 0)
+    effects = {
+        "traffic_effect": (s - s0) * r0 / s0,
+        "conversion_effect": (t - s * t0 / s0) * r0 / t0,
+        "order_value_effect": r - t * r0 / t0,
+    }
+    return sums.withColumn("revenue_change", r - r0).withColumns({name: F.when(comparable, effect) for name, effect in effects.items()})
+
+
 def market_share(unified: DataFrame, cfg: RunConfig) -> DataFrame:
     """Each tenant's share of its business type's current-window revenue.
 

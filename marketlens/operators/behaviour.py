@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions import broadcast_if_small, safe_div
+from marketlens.config import RunConfig
+from marketlens.functions import broadcast_if_small, event_param, safe_div
+from marketlens.operators import staging
+from marketlens.operators.sessions import SESSION_KEY
 
 
 def customer_type_revenue(conversions: DataFrame) -> DataFrame:
@@ -59,6 +62,40 @@ def engagement_funnel(sessions: DataFrame) -> DataFrame:
     )
 
 
+def entry_pages(events: DataFrame, tenants: DataFrame, cfg: RunConfig) -> DataFrame:
+    """The first known page of each session of the staged days, without query string and fragment.
+
+    Events without a time come last; of several pages at one time the smallest text counts. The first page
+    is a minimum, so a hot user's events are combined before they are shuffled.
+    """
+    location = event_param("event_params", "page_location", "string_value")
+    dated = staging.dated_events(events, cfg).select(
+        "property_id",
+        "user_pseudo_id",
+        event_param("event_params", "ga_session_id", "int_value").alias("session_id"),
+        F.struct(F.col("event_timestamp").isNull().alias("undated"), "event_timestamp", F.split(location, "[?#]", 2)[0].alias("page")).alias("seen"),
+    )
+    known = staging.attach_tenants(dated.where("session_id IS NOT NULL AND seen.page IS NOT NULL"), tenants)
+    return known.groupBy(*SESSION_KEY).agg(F.min("seen").getField("page").alias("landing_page"))
+
+
+def landing_page_performance(sessions: DataFrame, pages: DataFrame) -> DataFrame:
+    """Sessions, bounces, engagement and goals per tenant and entry page; sessions without a page form a group."""
+    same = [sessions[c].eqNullSafe(pages[c]) for c in SESSION_KEY]
+    sums = (
+        sessions.join(pages, same, "left")
+        .groupBy(sessions["client_name"], "landing_page")
+        .agg(
+            F.count(F.lit(1)).alias("sessions"),
+            F.sum("is_bounce").alias("bounces"),
+            F.count_if(F.col("has_engagement") == 1).alias("engaged_sessions"),
+            F.count_if(F.col("has_conversion") == 1).alias("goal_sessions"),
+            F.sum("session_revenue").alias("goal_revenue"),
+        )
+    )
+    return sums.withColumns({"bounce_rate": safe_div("bounces", "sessions"), "goal_rate": safe_div("goal_sessions", "sessions")})
+
+
 def device_country_performance(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
     """Sessions, bounces, conversions and revenue per device category and country.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.config import BUSINESS_TYPES
+from marketlens.config import BUSINESS_TYPES, RunConfig
 
 
 def validate_tenant_registry(tenants: DataFrame) -> DataFrame:
@@ -51,6 +51,27 @@ def active_tenants(tenants: DataFrame) -> DataFrame:
     return tenants.join(checked, "client_name")
 
 
+def tenant_run_record(registry: DataFrame, staged_events: DataFrame, staged_cost: DataFrame, cfg: RunConfig) -> DataFrame:
+    """What the run of ``cfg.as_of`` had for every registered tenant, and why a tenant was left out."""
+
+    def rows_of(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy(F.col("client_name").alias(f"_{name}")).agg(F.count(F.lit(1)).alias(name))
+
+    out = registry
+    for name, df, source in (("staged_events", staged_events, "has_web"), ("staged_cost", staged_cost, "has_ads")):
+        counted = out.join(rows_of(df, name), F.col("client_name") == F.col(f"_{name}"), "left")
+        out = counted.withColumn(name, F.when(F.col("valid") & F.col(source), F.coalesce(name, F.lit(0)))).drop(f"_{name}")
+    events, cost = F.col("staged_events"), F.col("staged_cost")
+    status = (
+        F.when(~F.col("valid"), "rejected")
+        .when(F.col("source_mode") == "none", "no source")
+        .when(F.coalesce(events, F.lit(0)) + F.coalesce(cost, F.lit(0)) == 0, "no data")
+        .when((events == 0) | (cost == 0), "incomplete")
+        .otherwise("complete")
+    )
+    return out.select(F.lit(cfg.as_of).alias("run_date"), "client_name", status.alias("status"), "source_mode", "problem", "staged_events", "staged_cost")
+
+
 # Good and warning thresholds per business type: business_type, metric_name,
 # good_threshold, warning_threshold.
 # Where good < warning, lower values are better.

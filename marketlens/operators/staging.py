@@ -63,18 +63,22 @@ def attach_tenants(flat: DataFrame, tenants: DataFrame) -> DataFrame:
     return flat.join(broadcast_if_small(web_tenants(tenants)), "property_id")
 
 
-def stage_web_events(events: DataFrame, tenants: DataFrame, cfg: RunConfig) -> DataFrame:
+def dated_events(events: DataFrame, cfg: RunConfig) -> DataFrame:
+    """The raw events of the daily shards that a run stages.
+
+    The comparison is on the shard text, so a shard-partitioned export is
+    pruned at listing time.
+    """
+    dated = events.where(shard_is_daily("shard") & (F.col("shard") >= F.lit(yyyymmdd(cfg.stage_from))))
+    return dated.where(F.col("shard") <= F.lit(yyyymmdd(cfg.until))) if cfg.until else dated
+
+
+def stage_web_events(events: DataFrame, tenants: DataFrame, cfg: RunConfig, keep: list[str] | None = None) -> DataFrame:
     """Flat event table of the last ``lookback_days`` days of daily shards.
 
-    Only daily shards (eight digits) from D minus the lookback on are read;
-    the comparison is on the shard text, so a shard-partitioned export is
-    pruned at listing time. Duplicate rows are kept.
+    Duplicate rows are kept. ``keep`` names further columns of the raw events to carry along.
     """
-    since = yyyymmdd(cfg.stage_from)
-    dated = events.where(shard_is_daily("shard") & (F.col("shard") >= F.lit(since)))
-    if cfg.until:
-        dated = dated.where(F.col("shard") <= F.lit(yyyymmdd(cfg.until)))
-    return attach_tenants(flatten_events(dated), tenants).select(*STAGED_EVENT_COLUMNS)
+    return attach_tenants(flatten_events(dated_events(events, cfg)), tenants).select(*STAGED_EVENT_COLUMNS, *(keep or []))
 
 
 def channel_classification(events: DataFrame) -> DataFrame:

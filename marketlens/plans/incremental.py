@@ -1,118 +1,79 @@
 """Incremental refresh of the staged event table.
 
-The table is append-only: every run writes the tenant-dates it refreshes
-under its own run id, then appends one commit-log row per refreshed
-(tenant, date). Readers take, per (tenant, date), the data of the latest
-committed run and drop dates before the retention window. So:
-
-* a run stopped before its commit leaves only invisible files, and the
-  restarted run produces the same table;
-* running twice gives the same table (the second run replaces the same
-  dates with the same rows);
-* a tenant's refresh never touches another tenant's dates;
-* expiry is a read-time filter, and superseded files can be removed by a
-  separate retention job.
-
-The high-water mark per tenant is the greatest committed date, read from
-the small commit log rather than the data.
+The table is a partitioned Spark table with one partition per tenant and daily
+shard. A refresh drops the partitions that it is going to stage again and those
+before the window, appends the fresh rows, and stores each tenant's high-water
+mark last. A run that stops in between leaves the old marks, so the next run
+drops and stages the same days again.
+
+Spark's in-memory catalog forgets tables when the session ends; the next session
+then starts from nothing. With a metastore the table stays.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from marketlens.config import RunConfig
-from marketlens.functions import broadcast_if_small, yyyymmdd
+from marketlens.functions import broadcast_if_small
 from marketlens.operators import staging
-from marketlens.sources.storage import path_exists
-
-LOG_SCHEMA = StructType(
-    [
-        StructField("client_name", StringType()),
-        StructField("event_date_parsed", DateType()),
-        StructField("_run", StringType()),
-    ]
-)
-
-
-def _log(spark: SparkSession, target: str) -> DataFrame:
-    path = f"{target}/log"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], LOG_SCHEMA)
-    return spark.read.schema(LOG_SCHEMA).parquet(path)
-
-
-def _latest(log: DataFrame) -> DataFrame:
-    """Latest committed run of every (tenant, date); run ids sort by time."""
-    return log.groupBy("client_name", "event_date_parsed").agg(F.max("_run").alias("_run"))
-
-
-def current_table(spark: SparkSession, target: str, staged_schema: StructType, cfg: RunConfig) -> DataFrame:
-    """The staged table as of the last committed run, within the retention window."""
-    latest = _latest(_log(spark, target)).where(F.col("event_date_parsed") >= F.lit(cfg.stage_from))
-    schema = StructType([*staged_schema.fields, StructField("_run", StringType())])
-    path = f"{target}/data"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], staged_schema)
-    data = spark.read.schema(schema).parquet(path)
-    keep = broadcast_if_small(latest)
-    return data.join(keep, ["client_name", "event_date_parsed", "_run"], "left_semi").select(*staged_schema.names)
-
-
-def refresh_staged_events(
-    spark: SparkSession,
-    events: DataFrame,
-    tenants: DataFrame,
-    target: str,
-    cfg: RunConfig,
-    run_id: str | None = None,
-) -> DataFrame:
-    """Bring the staged table at ``target`` up to run date ``cfg.as_of``.
-
-    Per tenant, dates from its high-water mark minus ``cfg.overlap_days``
-    (never before the window start) are restaged from the dated shards; a
-    tenant without a mark is staged from the window start. Returns the
-    current table after the commit.
-    """
-    run_id = run_id or f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-    window_start = cfg.stage_from
-    latest = _latest(_log(spark, target)).where(F.col("event_date_parsed") >= F.lit(window_start))
-    marks = latest.groupBy("client_name").agg(F.max("event_date_parsed").alias("_mark"))
-    start = F.greatest(
-        F.coalesce(F.date_sub("_mark", cfg.overlap_days), F.lit(window_start)), F.lit(window_start)
-    )
-    web = tenants.where("has_web").select("client_name")
-    starts = web.join(marks, "client_name", "left").select("client_name", start.alias("_from"))
-    starts = broadcast_if_small(starts)
-
-    # Read only shards that some tenant still needs: the earliest start over tenants.
-    earliest = starts.agg(F.min("_from")).first()[0] or window_start
-    dated = events.where(F.col("shard") >= F.lit(yyyymmdd(earliest)))
-    fresh = staging.stage_web_events(dated, tenants, cfg).join(starts, "client_name").where(
-        F.col("event_date_parsed") >= F.col("_from")
-    )
-    fresh = fresh.drop("_from").withColumn("_run", F.lit(run_id))
-    (
-        fresh.repartitionByRange("client_name", "event_date_parsed")
-        .sortWithinPartitions("client_name", "event_date_parsed", "event_name", "user_pseudo_id")
-        .write.mode("append")
-        .partitionBy("client_name", "event_date_parsed", "_run")
-        .parquet(f"{target}/data")
-    )
-    # Commit: every refreshed (tenant, date) -- restaged dates plus previously
-    # stored dates in the refreshed range that are now empty.
-    written = spark.read.schema(LOG_SCHEMA).parquet(f"{target}/data").where(F.col("_run") == run_id).select(
-        "client_name", "event_date_parsed"
-    ).distinct()
-    replaced = latest.join(starts, "client_name").where(F.col("event_date_parsed") >= F.col("_from")).select(
-        "client_name", "event_date_parsed"
-    )
-    entries = written.unionByName(replaced).distinct().withColumn("_run", F.lit(run_id))
-    entries.coalesce(1).write.mode("append").parquet(f"{target}/log")
-    staged_schema = staging.stage_web_events(events, tenants, cfg).schema
-    return current_table(spark, target, staged_schema, cfg)
+from marketlens.sources.sinks import dataset_slug, spread_by
+
+PARTITION = ["client_name", "shard_date"]
+
+
+def table_name(spark: SparkSession, data_dir: str) -> str:
+    """The catalog's name for the staged events of ``data_dir``."""
+    lasting = spark.conf.get("spark.sql.catalogImplementation", "in-memory") != "in-memory"
+    return f"staged_events_{dataset_slug(data_dir, '' if lasting else spark.sparkContext.applicationId)}"
+
+
+def stored_partitions(spark: SparkSession, table: str) -> list[tuple[str, dt.date]]:
+    """Tenant and day of every partition, from the catalog alone."""
+    found = []
+    for row in spark.sql(f"SHOW PARTITIONS {table}").collect():
+        client, day = (unquote(part.split("=", 1)[1]) for part in row[0].split("/"))
+        found.append((client, dt.date.fromisoformat(day)))
+    return found
+
+
+def drop_partitions(spark: SparkSession, table: str, partitions: list[tuple[str, dt.date]]) -> None:
+    if partitions:
+        quoted = [(client.replace("\\", "\\\\").replace("'", "\\'"), day) for client, day in partitions]
+        specs = ", ".join(f"PARTITION (client_name = '{client}', shard_date = DATE'{day}')" for client, day in quoted)
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
+
+
+def stage_from_marks(spark: SparkSession, table: str, tenants: DataFrame, cfg: RunConfig) -> dict[str, dt.date]:
+    """The first day that each web tenant has to stage: its mark less the overlap, or the start of the window."""
+    marks = {r.client_name: r.high_water for r in spark.table(f"{table}_marks").collect()}
+    earliest = {}
+    for row in tenants.where("has_web").select("client_name").collect():
+        mark = marks.get(row.client_name)
+        earliest[row.client_name] = max(cfg.stage_from, mark - dt.timedelta(days=cfg.overlap_days)) if mark else cfg.stage_from
+    return earliest
+
+
+def refresh_staged_events(spark: SparkSession, events: DataFrame, tenants: DataFrame, table: str, cfg: RunConfig) -> DataFrame:
+    """Bring ``table`` up to run date ``cfg.as_of`` and return it, with the rows and columns of a full staging."""
+    staged = staging.stage_web_events(events, tenants, cfg, keep=["shard"])
+    rows = staged.withColumn("shard_date", F.try_to_date("shard", "yyyyMMdd")).drop("shard")
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet PARTITIONED BY ({', '.join(PARTITION)})")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table}_marks (client_name string, high_water date) USING parquet")
+
+    first = stage_from_marks(spark, table, tenants, cfg)
+    again = [(client, day) for client, day in stored_partitions(spark, table) if day < cfg.stage_from or day >= first.get(client, dt.date.max)]
+    drop_partitions(spark, table, again)
+    if first:
+        starts = broadcast_if_small(spark.createDataFrame(list(first.items()), "client_name string, first_day date"))
+        recent = rows.where(F.col("shard_date") >= F.lit(min(first.values()))).join(starts, "client_name").where("shard_date >= first_day")
+        fresh = recent.select(*spark.table(table).columns)
+        spread_by(fresh, PARTITION).sortWithinPartitions(*PARTITION, "event_name", "user_pseudo_id").write.insertInto(table)
+        spark.sql(f"INSERT OVERWRITE {table}_marks SELECT client_name, max(shard_date) FROM {table} GROUP BY client_name")
+    current = broadcast_if_small(tenants.where("has_web").select("client_name"))
+    return spark.table(table).join(current, "client_name", "left_semi").select(*staging.STAGED_EVENT_COLUMNS)

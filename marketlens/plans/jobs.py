@@ -20,6 +20,7 @@ from marketlens.operators import (
     alerts,
     analysis,
     behaviour,
+    customers,
     dashboards,
     diagnostics,
     estimates,
@@ -31,6 +32,7 @@ from marketlens.operators import (
     sessions as session_ops,
     staging,
 )
+from marketlens.plans.incremental import refresh_staged_events, table_name
 from marketlens.plans.layers import Layers
 from marketlens.sources.sinks import write_partitioned
 from marketlens.sources.tables import table_path
@@ -248,6 +250,12 @@ def growth_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.growth_rate(L.unified, L.tenants, L.cfg)
 
 
+def revenue_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each tenant's revenue changed, from a mart over the whole history so that both periods hold data."""
+    L = _over_history(spark, data_dir)
+    return analysis.revenue_change_drivers(L.unified.where(F.col("date") <= F.lit(L.cfg.as_of)), L.cfg)
+
+
 def market_share(spark: SparkSession, data_dir: str) -> DataFrame:
     L = Layers(spark, data_dir)
     return analysis.market_share(L.unified, L.cfg)
@@ -266,6 +274,32 @@ def engagement_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.engagement_funnel(Layers(spark, data_dir, keep=[]).sessions)
 
 
+def landing_page_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which entry pages lead to engaged and converting sessions."""
+    L = Layers(spark, data_dir)
+    return behaviour.landing_page_performance(L.sessions, behaviour.entry_pages(L.web_events, L.tenants, L.cfg))
+
+
+def _known_users(L: Layers) -> DataFrame:
+    return customers.events_of_known_users(L.staged_events, L.cfg)
+
+
+def _over_history(spark: SparkSession, data_dir: str) -> Layers:
+    cfg = RunConfig.from_session(spark)
+    return Layers(spark, data_dir, cfg.over_history(cfg.as_of))
+
+
+def customer_cohort_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each month's new customers spent in every month since, over the whole history."""
+    L = _over_history(spark, data_dir)
+    return customers.customer_cohort_value(_known_users(L), L.cfg)
+
+
+def conversion_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long users take from their first touch to their first conversion, over the whole history."""
+    return customers.conversion_velocity(_known_users(_over_history(spark, data_dir)))
+
+
 def device_country_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     L = Layers(spark, data_dir)
     return behaviour.device_country_performance(L.sessions, L.conversions)
@@ -414,12 +448,8 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_stage_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the stored staged-event table of these inputs and return it."""
-    from marketlens.plans.incremental import refresh_staged_events
-    from marketlens.sources.sinks import dataset_slug, shared_dir
-
     L = Layers(spark, data_dir)
-    target = f"{shared_dir(spark)}/staged_events_incremental/{dataset_slug(data_dir)}"
-    return refresh_staged_events(spark, L.web_events, L.tenants, target, L.cfg)
+    return refresh_staged_events(spark, L.web_events, L.tenants, table_name(spark, data_dir), L.cfg)
 
 
 # streaming jobs

@@ -1,14 +1,15 @@
 """The layers of one run over one set of input tables.
 
-Each property is a DataFrame built once per ``Layers`` object. Layers that several
-branches of a query read are written to the shared folder first, so the raw
-events are not read again for each branch; the others stay lazy.
+Each property is a DataFrame built once per ``Layers`` object. Sessions and the unified
+mart are written to the shared folder, under a name that stands for the inputs, their
+state and the run's settings. Every report of the same run reads them there; changed inputs lead to
+new tables. Other layers stay lazy.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterable
+from dataclasses import fields
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,9 @@ from marketlens.config import RunConfig
 from marketlens.functions.joins import BROADCAST_MAX_ROWS
 from marketlens.operators import conversions, marts, registry, sessions, staging
 from marketlens.sources import read_ad_stats, read_tenants, read_web_events, read_web_users
-from marketlens.sources.sinks import shared_dir, write_partitioned
+from marketlens.sources.sinks import dataset_slug, published_dir, shared_dir, write_partitioned
+from marketlens.sources.storage import input_version, path_exists
+from marketlens.sources.tables import table_path
 
 # dataset -> (partition columns, clustering columns), in dependency order.
 LAYOUT = {
@@ -37,9 +40,10 @@ def prepare_session(spark: SparkSession) -> None:
 
 
 class Layers:
-    """``keep`` names the layers that the query writes once for its own use.
+    """``keep`` names the layers that are written once and read by every query of the same run.
 
-    Those in ``publish`` are written as tables for others, partitioned as ``LAYOUT`` says.
+    Those in ``publish`` are written as tables for other tools, partitioned as ``LAYOUT`` says; each run of a
+    date replaces them.
     """
 
     def __init__(
@@ -58,17 +62,26 @@ class Layers:
 
     @cached_property
     def folder(self) -> str:
-        return f"{shared_dir(self.spark)}/layers/{uuid.uuid4()}"
+        versions = [input_version(self.spark, table_path(self.data_dir, name)) for name in ("tenants", "web_events", "ad_stats")]
+        settings = [str(getattr(self.cfg, f.name)) for f in fields(self.cfg) if f.name != "load_time"]
+        return f"{shared_dir(self.spark)}/layers/{dataset_slug(self.data_dir, *versions, *settings)}"
+
+    @cached_property
+    def published(self) -> str:
+        return published_dir(self.spark, self.data_dir, self.cfg.as_of)
 
     def store(self, name: str, df: DataFrame) -> DataFrame:
         """The layer as a written table if it is to be kept or published, else ``df`` itself."""
         if name in self.publish:
-            write_partitioned(df, f"{self.folder}/{name}", *LAYOUT[name])
+            path = f"{self.published}/{name}"
+            write_partitioned(df, path, *LAYOUT[name])
         elif name in self.keep:
-            df.write.parquet(f"{self.folder}/{name}")
+            path = f"{self.folder}/{name}"
+            if not path_exists(self.spark, f"{path}/_SUCCESS"):
+                df.write.mode("overwrite").parquet(path)
         else:
             return df
-        return self.spark.read.schema(df.schema).parquet(f"{self.folder}/{name}").select(*df.columns)
+        return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
     # raw inputs
     @cached_property

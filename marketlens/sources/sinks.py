@@ -7,9 +7,11 @@ prune folders and the Parquet min/max statistics skip row groups.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -46,6 +48,23 @@ def dataset_slug(*parts: str) -> str:
     return hashlib.sha1("|".join((STATE_LAYOUT_VERSION, *parts)).encode()).hexdigest()[:12]
 
 
+def published_dir(spark: SparkSession, data_dir: str, as_of: dt.date) -> str:
+    """Where other tools find the tables of a run date. It does not change when the date is run again."""
+    return f"{shared_dir(spark)}/published/{dataset_slug(data_dir)}/{as_of.isoformat()}"
+
+
+def spread_by(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Deal rows by their table partition, so that few tasks write to each.
+
+    A partition goes to one task, and to one more for every thousand shuffle
+    partitions that the session is set to; rows are spread over those by hash. Unlike range partitioning
+    this reads the input only once.
+    """
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = F.pmod(F.xxhash64(*df.columns), F.lit(1 + tasks // 1000))
+    return df.repartition(tasks, *partition_by, share)
+
+
 def write_partitioned(
     df: DataFrame,
     path: str,
@@ -54,14 +73,11 @@ def write_partitioned(
     mode: str = "overwrite",
     dynamic: bool = False,
 ) -> None:
-    """Write ``df`` as Parquet partitioned by ``partition_by``.
+    """Write ``df`` as Parquet partitioned by ``partition_by`` and sorted by ``sort_by`` within files.
 
-    Rows are range-partitioned on the partition columns followed by ``sort_by``, so
-    each task writes few files while a large partition is split over several tasks. With ``dynamic`` only the partitions present
-    in ``df`` are replaced.
+    With ``dynamic`` only the partitions present in ``df`` are replaced.
     """
-    keys = [*partition_by, *(sort_by or [])]
-    writer = df.repartitionByRange(*keys).sortWithinPartitions(*keys).write.mode(mode).partitionBy(*partition_by)
+    writer = spread_by(df, partition_by).sortWithinPartitions(*partition_by, *(sort_by or [])).write.mode(mode).partitionBy(*partition_by)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)

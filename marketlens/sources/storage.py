@@ -19,3 +19,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
+
+
+def input_version(spark: SparkSession, path: str) -> str:
+    """Size, number of files and last change of a table, which differ once its data do; empty if it is missing."""
+    if not path_exists(spark, path):
+        return ""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    content = fs.getContentSummary(p)
+    return f"{content.getLength()}-{content.getFileCount()}-{fs.getFileStatus(p).getModificationTime()}"

@@ -3,6 +3,7 @@
 import dataclasses
 import datetime as dt
 import os
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from compare import diff, duckdb_connection
 from marketlens.config import RunConfig
 from marketlens.operators import staging
-from marketlens.plans import duckdb_sql, jobs
+from marketlens.plans import duckdb_sql, incremental, jobs
 from marketlens.plans.deliveries import upsert_ad_deliveries
 from marketlens.plans.incremental import refresh_staged_events
 from marketlens.plans.layers import LAYOUT, Layers
@@ -28,31 +29,71 @@ def small(data_root):
     return os.path.join(data_root, "sf0.001")
 
 
+def stop_at(start, run):
+    """``run`` for every statement but those that begin with ``start``."""
+
+    def checked(statement, *args, **kwargs):
+        if statement.startswith(start):
+            raise InterruptedError(statement)
+        return run(statement, *args, **kwargs)
+
+    return checked
+
+
+def same_rows(df):
+    return sorted(map(tuple, df.collect()))
+
+
 def same(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_incremental_refresh_equals_full_refresh(spark, small, tmp_path):
+@pytest.fixture
+def table(spark):
+    """A table name of its own for each test."""
+    return f"staged_{uuid.uuid4().hex}"
+
+
+def test_incremental_refresh_equals_full_refresh(spark, small, table):
     L = Layers(spark, small)
-    target = str(tmp_path / "staged")
-    earlier = dataclasses.replace(L.cfg, as_of=L.cfg.as_of - dt.timedelta(days=5))
-    refresh_staged_events(spark, L.web_events, L.tenants, target, earlier)
-    got = refresh_staged_events(spark, L.web_events, L.tenants, target, L.cfg)
+    earlier = dataclasses.replace(L.cfg, as_of=L.cfg.as_of - dt.timedelta(days=5), until=L.cfg.as_of - dt.timedelta(days=5))
+    refresh_staged_events(spark, L.web_events, L.tenants, table, earlier)
     full = staging.stage_web_events(L.web_events, L.tenants, L.cfg)
-    assert same(got, full)
-    # a run stopped before its commit leaves invisible files only
-    stray = full.withColumn("_run", F.lit("29991231T000000-stopped"))
-    stray.write.mode("append").partitionBy("client_name", "event_date_parsed", "_run").parquet(f"{target}/data")
-    again = refresh_staged_events(spark, L.web_events, L.tenants, target, L.cfg)
+    assert same(refresh_staged_events(spark, L.web_events, L.tenants, table, L.cfg), full)
+    days = {day for _, day in incremental.stored_partitions(spark, table)}
+    assert min(days) == L.cfg.stage_from  # five days before that were stored and are gone
+    again = refresh_staged_events(spark, L.web_events, L.tenants, table, L.cfg)
     assert same(again, full)
 
 
-def test_incremental_refresh_from_nothing(spark, small, tmp_path):
+def test_incremental_refresh_after_a_stop(spark, small, table, monkeypatch):
     L = Layers(spark, small)
-    got = refresh_staged_events(spark, L.web_events, L.tenants, str(tmp_path / "fresh"), L.cfg)
+    earlier = dataclasses.replace(L.cfg, as_of=L.cfg.as_of - dt.timedelta(days=5), until=L.cfg.as_of - dt.timedelta(days=5))
+    refresh_staged_events(spark, L.web_events, L.tenants, table, earlier)
+    marks = same_rows(spark.table(f"{table}_marks"))
+    # The run stops after it has written half of its rows and before it stores the marks.
+    half = L.web_events.where(F.xxhash64("event_timestamp", "user_pseudo_id") % 2 == 0)
+    monkeypatch.setattr(spark, "sql", stop_at("INSERT OVERWRITE", spark.sql))
+    with pytest.raises(InterruptedError):
+        refresh_staged_events(spark, half, L.tenants, table, L.cfg)
+    monkeypatch.undo()
+    assert same_rows(spark.table(f"{table}_marks")) == marks
+    got = refresh_staged_events(spark, L.web_events, L.tenants, table, L.cfg)
     assert same(got, staging.stage_web_events(L.web_events, L.tenants, L.cfg))
 
 
+def test_refresh_leaves_days_before_the_overlap_alone(spark, small, table):
+    L = Layers(spark, small)
+    refresh_staged_events(spark, L.web_events, L.tenants, table, L.cfg)
+    before = spark.table(table).count()
+    # Nothing before the overlap is read again: the source no longer has it, the table does.
+    first = min(incremental.stage_from_marks(spark, table, L.tenants, L.cfg).values())
+    assert first > L.cfg.stage_from
+    recent = L.web_events.where(F.col("shard") >= first.strftime("%Y%m%d"))
+    refresh_staged_events(spark, recent, L.tenants, table, L.cfg)
+    assert spark.table(table).count() == before
+
+
 def test_upserts_in_any_order_and_repeated(spark, small, tmp_path):
     ads = Layers(spark, small).ad_stats
     loads = sorted(r[0] for r in ads.select("_loaded_at").distinct().collect())
@@ -87,10 +128,12 @@ def test_daily_run_resumes_with_identical_counts(spark, small, tmp_path):
     assert same(rejected, resumed.L.registry.where("NOT valid"))
 
 
-def test_incremental_refresh_of_an_empty_window(spark, small, tmp_path):
+def test_incremental_refresh_of_an_empty_window(spark, small, table):
     L = Layers(spark, small)
     later = dataclasses.replace(L.cfg, as_of=dt.date(2030, 1, 31))
-    assert refresh_staged_events(spark, L.web_events, L.tenants, str(tmp_path / "empty"), later).count() == 0
+    refresh_staged_events(spark, L.web_events, L.tenants, table, L.cfg)
+    assert refresh_staged_events(spark, L.web_events, L.tenants, table, later).count() == 0
+    assert incremental.stored_partitions(spark, table) == []
 
 
 def test_written_layers_and_longer_history(spark, small):
