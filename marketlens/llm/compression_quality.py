@@ -19,10 +19,10 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.text import read_table
+from marketlens.llm.text import read_table, stored
 
 TEXTS_PER_LABEL = 2500
-MAX_TRAINING_CHARS = 20_000
+TRAINING_BYTES = 50_000_000
 DICTIONARY_TEXTS = 500
 DICTIONARY_BYTES = 110_000
 
@@ -35,7 +35,7 @@ def train_dictionary(texts: list[bytes]) -> bytes:
 
 
 class Features:
-    """Compressed sizes of a text, as numbers that do not depend on its length, and its length."""
+    """How much better a text compresses with one dictionary than with the other, and how far it does with none."""
 
     def __init__(self, good: bytes, bad: bytes):
         self.compressors = [zstandard.ZstdCompressor(write_content_size=False)]
@@ -46,8 +46,7 @@ class Features:
 
     def __call__(self, text: bytes) -> list[float]:
         alone, good, bad = (len(c.compress(text)) for c in self.compressors)
-        size = len(text) + 1
-        return [(good - bad) / max(good, bad), np.log(alone / size), np.log(size), good / size]
+        return [(good - bad) / max(good, bad), np.log(alone / (len(text) + 1))]
 
 
 @dataclass
@@ -108,13 +107,14 @@ def train(texts: list[tuple[str, int]], good_share: float) -> QualityModel:
 
 
 def score_documents(
-    documents: DataFrame, labels: DataFrame, texts_per_label: int = TEXTS_PER_LABEL, max_chars: int = MAX_TRAINING_CHARS
+    documents: DataFrame, labels: DataFrame, texts_per_label: int = TEXTS_PER_LABEL, training_bytes: int = TRAINING_BYTES
 ) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1, higher is better) for every row of ``documents`` (``doc_id``, ``text``).
 
-    The model learns from up to ``texts_per_label`` documents of each label in ``labels`` (``doc_id``,
-    ``quality`` 0 or 1) whose texts have 1 to ``max_chars`` characters; they are chosen by a hash of
-    their id, and of repeated labels the lowest counts. Every text is scored whole; NULL counts as empty.
+    The model learns from documents of each label in ``labels`` (``doc_id``, ``quality`` 0 or 1): up to
+    ``texts_per_label`` of them, and no more once they have ``training_bytes`` together. Texts of any length
+    but empty ones take part, in the order of a hash of their id; of repeated labels the lowest counts. Every text is
+    scored whole; NULL counts as empty, and an empty table gives an empty result.
     Without labels of both kinds all scores are 0.5. Other columns are ignored.
     """
     known = (
@@ -122,15 +122,18 @@ def score_documents(
         .groupBy(F.col("doc_id").alias("labelled")).agg(F.min("quality").alias("quality"))
         .withColumn("turn", F.xxhash64("labelled"))
     )
-    # Some labels have no document of fitting length, so twice as many are looked up.
+    # Some labels have no document with text, so twice as many are looked up.
     chosen = [known.where(F.col("quality") == label).orderBy("turn").limit(2 * texts_per_label) for label in (0, 1)]
-    sample = (
-        documents.where(F.length("text").between(1, max_chars))
-        .join(F.broadcast(chosen[0].union(chosen[1])), F.col("doc_id") == F.col("labelled"))
-        .select("text", "quality", F.row_number().over(Window.partitionBy("quality").orderBy("turn", "text")).alias("n"))
-        .where(F.col("n") <= texts_per_label)
-        .orderBy("quality", "n")
+    found = documents.where(F.length("text") > 0).join(F.broadcast(chosen[0].union(chosen[1])), F.col("doc_id") == F.col("labelled"))
+    found = stored(found.select("text", "quality", "turn", F.xxhash64("text").alias("hash")).dropDuplicates(["turn", "hash"]))
+    # The order needs only sizes and hashes: a window over the texts would hold them all in one task.
+    turns = Window.partitionBy("quality").orderBy("turn", "hash")
+    before = F.coalesce(F.sum("size").over(turns.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    places = found.select("quality", "turn", "hash", F.octet_length("text").alias("size")).select(
+        F.col("turn").alias("own_turn"), F.col("hash").alias("own_hash"), F.row_number().over(turns).alias("n"), before.alias("before")
     )
+    taken = F.broadcast(places.where((F.col("n") <= texts_per_label) & (F.col("before") < training_bytes)))
+    sample = found.join(taken, (F.col("turn") == F.col("own_turn")) & (F.col("hash") == F.col("own_hash"))).orderBy("quality", "n")
     texts = [(row.text, row.quality) for row in sample.toLocalIterator()]
     if len({label for _, label in texts}) < 2:
         return documents.select("doc_id", F.lit(0.5).alias("score"))

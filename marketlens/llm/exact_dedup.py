@@ -4,8 +4,8 @@ The normalised texts are range-partitioned by sampled splitters and sorted,
 so equal texts are neighbours and are compared in full. The splitters hold
 only the start of a text, its hash and a salt: they stay small however long
 the texts are, and a text that fills a third of the corpus is spread over
-``SALTS`` runs. Each run reports its size and smallest id; the runs of one
-text are then combined through its SHA-256.
+``SALTS`` runs. Each run reports its size and smallest id once; only these
+reports are combined, through the text's SHA-256, and sent back to their runs.
 """
 
 from __future__ import annotations
@@ -27,7 +27,8 @@ def find_exact_copies(documents: DataFrame, carry: Sequence[str] = ("doc_id",))
     Texts are equal when identical after each run of ASCII white space becomes one space; NULL counts
     as empty. Returns the columns to ``carry`` in the struct ``document``, ``text_sha256`` (of the normalised text), ``keep_id`` (smallest id
     among the equal texts; NULL only if none has an id), ``group_size`` and ``kept``. Of repeated rows
-    with the smallest id exactly one is kept.
+    with the smallest id exactly one is kept. Texts of any length are compared whole; an empty table gives an empty
+    result.
     """
     normal = F.regexp_replace(F.coalesce("text", F.lit("")), SPACE + "+", " ")
     keyed = documents.select(F.struct(*carry).alias("document"), "doc_id", normal.alias("normal")).select(
@@ -40,20 +41,22 @@ def find_exact_copies(documents: DataFrame, carry: Sequence[str] = ("doc_id",))
     )
     splitters = ["start", "hash", "salt"]
     run = Window.partitionBy(*splitters, "normal").orderBy(F.col("doc_id").asc_nulls_last())
-    compared = (
+    whole = run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    compared = written(
         keyed.repartitionByRange(*splitters)
-        .withColumn("place", F.row_number().over(run))
-        .select("document", "doc_id", "salt", (F.col("place") == 1).alias("first"), F.sha2("normal", 256).alias("text_sha256"))
+        .withColumns({"place": F.row_number().over(run), "run_size": F.count("*").over(whole), "run_id": F.first("doc_id").over(whole)})
+        .select("document", "doc_id", "salt", "run_size", "run_id", (F.col("place") == 1).alias("first"), F.sha2("normal", 256).alias("text_sha256"))
     )
-    compared = written(compared)
-    # NULL ids come last, and equal ids share a salt, so the winner is one row.
-    rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "salt")
-    groups = compared.groupBy(F.col("text_sha256").alias("sha")).agg(F.min(rank).alias("winner"), F.count("*").alias("group_size"))
-    return compared.join(groups, F.col("text_sha256") == F.col("sha")).select(
+    # One row per run. NULL ids come last, and equal ids share a salt, so the winner is one row.
+    runs = compared.where("first").select(F.col("text_sha256").alias("sha"), F.col("salt").alias("run_salt"), "run_size", "run_id")
+    rank = F.struct(F.col("run_id").isNull().alias("no_id"), "run_id", "run_salt")
+    groups = runs.groupBy("sha").agg(F.min(rank).alias("winner"), F.sum("run_size").alias("group_size"), F.collect_list("run_salt").alias("salts"))
+    answers = groups.select("sha", "winner", "group_size", F.explode("salts").alias("run_salt"))
+    return compared.join(answers, (F.col("text_sha256") == F.col("sha")) & (F.col("salt") == F.col("run_salt"))).select(
         "document",
-        F.col("winner.doc_id").alias("keep_id"),
+        F.col("winner.run_id").alias("keep_id"),
         "group_size",
-        (F.col("first") & (F.col("salt") == F.col("winner.salt")) & F.col("doc_id").eqNullSafe(F.col("winner.doc_id"))).alias("kept"),
+        (F.col("first") & (F.col("salt") == F.col("winner.run_salt"))).alias("kept"),
         "text_sha256",
     )
 

@@ -27,6 +27,7 @@ MAX_TOKENS = 2048
 END_OF_DOCUMENT = 1
 CACHED_WORDS = 500_000
 SLICE_BYTES = 8_000_000
+SLICE_ROWS = 50_000
 BORDER = "\x01"
 
 
@@ -88,11 +89,11 @@ def word_encoder(vocabulary: str) -> WordEncoder:
 
 
 def slices(batch: pa.RecordBatch, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Parts of a batch with up to ``size`` bytes of text each, or one longer text."""
+    """Parts of a batch with up to ``SLICE_ROWS`` rows and ``size`` bytes of text each, or one longer text."""
     ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False))
     start = 0
     while start < len(ends):
-        end = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + size, "right")))
+        end = min(start + SLICE_ROWS, max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + size, "right"))))
         yield batch.slice(start, end - start)
         start = end
 

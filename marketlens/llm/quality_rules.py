@@ -34,7 +34,9 @@ STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wor
 
 # Words inside 3-word windows that occur at least twice, from the array ``words``. A window's hash and
 # position share one integer: sorted, equal windows are neighbours in the order of their positions. The
-# hash keeps all bits that the last position leaves free. A list of one value binds a name to it.
+# hash keeps all bits that the last position leaves free. In very long texts these can be too few to tell all
+# windows apart, so windows with equal hashes are compared by their words, with up to two others between them.
+# A list of one value binds a name to it.
 WINDOWS = """
     transform(slice(words, 1, greatest(size(words) - 2, 0)),
               (word, i) -> xxhash64(word, words[i + 1], words[i + 2]))
@@ -45,8 +47,10 @@ REPEATED_WORDS = """
         transform(array(sort_array(transform(windows, (hash, i) -> shiftleft(hash, bits) | i))), keys ->
           aggregate(
             array_sort(transform(
-              filter(keys, (key, i) -> (key ^ get(keys, i + 1)) BETWEEN 0 AND shiftleft(1L, bits)
-                                    OR (key ^ get(keys, i - 1)) BETWEEN 0 AND shiftleft(1L, bits)),
+              filter(keys, (key, i) -> exists(array(1, -1, 2, -2), by ->
+                (key ^ get(keys, i + by)) BETWEEN 0 AND shiftleft(1L, bits) - 1
+                AND slice(words, CAST(key & (shiftleft(1L, bits) - 1) AS INT) + 1, 3)
+                  = slice(words, CAST(get(keys, i + by) & (shiftleft(1L, bits) - 1) AS INT) + 1, 3))),
               key -> key & (shiftleft(1L, bits) - 1))),
             struct(-3L AS last, 0L AS n),
             (sum, at) -> struct(at AS last, sum.n + least(3L, at - sum.last) AS n),
@@ -195,7 +199,7 @@ def clean_documents(documents: DataFrame, carry: Sequence[str] = ("doc_id",), **
     same = [F.col(f"own.{key}").eqNullSafe(F.col(f"verdict.{key}")) for key in keys]
     content = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("templates", line_hash(line)))
     clean_text = F.when(F.col("templates").isNull(), F.col("text")).otherwise(F.array_join(content, "\n"))
-    return texts.join(verdicts, same).select("document", *STATISTICS, "n_template_words", "base_failed", "kept", clean_text.alias("clean_text"))
+    return texts.join(verdicts, same).select("document", *STATISTICS, "base_failed", "kept", "n_template_words", clean_text.alias("clean_text"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

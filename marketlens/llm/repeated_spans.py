@@ -34,7 +34,7 @@ STARTS = MATCH - ANCHOR + 1
 LONGEST = MATCH + STARTS - 1
 PART_BYTES = 2_000_000
 COMPARED_SEGMENTS = 10_000
-PLACE_BITS = 28
+PLACE_BITS = 31  # a text has up to 2 GB
 SEGMENTS = ["segments", "lengths", "ids", "runs", "anchors"]
 NO_ID = np.iinfo(np.int64).max
 

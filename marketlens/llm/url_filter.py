@@ -15,7 +15,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.text import read_table, stored
+from marketlens.llm.text import read_table, stored, written
 
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 TRAINING_URLS = 20_000
@@ -68,43 +68,33 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str] = RULES, training_urls
 
     Returns ``page_id``, ``host``, ``path``, ``rule`` (the longest that fits; NULL if none does) and
     ``verdict``: the rule's, else that of trees fitted to up to ``training_urls`` of the URLs that rules
-    decide, chosen by a hash of the URL. Half of them give the suffix statistics and the others fit the
-    trees, so no URL's own label is among its features. Where rules decide no URL, or all alike, the
-    trees' place is taken by that verdict, or by ``allow``. Repeated rows are judged alike; other columns
-    are ignored.
+    decide, chosen by a hash of the URL. The suffix statistics count all URLs that rules decide, but for a
+    training URL itself. Where rules decide no URL, or all alike, the trees' place is taken by that verdict,
+    or by ``allow``. Repeated rows are judged alike, URLs of any length as a whole; an empty table gives an empty
+    result. Other columns are ignored.
     """
     host, path = split_url(F.col("url"))
     urls = pages.select("page_id", "url", host.alias("host"), path.alias("path"))
     urls = urls.withColumn("rule", longest_rule(F.col("host"), F.col("path"), rules))
     verdicts = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair])
-    turn = F.xxhash64("url")
-    sample = stored(
-        lexical_features(urls.where("rule IS NOT NULL").orderBy(turn, "url").limit(training_urls))
-        .withColumn("blocked", (verdicts[F.col("rule")] == "block").cast("double"))
-        .withColumn("for_suffixes", turn % 2 == 0)
-    )
-    kinds = [row.blocked for row in sample.select("blocked").distinct().collect()]
+    labelled = urls.where("rule IS NOT NULL").withColumn("blocked", (verdicts[F.col("rule")] == "block").cast("double"))
+    suffixes = written(labelled.groupBy(suffix(F.col("host")).alias("known_suffix")).agg(F.count("*").alias("n"), F.sum("blocked").alias("n_blocked")))
+    kinds = [row.blocked for row in labelled.select("blocked").distinct().collect()]
     if len(kinds) < 2:
         model_verdict = F.lit("block" if kinds == [1.0] else "allow")
         return urls.select("page_id", "host", "path", "rule", F.coalesce(verdicts[F.col("rule")], model_verdict).alias("verdict"))
-    # At most one row for each training URL.
-    suffixes = F.broadcast(
-        sample.where("for_suffixes").groupBy(F.col("suffix").alias("known_suffix")).agg(F.count("*").alias("n"), F.sum("blocked").alias("n_blocked"))
-    )
 
-    def with_suffixes(rows: DataFrame) -> DataFrame:
-        known = lambda column: F.coalesce(column, F.lit(0))
-        return rows.join(suffixes, F.col("suffix") == F.col("known_suffix"), "left").withColumns(
-            {
-                "suffix_urls": F.log1p(known("n")),
-                "suffix_blocked": (known("n_blocked") + 1) / (known("n") + 2),
-            }
-        )
+    def with_suffixes(rows: DataFrame, own: int, own_blocked: Column) -> DataFrame:
+        """Adds what is known of the suffix without the row itself."""
+        n, n_blocked = F.coalesce("n", F.lit(0)) - own, F.coalesce("n_blocked", F.lit(0)) - own_blocked
+        counted = rows.join(suffixes, F.col("suffix") == F.col("known_suffix"), "left")
+        return counted.withColumns({"suffix_urls": F.log1p(n), "suffix_blocked": (n_blocked + 1) / (n + 2)})
 
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     trees = GBTClassifier(labelCol="blocked", maxIter=TREES, maxDepth=TREE_DEPTH, seed=1, predictionCol="prediction")
-    model = trees.fit(assembler.transform(with_suffixes(sample.where("NOT for_suffixes"))))
-    judged = model.transform(assembler.transform(with_suffixes(lexical_features(urls))))
+    sample = lexical_features(labelled.orderBy(F.xxhash64("url"), "url").limit(training_urls))
+    model = trees.fit(assembler.transform(stored(with_suffixes(sample, 1, F.col("blocked")))))
+    judged = model.transform(assembler.transform(with_suffixes(lexical_features(urls), 0, F.lit(0))))
     by_trees = F.when(F.col("prediction") == 1, "block").otherwise("allow")
     return judged.select("page_id", "host", "path", "rule", F.coalesce(verdicts[F.col("rule")], by_trees).alias("verdict"))
 

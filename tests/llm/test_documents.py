@@ -211,3 +211,19 @@ def test_empty_tables(make):
         packing.pack_documents(empty, packing.default_vocabulary()),
     ):
         assert result.count() == 0
+
+
+def test_owners_and_places_fit_their_bits():
+    """A slice never has more texts than owners have numbers, and places reach to the end of the longest text."""
+    batch = packing.pa.RecordBatch.from_pydict({"text": ["a b"] * 70_000})
+    parts = list(packing.slices(batch))
+    assert sum(p.num_rows for p in parts) == 70_000
+    assert max(p.num_rows for p in parts) < jaccard_join.SHARED_MARK
+    assert 1 << repeated_spans.PLACE_BITS >= 2**31
+
+
+def test_windows_with_one_hash_are_compared_by_their_words(spark, monkeypatch):
+    """If all windows had the same hash, different ones would still not count as repeated."""
+    monkeypatch.setattr(quality_rules, "WINDOWS", quality_rules.WINDOWS.replace("xxhash64(word, words[i + 1], words[i + 2])", "0L"))
+    rows = quality_rules.text_statistics(spark.createDataFrame([("a b c x a",), ("a a a a",)], "text string")).collect()
+    assert [r.n_repeat_words for r in rows] == [0, 4]

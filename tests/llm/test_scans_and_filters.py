@@ -80,3 +80,20 @@ def test_arc_versions_convert_to_warc(spark, tmp_path):
     assert kept.type == "response" and bytes(kept.payload) == page and kept.date == "2001-02-03T04:05:06Z"
     assert [(r.type, r.refers_to, r.payload_sha1) for r in by_uri["http://a b/1"]] == [("revisit", kept.record_id, kept.payload_sha1)] * 2
     assert bytes(by_uri["http://d/"][0].payload) == b"\xff\xfe" and by_uri["dns:e"][0].type == "resource"
+
+
+def test_suffixes_of_all_labelled_urls_count(spark):
+    """Only the suffix tells these URLs apart, and the one URL that trains the trees for it is not its own evidence."""
+    pages = spark.createDataFrame([(i, f"http://a{i % 2}.{'xy'[i % 2]}{i // 2 % 10}.org/{i:03}") for i in range(800)], "page_id long, url string")
+    rules = {f"a{k}.{'xy'[k]}{j}.org/0": ("block", "allow")[k] for j in range(10) for k in (0, 1)}
+    judged = url_filter.judge_urls(pages, rules, training_urls=40).where("rule IS NULL").collect()
+    assert sum((r.verdict == "block") == (r.page_id % 2 == 0) for r in judged) >= 0.95 * len(judged)
+
+
+def test_long_texts_train_the_quality_model(spark, make):
+    """All texts of a label may be longer than the whole budget: the first one still counts."""
+    rows = [(i, ("plain words in a row " if i % 2 else "buy!! now!! ") * 40 + str(i), "a") for i in range(60)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, quality int")
+    scores = {r.doc_id: r.score for r in compression_quality.score_documents(make(rows), labels, training_bytes=100).collect()}
+    assert all((scores[i] >= 0.5) == bool(i % 2) for i in range(40, 60))
+    assert compression_quality.score_documents(make(rows).limit(0), labels).count() == 0
