@@ -40,7 +40,7 @@ def stored(df: DataFrame) -> DataFrame:
 # Version of the layout of stored state (tables, commit logs, stream
 # checkpoints). Changing a layout changes it, so state written under an
 # older layout is never read by newer code.
-STATE_LAYOUT_VERSION = "4"
+STATE_LAYOUT_VERSION = "5"
 
 
 def dataset_slug(*parts: str) -> str:

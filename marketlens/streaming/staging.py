@@ -1,24 +1,18 @@
 """Continuous staging of the event export, with intraday rows retracted once
 a day's daily shard lands, and live per-tenant tallies on top.
 
-The stream reads the export as files with a declared schema. Each
-micro-batch (``foreachBatch``):
-
-1. flattens its rows and gives them to every tenant reading the property;
-2. rewrites the (tenant, day) partitions it touches: stored rows of those
-   partitions (minus any earlier attempt of this same batch) plus the
-   batch's rows, resolved so a day with any daily-shard row keeps only its
-   daily rows, else its intraday rows;
-3. rewrites, for the same partitions only, small fragments the live
-   tallies are read from: each session's earliest event per partition, and
-   conversion counts and revenue per conversion date and transaction id.
-   The tallies aggregate the fragments, so each batch costs work in
-   proportion to the partitions it touched, not to the history.
-
-Step 2 depends only on the set of rows seen, so the result is independent
-of arrival order and batch sizes; replaying a batch after a restart
-replaces its own rows, so restarts from the checkpoint neither lose nor
-double rows.
+The stream reads the export as files with a declared schema. Each micro-batch
+(``foreachBatch``) writes only its own rows, into a folder named by the batch:
+
+* the staged events;
+* what the tallies need of them: each session's earliest event, and conversion counts and
+  revenue per conversion date and transaction id;
+* the days that it holds, and whether they come from a daily shard.
+
+Readers drop the intraday rows of days for which any batch has a daily shard. So
+the result depends only on the rows seen, not on their order or on how they were
+cut into batches. A batch that is stopped and replayed replaces its own folder and
+touches no other.
 """
 
 from __future__ import annotations
@@ -30,138 +24,54 @@ from marketlens.config import CONVERSION_EVENT_NAMES
 from marketlens.functions import broadcast_if_small, shard_is_daily, to_utc_date
 from marketlens.operators import staging
 from marketlens.sources import WEB_EVENTS_SCHEMA
+from marketlens.sources.sinks import stored
 from marketlens.sources.storage import is_file, path_exists
 
-PARTITION = ["client_name", "event_date_parsed"]
 STREAM_STAGED_COLUMNS = [*staging.STAGED_EVENT_COLUMNS, "shard"]
-
-
-def resolve_shards(rows: DataFrame) -> DataFrame:
-    """Keep a (tenant, day)'s daily-shard rows if it has any, else its intraday rows.
-
-    The days that have a daily shard are a small distinct set (tenants x
-    days); rows are kept by semi and anti joins against it, so one very
-    large tenant-day never has to sit in a single window partition.
-    """
-    daily = shard_is_daily("shard")
-    day = ["client_name", "event_date"]
-    with_daily = broadcast_if_small(rows.where(daily).select(*day).distinct())
-    return rows.where(daily).unionByName(rows.where(~daily).join(with_daily, day, "left_anti"))
+DAY = ["client_name", "event_date"]
+TABLES = {
+    "days": "client_name string, event_date string, daily boolean",
+    "staged": "client_name string, event_timestamp bigint, event_date string, event_date_parsed date, event_name string, user_pseudo_id string, "
+    "session_id bigint, source string, medium string, campaign string, revenue double, currency string, transaction_id string, gclid string, "
+    "country string, device_category string, shard string, daily boolean",
+    "sessions": "client_name string, event_date string, daily boolean, user_pseudo_id string, session_id bigint, start bigint",
+    "revenue": "client_name string, event_date string, daily boolean, conversion_date date, transaction_id string, conversions bigint, revenue double",
+}
 
 
 def session_fragments(rows: DataFrame) -> DataFrame:
-    """Earliest event of every session within each staged partition.
-
-    One marker row (NULL session) per partition makes a rewrite of the
-    partition replace its old fragments even when no session remains.
-    """
-    sessions = (
-        rows.where(F.col("session_id").isNotNull())
-        .groupBy(*PARTITION, "user_pseudo_id", "session_id")
-        .agg(F.min("event_timestamp").alias("start"))
-    )
-    markers = rows.select(*PARTITION).distinct().select(
-        *PARTITION,
-        F.lit(None).cast("string").alias("user_pseudo_id"),
-        F.lit(None).cast("long").alias("session_id"),
-        F.lit(None).cast("long").alias("start"),
-    )
-    return sessions.unionByName(markers)
+    """Earliest event of every session within each day and kind of shard."""
+    keyed = rows.where(F.col("session_id").isNotNull())
+    return keyed.groupBy(*DAY, "daily", "user_pseudo_id", "session_id").agg(F.min("event_timestamp").alias("start"))
 
 
 def revenue_fragments(rows: DataFrame) -> DataFrame:
-    """Conversion counts and revenue per partition, conversion date and transaction id."""
-    conv = (
-        rows.where(F.col("event_name").isin(*CONVERSION_EVENT_NAMES))
-        .groupBy(*PARTITION, to_utc_date("event_timestamp").alias("conversion_date"), "transaction_id")
-        .agg(F.count(F.lit(1)).alias("conversions"), F.sum("revenue").alias("revenue"))
-        .withColumn("_marker", F.lit(False))
-    )
-    markers = rows.select(*PARTITION).distinct().select(
-        *PARTITION,
-        F.lit(None).cast("date").alias("conversion_date"),
-        F.lit(None).cast("string").alias("transaction_id"),
-        F.lit(0).cast("long").alias("conversions"),
-        F.lit(None).cast("double").alias("revenue"),
-        F.lit(True).alias("_marker"),
-    )
-    return conv.unionByName(markers)
-
-
-def session_counts(fragments: DataFrame) -> DataFrame:
-    """Sessions and distinct users per tenant and session start date."""
-    sessions = (
-        fragments.where(F.col("session_id").isNotNull())
-        .groupBy("client_name", "user_pseudo_id", "session_id")
-        .agg(F.min("start").alias("_start"))
-    )
-    return sessions.groupBy("client_name", to_utc_date("_start").alias("session_date")).agg(
-        F.count(F.lit(1)).alias("sessions"), F.countDistinct("user_pseudo_id").alias("users")
-    )
-
-
-def revenue_tally(fragments: DataFrame) -> DataFrame:
-    """Conversions, transactions and revenue per tenant and conversion date."""
-    return (
-        fragments.where(~F.col("_marker"))
-        .groupBy("client_name", "conversion_date")
-        .agg(
-            F.sum("conversions").alias("conversions"),
-            F.countDistinct("transaction_id").alias("transactions"),
-            F.sum("revenue").alias("revenue"),
-        )
-    )
-
-
-def _rewrite(df: DataFrame, path: str) -> None:
-    """Replace exactly the partitions present in ``df``."""
-    (
-        df.repartitionByRange(*PARTITION)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITION)
-        .parquet(path)
+    """Conversion counts and revenue per day, kind of shard, conversion date and transaction id."""
+    conversions = rows.where(F.col("event_name").isin(*CONVERSION_EVENT_NAMES))
+    return conversions.groupBy(*DAY, "daily", to_utc_date("event_timestamp").alias("conversion_date"), "transaction_id").agg(
+        F.count(F.lit(1)).alias("conversions"), F.sum("revenue").alias("revenue")
     )
 
 
 class StreamStager:
-    """Owns the stream's checkpoint, staged table and tally tables under ``root``."""
+    """Owns the stream's checkpoint and tables under ``root``."""
 
     def __init__(self, spark: SparkSession, tenants: DataFrame, root: str):
         self.spark = spark
         self.tenants = tenants
         self.root = root
-        self.staged_path = f"{root}/staged"
-        self.sessions_path = f"{root}/session_fragments"
-        self.revenue_path = f"{root}/revenue_fragments"
-        self.checkpoint = f"{root}/checkpoint"
 
-    def _stored(self, schema) -> DataFrame | None:
-        if not path_exists(self.spark, self.staged_path):
-            return None
-        return self.spark.read.schema(schema).parquet(self.staged_path)
+    def write(self, name: str, batch_id: int, df: DataFrame) -> None:
+        columns = [part.split()[0] for part in TABLES[name].split(", ")]
+        df.select(*columns).write.mode("overwrite").parquet(f"{self.root}/{name}/batch={batch_id}")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        flat = staging.flatten_events(batch)
-        rows = staging.attach_tenants(flat, self.tenants).select(*STREAM_STAGED_COLUMNS).withColumn(
-            "_batch", F.lit(batch_id).cast("long")
-        )
-        rows = rows.checkpoint(eager=True)
-        touched = rows.select(*PARTITION).distinct()
-        stored = self._stored(rows.schema)
-        if stored is not None:
-            keep = stored.join(touched, PARTITION, "left_semi").where(F.col("_batch") != batch_id)
-            rows = keep.unionByName(rows)
-        merged = resolve_shards(rows).checkpoint(eager=True)
-        (
-            merged.repartitionByRange(*PARTITION, "event_timestamp")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*PARTITION)
-            .parquet(self.staged_path)
-        )
-        _rewrite(session_fragments(merged), self.sessions_path)
-        _rewrite(revenue_fragments(merged), self.revenue_path)
+        rows = staging.attach_tenants(staging.flatten_events(batch), self.tenants).withColumn("daily", shard_is_daily("shard"))
+        rows = stored(rows.select(*STREAM_STAGED_COLUMNS, "daily"))
+        self.write("days", batch_id, rows.select(*DAY, "daily").distinct().coalesce(1))
+        self.write("staged", batch_id, rows)
+        self.write("sessions", batch_id, session_fragments(rows))
+        self.write("revenue", batch_id, revenue_fragments(rows))
 
     def run(self, events_path: str, files_per_trigger: int | None = None) -> None:
         """Process everything available now, then stop (resumable from the checkpoint)."""
@@ -176,35 +86,26 @@ class StreamStager:
             stream = reader.parquet(events_path)
         query = (
             stream.writeStream.foreachBatch(self.process)
-            .option("checkpointLocation", self.checkpoint)
+            .option("checkpointLocation", f"{self.root}/checkpoint")
             .trigger(availableNow=True)
             .start()
         )
         query.awaitTermination()
 
-    def _read(self, path: str, columns: list[str], empty: DataFrame) -> DataFrame:
-        if not path_exists(self.spark, path):
-            return empty.select(*columns)
-        return self.spark.read.schema(empty.schema).parquet(path).select(*columns)
+    def table(self, name: str) -> DataFrame:
+        """All batches of a table, as it was written."""
+        if not path_exists(self.spark, f"{self.root}/{name}"):
+            return self.spark.createDataFrame([], TABLES[name])
+        return self.spark.read.schema(TABLES[name]).parquet(f"{self.root}/{name}").drop("batch")
 
+    def current(self, name: str) -> DataFrame:
+        """A table without the intraday rows of days that have a daily shard.
 
-def _empty(spark: SparkSession, ddl: str) -> DataFrame:
-    return spark.createDataFrame([], ddl)
-
-
-STAGED_DDL = (
-    "client_name string, event_timestamp bigint, event_date string, event_date_parsed date, "
-    "event_name string, user_pseudo_id string, session_id bigint, source string, medium string, "
-    "campaign string, revenue double, currency string, transaction_id string, gclid string, "
-    "country string, device_category string, shard string, _batch bigint"
-)
-SESSION_FRAGMENTS_DDL = (
-    "user_pseudo_id string, session_id bigint, start bigint, client_name string, event_date_parsed date"
-)
-REVENUE_FRAGMENTS_DDL = (
-    "conversion_date date, transaction_id string, conversions bigint, revenue double, _marker boolean, "
-    "client_name string, event_date_parsed date"
-)
+        Those days are a small set (tenants x days), and an anti join needs no tenant-day in one place.
+        """
+        with_daily = broadcast_if_small(self.table("days").where("daily").select(*DAY).distinct())
+        rows = self.table(name)
+        return rows.where("daily").unionByName(rows.where("NOT daily").join(with_daily, DAY, "left_anti"))
 
 
 def run_stream(spark: SparkSession, events_path: str, tenants: DataFrame, root: str) -> StreamStager:
@@ -215,16 +116,19 @@ def run_stream(spark: SparkSession, events_path: str, tenants: DataFrame, root:
 
 def stream_stage_events(stager: StreamStager) -> DataFrame:
     """The continuously staged events (daily rows, or intraday rows of days without a daily shard)."""
-    return stager._read(stager.staged_path, STREAM_STAGED_COLUMNS, _empty(stager.spark, STAGED_DDL))
+    return stager.current("staged").select(*STREAM_STAGED_COLUMNS)
 
 
 def stream_session_counts(stager: StreamStager) -> DataFrame:
     """Live sessions and users per tenant and session date."""
-    empty = _empty(stager.spark, SESSION_FRAGMENTS_DDL)
-    return session_counts(stager._read(stager.sessions_path, empty.columns, empty))
+    sessions = stager.current("sessions").groupBy("client_name", "user_pseudo_id", "session_id").agg(F.min("start").alias("_start"))
+    return sessions.groupBy("client_name", to_utc_date("_start").alias("session_date")).agg(
+        F.count(F.lit(1)).alias("sessions"), F.countDistinct("user_pseudo_id").alias("users")
+    )
 
 
 def stream_tenant_revenue(stager: StreamStager) -> DataFrame:
     """Live conversions, transactions and revenue per tenant and conversion date."""
-    empty = _empty(stager.spark, REVENUE_FRAGMENTS_DDL)
-    return revenue_tally(stager._read(stager.revenue_path, empty.columns, empty))
+    return stager.current("revenue").groupBy("client_name", "conversion_date").agg(
+        F.sum("conversions").alias("conversions"), F.countDistinct("transaction_id").alias("transactions"), F.sum("revenue").alias("revenue")
+    )

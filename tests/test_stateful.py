@@ -16,6 +16,7 @@ from marketlens.plans.deliveries import upsert_ad_deliveries
 from marketlens.plans.incremental import refresh_staged_events
 from marketlens.plans.layers import LAYOUT, Layers
 from marketlens.plans.refresh import DailyRun
+from marketlens.sources import tables
 from marketlens.streaming.staging import (
     StreamStager,
     stream_session_counts,
@@ -179,6 +180,27 @@ def test_stream_staging_independent_of_arrival_order(spark, small, tmp_path, int
     assert same(stream_stage_events(stager), got)
 
 
+def test_stream_replays_a_stopped_batch(spark, small, tmp_path, monkeypatch):
+    L = Layers(spark, small)
+    stager = StreamStager(spark, L.tenants, str(tmp_path / "stream"))
+    whole = stager.write
+
+    def stopped(name, batch_id, df):
+        whole(name, batch_id, df.sample(0.5, seed=1) if name == "sessions" else df)
+        if name == "sessions":
+            raise InterruptedError(name)
+
+    monkeypatch.setattr(stager, "write", stopped)
+    with pytest.raises(Exception, match="InterruptedError"):
+        stager.run(tables.table_path(small, "web_events"))
+    monkeypatch.undo()
+    stager.run(tables.table_path(small, "web_events"))
+    con = duckdb_connection(small)
+    for name, result in (("stream_stage_events", stream_stage_events), ("stream_session_counts", stream_session_counts), ("stream_tenant_revenue", stream_tenant_revenue)):
+        _, missing, extra = diff(result(stager), con, duckdb_sql.query_sql(name))
+        assert not missing and not extra, name
+
+
 def test_registered_queries_cover_the_jobs():
     names = [n for n in dir(jobs) if not n.startswith("_")]
     assert "campaign_daily_roas" in names and "daily_refresh" in names
