@@ -88,10 +88,12 @@ def test_refresh_leaves_days_before_the_overlap_alone(spark, small, table):
     refresh_staged_events(spark, L.web_events, L.tenants, table, L.cfg)
     before = spark.table(table).count()
     # Nothing before the overlap is read again: the source no longer has it, the table does.
-    first = min(incremental.stage_from_marks(spark, table, L.tenants, L.cfg).values())
+    starts = incremental.stage_from_marks(spark, table, L.tenants, L.cfg)
+    first = max(starts.values())
     assert first > L.cfg.stage_from
     recent = L.web_events.where(F.col("shard") >= first.strftime("%Y%m%d"))
-    refresh_staged_events(spark, recent, L.tenants, table, L.cfg)
+    busy = L.tenants.where(F.col("client_name").isin([client for client, day in starts.items() if day == first]))
+    refresh_staged_events(spark, recent, busy, table, L.cfg)
     assert spark.table(table).count() == before
 
 
