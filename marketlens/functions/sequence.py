@@ -32,17 +32,18 @@ def _with_summary(rows: DataFrame, summary: DataFrame, group_cols: list[str]) ->
 
 
 def sequence_within_groups(
-    df: DataFrame, group_cols: list[str], time_col: str, ties: list[Column], number_col: str, previous_col: str
+    df: DataFrame, group_cols: list[str], time_col: str, ties: list[Column], number_col: str, previous_col: str, value: str | None = None
 ) -> DataFrame:
     """Number each group's rows from 1 by ``time_col`` (NULL first), then ``ties``.
 
-    ``previous_col`` is the time of the row before, NULL for the first row.
+    ``previous_col`` is the column ``value`` (by default the time) of the row before, NULL for the first row.
     """
+    value = value or time_col
     local = Window.partitionBy(*group_cols, "_block").orderBy(F.col(time_col).asc_nulls_first(), *ties)
     numbered = stored(
-        in_hours(df, time_col).withColumns({"_local": F.row_number().over(local), "_before": F.lag(time_col).over(local)})
+        in_hours(df, time_col).withColumns({"_local": F.row_number().over(local), "_before": F.lag(value).over(local)})
     )
-    blocks = numbered.groupBy(*group_cols, "_block").agg(F.count(F.lit(1)).alias("_rows"), F.max(time_col).alias("_last"))
+    blocks = numbered.groupBy(*group_cols, "_block").agg(F.count(F.lit(1)).alias("_rows"), F.max_by(value, "_local").alias("_last"))
     across = Window.partitionBy(*group_cols).orderBy("_block")
     offsets = blocks.select(
         *group_cols,

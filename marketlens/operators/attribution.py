@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.sequence import running_sums
+from marketlens.functions.sequence import running_sums, sequence_within_groups
 from marketlens.operators.sessions import SESSION_KEY
 from marketlens.sources.sinks import stored
 
@@ -128,3 +130,67 @@ def conversion_paths(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
         (F.col("c_total") - F.col("c")).cast("long").alias("conversions_after"),
         (F.col("s_total") - F.col("s")).alias("linear_credit"),
     )
+
+
+def channel_steps(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
+    """How often users of a tenant go from one channel to the next, and how often that session converts.
+
+    A conversion ends a path; the session after it starts a new one, as the first session of a user does.
+    Such steps have no ``origin``.
+    """
+    sold = conversions.select(*SESSION_KEY).distinct().withColumn("converted", F.lit(True))
+    visits = (
+        sessions.where("user_pseudo_id IS NOT NULL")
+        .select(*SESSION_KEY, "session_start_timestamp", "channel_grouping")
+        .join(sold, SESSION_KEY, "left")
+        .select(*USER, "session_id", "session_start_timestamp", F.struct("channel_grouping", F.coalesce("converted", F.lit(False)).alias("converted")).alias("visit"))
+    )
+    ordered = sequence_within_groups(visits, USER, "session_start_timestamp", [F.col("session_id")], "number", "before", value="visit")
+    origin = F.when(~F.col("before.converted"), F.col("before.channel_grouping"))
+    return ordered.groupBy("client_name", origin.alias("origin"), "visit.channel_grouping").agg(
+        F.count(F.lit(1)).alias("steps"), F.count_if("visit.converted").alias("converted")
+    )
+
+
+def removal_effects(steps: pd.DataFrame) -> pd.DataFrame:
+    """The effect of each channel of one tenant, from its row per pair of channels."""
+    channels = sorted(steps["channel_grouping"].unique())
+    at = {channel: i for i, channel in enumerate(channels)}
+    start = np.zeros(len(channels))
+    onward = np.zeros((len(channels), len(channels)))
+    visits, sold = np.zeros(len(channels)), np.zeros(len(channels))
+    for origin, channel, count, converted in steps[["origin", "channel_grouping", "steps", "converted"]].itertuples(index=False):
+        (start if pd.isna(origin) else onward[at[origin]])[at[channel]] += count
+        visits[at[channel]] += count
+        sold[at[channel]] += converted
+    # Every session is left once: for a conversion, another channel, or good.
+    start, onward, success = start / start.sum(), onward / visits[:, None], sold / visits
+
+    def reached(open_channels: np.ndarray) -> float:
+        return float(start * open_channels @ np.linalg.solve(np.eye(len(channels)) - onward * open_channels, success))
+
+    total = reached(np.ones(len(channels)))
+    effect = np.full(len(channels), np.nan)
+    if sold.any():
+        effect = np.array([1 - reached(np.arange(len(channels)) != i) / total for i in range(len(channels))])
+    credit = sold.sum() * effect / effect.sum()
+    return pd.DataFrame(
+        {
+            "client_name": steps["client_name"].iloc[0],
+            "channel_grouping": channels,
+            "sessions": visits.astype(int),
+            "removal_effect": effect,
+            "credited_conversions": credit,
+        }
+    )
+
+
+def channel_removal_effect(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
+    """The share of conversions that each tenant would lose without a channel, and the conversions it earns by that.
+
+    Paths of users who never convert count too. They are summed up as a random walk over channels, whose
+    steps are as likely as they are frequent; without a channel, a walk that enters it is lost. Only the
+    counts per pair of channels leave Spark's own operators. Both values are NULL for tenants without conversions.
+    """
+    schema = "client_name string, channel_grouping string, sessions long, removal_effect double, credited_conversions double"
+    return channel_steps(sessions, conversions).groupBy("client_name").applyInPandas(removal_effects, schema)

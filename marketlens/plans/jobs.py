@@ -29,6 +29,7 @@ from marketlens.operators import (
     pacing,
     portfolio,
     quality,
+    reconciliation,
     sessions as session_ops,
     staging,
 )
@@ -503,6 +504,20 @@ def multi_touch_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribution.multi_touch_paths(L.sessions, L.conversions)
 
 
+def channel_removal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many conversions each tenant would lose without each channel."""
+    from marketlens.operators import attribution
+
+    L = Layers(spark, data_dir)
+    return attribution.channel_removal_effect(L.sessions, L.conversions)
+
+
+def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much reported conversion revenue never reaches the campaign mart, and why."""
+    L = Layers(spark, data_dir)
+    return reconciliation.revenue_reconciliation(L.web_events, L.sessions, L.tenants, L.cfg)
+
+
 def conversion_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     from marketlens.operators import attribution
 

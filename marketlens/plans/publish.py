@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.config import RunConfig
-from marketlens.operators import alerts, dashboards, industries, portfolio, registry, uploads
+from marketlens.operators import alerts, dashboards, industries, portfolio, profile_history, registry, uploads
 from marketlens.plans.layers import LAYOUT, Layers
 from marketlens.sources.sinks import dataset_slug, shared_dir, write_partitioned
+from marketlens.sources.storage import written_at
 
 BACKFILL_DATE = "2026-12-15"
 
@@ -78,3 +79,22 @@ def tenant_run_record(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{shared_dir(spark)}/run_records/{dataset_slug(data_dir)}"
     record.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(path)
     return spark.read.schema(record.schema).parquet(path).where(F.col("run_date") == F.lit(L.cfg.as_of)).select(*record.columns)
+
+
+def merge_user_profiles(spark: SparkSession, snapshots: DataFrame, folder: str) -> DataFrame:
+    """Merge ``snapshots`` into the profile history kept in ``folder`` and return the stored history.
+
+    Two copies take turns: a merge reads the newer one and replaces the older, so a merge that stops
+    leaves the history as it was.
+    """
+    copies = [f"{folder}/{name}" for name in ("even", "odd")]
+    older, newer = sorted(copies, key=lambda path: written_at(spark, path))
+    history = spark.read.parquet(newer) if written_at(spark, newer) else None
+    merged = profile_history.merge_profiles(history, snapshots)
+    merged.write.mode("overwrite").parquet(older)
+    return spark.read.schema(merged.schema).parquet(older).select(*profile_history.HISTORY_COLUMNS)
+
+
+def user_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's device and country over time, kept as a table that further snapshots are merged into."""
+    return merge_user_profiles(spark, Layers(spark, data_dir).web_users, f"{shared_dir(spark)}/user_profile_history/{dataset_slug(data_dir)}")

@@ -29,3 +29,10 @@ def input_version(spark: SparkSession, path: str) -> str:
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     content = fs.getContentSummary(p)
     return f"{content.getLength()}-{content.getFileCount()}-{fs.getFileStatus(p).getModificationTime()}"
+
+
+def written_at(spark: SparkSession, path: str) -> int:
+    """When the table in ``path`` was completed, in milliseconds; 0 if it is missing or incomplete."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    fs = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(done).getModificationTime() if fs.exists(done) else 0
