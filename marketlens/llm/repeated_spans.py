@@ -124,14 +124,51 @@ def anchor_batches(anchor: np.ndarray, members: np.ndarray) -> list[np.ndarray]:
     return np.split(members, starts[1:][np.diff(starts // COMPARED_SEGMENTS) > 0])
 
 
-def covered_starts(table: pa.Table) -> pa.Table:
-    """For one bucket's segments, which of their strings a smaller id holds: a bit for each start, by part."""
+def places_of(first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The places of all bytes of the segments that start at ``first``, one segment after the other."""
+    return np.arange(size.sum()) + np.repeat(first - np.cumsum(size) + size, size)
+
+
+def padded(segments: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Segments that lie one after the other as rows of equal width."""
+    block = np.zeros((len(size), LONGEST), np.uint8)
+    block[np.arange(LONGEST) < size[:, None]] = segments
+    return block
+
+
+def distinct(block: np.ndarray, size: np.ndarray, doc_id: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An example of each distinct segment, the number of every segment's own, and the smallest id that holds each."""
+    keyed = np.ascontiguousarray(np.column_stack([block, size.astype(np.uint8)])).view(f"V{LONGEST + 1}").ravel()
+    _, sample, member = np.unique(keyed, return_index=True, return_inverse=True)
+    least = np.full(len(sample), NO_ID)
+    np.minimum.at(least, member, doc_id)
+    return sample, member, least
+
+
+def held_before(data: np.ndarray, first: np.ndarray, size: np.ndarray, anchor: np.ndarray, doc_id: np.ndarray) -> np.ndarray:
+    """Which segments of a part are whole in another of its documents with a smaller id."""
+    _, kind, count = np.unique(anchor, return_inverse=True, return_counts=True)
+    again = np.flatnonzero(count[kind] > 1)
+    block = padded(data[places_of(first[again], size[again])], size[again])
+    _, member, least = distinct(block, size[again], doc_id[again])
+    held = np.zeros(len(first), bool)
+    held[again] = least[member] < doc_id[again]
+    return held
+
+
+def covered_starts(key: tuple, table: pa.Table) -> pa.Table:
+    """For one bucket's segments, which of their strings a smaller id holds: a bit for each start, by part.
+
+    Bucket -1 has the segments of which that is known for all starts.
+    """
+    if key[0].as_py() < 0:
+        starts = [np.frombuffer(size, np.uint8).astype(np.uint64) - np.uint64(MATCH - 1) for size in table["lengths"].to_pylist()]
+        bits = [((np.uint64(1) << count) - np.uint64(1)).tobytes() for count in starts]
+        return pa.table({"part": table["part"], "runs": table["runs"], "bits": pa.array(bits, pa.binary())})
     rows, lengths, ids, runs, anchors, blocks = np.arange(table.num_rows), [], [], [], [], []
     for text, size, doc_ids, run, anchor in zip(*(table[c].to_pylist() for c in SEGMENTS), strict=True):
         size = np.frombuffer(size, np.uint8)
-        block = np.zeros((len(size), LONGEST), np.uint8)
-        block[np.arange(LONGEST) < size[:, None]] = np.frombuffer(zstandard.decompress(text), np.uint8)
-        blocks.append(block)
+        blocks.append(padded(np.frombuffer(zstandard.decompress(text), np.uint8), size))
         lengths.append(size)
         ids.append(np.frombuffer(doc_ids, np.int64))
         runs.append(np.frombuffer(run, np.int32))
@@ -139,10 +176,7 @@ def covered_starts(table: pa.Table) -> pa.Table:
     part = np.repeat(rows, [len(x) for x in lengths])
     block, length, doc_id, run, anchor = (np.concatenate(x) for x in (blocks, lengths, ids, runs, anchors))
     # Equal segments are one member of the collection, under their smallest id.
-    keyed = np.ascontiguousarray(np.column_stack([block, length])).view(f"V{LONGEST + 1}").ravel()
-    _, sample, member = np.unique(keyed, return_index=True, return_inverse=True)
-    least = np.full(len(sample), NO_ID)
-    np.minimum.at(least, member, doc_id)
+    sample, member, least = distinct(block, length, doc_id)
     holders = np.repeat(least[:, None], STARTS, axis=1)
     # Only segments that differ but share an anchor can have strings in common.
     _, kind, count = np.unique(anchor[sample], return_inverse=True, return_counts=True)
@@ -193,25 +227,30 @@ def shared_anchors(key: tuple, table: pa.Table) -> pa.Table:
 
 
 def deal_segments(buckets: int):
-    """The segments of one part whose anchors other documents hold too."""
+    """The segments of one part whose anchors other documents hold too.
+
+    Of equal ones only those of the smallest id are compared with other parts, so a passage that very many
+    documents share costs its bucket little more than one segment per part.
+    """
 
     def deal(_: tuple, parts: pa.Table, answers: pa.Table) -> pa.Table:
         [row] = parts.to_pylist()
         data, ends = unpack(row)
         hashes, owner, first, last = anchored_runs(data, ends)
         run = np.flatnonzero(np.isin(entries_of(hashes, owner), joined(answers)))
+        ids = np.array([NO_ID if i is None else i for i in row["doc_ids"]], np.int64)
+        sizes = last - first + MATCH
+        held = held_before(data, first[run], sizes[run], hashes[run], ids[owner[run]])
+        rows = [(b"", sizes[run[held]].astype(np.uint8).tobytes(), b"", run[held].astype(np.int32).tobytes(), b"")]
+        run = run[~held]
         bucket = (hashes[run] >> np.uint64(16)) * np.uint64(buckets) >> np.uint64(32)
         order = np.argsort(bucket, kind="stable")
         run, bucket = run[order], bucket[order]
-        ids = np.array([NO_ID if i is None else i for i in row["doc_ids"]], np.int64)
-        rows = []
         for own in np.split(run, np.flatnonzero(np.diff(bucket.astype(np.int64))) + 1) if len(run) else []:
-            size = last[own] - first[own] + MATCH
-            at = np.arange(size.sum()) + np.repeat(first[own] - np.cumsum(size) + size, size)
-            rows.append((zstandard.compress(data[at].tobytes(), 1), size.astype(np.uint8).tobytes(), ids[owner[own]].tobytes(), own.astype(np.int32).tobytes(), hashes[own].astype(np.uint32).tobytes()))
-        columns = list(zip(*rows)) or [()] * len(SEGMENTS)
-        dealt = {"bucket": pa.array(np.unique(bucket).astype(np.int32)), "part": pa.array([row["part"]] * len(rows), pa.int64())}
-        return pa.table(dealt | {name: pa.array(column, pa.binary()) for name, column in zip(SEGMENTS, columns)})
+            text = zstandard.compress(data[places_of(first[own], sizes[own])].tobytes(), 1)
+            rows.append((text, sizes[own].astype(np.uint8).tobytes(), ids[owner[own]].tobytes(), own.astype(np.int32).tobytes(), hashes[own].astype(np.uint32).tobytes()))
+        dealt = {"bucket": pa.array([-1, *np.unique(bucket).tolist()], pa.int32()), "part": pa.array([row["part"]] * len(rows), pa.int64())}
+        return pa.table(dealt | {name: pa.array(column, pa.binary()) for name, column in zip(SEGMENTS, zip(*rows))})
 
     return deal
 
@@ -259,7 +298,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     segments = parts.groupBy("part").cogroup(shared.groupBy("part")).applyInArrow(
         deal_segments(buckets), "bucket int, part long, " + ", ".join(f"{name} binary" for name in SEGMENTS)
     )
-    covered = segments.groupBy("bucket").applyInArrow(covered_starts, "part long, runs binary, bits binary")
+    covered = segments.groupBy("bucket", own_part.alias("own")).applyInArrow(covered_starts, "part long, runs binary, bits binary")
     return parts.groupBy("part").cogroup(covered.groupBy("part")).applyInArrow(
         cut_documents, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )

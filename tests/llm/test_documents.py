@@ -153,6 +153,17 @@ def test_repeated_spans(make, rows):
     assert Counter(tuple(r)[:4] + (bytes(r.kept),) for r in repeated_spans.remove_repeats(make(rows)).collect()) == want
 
 
+def test_common_passages_are_compared_once_per_part():
+    """Of many documents of a part with one passage, only that of the smallest id sends it on."""
+    passage = " ".join(f"word{i}" for i in range(40)).encode()
+    texts = [b"%d " % i + passage for i in range(50)]
+    data, ends = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([len(t) for t in texts])
+    hashes, owner, first, last = repeated_spans.anchored_runs(data, ends)
+    ids = np.array([7, *range(100, 149)])[owner]
+    held = repeated_spans.held_before(data, first, last - first + repeated_spans.MATCH, hashes, ids)
+    assert not held[ids == 7].any() and np.count_nonzero(~held[ids != 7]) <= 2 * 49
+
+
 def test_anchor_batches_keep_anchors_whole(monkeypatch):
     monkeypatch.setattr(repeated_spans, "COMPARED_SEGMENTS", 5)
     anchor = np.array([3, 0, 1, 0, 3, 2, 0, 1, 2, 2, 3, 4, 0, 0, 0])
