@@ -1,14 +1,13 @@
 """Find credentials in texts and tell live ones from examples by who holds them.
 
-A credential that many owners hold is a documentation example or a shared
-snippet; one that only its owner holds looks live. The scan takes candidates
+A credential that many owners hold, or one owner in many repositories, is a
+documentation example or a shared snippet; others look live. The scan takes candidates
 from every text, counts for each candidate the distinct owners and the
 distinct repositories that hold it, and judges all its occurrences by that.
 
 Assignments, access keys and long hexadecimal runs are always reported, with
 the judgement beside them. Free-standing tokens of mixed letters and digits
-are too common to report by their looks: they count only while few owners hold
-them.
+are too common to report by their looks: they count only while they look live.
 """
 
 from __future__ import annotations
@@ -26,6 +25,7 @@ KINDS = {
     "token": (r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*[0-9])(?=[A-Z0-9_-]*[a-z])(?=[a-z0-9_-]*[A-Z])[A-Za-z0-9_-]{24,}", 0, 24, False),
 }
 MAX_OWNERS = 2
+MAX_REPOSITORIES = 50
 
 
 def matches(text: Column, kind: str) -> Column:
@@ -49,13 +49,13 @@ def matches(text: Column, kind: str) -> Column:
     return F.when(text.rlike(pattern), F.filter(found, lambda m: m["size"].isNotNull()))
 
 
-def scan_secrets(documents: DataFrame, owner: str = "source", max_owners: int = MAX_OWNERS) -> DataFrame:
+def scan_secrets(documents: DataFrame, owner: str = "source", max_owners: int = MAX_OWNERS, max_repositories: int = MAX_REPOSITORIES) -> DataFrame:
     """The secrets of every row of ``documents`` (``doc_id``, ``text`` and the ``owner`` column).
 
     Each distinct text of an owner counts as one of its repositories. Returns ``doc_id`` and ``spans``,
     an array in order of position and kind: ``start`` and ``end`` (code points, end exclusive),
     ``rank`` and ``kind``, ``owners`` and ``repositories`` that hold the secret, and ``live`` (at most
-    ``max_owners`` hold it). NULL and empty texts have no spans; a NULL owner is an owner of its own;
+    ``max_owners`` hold it, in at most ``max_repositories``). NULL and empty texts have no spans; a NULL owner is an owner of its own;
     repeated rows are scanned alike; other columns are ignored.
     """
     text = F.coalesce("text", F.lit(""))
@@ -80,7 +80,7 @@ def scan_secrets(documents: DataFrame, owner: str = "source", max_owners: int =
         .groupBy("secret", "owner").agg(F.count("*").alias("texts"))
         .groupBy(F.col("secret").alias("held")).agg(F.count("*").alias("owners"), F.sum("texts").alias("repositories"))
     )
-    live = F.col("owners") <= max_owners
+    live = (F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories)
     always = [kind for kind, rule in KINDS.items() if rule[3]]
     span = F.struct(
         (F.col("end") - F.col("size")).alias("start"),

@@ -17,8 +17,12 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
+import re
 import uuid
+import zlib
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +33,12 @@ from marketlens.llm.text import written
 MIN_REVISIT_BYTES = 1000
 RECORDS_PER_FILE = 5000
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+# The names of the header fields in version 1 and version 2, by their number.
+ARC_FIELDS = {
+    5: ["url", "ip-address", "archive-date", "content-type", "archive-length"],
+    10: ["url", "ip-address", "archive-date", "content-type", "result-code", "checksum", "location", "offset", "filename", "archive-length"],
+}
+DAMAGED = {"type": "damaged", "payload": b""}
 ARC_ROWS = (
     "record_id string, uri string, ip string, date string, content_type string, type string,"
     " http_header binary, payload binary, payload_digest string, block_digest string"
@@ -46,6 +56,14 @@ def digest(*parts: bytes) -> str:
     return "sha1:" + base64.b32encode(sha1.digest()).decode()
 
 
+def hexadecimal(label: str) -> str | None:
+    """A recorded SHA-1 in hexadecimal, whether it is written so or in base 32."""
+    value = label.lower().removeprefix("sha1:")
+    if re.fullmatch("[0-9a-f]{40}", value):
+        return value
+    return base64.b32decode(value, casefold=True).hex() if re.fullmatch("[a-z2-7]{32}", value) else None
+
+
 def split_http(block: bytes) -> tuple[bytes, bytes]:
     """HTTP header with its closing blank line, and payload; a block without HTTP is all payload."""
     if not block.startswith(b"HTTP/"):
@@ -54,46 +72,62 @@ def split_http(block: bytes) -> tuple[bytes, bytes]:
     return header + blank, payload
 
 
-def arc_documents(content: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
-    """Offset, header fields by name and bytes of each document of an ARC file.
+def arc_documents(archive: BinaryIO) -> Iterator[tuple[int, dict[str, str], bytes] | None]:
+    """Offset, header fields by name and bytes of each document of an ARC file; None for what cannot be read.
 
     Fields are split from the right, so a URL may hold spaces. A version block may come again, as in
-    files put together from several. A file cut short ends with the last whole document.
+    files put together from several. After a damaged header line the next valid one counts.
     """
-    fields = ["url", "ip-address", "archive-date", "content-type", "archive-length"]
-    at = 0
-    while at < len(content):
-        if content[at : at + 1] in b"\r\n":
-            at += 1
+    fields, after, lost = ARC_FIELDS[5], 0, False
+    while line := archive.readline():
+        at, after = after, after + len(line)
+        header = line.decode("utf-8", "replace").strip("\r\n")
+        if not header:
             continue
-        end = content.find(b"\n", at)
-        line = content[at : end if end >= 0 else None].decode("utf-8", "replace").rstrip("\r")
         # A version block's own line already has the fields that the block goes on to name.
-        count = len(fields)
-        if line.startswith("filedesc:"):
-            count = 10 if line.count(" ") >= 9 else 5
-        values = line.rsplit(" ", count - 1)
-        start, size = end + 1, int(values[-1])
-        if end < 0 or start + size > len(content):
+        version_block = header.startswith("filedesc:")
+        if version_block:
+            fields = ARC_FIELDS[10 if header.count(" ") >= 9 else 5]
+        values = dict(zip(fields, header.rsplit(" ", len(fields) - 1)))
+        size, day = values.get("archive-length", ""), values.get("archive-date", "")
+        if not (size.isdecimal() and day.isdecimal() and len(day) >= 8):
+            if not lost:
+                yield None
+            lost = True
+            continue
+        document = archive.read(int(size))
+        if len(document) < int(size):
+            yield None
             return
-        document = content[start : start + size]
-        if line.startswith("filedesc:"):
-            fields = document.decode("utf-8", "replace").splitlines()[1].lower().split(" ")
-        yield at, dict(zip(fields, values, strict=True)), document
-        at = start + size
+        if version_block:
+            named = document.decode("utf-8", "replace").lower().splitlines()[1:2]
+            if named and len(named[0].split(" ")) == len(fields) and {*ARC_FIELDS[5]} <= {*named[0].split(" ")}:
+                fields = named[0].split(" ")
+        after, lost = after + int(size), False
+        yield at, values, document
 
 
 def files(spark: SparkSession, path: str, parse, schema: str) -> DataFrame:
-    """The records that ``parse(name, content)`` finds in each file below ``path``, gzipped or not."""
+    """The records that ``parse(name, archive)`` finds in each file below ``path``, gzipped or not.
+
+    Files are unpacked while they are read, a record at a time. What cannot be read, a None of ``parse`` or
+    the end of a damaged gzip file, becomes a row of type ``damaged`` without other values.
+    """
     names = [part.strip().split(" ")[0] for part in schema.split(",")]
 
+    def records(name: str, content: bytes) -> Iterator[dict]:
+        packed = io.BytesIO(content)
+        try:
+            for record in parse(name, gzip.GzipFile(fileobj=packed) if content[:2] == b"\x1f\x8b" else packed):
+                yield record or DAMAGED
+        except (EOFError, gzip.BadGzipFile, zlib.error):
+            yield DAMAGED
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch["name"], batch["content"], strict=True):
-                data = content.as_py()
-                rows = parse(name.as_py(), gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data)
                 part, size = [], 0
-                for row in rows:
+                for row in records(name.as_py(), content.as_py()):
                     part.append(row)
                     size += len(row["payload"])
                     if size > 8_000_000:
@@ -108,10 +142,14 @@ def files(spark: SparkSession, path: str, parse, schema: str) -> DataFrame:
 
 
 def read_arc(spark: SparkSession, path: str) -> DataFrame:
-    """The documents of ARC files of either version, described as WARC does."""
-
-    def parse(name: str, content: bytes) -> Iterator[dict]:
-        for offset, fields, document in arc_documents(content):
+    """The documents of ARC files of either version, described as WARC does; damaged stretches have type ``damaged``."""
+
+    def parse(name: str, archive: BinaryIO) -> Iterator[dict | None]:
+        for found in arc_documents(archive):
+            if found is None:
+                yield None
+                continue
+            offset, fields, document = found
             header, payload = split_http(document)
             day = fields["archive-date"].ljust(14, "0")
             yield {
@@ -135,9 +173,10 @@ def convert_archives(spark: SparkSession, arc_path: str, warc_path: str, rank: C
 
     Of responses with equal payloads of at least ``MIN_REVISIT_BYTES``, the one with the highest
     ``rank`` (a column over the rows of :func:`read_arc`; NULL is lowest, ties fall to the higher
-    identifier) keeps the payload and the others refer to it.
+    identifier) keeps the payload and the others refer to it. Damaged stretches are left out;
+    :func:`read_arc` counts them.
     """
-    documents = read_arc(spark, arc_path)
+    documents = read_arc(spark, arc_path).where("type != 'damaged'")
     repeatable = documents.where((F.col("type") == "response") & (F.octet_length("payload") >= MIN_REVISIT_BYTES))
     # Only payloads that occur again are looked up: a small table unless the crawl is full of copies.
     holders = written(
@@ -179,29 +218,42 @@ def write_archive(records: DataFrame, path: str, separator: str) -> None:
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """The records of the WARC files below ``path``; ``refers_to`` is the identifier that a revisit names.
 
-    ``payload_sha1`` is the recorded digest in hexadecimal: that of the full payload for revisits too.
+    ``payload_sha1`` is the recorded digest in hexadecimal: that of the full payload for revisits too. It is
+    NULL where none of this kind is recorded. Damaged stretches have type ``damaged``.
     """
 
-    def parse(_: str, content: bytes) -> Iterator[dict]:
-        at = content.find(b"WARC/")
-        while at >= 0:
-            end = content.index(b"\r\n\r\n", at)
-            lines = content[at:end].decode("utf-8", "replace").split("\r\n")[1:]
-            fields = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
-            start = end + 4
-            stop = start + int(fields["content-length"])
-            header, payload = split_http(content[start:stop])
+    def parse(_: str, archive: BinaryIO) -> Iterator[dict | None]:
+        lost = False
+        while line := archive.readline():
+            if not line.strip():
+                continue
+            fields = {}
+            if line.startswith(b"WARC/"):
+                while (line := archive.readline()).strip():
+                    name, _, value = line.decode("utf-8", "replace").partition(":")
+                    fields[name.lower()] = value.strip()
+            if not fields.get("content-length", "").isdecimal():
+                if not lost:
+                    yield None
+                lost = True
+                continue
+            size = int(fields["content-length"])
+            block = archive.read(size)
+            if len(block) < size:
+                yield None
+                return
+            lost = False
+            header, payload = split_http(block)
             yield {
-                "record_id": fields["warc-record-id"].strip("<>"),
-                "type": fields["warc-type"],
+                "record_id": fields.get("warc-record-id", "").strip("<>") or None,
+                "type": fields.get("warc-type"),
                 "uri": fields.get("warc-target-uri"),
-                "date": fields["warc-date"],
+                "date": fields.get("warc-date"),
                 "refers_to": fields.get("warc-refers-to", "").strip("<>") or None,
-                "payload_sha1": base64.b32decode(fields.get("warc-payload-digest", "").removeprefix("sha1:")).hex() or None,
+                "payload_sha1": hexadecimal(fields.get("warc-payload-digest", "")),
                 "http_header": header,
                 "payload": payload,
             }
-            at = content.find(b"WARC/", stop)
 
     return files(spark, path, parse, WARC_ROWS)
 

@@ -1,7 +1,11 @@
 """Secret scan, URL filter, quality scores and archives on small made-up inputs."""
 
+import base64
+import gzip
+import hashlib
 import random
 import string
+from collections import Counter
 
 from marketlens.llm import compression_quality, secret_scan, url_filter, web_archive
 
@@ -18,6 +22,8 @@ def test_secrets_by_ownership(make):
         assert (i, [("assign", start, start + 21, True)]) in got
     assert (9, [("token", 0, 27, True), ("access", 28, 49, True)]) in got and (9, [("assign", 0, 13, True)]) in got
     assert (10, []) in got and (11, []) in got
+    copied = make([(i, f"text {i} with {own}", "s1") for i in range(3)])
+    assert [[len(r.spans) for r in secret_scan.scan_secrets(copied, max_repositories=n).collect()] for n in (2, 3)] == [[0] * 3, [1] * 3]
 
 
 def test_url_rules_and_trees(spark):
@@ -97,3 +103,31 @@ def test_long_texts_train_the_quality_model(spark, make):
     scores = {r.doc_id: r.score for r in compression_quality.score_documents(make(rows), labels, training_bytes=100).collect()}
     assert all((scores[i] >= 0.5) == bool(i % 2) for i in range(40, 60))
     assert compression_quality.score_documents(make(rows).limit(0), labels).count() == 0
+
+
+def test_damaged_archives_lose_only_what_is_damaged(spark, tmp_path):
+    """Deliberately corrupted archives, made up for the test."""
+    head, body = "http://%s 192.0.2.1 20260801120000 text/html %s\n", "<p>one two\nthree 4</p>"
+    one = lambda name, size=len(body): head % (name, size) + body + "\n"
+    arcs = {
+        "line": one("a") + one("b", "x") + one("c"),
+        "block": "filedesc://x 0.0.0.0 20260801000000 text/plain 5\n1 0 \n" + one("d"),
+        "short": one("e") + one("f", 999),
+    }
+    (tmp_path / "arc").mkdir()
+    for name, text in arcs.items():
+        (tmp_path / "arc" / name).write_text(text)
+    packed = gzip.compress("".join(one(f"g{i}-{random.Random(i).random()}") for i in range(20_000)).encode())
+    (tmp_path / "arc" / "cut.gz").write_bytes(packed[: len(packed) // 2])
+    rows = web_archive.read_arc(spark, str(tmp_path / "arc")).collect()
+    read = [r.uri[7:] for r in rows if r.type == "resource"]
+    assert sorted(u for u in read if u[0] != "g") == ["a", "c", "d", "e"] and sum(u[0] == "g" for u in read) > 5000
+    assert sum(r.type == "damaged" for r in rows) == 3 and all(r.payload == body.encode() for r in rows if r.type == "resource")
+
+    sha1 = hashlib.sha1(b"abc")
+    record = "WARC/1.0\r\nWARC-Type: resource\r\nWARC-Payload-Digest: %s\r\nContent-Length: %s\r\n\r\nabc\r\n\r\n"
+    labels = [f"sha1:{sha1.hexdigest().upper()}", f"SHA1:{base64.b32encode(sha1.digest()).decode()}", "md5:12", ""]
+    texts = [record % (label, 3) for label in labels]
+    (tmp_path / "one.warc").write_bytes("".join([*texts[:2], record % ("", "?"), *texts[2:]]).encode())
+    found = Counter((r.type, r.payload_sha1) for r in web_archive.read_warc(spark, str(tmp_path / "one.warc")).collect())
+    assert found == {("resource", sha1.hexdigest()): 2, ("resource", None): 2, ("damaged", None): 1}
