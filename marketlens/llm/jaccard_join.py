@@ -8,10 +8,11 @@ a and b reach a similarity s only if they share at least s * max(a, b) n-grams:
 1. Columns are dealt to tasks by hash. Each finds the n-grams that more than
    one document holds; a document that shares too few of its own leaves here.
 2. Similar documents must also share one of the first few shared n-grams in a
-   common order. Those tie the rest together into families, which are small
-   unless the corpus holds many variants of one text.
-3. Each family is multiplied in blocks of rows, and overlaps below the bound are
-   dropped. A large family is cut into blocks that are compared two at a time.
+   common order. Those tie the rest together into families. The rarest n-grams
+   come first, so a passage that many documents quote ties none of them, and a
+   family is small unless the corpus holds many variants of one text.
+3. Each family is multiplied some rows at a time, and overlaps below the bound
+   are dropped. A large family is cut into blocks that are compared two at a time.
 
 Equal sets are one row of the matrix throughout.
 """
@@ -24,11 +25,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import connected_components
-from marketlens.llm.packing import slices
+from marketlens.llm.packing import SLICE_ROWS, slices
 from marketlens.llm.text import read_table, stored, without
 
 WORDS = 5
@@ -69,20 +71,36 @@ def shingles(texts: pa.Array, width: int = WORDS) -> np.ndarray:
     return np.unique(grams >> np.uint64(OWNER_BITS) << np.uint64(OWNER_BITS) | owner.astype(np.uint64))
 
 
+def packed(entries: np.ndarray) -> bytes:
+    """Sorted (hash, owner) entries in little space: the steps between hashes, byte by byte, compressed."""
+    if not len(entries):
+        return b""
+    hashes = entries >> np.uint64(OWNER_BITS)
+    steps = np.diff(hashes, prepend=np.uint64(0)) << np.uint64(OWNER_BITS) | entries & np.uint64(SHARED_MARK)
+    return zstandard.compress(np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 8).T).tobytes(), 1)
+
+
+def unpacked(data: bytes | None) -> np.ndarray:
+    if not data:
+        return np.zeros(0, np.uint64)
+    steps = np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+    return np.cumsum(steps >> np.uint64(OWNER_BITS), dtype=np.uint64) << np.uint64(OWNER_BITS) | steps & np.uint64(SHARED_MARK)
+
+
 def deal_entries(entries: np.ndarray, buckets: int) -> tuple[bytes, list[bytes]]:
     """Sorted (hash, owner) entries of one part: those known to be shared within it, and what each bucket gets.
 
-    A hash that several owners of a part hold is sent on once, with a mark instead of its owner, so a
-    common passage costs each bucket one entry per part.
+    A hash that several owners of a part hold is sent on once, so a common passage costs each bucket one
+    entry per part. Instead of an owner it has a mark: ``SLICE_ROWS`` and the number of owners.
     """
     grams = entries >> np.uint64(OWNER_BITS)
-    again = np.append(grams[1:] == grams[:-1], False)[: len(grams)]
-    later = np.append(False, again[:-1])[: len(grams)]
-    marked = entries[again & ~later] | np.uint64(SHARED_MARK)
-    sent = np.sort(np.concatenate([entries[~(again | later)], marked]))
+    first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])[: len(grams)])
+    owners = np.diff(first, append=len(grams))
+    marks = np.minimum(SLICE_ROWS + owners, SHARED_MARK).astype(np.uint64)
+    sent = np.where(owners > 1, grams[first] << np.uint64(OWNER_BITS) | marks, entries[first])
     bucket = (sent >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
     cuts = np.searchsorted(bucket, np.arange(buckets + 1))
-    return entries[again | later].tobytes(), [sent[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
+    return packed(entries[np.repeat(owners > 1, owners)]), [packed(sent[a:b]) for a, b in zip(cuts, cuts[1:])]
 
 
 def deal_columns(documents: DataFrame, buckets: int) -> DataFrame:
@@ -124,35 +142,57 @@ def deal_columns(documents: DataFrame, buckets: int) -> DataFrame:
     return rows.mapInArrow(deal, schema)
 
 
-def joined(table: pa.Table, column: str = "entries") -> np.ndarray:
-    return np.frombuffer(b"".join(x.as_py() for x in table[column]), np.uint64)
+def joined(table: pa.Table) -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.uint64), *(unpacked(x.as_py()) for x in table["entries"])])
+
+
+def frequency_class(holders: np.ndarray) -> np.ndarray:
+    """Numbers of holders as bytes, on a scale of six steps for each doubling."""
+    return np.minimum(6 * np.log2(holders), 255).astype(np.uint8)
 
 
 def shared_columns(table: pa.Table) -> pa.Table:
-    """Of one bucket's entries, those whose n-gram another document holds too, by part."""
-    entries = joined(table)
-    part = np.repeat(np.arange(table.num_rows), [len(x.as_py()) // 8 for x in table["entries"]])
+    """Of one bucket's entries, those whose n-gram another part holds too, by part, with how frequent it is."""
+    blocks = [unpacked(x.as_py()) for x in table["entries"]]
+    entries, part = np.concatenate(blocks), np.repeat(np.arange(len(blocks)), [len(x) for x in blocks])
     order = np.argsort(entries, kind="stable")
     entries, part = entries[order], part[order]
-    grams = entries >> np.uint64(OWNER_BITS)
-    again = np.append(grams[1:] == grams[:-1], False)
-    keep = (again | np.append(False, again[:-1])) & (entries & np.uint64(SHARED_MARK) != SHARED_MARK)
-    entries, part = entries[keep], part[keep]
+    grams, owner = entries >> np.uint64(OWNER_BITS), (entries & np.uint64(SHARED_MARK)).astype(np.int64)
+    first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])[: len(grams)])
+    parts = np.diff(first, append=len(grams))
+    holders = np.add.reduceat(np.where(owner > SLICE_ROWS, owner - SLICE_ROWS, 1), first) if len(first) else parts
+    keep = np.repeat(parts > 1, parts)
+    entries, part, frequency = entries[keep], part[keep], np.repeat(frequency_class(holders), parts)[keep]
     order = np.argsort(part, kind="stable")
     cuts = np.searchsorted(part[order], np.arange(table.num_rows + 1))
-    answers = [entries[order[a:b]].tobytes() for a, b in zip(cuts, cuts[1:])]
-    return pa.table({"part": table["part"], "entries": pa.array(answers, pa.binary())}).filter(pc.greater(pc.binary_length(pa.array(answers, pa.binary())), 0))
+    answers = [(packed(entries[order[a:b]]), frequency[order[a:b]].tobytes()) for a, b in zip(cuts, cuts[1:])]
+    columns = {name: pa.array(column, pa.binary()) for name, column in zip(("entries", "frequencies"), zip(*answers))}
+    found = pa.table({"part": table["part"]} | columns)
+    return found.filter(pc.greater(pc.binary_length(found["entries"]), 0))
+
+
+def shared_entries(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The entries of one part whose n-gram another document holds, and how frequent each is in the whole corpus."""
+    own = pc.is_valid(table["doc_ids"])
+    known, answers = joined(table.filter(own)), table.filter(pc.invert(own))
+    found, frequency = joined(answers), np.frombuffer(b"".join(answers["frequencies"].to_pylist()), np.uint8)
+    grams, kind, count = np.unique(known >> np.uint64(OWNER_BITS), return_inverse=True, return_counts=True)
+    common = frequency_class(count)
+    # What several documents of this part hold came back once, if other parts hold it too.
+    marked = found & np.uint64(SHARED_MARK) > SLICE_ROWS
+    common[np.searchsorted(grams, found[marked] >> np.uint64(OWNER_BITS))] = frequency[marked]
+    return np.concatenate([known, found[~marked]]), np.concatenate([common[kind], frequency[~marked]])
 
 
 def bounded_rows(percent: int):
-    """Rows of one part: each document with its shared n-grams, or none if they are too few to reach the bound."""
+    """Rows of one part: each document with its shared n-grams, rare ones first, or none if they are too few to reach the bound."""
 
     def rows(table: pa.Table) -> pa.Table:
         own = table.filter(pc.is_valid(table["doc_ids"]))
         sizes = np.array(own["sizes"][0].as_py(), np.int64)
-        entries = joined(table)
+        entries, frequency = shared_entries(table)
         owner = (entries & np.uint64(SHARED_MARK)).astype(np.int64)
-        order = np.lexsort([entries, owner])
+        order = np.lexsort([mixed(entries >> np.uint64(OWNER_BITS)), frequency, owner])
         grams, cuts = entries[order] >> np.uint64(OWNER_BITS), np.searchsorted(owner[order], np.arange(len(sizes) + 1))
         enough = (np.diff(cuts) * 100 >= percent * sizes) & (sizes > 0)
         identities = own["identities"][0].as_py()
@@ -175,35 +215,41 @@ def prefixes(percent: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for identity, size, grams in zip(*(batch[c].to_pylist() for c in ("identity", "n_shingles", "grams")), strict=True):
-                ordered = np.sort(mixed(np.frombuffer(grams, np.uint64)))
-                first = ordered[: len(ordered) - -(-percent * size // 100) + 1].astype(np.int64)
+                ordered = np.frombuffer(grams, np.int64)
+                first = ordered[: len(ordered) - -(-percent * size // 100) + 1]
                 yield pa.RecordBatch.from_pydict({"gram": pa.array(first), "identity": pa.array([identity] * len(first), pa.string())})
 
     return find
 
 
-def multiply(sizes: np.ndarray, rows: list[np.ndarray], percent: int) -> Iterator[tuple[int, np.ndarray]]:
-    """For each row, the rows whose overlap with it reaches the bound, from the matrix product in blocks."""
+def multiply(sizes: np.ndarray, rows: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each row, the first of those that links connect it with, from the matrix product some rows at a time.
+
+    Of two rows only one has to be multiplied, so the largest group found so far waits until the others are done.
+    """
     columns = np.unique(np.concatenate(rows), return_inverse=True)[1]
     lengths = np.array([len(r) for r in rows])
     owner = np.repeat(np.arange(len(rows)), lengths)
     by_column = owner[np.argsort(columns, kind="stable")]
     holders = np.bincount(columns)
     column_start = np.cumsum(holders) - holders
-    work = np.cumsum(np.bincount(owner, holders[columns], minlength=len(rows)) + len(rows))
-    row_start = np.append(0, np.cumsum(lengths))
-    start = 0
-    while start < len(rows):
-        end = max(start + 1, int(np.searchsorted(work, (work[start - 1] if start else 0) + PRODUCT_CELLS, "right")))
-        own = columns[row_start[start] : row_start[end]]
+    work = np.bincount(owner, holders[columns], minlength=len(rows)) + len(rows)
+    row_start = np.cumsum(lengths) - lengths
+    label, waiting = np.arange(len(rows)), np.arange(len(rows))
+    while len(rest := waiting[label[waiting] != np.bincount(label[waiting]).argmax()]):
+        chosen = rest[: max(1, int(np.searchsorted(np.cumsum(work[rest]), PRODUCT_CELLS, "right")))]
+        waiting = np.setdiff1d(waiting, chosen, assume_unique=True)
+        size = lengths[chosen]
+        own = columns[np.arange(size.sum()) + np.repeat(row_start[chosen] - np.cumsum(size) + size, size)]
         count = holders[own]
         at = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(column_start[own], count)
-        cell = np.repeat(owner[row_start[start] : row_start[end]] - start, count) * len(rows) + by_column[at]
-        overlap = np.bincount(cell, minlength=(end - start) * len(rows)).reshape(end - start, len(rows))
-        linked = 100 * overlap >= percent * (sizes[start:end, None] + sizes[None, :] - overlap)
-        for i in range(end - start):
-            yield start + i, np.flatnonzero(linked[i])
-        start = end
+        cell = np.repeat(np.repeat(np.arange(len(chosen)), size), count) * len(rows) + by_column[at]
+        overlap = np.bincount(cell, minlength=len(chosen) * len(rows)).reshape(len(chosen), len(rows))
+        for linked in 100 * overlap >= percent * (sizes[chosen, None] + sizes[None, :] - overlap):
+            groups = np.unique(label[linked])
+            if len(groups) > 1:
+                label[np.isin(label, groups)] = groups[0]
+    return label
 
 
 def family_links(percent: int):
@@ -211,12 +257,7 @@ def family_links(percent: int):
 
     def links(table: pa.Table) -> pa.Table:
         names = table["identity"].to_pylist()
-        rows = [np.frombuffer(g.as_py(), np.uint64) for g in table["grams"]]
-        label = np.arange(len(names))
-        for _, linked in multiply(table["n_shingles"].to_numpy(), rows, percent) if len(names) > 1 else ():
-            groups = np.unique(label[linked])
-            if len(groups) > 1:
-                label[np.isin(label, groups)] = groups[0]
+        label = multiply(table["n_shingles"].to_numpy(), [np.frombuffer(g.as_py(), np.uint64) for g in table["grams"]], percent)
         tied = np.flatnonzero(label != np.arange(len(names)))
         return pa.table({"a": pa.array([names[i] for i in tied], pa.string()), "b": pa.array([names[label[i]] for i in tied], pa.string())})
 
@@ -233,10 +274,13 @@ def join_similar(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     component is NULL. Other columns are ignored.
     """
     spark = documents.sparkSession
-    buckets = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 2 * partitions
     dealt = deal_columns(documents, buckets)
     own = dealt.where("bucket < 0").drop("bucket")
-    answers = dealt.where("bucket >= 0").select("bucket", "part", "entries").groupBy("bucket").applyInArrow(shared_columns, "part long, entries binary")
+    answers = dealt.where("bucket >= 0").select("bucket", "part", "entries").groupBy("bucket").applyInArrow(
+        shared_columns, "part long, entries binary, frequencies binary"
+    )
     parts = own.unionByName(answers, allowMissingColumns=True)
     rows = stored(parts.groupBy("part").applyInArrow(bounded_rows(percent), "doc_id long, text_hash long, n_shingles long, identity string, grams binary"))
 
@@ -247,14 +291,17 @@ def join_similar(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     members = stored(sets.join(families, F.col("identity") == F.col("node")).drop("node"))
     family_sizes = members.groupBy(F.col("component").alias("family")).agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
+    sized = members.join(family_sizes, F.col("component") == F.col("family")).select("family", "blocks", "identity", "n_shingles", "grams")
     block = F.pmod(F.xxhash64("identity"), F.col("blocks"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    blocks = (
-        members.join(family_sizes, F.col("component") == F.col("family"))
+    pairs = (
+        sized.where("blocks > 1")
         .select("family", "identity", "n_shingles", "grams", block.alias("block"), other.alias("other"))
         .select("family", "identity", "n_shingles", "grams", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+        .repartition(partitions, "family", "low", "high")  # or all pairs of a family would stay in the task that joined it
     )
-    links = blocks.groupBy("family", "low", "high").applyInArrow(family_links(percent), "a string, b string")
+    find = family_links(percent), "a string, b string"
+    links = sized.where("blocks = 1").groupBy("family").applyInArrow(*find).unionAll(pairs.groupBy("family", "low", "high").applyInArrow(*find))
     components = connected_components(links)
 
     group = F.when(F.col("n_shingles") > 0, F.coalesce("component", "identity"))

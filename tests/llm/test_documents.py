@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from marketlens.llm import exact_dedup, jaccard_join, mixing, packing, quality_rules, repeated_spans, stages
+from marketlens.llm.components import connected_components
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -134,6 +135,22 @@ def test_similar_documents(make, rows, monkeypatch, block_rows):
     assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in got) == brute_components(rows)
 
 
+def test_a_passage_that_many_quote_ties_no_families(spark, make, monkeypatch):
+    """Only documents that may be similar are compared: here each with its own near copy."""
+    tied = []
+
+    def components(edges):
+        tied.append(connected_components(edges))
+        return tied[-1]
+
+    monkeypatch.setattr(jaccard_join, "connected_components", components)
+    quoted = own_words(5000, 30)
+    pairs = [(2 * i + k, f"{own_words(i, 45)} {quoted} {own_words(1000 + 2 * i + k, 1)}", "a") for i in range(40) for k in range(2)]
+    kept = stages.drop_near_copies(spark, make(pairs), "")
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(0, 80, 2))
+    assert Counter(r["count"] for r in tied[0].groupBy("component").count().collect()) == {2: 40}
+
+
 def test_repeated_spans(make, rows):
     first = {}
     for i, text, _ in sorted((r for r in rows if r[0] is not None), key=lambda r: r[0]):
