@@ -32,8 +32,9 @@ MATCH = 50
 ANCHOR = 16
 STARTS = MATCH - ANCHOR + 1
 LONGEST = MATCH + STARTS - 1
-PART_BYTES = 2_000_000
-COMPARED_SEGMENTS = 10_000
+PART_BYTES = 8_000_000
+HASHED_BYTES = 200_000
+COMPARED_SEGMENTS = 5_000
 PLACE_BITS = 31  # a text has up to 2 GB
 SEGMENTS = ["segments", "lengths", "ids", "runs", "anchors"]
 NO_ID = np.iinfo(np.int64).max
@@ -42,8 +43,20 @@ NO_ID = np.iinfo(np.int64).max
 def anchored_runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of neighbouring 50-byte strings with one anchor: its hash, the document, the first and last start.
 
-    ``ends`` are the documents' ends in ``data``; no string crosses them.
+    ``ends`` are the documents' ends in ``data``; no string crosses them. Hashing takes many times the
+    memory of the text, so documents are hashed some at a time.
     """
+    found, document, start = [hashed_runs(data[:0], ends[:0])], 0, 0
+    while document < len(ends):
+        after = max(document + 1, int(np.searchsorted(ends, start + HASHED_BYTES, "right")))
+        hashes, owner, first, last = hashed_runs(data[start : ends[after - 1]], ends[document:after] - start)
+        found.append((hashes, owner + document, first + start, last + start))
+        document, start = after, int(ends[after - 1])
+    return tuple(np.concatenate(column) for column in zip(*found))
+
+
+def hashed_runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The runs of a few documents."""
     starts = len(data) - MATCH + 1
     if starts <= 0:
         return (np.zeros(0, np.uint64), *(np.zeros(0, np.int64),) * 3)
@@ -61,7 +74,19 @@ def anchored_runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nd
     whole = np.arange(starts) + MATCH <= ends[owner]
     first = np.flatnonzero(whole & np.append(True, ~whole[:-1] | (anchor[1:] != anchor[:-1]) | (owner[1:] != owner[:-1])))
     last = np.flatnonzero(whole & np.append(~whole[1:] | (anchor[1:] != anchor[:-1]) | (owner[1:] != owner[:-1]), True))
-    return hashes[anchor[first]] >> np.uint64(OWNER_BITS), owner[first], first, last
+    # Anchors have small hashes. Mixed once more, they spread evenly over the buckets.
+    return mixed(hashes[anchor[first]]) >> np.uint64(OWNER_BITS), owner[first], first, last
+
+
+def squeezed(numbers: np.ndarray) -> bytes:
+    """Whole numbers in little space: the steps between them, byte by byte, compressed."""
+    steps = np.diff(numbers, prepend=numbers.dtype.type(0))
+    return zstandard.compress(np.ascontiguousarray(steps.view(np.uint8).reshape(len(steps), -1).T).tobytes(), 1)
+
+
+def restored(data: bytes, kind: type) -> np.ndarray:
+    steps = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.cumsum(np.ascontiguousarray(steps.T).view(kind).ravel(), dtype=kind)
 
 
 def entries_of(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
@@ -165,30 +190,33 @@ def covered_starts(key: tuple, table: pa.Table) -> pa.Table:
         starts = [np.frombuffer(size, np.uint8).astype(np.uint64) - np.uint64(MATCH - 1) for size in table["lengths"].to_pylist()]
         bits = [((np.uint64(1) << count) - np.uint64(1)).tobytes() for count in starts]
         return pa.table({"part": table["part"], "runs": table["runs"], "bits": pa.array(bits, pa.binary())})
-    rows, lengths, ids, runs, anchors, blocks = np.arange(table.num_rows), [], [], [], [], []
-    for text, size, doc_ids, run, anchor in zip(*(table[c].to_pylist() for c in SEGMENTS), strict=True):
-        size = np.frombuffer(size, np.uint8)
-        blocks.append(padded(np.frombuffer(zstandard.decompress(text), np.uint8), size))
-        lengths.append(size)
-        ids.append(np.frombuffer(doc_ids, np.int64))
-        runs.append(np.frombuffer(run, np.int32))
-        anchors.append(np.frombuffer(anchor, np.uint32))
-    part = np.repeat(rows, [len(x) for x in lengths])
-    block, length, doc_id, run, anchor = (np.concatenate(x) for x in (blocks, lengths, ids, runs, anchors))
+    texts, *numbers = (table[c].to_pylist() for c in SEGMENTS)
+    text = np.concatenate([np.frombuffer(zstandard.decompress(x), np.uint8) for x in texts])
+    lengths = [np.frombuffer(x, np.uint8) for x in numbers[0]]
+    length = np.concatenate(lengths).astype(np.int64)
+    doc_id, run, anchor = (np.concatenate([restored(x, kind) for x in column]) for column, kind in zip(numbers[1:], (np.int64, np.int32, np.uint32)))
+    first, bits = np.cumsum(length) - length, np.zeros(len(length), np.uint64)
+    for own in anchor_batches(anchor.astype(np.int64), np.arange(len(anchor))):
+        bits[own] = covered_bits(padded(text[places_of(first[own], length[own])], length[own]), length[own], doc_id[own], anchor[own])
+    cuts = np.cumsum([0, *map(len, lengths)])
+    hits = [a + np.flatnonzero(bits[a:b]) for a, b in zip(cuts, cuts[1:])]
+    return pa.table({"part": table["part"], "runs": pa.array([run[x].tobytes() for x in hits], pa.binary()), "bits": pa.array([bits[x].tobytes() for x in hits], pa.binary())})
+
+
+def covered_bits(block: np.ndarray, length: np.ndarray, doc_id: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+    """For each segment a bit for each start whose string a smaller id holds, if all that share an anchor are here."""
     # Equal segments are one member of the collection, under their smallest id.
     sample, member, least = distinct(block, length, doc_id)
     holders = np.repeat(least[:, None], STARTS, axis=1)
     # Only segments that differ but share an anchor can have strings in common.
     _, kind, count = np.unique(anchor[sample], return_inverse=True, return_counts=True)
-    for differing in anchor_batches(kind, np.flatnonzero(count[kind] > 1)):
-        compared = sample[differing]
-        holders[differing] = first_holders(block[compared], length[compared].astype(np.int64), least[differing])
-    holders[np.arange(STARTS) + MATCH > length[sample, None].astype(np.int64)] = NO_ID
+    differing = np.flatnonzero(count[kind] > 1)
+    holders[differing] = first_holders(block[sample[differing]], length[sample[differing]], least[differing])
+    holders[np.arange(STARTS) + MATCH > length[sample, None]] = NO_ID
     bits = np.zeros(len(doc_id), np.uint64)
     for k in range(STARTS):
         bits |= (holders[member, k] < doc_id).astype(np.uint64) << np.uint64(k)
-    answers = [(run[own].tobytes(), bits[own].tobytes()) for own in ((part == row) & (bits > 0) for row in rows)]
-    return pa.table({"part": table["part"], "runs": pa.array([a for a, _ in answers], pa.binary()), "bits": pa.array([b for _, b in answers], pa.binary())})
+    return bits
 
 
 def cut_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,7 +251,7 @@ def deal_anchors(buckets: int):
 
 
 def shared_anchors(key: tuple, table: pa.Table) -> pa.Table:
-    return table.select(["part", "entries"]) if key[0].as_py() < 0 else shared_columns(table)
+    return (table if key[0].as_py() < 0 else shared_columns(table)).select(["part", "entries"])
 
 
 def deal_segments(buckets: int):
@@ -248,7 +276,8 @@ def deal_segments(buckets: int):
         run, bucket = run[order], bucket[order]
         for own in np.split(run, np.flatnonzero(np.diff(bucket.astype(np.int64))) + 1) if len(run) else []:
             text = zstandard.compress(data[places_of(first[own], sizes[own])].tobytes(), 1)
-            rows.append((text, sizes[own].astype(np.uint8).tobytes(), ids[owner[own]].tobytes(), own.astype(np.int32).tobytes(), hashes[own].astype(np.uint32).tobytes()))
+            anchors = (hashes[own] & np.uint64(0xFFFFFF)).astype(np.uint32)  # enough to tell most of a bucket's anchors apart
+            rows.append((text, sizes[own].astype(np.uint8).tobytes(), *map(squeezed, (ids[owner[own]], own.astype(np.int32), anchors))))
         dealt = {"bucket": pa.array([-1, *np.unique(bucket).tolist()], pa.int32()), "part": pa.array([row["part"]] * len(rows), pa.int64())}
         return pa.table(dealt | {name: pa.array(column, pa.binary()) for name, column in zip(SEGMENTS, zip(*rows))})
 
@@ -261,7 +290,7 @@ def cut_documents(_: tuple, parts: pa.Table, answers: pa.Table) -> pa.Table:
     data, ends = unpack(row)
     first = anchored_runs(data, ends)[2]
     runs = np.frombuffer(b"".join(x.as_py() for x in answers["runs"]), np.int32)
-    bits = joined(answers, "bits")
+    bits = np.frombuffer(b"".join(x.as_py() for x in answers["bits"]), np.uint64)
     change = np.zeros(len(data) + 1, np.int32)
     for k in range(STARTS):
         starts = first[runs[bits >> np.uint64(k) & np.uint64(1) == 1]] + k
@@ -287,7 +316,9 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     which may end inside a character). Other columns are ignored.
     """
     spark = documents.sparkSession
-    buckets = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Each part sends each bucket a row. Fewer buckets for large corpora keep those rows long enough to compress.
+    buckets = min(2 * partitions, max(128, partitions // 4))
     texts = documents.select(
         F.monotonically_increasing_id().alias("part"), F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")
     )
@@ -298,7 +329,9 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     segments = parts.groupBy("part").cogroup(shared.groupBy("part")).applyInArrow(
         deal_segments(buckets), "bucket int, part long, " + ", ".join(f"{name} binary" for name in SEGMENTS)
     )
-    covered = segments.groupBy("bucket", own_part.alias("own")).applyInArrow(covered_starts, "part long, runs binary, bits binary")
+    # Comparing takes far longer than the size of the segments suggests, so Spark must not merge these tasks.
+    spread = segments.withColumn("own", own_part).repartition(partitions, "bucket", "own")
+    covered = spread.groupBy("bucket", "own").applyInArrow(covered_starts, "part long, runs binary, bits binary")
     return parts.groupBy("part").cogroup(covered.groupBy("part")).applyInArrow(
         cut_documents, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )

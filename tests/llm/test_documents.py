@@ -5,6 +5,8 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -181,6 +183,32 @@ def test_common_passages_are_compared_once_per_part():
     assert not held[ids == 7].any() and np.count_nonzero(~held[ids != 7]) <= 2 * 49
 
 
+def test_anchors_spread_evenly_over_buckets():
+    data = np.random.default_rng(2).integers(97, 123, 300_000).astype(np.uint8)
+    hashes = repeated_spans.anchored_runs(data, np.array([len(data)]))[0]
+    counts = np.histogram(hashes, 8, (0, 1 << 48))[0]
+    assert counts.max() < 1.2 * counts.min()
+
+
+def test_segments_are_sent_in_little_space():
+    """What goes with each segment takes a few bytes, and parts are large enough to fill their buckets."""
+    ids = np.arange(5_000_000_000, 5_000_000_000 + 3000)
+    assert np.array_equal(repeated_spans.restored(repeated_spans.squeezed(ids), np.int64), ids)
+    assert len(repeated_spans.squeezed(ids)) < len(ids)
+    text = " ".join(str(i) for i in range(2000)).encode()
+    parts = []
+    for number in range(2):
+        row = {"part": number, "text": repeated_spans.zstandard.compress(text), "doc_ids": [number], "sizes": np.array([len(text)]).tobytes()}
+        data, ends = repeated_spans.unpack(row)
+        hashes, owner, _, _ = repeated_spans.anchored_runs(data, ends)
+        answers = pa.table({"entries": pa.array([jaccard_join.packed(np.unique(repeated_spans.entries_of(hashes, owner)))], pa.binary())})
+        parts.append(repeated_spans.deal_segments(1)((), pa.Table.from_pylist([row]), answers).filter(pc.field("bucket") == 0))
+    sent = pa.concat_tables(parts)
+    assert sum(sent[name].nbytes for name in ("ids", "runs", "anchors")) < 8 * 2 * len(hashes)
+    covered = repeated_spans.covered_starts((pa.scalar(0),), sent).to_pylist()
+    assert [len(r["runs"]) // 4 for r in covered] == [0, len(hashes)]
+
+
 def test_anchor_batches_keep_anchors_whole(monkeypatch):
     monkeypatch.setattr(repeated_spans, "COMPARED_SEGMENTS", 5)
     anchor = np.array([3, 0, 1, 0, 3, 2, 0, 1, 2, 2, 3, 4, 0, 0, 0])
