@@ -153,6 +153,15 @@ def test_a_passage_that_many_quote_ties_no_families(spark, make, monkeypatch):
     assert Counter(r["count"] for r in tied[0].groupBy("component").count().collect()) == {2: 40}
 
 
+def test_shared_columns_travel_in_little_space():
+    """Entries come back as they were, in less than their 8 bytes each."""
+    hashes = np.random.default_rng(1).integers(0, 1 << 48, 100_000, np.uint64)
+    entries = np.unique(hashes << np.uint64(16) | np.arange(len(hashes), dtype=np.uint64) % np.uint64(4000))
+    sent = jaccard_join.deal_entries(entries, 20)[1]
+    assert np.array_equal(np.concatenate([jaccard_join.unpacked(x) for x in sent]), entries)
+    assert sum(map(len, sent)) < 6.5 * len(entries)
+
+
 def test_repeated_spans(make, rows):
     first = {}
     for i, text, _ in sorted((r for r in rows if r[0] is not None), key=lambda r: r[0]):
