@@ -14,7 +14,8 @@ a and b reach a similarity s only if they share at least s * max(a, b) n-grams:
 3. Each family is multiplied some rows at a time, and overlaps below the bound
    are dropped. A large family is cut into blocks that are compared two at a time.
 
-Equal sets are one row of the matrix throughout.
+Equal sets are one row of the matrix throughout. If much of the corpus is copies of
+whole texts, each text is joined once and its copies take over the result.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.components import connected_components
 from marketlens.llm.packing import SLICE_ROWS, slices
-from marketlens.llm.text import read_table, stored, without
+from marketlens.llm.text import read_table, shuffles_removed, stored_alone, without, written
 
 WORDS = 5
 PERCENT = 80
@@ -39,6 +40,8 @@ BLOCK_ROWS = 2000
 PRODUCT_CELLS = 4_000_000
 OWNER_BITS = 16
 SHARED_MARK = (1 << OWNER_BITS) - 1
+GRAM_BYTES = 8 - OWNER_BITS // 8
+COPIED_PERCENT = 20
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -87,6 +90,17 @@ def unpacked(data: bytes | None) -> np.ndarray:
     return np.cumsum(steps >> np.uint64(OWNER_BITS), dtype=np.uint64) << np.uint64(OWNER_BITS) | steps & np.uint64(SHARED_MARK)
 
 
+def narrowed(grams: np.ndarray) -> bytes:
+    """The bytes of n-gram hashes without the two that are always zero."""
+    return np.ascontiguousarray(grams).view(np.uint8).reshape(-1, 8)[:, :GRAM_BYTES].tobytes()
+
+
+def widened(data: bytes) -> np.ndarray:
+    grams = np.zeros((len(data) // GRAM_BYTES, 8), np.uint8)
+    grams[:, :GRAM_BYTES] = np.frombuffer(data, np.uint8).reshape(-1, GRAM_BYTES)
+    return grams.view(np.uint64).ravel()
+
+
 def deal_entries(entries: np.ndarray, buckets: int) -> tuple[bytes, list[bytes]]:
     """Sorted (hash, owner) entries of one part: those known to be shared within it, and what each bucket gets.
 
@@ -202,7 +216,8 @@ def bounded_rows(percent: int):
                 "text_hash": pa.array(own["text_hashes"][0].as_py(), pa.int64()),
                 "n_shingles": pa.array(sizes),
                 "identity": [identities[16 * i : 16 * i + 16].hex() for i in range(len(sizes))],
-                "grams": pa.array([grams[a:b].tobytes() if ok else None for a, b, ok in zip(cuts, cuts[1:], enough)], pa.binary()),
+                "tie": pa.array(np.frombuffer(identities, np.int64)[::2]),
+                "grams": pa.array([narrowed(grams[a:b]) if ok else None for a, b, ok in zip(cuts, cuts[1:], enough)], pa.binary()),
             }
         )
 
@@ -214,10 +229,10 @@ def prefixes(percent: int):
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for identity, size, grams in zip(*(batch[c].to_pylist() for c in ("identity", "n_shingles", "grams")), strict=True):
-                ordered = np.frombuffer(grams, np.int64)
+            for tie, size, grams in zip(*(batch[c].to_pylist() for c in ("tie", "n_shingles", "grams")), strict=True):
+                ordered = widened(grams).view(np.int64)
                 first = ordered[: len(ordered) - -(-percent * size // 100) + 1]
-                yield pa.RecordBatch.from_pydict({"gram": pa.array(first), "identity": pa.array([identity] * len(first), pa.string())})
+                yield pa.RecordBatch.from_pydict({"gram": pa.array(first), "tie": pa.array([tie] * len(first), pa.int64())})
 
     return find
 
@@ -245,7 +260,9 @@ def multiply(sizes: np.ndarray, rows: list[np.ndarray], percent: int) -> np.ndar
         at = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(column_start[own], count)
         cell = np.repeat(np.repeat(np.arange(len(chosen)), size), count) * len(rows) + by_column[at]
         overlap = np.bincount(cell, minlength=len(chosen) * len(rows)).reshape(len(chosen), len(rows))
-        for linked in 100 * overlap >= percent * (sizes[chosen, None] + sizes[None, :] - overlap):
+        links = 100 * overlap >= percent * (sizes[chosen, None] + sizes[None, :] - overlap)
+        links[np.arange(len(chosen)), chosen] = True  # also if few of a row's n-grams are shared ones
+        for linked in links:
             groups = np.unique(label[linked])
             if len(groups) > 1:
                 label[np.isin(label, groups)] = groups[0]
@@ -257,22 +274,15 @@ def family_links(percent: int):
 
     def links(table: pa.Table) -> pa.Table:
         names = table["identity"].to_pylist()
-        label = multiply(table["n_shingles"].to_numpy(), [np.frombuffer(g.as_py(), np.uint64) for g in table["grams"]], percent)
+        label = multiply(table["n_shingles"].to_numpy(), [widened(g.as_py()) for g in table["grams"]], percent)
         tied = np.flatnonzero(label != np.arange(len(names)))
         return pa.table({"a": pa.array([names[i] for i in tied], pa.string()), "b": pa.array([names[label[i]] for i in tied], pa.string())})
 
     return links
 
 
-def join_similar(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """Components of the documents whose 5-word shingle sets have a Jaccard similarity of ``percent`` or more.
-
-    Reads ``doc_id`` and ``text``; A-Z is lower-cased and words are parted by ASCII white space. Returns a
-    row per row: ``doc_id``, ``text_hash``, ``n_shingles``, ``group`` (equal within a component, NULL without
-    shingles) and ``component_id``, the smallest id that links reach. NULL, empty and blank texts have no shingles and are linked with
-    nothing. Repeated rows share a component. A document without an id can link others; alone, its
-    component is NULL. Other columns are ignored.
-    """
+def join_texts(documents: DataFrame, percent: int) -> DataFrame:
+    """What :func:`join_similar` returns, with every row's n-grams compared."""
     spark = documents.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     buckets = 2 * partitions
@@ -282,14 +292,16 @@ def join_similar(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
         shared_columns, "part long, entries binary, frequencies binary"
     )
     parts = own.unionByName(answers, allowMissingColumns=True)
-    rows = stored(parts.groupBy("part").applyInArrow(bounded_rows(percent), "doc_id long, text_hash long, n_shingles long, identity string, grams binary"))
+    schema = "doc_id long, text_hash long, n_shingles long, identity string, tie long, grams binary"
+    rows = stored_alone(parts.groupBy("part").applyInArrow(bounded_rows(percent), schema))
 
-    sets = stored(rows.where("grams IS NOT NULL").groupBy("identity").agg(F.first("n_shingles").alias("n_shingles"), F.first("grams").alias("grams")))
-    found = sets.mapInArrow(prefixes(percent), "gram long, identity string")
-    hubs = found.groupBy(F.col("gram").alias("held")).agg(F.min("identity").alias("a"), F.count("*").alias("n")).where("n > 1")
-    families = connected_components(found.join(hubs, F.col("gram") == F.col("held")).select("a", F.col("identity").alias("b")))
+    sets = stored_alone(rows.where("grams IS NOT NULL").groupBy("identity").agg(*(F.first(c).alias(c) for c in ("n_shingles", "tie", "grams"))))
+    # Half of an identity is enough here: should two sets have it in common, they are compared once more than needed.
+    found = sets.mapInArrow(prefixes(percent), "gram long, tie long")
+    hubs = found.groupBy(F.col("gram").alias("held")).agg(F.min("tie").alias("a"), F.count("*").alias("n")).where("n > 1")
+    families = connected_components(found.join(hubs, F.col("gram") == F.col("held")).select("a", F.col("tie").alias("b")))
 
-    members = stored(sets.join(families, F.col("identity") == F.col("node")).drop("node"))
+    members = stored_alone(sets.join(families, F.col("tie") == F.col("node")).drop("node", "tie"))
     family_sizes = members.groupBy(F.col("component").alias("family")).agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
     sized = members.join(family_sizes, F.col("component") == F.col("family")).select("family", "blocks", "identity", "n_shingles", "grams")
     block = F.pmod(F.xxhash64("identity"), F.col("blocks"))
@@ -305,19 +317,40 @@ def join_similar(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     components = connected_components(links)
 
     group = F.when(F.col("n_shingles") > 0, F.coalesce("component", "identity"))
-    labelled = rows.drop("grams").join(components, F.col("identity") == F.col("node"), "left").withColumn("group", group)
+    labelled = rows.drop("grams", "tie").join(components, F.col("identity") == F.col("node"), "left").withColumn("group", group)
     smallest = labelled.where("group IS NOT NULL").groupBy(F.col("group").alias("key")).agg(F.min("doc_id").alias("smallest"), F.count("*").alias("n")).where("n > 1")
     return labelled.join(smallest, F.col("group") == F.col("key"), "left").select(
         "doc_id", "text_hash", "n_shingles", "group", F.coalesce("smallest", "doc_id").alias("component_id")
     )
 
 
+def join_similar(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """Components of the documents whose 5-word shingle sets have a Jaccard similarity of ``percent`` or more.
+
+    Reads ``doc_id`` and ``text``; A-Z is lower-cased and words are parted by ASCII white space. Returns a
+    row per row: ``doc_id``, ``text_hash``, ``n_shingles``, ``group`` (equal within a component, NULL without
+    shingles) and ``component_id``, the smallest id that links reach. NULL, empty and blank texts have no shingles and are linked with
+    nothing. Repeated rows share a component. A document without an id can link others; alone, its
+    component is NULL. Other columns are ignored.
+    """
+    keys = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), F.octet_length("text").alias("size"))
+    texts = keys.groupBy("text_hash").agg(F.count("*").alias("n"), F.first("size").alias("size"))
+    copied, whole = texts.agg(F.sum(F.expr("(n - 1) * size")), F.sum(F.expr("n * size"))).first()
+    if 100 * (copied or 0) <= COPIED_PERCENT * (whole or 0):
+        return join_texts(documents, percent)
+    with shuffles_removed(documents.sparkSession):
+        once = written(documents.groupBy(F.xxhash64("text").alias("key")).agg(F.min(F.col("doc_id").cast("long")).alias("doc_id"), F.first("text").alias("text")))
+    joined_once = join_texts(once, percent).withColumnRenamed("text_hash", "key").withColumnRenamed("doc_id", "first_id")
+    component = F.when(F.col("group").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
+    return keys.join(joined_once, F.col("text_hash") == F.col("key")).select("doc_id", "text_hash", "n_shingles", "group", component.alias("component_id"))
+
+
 def keep_one_per_component(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``documents`` with one text of each component: that of the smallest id, then of the smallest hash.
 
     Rows without shingles all stay, as do repeats of a row that stays.
     """
-    rows = stored(join_similar(documents, percent).where("n_shingles > 0"))
+    rows = stored_alone(join_similar(documents, percent).where("n_shingles > 0"))
     rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
     first = rows.groupBy(F.col("group").alias("key")).agg(F.min(rank).alias("first"), F.count("*").alias("n")).where("n > 1")
     later = rows.join(first, F.col("group") == F.col("key")).where(rank != F.col("first"))

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -13,6 +14,7 @@ from tokenizers import Tokenizer
 
 from marketlens.llm import exact_dedup, jaccard_join, mixing, packing, quality_rules, repeated_spans, stages
 from marketlens.llm.components import connected_components
+from marketlens.llm.text import REMOVE_SHUFFLES, stored_alone
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -153,6 +155,40 @@ def test_a_passage_that_many_quote_ties_no_families(spark, make, monkeypatch):
     assert Counter(r["count"] for r in tied[0].groupBy("component").count().collect()) == {2: 40}
 
 
+def test_links_do_not_depend_on_which_row_is_multiplied():
+    """Sets of 170 and 172 with 152 n-grams in common are just similar enough, in either order."""
+    common = np.arange(152, dtype=np.uint64)
+    for sizes in ([170, 172], [172, 170]):
+        assert jaccard_join.multiply(np.array(sizes), [common, common], 80).tolist() == [0, 0]
+
+
+def test_copies_of_texts_are_joined_once(make, rows, monkeypatch):
+    """If most of the corpus is copies, only one of each text has its n-grams compared; the result is the same."""
+    copied = [(None if i is None else i + 1000 * k, text, source) for k in range(3) for i, text, source in rows]
+    compared = []
+    deal = jaccard_join.deal_columns
+    monkeypatch.setattr(jaccard_join, "deal_columns", lambda docs, buckets: compared.append(docs) or deal(docs, buckets))
+    got = jaccard_join.join_similar(make(copied)).collect()
+    assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in got) == brute_components(copied)
+    assert compared[0].count() == len({text for _, text, _ in rows})
+
+
+def test_stored_steps_leave_no_shuffle_files(spark):
+    """What a stored step shuffled is removed at once, and the session's settings stay as they were."""
+
+    def blocks():
+        found = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllBlocks()
+        return {name for name in found.mkString(" ").split() if name.startswith("shuffle_")}
+
+    before, setting = blocks(), spark.conf.get(REMOVE_SHUFFLES)
+    counts = stored_alone(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count())
+    deadline = time.monotonic() + 20
+    while blocks() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not blocks() - before and spark.conf.get(REMOVE_SHUFFLES) == setting
+    assert counts.count() == 7
+
+
 def test_shared_columns_travel_in_little_space():
     """Entries come back as they were, in less than their 8 bytes each."""
     hashes = np.random.default_rng(1).integers(0, 1 << 48, 100_000, np.uint64)
